@@ -69,23 +69,17 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 def _walk_in_row(links: DataFrame, keys: list[str], start: int) -> DataFrame:
     members = "sort_array(collect_list(if(link IS NULL, NULL, struct(node, priority, link))))"
     groups = links.groupBy(*keys).agg(F.expr(f"{members} AS members"))
-    # A walk holds the node it needs next and the places in `members` that it has been to.
-    place = "int(array_position(nodes, walk.wanted))"
-    walk = f"""aggregate(
-        nodes,
-        named_struct('wanted', bigint({start}), 'path', CAST(array() AS array<int>)),
-        (walk, _) -> if(
-            {place} > 0 AND NOT array_contains(walk.path, {place}),
-            named_struct(
-                'wanted', element_at(members, {place}).link.next_node,
-                'path', array_append(walk.path, {place})),
-            walk))"""
-    ending = _ending("walk.wanted", "array_contains(nodes, walk.wanted)")
+    # The path lists the places in `members` that the walk has been to.
+    wanted = f"if(size(path) = 0, {start}, element_at(successors, element_at(path, -1)))"
+    place = f"int(array_position(nodes, {wanted}))"
+    walk = f"""aggregate(nodes, CAST(array() AS array<int>),
+        (path, _) -> if({place} > 0, array_union(path, array({place})), path))"""
+    ending = _ending(wanted, f"array_contains(nodes, {wanted})")
     so_far = f"sum(size(link.items)) OVER (PARTITION BY {', '.join(keys)} ORDER BY step)"
     return (
-        groups.selectExpr("*", "members.node AS nodes")
-        .selectExpr("*", f"{walk} AS walk")
-        .selectExpr(*keys, "members", "walk.path", f"{ending} AS ending")
+        groups.selectExpr("*", "members.node AS nodes", "members.link.next_node AS successors")
+        .selectExpr("*", f"{walk} AS path")
+        .selectExpr(*keys, "members", "path", f"{ending} AS ending")
         .selectExpr("*", "posexplode(path) AS (step, place)")
         .selectExpr("*", "element_at(members, place).link AS link")
         .selectExpr(

@@ -48,12 +48,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to shared scratch space and read it back.
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write `df` to shared scratch space and read it back, in its own session or in `spark`.
 
     This cuts lineage in a way that survives lost executors, and tells the planner the true size.
     """
-    spark = df.sparkSession
+    spark = spark or df.sparkSession
     folder = scratch_folder(spark, "step")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

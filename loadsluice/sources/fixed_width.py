@@ -22,15 +22,18 @@ class FixedWidthDrops(Reader):
         return drops.selectExpr(*PAYLOAD, NO_TAB, f"{NO_FAULTS} AS faults")
 
     def texts(self) -> DataFrame:
-        texts = (
+        lines = self.raw("claim_lines").where("line_text != ''")
+        return lines.selectExpr(
+            *PAYLOAD, NO_TAB, "line_no AS row_no", "line_no", "line_text", *self.sliced_texts
+        )
+
+    @property
+    def sliced_texts(self) -> list[str]:
+        """The columns `text_<n>`, as cut from `line_text`."""
+        return [
             f"{self.per_field(no, lambda spec, _: trim(slice_of(spec)))} AS text_{no}"
             for no in self.positions
-        )
-        return (
-            self.raw("claim_lines")
-            .where("line_text != ''")
-            .selectExpr(*PAYLOAD, NO_TAB, "line_no AS row_no", "line_no", "line_text", *texts)
-        )
+        ]
 
     def contents(self) -> DataFrame:
         lines = number_rows(self.texts(), PART).selectExpr(*PART, "row_idx", "line_text AS content")

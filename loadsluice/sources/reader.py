@@ -63,7 +63,10 @@ class Reader(ABC):
 
     @cached_property
     def rows(self) -> DataFrame:
-        """`texts`, with `number_<n>` for numeric fields, the unit's `factor` and `canonical`."""
+        return self.with_numbers(self.texts())
+
+    def with_numbers(self, texts: DataFrame) -> DataFrame:
+        """Add `number_<n>` for numeric fields, the unit's `factor` and the `canonical` amount."""
         numbers = (
             self.per_field(no, lambda f, no: f.is_numeric and number(f"text_{no}"), "double(NULL)")
             + f" AS number_{no}"
@@ -73,11 +76,8 @@ class Reader(ABC):
         amount = per_source(
             self.sources, lambda s: s.unit_field and finite(f"number_{s.amount_position}")
         )
-        return (
-            self.texts()
-            .selectExpr("*", *numbers, f"{factor} AS factor")
-            .selectExpr("*", f"factor * {amount} AS canonical")
-        )
+        parsed = texts.selectExpr("*", *numbers, f"{factor} AS factor")
+        return parsed.selectExpr("*", f"factor * {amount} AS canonical")
 
     @cached_property
     def typed_rows(self) -> DataFrame:

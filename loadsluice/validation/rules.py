@@ -18,20 +18,25 @@ from loadsluice.specs import FIXED_WIDTH, FieldSpec, SourceSpec, per_source
 REPEATED_KEY = "duplicate_natural_key:0"
 
 
+def broken_rules(sources: list[SourceSpec]) -> str:
+    """The names of the rules that a row of one of `sources` breaks, as an array."""
+    rules = {source.source_name: dict(_rules(source)) for source in sources}
+    outcomes = []
+    for name in dict.fromkeys(name for of_source in rules.values() for name in of_source):
+        fails = per_source(sources, lambda s, name=name: rules[s.source_name].get(name), "false")
+        outcomes.append(f"if({fails}, '{name}', '')")
+    return f"array_remove({array(outcomes)}, '')"
+
+
 def check_rows(reader: Reader, all_texts: bool = False) -> DataFrame:
     """Each of the reader's rows with its natural `key` and the list of rules it has `broken`.
 
     `texts` holds what the row said, by rule position. To keep shuffles small it is null for rows
     that broke no rule, unless `all_texts` are wanted.
     """
-    rules = {source.source_name: dict(_rules(source)) for source in reader.sources}
-    outcomes = []
-    for name in dict.fromkeys(name for of_source in rules.values() for name in of_source):
-        fails = per_source(reader.sources, lambda s: rules[s.source_name].get(name), "false")
-        outcomes.append(f"if({fails}, '{name}', '')")
     whole_row = "line_text" if reader.kind == FIXED_WIDTH else "NULL"
     texts = array([whole_row, *(f"text_{no}" for no in reader.positions)])
-    return reader.rows.selectExpr("*", f"array_remove({array(outcomes)}, '') AS broken").selectExpr(
+    return reader.rows.selectExpr("*", f"{broken_rules(reader.sources)} AS broken").selectExpr(
         *PART,
         "row_no",
         f"{per_source(reader.sources, _natural_key)} AS key",
