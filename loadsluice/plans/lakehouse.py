@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadsluice.functions.sql import literal
 from loadsluice.operators.spread import by_position, spread_join
-from loadsluice.session import concurrently
+from loadsluice.session import concurrently, materialize
 from loadsluice.sources import READERS, Inputs, Reader, readers_for
 from loadsluice.sources.loads import SLOT, newest_loads
 from loadsluice.specs import SourceSpec, Specs
@@ -60,7 +60,7 @@ class Lakehouse:
         if cycles is not None:
             wanted = f"cycle_no >= {cycles.start} AND cycle_no < {cycles.stop}"
             rows, live = rows.where(wanted), live.where(wanted)
-        return spread_join(rows, live.select("load_id"), ["load_id"], by_position("row_idx"))
+        return _of_loads(rows, live)
 
     def stage(
         self,
@@ -92,7 +92,24 @@ class Lakehouse:
         run.write(VERDICTS, verdicts)
         run.commit()
 
+    def compact_into(self, folder: str) -> Lakehouse:
+        """Copy what readers see to a new folder: in one run, without replaced or abandoned rows.
+
+        The copy can take this one's place. Removing the old folder is left to its owner.
+        """
+        target = Lakehouse(self.store.spark, folder, self.specs)
+        if target.store.committed_runs():
+            raise ValueError(f"{folder} is in use")
+        live = materialize(self.live_loads())
+        records = {self._table(k): _of_loads(self.history(k), live) for k in self.specs.kinds}
+        target.store.write({**records, QUARANTINE: self.quarantine(), VERDICTS: self.verdicts()})
+        return target
+
     def _table(self, kind: str) -> Table:
         records = READERS[kind](Inputs(self.store.spark, self.specs)).record_schema
         schema = f"division_id bigint, cycle_no int, {records}"
         return Table(f"records/{kind}", schema, partition_by=("source_name", "cycle_no"))
+
+
+def _of_loads(records: DataFrame, loads: DataFrame) -> DataFrame:
+    return spread_join(records, loads.select("load_id"), ["load_id"], by_position("row_idx"))

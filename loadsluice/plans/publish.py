@@ -22,7 +22,7 @@ CONTROL_COLUMNS = ("canonical", "total", "hourly_rate_usd", "amount_cents")
 
 def control_totals(lakehouse: Lakehouse) -> DataFrame:
     """The stored row count and control total of every source of every live load."""
-    tables = [lakehouse.history(kind) for kind in sorted({s.source_kind for s in lakehouse.specs})]
+    tables = [lakehouse.history(kind) for kind in lakehouse.specs.kinds]
     amounts = union(
         table.selectExpr(
             *PAYLOAD, f"{next((c for c in CONTROL_COLUMNS if c in table.columns), '0D')} AS amount"

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.session import apply_defaults, union
+from loadsluice.session import apply_defaults, hadoop_path, union
+from loadsluice.sources.spec_files import parse_spec_file
 from loadsluice.specs import FIXED_WIDTH, REST_API, SpecError, Specs
 
 MERGES = "array<struct<min_row: int, min_col: int, max_row: int, max_col: int>>"
@@ -75,6 +76,10 @@ class Inputs:
     def with_specs(self, specs: Specs) -> Inputs:
         return replace(self, specs=specs)
 
+    def refreshed(self) -> Inputs:
+        """A copy that lists the folder's tables anew, to see what has been added since."""
+        return replace(self, _listed={})
+
     def narrowed_to(self, wanted: DataFrame, n_rows: int | None = None) -> Inputs:
         """Skip, before any parsing, the payloads that `wanted` doesn't list.
 
@@ -108,15 +113,25 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_specs(spark: SparkSession, folder: str) -> Specs:
-    """The specs in the three configuration tables of `folder`."""
+    """The specs in the files `<folder>/specs/*.yaml`, or else in the three spec tables."""
+    fs, spec_files = hadoop_path(spark, f"{folder}/specs")
+    if fs.exists(spec_files):
+        files = spark.read.text(spec_files.toString(), wholetext=True, pathGlobFilter="*.yaml")
+        rows = _configuration(files.select("_metadata.file_name", "value"))
+        return Specs(parse_spec_file(name, text) for name, text in rows)
     tables = (read_table(spark, folder, t).selectExpr(f"struct(*) AS {t}") for t in SPEC_TABLES)
-    rows = union(tables).coalesce(1).take(MAX_SPEC_ROWS + 1)
-    if len(rows) > MAX_SPEC_ROWS:
-        raise SpecError(f"the spec tables hold more than {MAX_SPEC_ROWS} rows")
+    rows = _configuration(union(tables))
     return Specs.from_rows(*([row[t].asDict() for row in rows if row[t]] for t in SPEC_TABLES))
 
 
 def read_inputs(spark: SparkSession, folder: str, specs: Specs | None = None) -> Inputs:
-    """The tables in `folder`, to be judged by `specs` or else by the folder's own spec tables."""
+    """The tables in `folder`, to be judged by `specs` or else by the folder's own specs."""
     apply_defaults(spark)
     return Inputs(spark, specs or read_specs(spark, folder), folder)
+
+
+def _configuration(df: DataFrame) -> list[Row]:
+    rows = df.coalesce(1).take(MAX_SPEC_ROWS + 1)
+    if len(rows) > MAX_SPEC_ROWS:
+        raise SpecError(f"the specs hold more than {MAX_SPEC_ROWS} rows")
+    return rows

@@ -112,6 +112,8 @@ def _read_workbook(content: bytes) -> Iterator[dict]:
                 raise ValueError(f"two tabs are named {name!r}")
             (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
             tabs[name] = yield from _read_tab(archive, relations[link][1], name, shared)
+    if not tabs:
+        raise ValueError("the workbook has no tabs")
     yield from tabs.values()
 
 

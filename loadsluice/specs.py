@@ -139,6 +139,10 @@ class Specs:
     def names(self) -> list[str]:
         return list(self._sources)
 
+    @property
+    def kinds(self) -> list[str]:
+        return [kind for kind in KINDS if self.of_kind(kind)]
+
     def of_kind(self, kind: str) -> list[SourceSpec]:
         return [source for source in self if source.source_kind == kind]
 

@@ -41,7 +41,7 @@ def continuous_ingest(inputs: Inputs, output: str, signatures: DataFrame | None
     store = Store(inputs.spark, output)
 
     def handle(batch: DataFrame, _: int) -> None:
-        arrived = inputs.with_tables(deliveries=materialize(batch, inputs.spark))
+        arrived = inputs.refreshed().with_tables(deliveries=materialize(batch, inputs.spark))
         run_ingest(arrived, output, signatures)
 
     def result() -> DataFrame:
@@ -65,8 +65,9 @@ def continuous_gate(inputs: Inputs, output: str) -> StreamJob:
 
     def handle(batch: DataFrame, _: int) -> None:
         complete = materialize(batch.where(_IS_COMPLETE).select("load_id"), inputs.spark)
-        loads = inputs["loads"].join(complete, "load_id", "left_semi")
-        run_gate(inputs.with_tables(loads=loads), output)
+        current = inputs.refreshed()
+        loads = current["loads"].join(complete, "load_id", "left_semi")
+        run_gate(current.with_tables(loads=loads), output)
 
     def result() -> DataFrame:
         live = lakehouse.live_loads().selectExpr("load_id", "true AS is_live")
