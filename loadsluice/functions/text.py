@@ -6,8 +6,8 @@ from loadsluice.functions.sql import literal
 
 # The characters with Unicode's White_Space property. Spark's own trim knows only the space.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0           "
-    "     　"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
+    "\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 _PADDING = r"\p{IsWhite_Space}*+"
@@ -21,20 +21,26 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 def trim(text: str) -> str:
     """`text` without white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    is_trimmed = f"{_starts_visibly(text)} AND {_starts_visibly(f'substring({text}, -1)')}"
+    return f"if({is_trimmed}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def is_blank(text: str) -> str:
     """Whether `text` is null, empty or only white space. Never null."""
-    return f"coalesce(trim(LEADING {literal(WHITE_SPACE)} FROM {text}) = '', true)"
+    is_empty = f"trim(LEADING {literal(WHITE_SPACE)} FROM {text}) = ''"
+    return f"({text} IS NULL OR (NOT {_starts_visibly(text)} AND {is_empty}))"
 
 
 def number(text: str) -> str:
     """The double that `text` spells, nan and infinities included; null if it is no number.
 
-    A bare cast is too generous: it reads `1.0d`, `1f` and `0x1p3` as numbers.
+    A bare cast is too generous: it reads `1.0d`, `1f` and `0x1p3` as numbers. It is several times
+    faster than the pattern, though, so it gets the texts that can't be any of those.
     """
-    return f"try_cast(replace(regexp_extract({text}, {literal(_NUMBER)}), '_') AS double)"
+    is_plain = f"{text} >= '1' AND substring({text}, -1) BETWEEN '0' AND '9'"
+    by_cast = f"try_cast(if({is_plain}, {text}, NULL) AS double)"
+    by_pattern = f"try_cast(replace(regexp_extract({text}, {literal(_NUMBER)}), '_') AS double)"
+    return f"coalesce({by_cast}, {by_pattern})"
 
 
 def finite(double: str) -> str:
@@ -56,3 +62,8 @@ def ascii_upper(text: str) -> str:
 def ascii_lower(text: str) -> str:
     """`text` with A to Z in lower case and nothing else changed."""
     return f"translate({text}, '{_LOWER.upper()}', '{_LOWER}')"
+
+
+def _starts_visibly(text: str) -> str:
+    """A cheap test that spares nearly all texts the search for white space."""
+    return f"({text} >= '!' AND {text} <= '~')"

@@ -16,7 +16,7 @@ from loadsluice.session import union
 from loadsluice.sources import PART, FixedWidthDrops, Reader, Workbooks, read_inputs
 from loadsluice.sources.fixed_width import is_well_formed, slice_of
 from loadsluice.specs import FieldSpec, SourceSpec, per_source
-from loadsluice.validation.rules import broken_rules
+from loadsluice.validation.rules import with_broken_rules
 
 _SPACE_OR_APOSTROPHE = r"[\p{IsWhite_Space}'’]"
 # 12,5 and 1.234,5 and 1 234,5
@@ -46,10 +46,10 @@ def _best_that_passes(reader: Reader, candidates: DataFrame) -> DataFrame:
     proposed = array(f"text_{no}" for no in reader.positions)
     proposal = struct(repair="repair", is_certain="is_certain", found="found", proposed=proposed)
     return (
-        reader.with_numbers(candidates)
-        .where(f"size({broken_rules(reader.sources)}) = 0")
+        with_broken_rules(reader, reader.with_numbers(candidates))
         .groupBy(*PART, "row_no", "piece_no")
-        .agg(F.expr(f"min_by({proposal}, preference) AS best"))
+        .agg(F.expr(f"min_by({proposal}, if(size(broken) = 0, preference, NULL)) AS best"))
+        .where("best IS NOT NULL")
         .selectExpr(
             "load_id", "source_name", "nullif(tab_name, '') tab_name", "row_no", "piece_no", "best.*"
         )

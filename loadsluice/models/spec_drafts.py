@@ -1,7 +1,7 @@
 """Draft the spec of each source from its past payloads, without looking at any existing spec.
 
-Past payloads hold mistakes, so the draft follows what most of them do. Shares are taken over parts
-(tabs, files, pages, drops) where a single bulk load could otherwise outvote all others.
+Past payloads hold mistakes, so the draft follows what most of them do. Nullability and keys go by
+parts (tabs, files, pages, drops), since one broken bulk load could outvote all others by rows.
 """
 
 from __future__ import annotations
@@ -11,11 +11,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.functions.shapes import shape
+from loadsluice.functions.shapes import masked, shape
 from loadsluice.functions.sql import literal
-from loadsluice.functions.text import finite, is_blank, number, trim
-from loadsluice.operators.spread import by_position, spread_join
-from loadsluice.session import apply_defaults, concurrently, materialize, union
+from loadsluice.functions.text import finite, number, trim
+from loadsluice.operators.spread import (
+    broadcast_if_small,
+    by_hash,
+    by_position,
+    over_group,
+    spread_join,
+)
+from loadsluice.session import (
+    apply_defaults,
+    concurrently,
+    materialize,
+    materialize_and_count,
+    union,
+)
 from loadsluice.sources import PART, read_table
 from loadsluice.sources.delimited import read_fields, read_headers
 from loadsluice.sources.paged_json import parse_body
@@ -27,10 +39,9 @@ from loadsluice.vendors.drops import CLAIMS, RATES
 RARELY = 0.05
 USUALLY = 0.9
 # Bounds are the next power of ten beyond this quantile at either end.
-TAIL = 0.001
+TAIL = 0.002
 
 FIELD = ["source_name", "field_name"]
-_CELL = [*FIELD, "part", "text"]
 
 
 def infer_source_spec(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,42 +51,54 @@ def infer_source_spec(spark: SparkSession, folder: str) -> DataFrame:
     """
     apply_defaults(spark)
     read = partial(read_table, spark, folder)
-    layouts, cells = zip(*concurrently(spark, [
-        lambda: _of_workbooks(read("sheet_tabs"), read("sheet_rows")),
-        lambda: _of_csv_files(read("csv_files")),
-        lambda: _of_pages(read("rate_pages").fillna(RATES, ["source_name"])),
-        lambda: _of_lines(read("claim_lines").fillna(CLAIMS, ["source_name"])),
-    ]))
-    columns = materialize(union(layouts).join(_profile(union(cells)), FIELD))
-    return _as_spec(_fold_aliases(columns))
-
-
-def _common(votes: DataFrame, choice: list[str], min_share: float, *more: str) -> DataFrame:
-    """Each `choice` that a `share` of at least `min_share` of its source's parts made."""
-    n_parts = F.expr("count(DISTINCT part) AS n_parts")
-    return materialize(
-        votes.groupBy("source_name", *choice)
-        .agg(F.expr("count(DISTINCT part) AS n_votes"), *map(F.expr, more))
-        .join(votes.groupBy("source_name").agg(n_parts), "source_name")
-        .selectExpr("* EXCEPT (n_votes, n_parts)", "n_votes / n_parts AS share")
-        .where(f"share >= {min_share}")
+    columns = concurrently(spark, [
+        lambda: _profiled(*_of_workbooks(read("sheet_tabs"), read("sheet_rows"))),
+        lambda: _profiled(*_of_csv_files(read("csv_files"))),
+        lambda: _profiled(*_of_pages(read("rate_pages").fillna(RATES, ["source_name"]))),
+        lambda: _profiled(*_of_lines(read("claim_lines").fillna(CLAIMS, ["source_name"]))),
+    ])
+    return _as_spec(_fold_aliases(union(columns)))
+
+
+def _common(votes: DataFrame, *choice: str) -> DataFrame:
+    """Each `choice` that isn't rare in its source, with its `share` and its `mean_place`.
+
+    A voter, such as a file, casts one vote per column; `place` counts its votes from 0.
+    """
+    counts = votes.groupBy("source_name", *choice).agg(
+        F.expr("count(*) AS n_votes"),
+        F.expr("count_if(place = 0) AS n_firsts"),
+        F.expr("avg(place) AS mean_place"),
     )
+    voters = {"n_voters": ("sum", "n_firsts")}
+    return (
+        over_group(materialize(counts), ["source_name"], by_hash(*choice), **voters)
+        .selectExpr("source_name", *choice, "n_votes / n_voters AS share", "mean_place")
+        .where(f"share >= {RARELY}")
+    )
+
+
+def _commonest(voters: DataFrame, choice: str) -> DataFrame:
+    """One row per source, with the `choice` that most voters made."""
+    common = _common(voters.selectExpr("*", "0 AS place"), choice)
+    best = F.expr(f"max(struct(share, {choice})).{choice} AS {choice}")
+    return broadcast_if_small(*materialize_and_count(common.groupBy("source_name").agg(best)))
 
 
 def _of_workbooks(tabs: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The layout and the cells of workbooks: those under the header that most tabs have."""
-    tabs = materialize(rebuild_headers(tabs).selectExpr("*", "xxhash64(load_id, tab_name) AS part"))
-    usual = _common(tabs, ["header"], RARELY).groupBy("source_name").agg(
-        F.expr("max(struct(share, header)).header AS header")
-    )
-    layout = usual.selectExpr(
-        "source_name", f"'{EXCEL}' source_kind", "1D share", "posexplode(header) (place, field_name)"
+    tabs = materialize(rebuild_headers(tabs))
+    sound_tabs = tabs.join(_commonest(tabs, "header"), ["source_name", "header"])
+    layout = sound_tabs.select("source_name", "header").distinct().selectExpr(
+        "source_name",
+        f"'{EXCEL}' AS source_kind",
+        "1D AS share",
+        "posexplode(header) AS (mean_place, field_name)",
     )
-    sound_tabs = tabs.join(usual, ["source_name", "header"])
     cells = (
         spread_join(rows.where("array_max(cells) IS NOT NULL"), sound_tabs, PART, by_position())
         .selectExpr("*", "posexplode(header) AS (no, field_name)")
-        .selectExpr(*FIELD, "part", "get(cells, no) AS text")
+        .selectExpr(*FIELD, "xxhash64(load_id, tab_name) AS part", "get(cells, no) AS text")
     )
     return layout, cells
 
@@ -84,28 +107,29 @@ def _of_csv_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A CSV source drifts unless each of its columns usually stands in the same place."""
     files = read_headers(files).withColumnRenamed("load_id", "part")
     named = "posexplode(header) AS (place, field_name)"
-    votes = materialize(files.selectExpr("source_name", "part", named))
-    steady = _common(votes, ["field_name", "place"], USUALLY).selectExpr(*FIELD, "true is_steady")
-    kind = f"""if(every(is_steady IS TRUE) OVER (PARTITION BY source_name),
+    votes = files.selectExpr("source_name", named)
+    steady = _common(votes, "field_name", "place").where(f"share >= {USUALLY}")
+    kind = f"""if(every(place IS NOT NULL) OVER (PARTITION BY source_name),
         '{CSV}', '{DRIFTING_CSV}') AS source_kind"""
     layout = (
-        _common(votes, ["field_name"], RARELY, "avg(place) AS place")
-        .join(steady, FIELD, "left")
-        .selectExpr("* EXCEPT (is_steady)", kind)
+        _common(votes, "field_name")
+        .join(steady.select(*FIELD, "place"), FIELD, "left")
+        .selectExpr("* EXCEPT (place)", kind)
     )
     cells = read_fields(files).selectExpr("*", named).selectExpr("*", "get(fields, place) AS text")
-    return layout, cells.select(*_CELL)
+    return layout, cells
 
 
 def _of_pages(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fields of a catalog are the keys that most of its records have."""
     cells = materialize(
         requests.where("http_status = 200")
         .dropDuplicates(["request_id"])
-        .selectExpr("*", f"explode({parse_body('map<string, string>')}.page.records) AS record")
-        .selectExpr("source_name", "request_id part", "posexplode(record) (place, field_name, text)")
+        .selectExpr("*", f"explode({parse_body('map<string, string>')}.page.records) AS item")
+        .selectExpr("source_name", "request_id part", "posexplode(item) (place, field_name, text)")
     )
-    layout = _common(cells, ["field_name"], 0.5, "avg(place) AS place")
-    return layout.withColumn("source_kind", F.lit(REST_API)), cells.select(*_CELL)
+    layout = _common(cells, "field_name").where("share > 0.5")
+    return layout.withColumn("source_kind", F.lit(REST_API)), cells
 
 
 def _of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,71 +137,75 @@ def _of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Letters that never vary are a prefix, and stay with what follows them.
     """
-    lines = lines.where("line_text != ''").selectExpr("*", "load_id part", "length(line_text) width")
-    usual = _common(lines, ["width"], RARELY).groupBy("source_name").agg(
-        F.expr("max(struct(share, width)).width AS width")
-    )
-    lines = lines.join(usual, ["source_name", "width"])
+    lines = lines.where("line_text != ''").selectExpr("*", "length(line_text) AS width")
+    lines = lines.join(_commonest(lines, "width"), ["source_name", "width"])
     in_order = "OVER (PARTITION BY source_name ORDER BY place)"
-    layout = materialize(
-        lines.selectExpr("source_name", "posexplode(split(line_text, '')) AS (place, symbol)")
-        .groupBy("source_name", "place", "symbol")
+    layout, n_fields = materialize_and_count(
+        lines.groupBy("source_name", F.expr(f"{masked('line_text')} AS masked"))
         .count()
+        .selectExpr("source_name", "count", "posexplode(split(masked, '')) AS (place, symbol)")
+        .groupBy("source_name", "place", "symbol")
+        .agg(F.expr("sum(count) AS n"))
         .groupBy("source_name", "place")
-        .agg(F.expr(f"""CASE
-            WHEN 2 * sum(if(symbol BETWEEN '0' AND '9', count, 0)) > sum(count) THEN 'digit'
-            WHEN max(count) >= {USUALLY} * sum(count) THEN 'prefix' ELSE 'text' END AS sort"""))
+        .agg(F.expr(f"""CASE WHEN 2 * sum(if(symbol = '9', n, 0)) > sum(n) THEN 'digit'
+            WHEN max(n) >= {USUALLY} * sum(n) THEN 'prefix' ELSE 'text' END AS sort"""))
         .selectExpr("*", f"lag(sort) {in_order} IN (sort, 'prefix') AS goes_on")
         .selectExpr("*", f"count_if(goes_on IS NOT TRUE) {in_order} AS no")
         .groupBy("source_name", F.expr("concat('field_', no) AS field_name"))
         .agg(F.expr("min(place) AS slice_start"), F.expr("int(count(*)) AS slice_length"))
-        .selectExpr("*", "slice_start AS place", "1D AS share", f"'{FIXED_WIDTH}' AS source_kind")
+        .selectExpr("*", "slice_start AS mean_place", "1D AS share", f"'{FIXED_WIDTH}' source_kind")
+    )
+    cells = lines.join(broadcast_if_small(layout, n_fields), "source_name").selectExpr(
+        *FIELD, "load_id AS part", "substring(line_text, slice_start + 1, slice_length) AS text"
     )
-    text = "substring(line_text, slice_start + 1, slice_length) AS text"
-    return layout, lines.join(layout, "source_name").selectExpr(*FIELD, "part", text)
+    return layout, cells
 
 
-def _profile(cells: DataFrame) -> DataFrame:
-    """What each column holds. A text counts once per part, however often it was pasted there."""
-    texts = materialize(
-        cells.groupBy(*_CELL)
+def _profiled(layout: DataFrame, cells: DataFrame) -> DataFrame:
+    """`layout` with what each column holds. A text counts once per part, however often pasted."""
+    alike = materialize(
+        cells.groupBy(*FIELD, "part", "text")
         .count()
-        .selectExpr(
-            *FIELD,
-            "part",
-            "count > 1 AS is_repeated",
-            f"if({is_blank('text')}, NULL, {shape(trim('text'))}) AS shape",
-            f"{finite(number('text'))} AS value",
+        .selectExpr("*", f"{finite(number('text'))} AS value")
+        .groupBy(*FIELD, "part", F.expr(f"nullif({masked(trim('text'))}, '') AS masked"))
+        .agg(
+            F.expr("any(count > 1) AS has_repeats"),
+            F.expr("count(*) AS n_values"),
+            F.expr("count(value) AS n_numbers"),
+            F.expr("count_if(value = rint(value)) AS n_whole"),
+            F.expr("min(value) AS least"),
+            F.expr("max(value) AS most"),
         )
     )
     parts = (
-        texts.groupBy(*FIELD, "part")
-        .agg(F.expr("any(is_repeated) AS has_repeats"), F.expr("any(shape IS NULL) AS has_blanks"))
+        alike.groupBy(*FIELD, "part")
+        .agg(F.expr("any(has_repeats) AS has_repeats"), F.expr("any(masked IS NULL) AS has_blanks"))
         .groupBy(*FIELD)
         .agg(
             F.expr(f"avg(int(has_blanks)) >= {RARELY} AS is_nullable"),
             F.expr(f"avg(int(NOT has_repeats)) >= {USUALLY} AS is_unique"),
         )
     )
-    numbers = texts.groupBy(*FIELD).agg(
-        F.expr("count(shape) AS n_values"),
-        F.expr("count(value) AS n_numbers"),
-        F.expr("count_if(value = rint(value)) AS n_whole"),
-        F.expr(f"percentile_approx(value, array({TAIL}, {1 - TAIL})) AS tails"),
+    filled = alike.where("masked IS NOT NULL")
+    numbers = filled.groupBy(*FIELD).agg(
+        *(F.sum(count).alias(count) for count in ("n_values", "n_numbers", "n_whole")),
+        F.expr(f"percentile_approx(least, {TAIL}) AS least"),
+        F.expr(f"percentile_approx(most, {1 - TAIL}) AS most"),
     )
     shapes = (
-        texts.where("shape IS NOT NULL")
-        .groupBy(*FIELD, "shape")
-        .count()
+        filled.groupBy(*FIELD, "masked")
+        .agg(F.expr("sum(n_values) AS n"))
+        .groupBy(*FIELD, F.expr(f"{shape('masked')} AS shape"))
+        .agg(F.expr("sum(n) AS n"))
         .groupBy(*FIELD)
-        .agg(F.expr("max(struct(count, shape)).shape AS shape"), F.expr("max(count) AS n_shaped"))
+        .agg(F.expr("max(struct(n, shape)).shape AS shape"), F.expr("max(n) AS n_shaped"))
     )
-    return parts.join(numbers, FIELD).join(shapes, FIELD, "left")
+    return materialize(layout.join(parts, FIELD).join(numbers, FIELD).join(shapes, FIELD))
 
 
 def _fold_aliases(columns: DataFrame) -> DataFrame:
     """Names that come and go in a drifting feed, with values of one shape, are one field."""
-    may_be_alias = f"source_kind = '{DRIFTING_CSV}' AND share < {USUALLY} AND shape IS NOT NULL"
+    may_be_alias = f"source_kind = '{DRIFTING_CSV}' AND share < {USUALLY}"
     alike = f"OVER (PARTITION BY source_name, shape, if({may_be_alias}, NULL, field_name))"
     return (
         columns.selectExpr(
@@ -198,14 +226,14 @@ def _as_spec(fields: DataFrame) -> DataFrame:
     of_source = "PARTITION BY source_name"
     return (
         fields.selectExpr(
-            "*", dtype, f"row_number() OVER ({of_source} ORDER BY place, field_name) AS field_no"
+            "*", dtype, f"row_number() OVER ({of_source} ORDER BY mean_place, field_name) field_no"
         )
         .selectExpr("*", f"min(if({can_be_key}, field_no, NULL)) OVER ({of_source}) AS key_no")
         .selectExpr(
             "source_name", "source_kind", "field_no", "field_name", "dtype",
             "is_nullable", "is_required",
-            f"if(dtype = 'str', NULL, 0 - {_power_of_ten_above('-tails[0]')}) AS min_value",
-            f"if(dtype = 'str', NULL, {_power_of_ten_above('tails[1]')}) AS max_value",
+            f"if(dtype = 'str', NULL, 0 - {_power_of_ten_above('-least')}) AS min_value",
+            f"if(dtype = 'str', NULL, {_power_of_ten_above('most')}) AS max_value",
             "slice_start", "slice_length",
             f"if(n_shaped >= {1 - RARELY} * n_values, {_as_pattern('shape')}, NULL) AS pattern",
             "aliases", "field_no <=> key_no AS is_key", "n_values",

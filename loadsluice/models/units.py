@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import array, literal
+from loadsluice.operators.spread import by_hash, by_position, spread_join
 from loadsluice.session import materialize
 from loadsluice.sources import PART, Workbooks, read_inputs
 from loadsluice.sources.loads import SLOT
@@ -38,15 +39,16 @@ def unit_prediction(spark: SparkSession, folder: str, first_cycle: int = 18) ->
 
     names = per_source(workbooks.sources, lambda source: literal(list(source.units)))
     scores = per_source(workbooks.sources, lambda s: _log_odds(s, pooled.get(s.source_name)))
+    odds = "aggregate(scores, 0D, (odds, score) -> odds + exp(score - array_max(scores)))"
+    block = by_hash("load_id", by_position())
     return (
-        rows.where("NOT is_training")
-        .join(plants, PLANT, "left")
+        spread_join(rows.where("NOT is_training"), plants, PLANT, block, how="left")
         .fillna(0, [column for column in plants.columns if column not in PLANT])
         .selectExpr("*", f"{scores} AS scores")
         .selectExpr(
             *PART, "row_no", "amount", "unit",
             f"element_at({names}, int(array_position(scores, array_max(scores)))) predicted_unit",
-            "1 / aggregate(scores, 0D, (total, s) -> total + exp(s - array_max(scores))) confidence",
+            f"1 / {odds} AS confidence",
         )
     )
 

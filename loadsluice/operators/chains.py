@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadsluice.operators.spread import broadcast_if_small
 from loadsluice.session import materialize, materialize_and_count
 
 SHORT_CHAIN_ROWS = 512
@@ -31,9 +32,10 @@ def follow_chains(
     long_groups = links.groupBy(*keys).count().where(f"count > {short_rows}").select(*keys)
     if long_groups.isEmpty():
         return _walk_in_row(links, keys, start)
-    long_groups = materialize(long_groups)
+    long_groups, n_long = materialize_and_count(long_groups)
+    long_groups = broadcast_if_small(long_groups, n_long)
     short = _walk_in_row(links.join(long_groups, keys, "left_anti"), keys, start)
-    long = _walk_by_doubling(links.join(long_groups, keys, "left_semi"), keys, start)
+    long = _walk_by_doubling(links.join(long_groups, keys, "left_semi"), keys, start, n_long)
     return short.unionByName(long)
 
 
@@ -88,7 +90,7 @@ def _walk_in_row(links: DataFrame, keys: list[str], start: int) -> DataFrame:
     )
 
 
-def _walk_by_doubling(links: DataFrame, keys: list[str], start: int) -> DataFrame:
+def _walk_by_doubling(links: DataFrame, keys: list[str], start: int, n_groups: int) -> DataFrame:
     """After pass k, `reached` holds the first 2^k nodes and `jumps` leads 2^k nodes ahead."""
     at_node = [*keys, "node"]
     nodes = materialize(
@@ -130,7 +132,7 @@ def _walk_by_doubling(links: DataFrame, keys: list[str], start: int) -> DataFram
         .join(reached, at_node, "left")
         .selectExpr(*keys, f"{_ending('node', 'step IS NOT NULL')} AS ending")
     )
-    return visited.join(endings, keys).drop("node")
+    return visited.join(broadcast_if_small(endings, n_groups), keys).drop("node")
 
 
 def _ending(wanted: str, exists: str) -> str:

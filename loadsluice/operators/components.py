@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of nodes. Each pass hangs the neighbours of every node onto the smallest
     of them, until only stars are left. A chain takes passes in the logarithm of its length, and a
-    hub is only ever aggregated or joined to, never gathered.
+    hub is never gathered: it is aggregated, or joined to a stored table, where Spark splits skew.
     """
     edges = edges.toDF("a", "b").where("a != b")
     edges = materialize(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large_star = edges.join(nodes.withColumnRenamed("node", "low"), "low").selectExpr(
             "high", "smallest AS low"
         )
-        smallest = large_star.groupBy("high").agg(F.expr("min(low) AS smallest"))
+        smallest = materialize(large_star.groupBy("high").agg(F.expr("min(low) AS smallest")))
         edges = materialize(
             large_star.join(smallest, "high")
             .selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")

@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.operators.flat_map import flat_map
-from loadsluice.operators.spread import over_preceding
+from loadsluice.operators.spread import broadcast_if_small, over_preceding
 from loadsluice.session import materialize, materialize_and_count, task_count, union
 
 SMALL_GROUP_ROWS = 200_000
 # Keeps float noise from deciding about a value that lies exactly on a clipping limit.
 CLIP_SLACK = 1e-9
 
-Method = Callable[[DataFrame], DataFrame]
-
 
 def median_and_spread(
     values: DataFrame, keys: Sequence[str], small_rows: int = SMALL_GROUP_ROWS
@@ -42,12 +40,12 @@ def median_and_spread(
             .selectExpr(*keys, "n_values", "median", f"{middle('distances')} AS spread")
         )
 
-    def distributed(rows: DataFrame) -> DataFrame:
-        medians = _ranked_median(rows, keys, "median")
-        distances = rows.join(medians, [*keys, "n_values"]).selectExpr(
-            *keys, "n_values", "abs(value - median) AS value"
+    def distributed(rows: DataFrame, n_groups: int) -> DataFrame:
+        medians, sized = _ranked_median(rows, keys, "median"), [*keys, "n_values"]
+        distances = rows.join(broadcast_if_small(medians, n_groups), sized).selectExpr(
+            *sized, "abs(value - median) AS value"
         )
-        return medians.join(_ranked_median(distances, keys, "spread"), [*keys, "n_values"])
+        return medians.join(_ranked_median(distances, keys, "spread"), sized)
 
     return _by_group_size(values, keys, small_rows, gathered, distributed)
 
@@ -75,9 +73,10 @@ def sigma_clip(
     def gathered(rows: DataFrame) -> DataFrame:
         results = "n_values bigint, n_kept bigint, mean double, deviation double"
         schema = f"{rows.select(*keys).schema.toDDL()}, {results}"
-        return flat_map(rows.groupBy(*keys).agg(F.expr("collect_list(value) members")), clip, schema)
+        groups = rows.groupBy(*keys).agg(F.expr("collect_list(value) AS members"))
+        return flat_map(groups, clip, schema)
 
-    def distributed(rows: DataFrame) -> DataFrame:
+    def distributed(rows: DataFrame, n_groups: int) -> DataFrame:
         rows = materialize(rows)
         reach = f"({sigmas} * stddev_pop(value) + {CLIP_SLACK})"
         limits = rows.select(*keys, "n_values").distinct().selectExpr(
@@ -86,7 +85,7 @@ def sigma_clip(
         finished, n_open = [], None
         while n_open != 0:
             state, n_open = materialize_and_count(
-                rows.join(limits, keys)
+                rows.join(broadcast_if_small(limits, n_groups), keys)
                 .where("value BETWEEN low AND high")
                 .groupBy(*keys, "n_values", "n_before", "low", "high")
                 .agg(
@@ -108,16 +107,20 @@ def sigma_clip(
 
 
 def _by_group_size(
-    values: DataFrame, keys: list[str], small_rows: int, gathered: Method, distributed: Method
+    values: DataFrame, keys: list[str], small_rows: int, gathered: Callable, distributed: Callable
 ) -> DataFrame:
-    """Apply `gathered` to the small groups, and `distributed` to the others with `n_values`."""
+    """Apply `gathered` to the rows of small groups, and `distributed` to those of the others.
+
+    The latter gets them with their group's `n_values`, and is told how many groups they are.
+    """
     values = values.select(*keys, "value")
     sizes = values.groupBy(*keys).agg(F.expr("count(*) AS n_values"))
     large, n_large = materialize_and_count(sizes.where(f"n_values > {small_rows}"))
     if not n_large:
         return gathered(values)
+    large = broadcast_if_small(large, n_large)
     small = gathered(values.join(large, keys, "left_anti"))
-    return small.unionByName(distributed(values.join(large, keys)))
+    return small.unionByName(distributed(values.join(large, keys), n_large))
 
 
 def _ranked_median(rows: DataFrame, keys: list[str], name: str) -> DataFrame:

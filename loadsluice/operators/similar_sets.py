@@ -32,27 +32,26 @@ _CHUNK = 1024
 def similar_sets(members: DataFrame) -> DataFrame:
     """The pairs `set_id` < `other_id` that match, with their exact `similarity`.
 
-    `members` has `set_id`, of any ordered type, and a 64-bit hash `member`; rows may repeat. Sets
-    with fewer than `MIN_SIZE` members are left out.
+    `members` has `set_id`, of any ordered type, a 64-bit hash `member`, and a `block` that cuts
+    huge sets into pieces. Members may repeat. Sets with fewer than `MIN_SIZE` are left out.
     """
-    members = materialize(members.distinct())
+    members = materialize(members.groupBy("set_id", "member").agg(F.expr("min(block) AS block")))
     sets, frequencies = concurrently(members.sparkSession, [
         lambda: _with_originals(members),
         lambda: materialize(members.groupBy("member").count().where("count > 1")),
     ])
     originals = sets.where("set_id = original")
-    signatures = materialize(
-        _sign(members.join(originals.select("set_id", "size"), "set_id"), frequencies)
-    )
+    of_originals = spread_join(members, originals.select("set_id", "size"), ["set_id"], "block")
+    signatures = materialize(_sign(of_originals, frequencies))
     others = signatures.selectExpr("signature", "set_id AS other_id", "size AS other_size")
     candidates = (
         signatures.join(others, "signature")
-        .where("set_id < other_id AND 5 * least(size, other_size) >= 4 * greatest(size, other_size)")
+        .where("set_id < other_id AND 5 * size >= 4 * other_size AND 5 * other_size >= 4 * size")
         .drop("signature")
         .distinct()
     )
     near = (
-        candidates.join(members, "set_id")
+        spread_join(members, candidates, ["set_id"], "block")
         .join(members.withColumnRenamed("set_id", "other_id"), ["other_id", "member"])
         .groupBy("set_id", "other_id", "size", "other_size")
         .count()

@@ -20,6 +20,7 @@ from loadsluice.functions.cycles import HOUR_MICROS
 
 BLOCK_ROWS = 8192
 SALTS = 4096
+MAX_BROADCAST_ROWS = 500_000
 
 Aggregate = tuple[str, str]
 
@@ -39,6 +40,11 @@ def by_hash(*columns: str) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {SALTS})"
 
 
+def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a table of `n_rows` narrow rows if that is safe; else leave the join to shuffle."""
+    return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_ROWS else narrow
+
+
 def spread_join(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], block: str, how: str = "inner"
 ) -> DataFrame:

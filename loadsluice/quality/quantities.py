@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadsluice.operators.robust import median_and_spread, sigma_clip
 from loadsluice.operators.similar_sets import similar_sets
+from loadsluice.operators.spread import by_position, spread_join
 from loadsluice.session import materialize
 from loadsluice.sources import PART, Inputs, Workbooks, read_inputs
 from loadsluice.sources.loads import newest_loads
@@ -64,12 +65,12 @@ def value_outliers(
             "division_id", *PART, "row_no", "record_key", "canonical AS value"
         )
     )
-    usual = median_and_spread(values, group).where(f"n_values >= {min_values} AND spread > 0")
+    usual = materialize(median_and_spread(values, group))
     return (
-        values.join(materialize(usual), group)
+        spread_join(values, usual.where(f"n_values >= {min_values}"), group, by_position())
         .selectExpr(
             *PART, "row_no", "record_key", "value AS canonical", "median AS typical", "spread",
-            "(value - median) / spread AS score",
+            "try_divide(value - median, spread) AS score",
         )
         .where(f"abs(score) - {max_score} > 1e-9")
     )
@@ -94,6 +95,7 @@ def copied_tabs(spark: SparkSession, folder: str) -> DataFrame:
     members = newest_quantities(read_inputs(spark, folder)).selectExpr(
         "struct(source_name, load_id, tab_name) AS set_id",
         "xxhash64(source_name, amount, unit) AS member",
+        f"{by_position()} AS block",
     )
     return (
         similar_sets(members)

@@ -126,19 +126,15 @@ def rejected_rows_export(spark: SparkSession, folder: str, output: str | None =
     """Store, per team and source, the workbook rows to correct, as typed and with every reason."""
     inputs = read_inputs(spark, folder)
     workbooks = Workbooks(inputs)
-    checked = check_rows(workbooks, all_texts=True)
+    checked = with_repeated_keys(check_rows(workbooks, all_texts=True))
+    flawed = materialize(checked.where("size(broken) > 0"))
     reason = f"concat_ws(':', {check_of('rule')}, {field_of('rule', workbooks.sources)})"
-    rejected = (
-        with_repeated_keys(checked, checked)
-        .where("size(broken) > 0")
-        .join(workbooks.readable(), PART)
-        .selectExpr(
-            *PART,
-            "row_no",
-            f"{_owner_team(inputs.specs)} AS owner_team",
-            f"slice(texts, 2, {len(workbooks.positions)}) AS raw_cells",
-            f"sort_array(transform(broken, rule -> {reason})) AS reasons",
-        )
+    rejected = workbooks.place(flawed, workbooks.readable(), numbered=False).selectExpr(
+        *PART,
+        "row_no",
+        f"{_owner_team(inputs.specs)} AS owner_team",
+        f"slice(texts, 2, {len(workbooks.positions)}) AS raw_cells",
+        f"sort_array(transform(broken, rule -> {reason})) AS reasons",
     )
     return Store(spark, output or scratch_folder(spark, "rejected")).save(REJECTED_ROWS, rejected)
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 DEFAULT_SETTINGS = {
     # Split a skewed join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods. Beyond this, Spark generates shorter ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Raw payloads compress well and are costly to parse, so even a few megabytes deserve all cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -89,8 +91,8 @@ def _scratch_root(spark: SparkSession) -> str:
     if not shared:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="loadsluice-")
-        context.setCheckpointDir(shared)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="loadsluice-"))
+        shared = context.getCheckpointDir()
     fs, own = hadoop_path(spark, f"{shared.rstrip('/')}/loadsluice-{uuid4().hex}")
     fs.mkdirs(own)
     fs.deleteOnExit(own)

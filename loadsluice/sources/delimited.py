@@ -21,7 +21,7 @@ NULL_WORDS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # A record runs to the first line end outside quotes. A quote opens only at the start of a field.
 _RECORD = literal(rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++')

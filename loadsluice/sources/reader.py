@@ -104,15 +104,17 @@ class Reader(ABC):
 
         Given `loads`, only the records of its `load_id` values stay, and gain its other columns.
         """
-        rows, groups = self.typed_rows, self.readable(loads)
+        return self.place(self.typed_rows, self.readable(loads), numbered)
+
+    def place(self, rows: DataFrame, groups: DataFrame | None, numbered: bool = True) -> DataFrame:
+        """Join rows of this reader to `groups`, which are loads or parts, and add `row_idx`."""
+        keys = [] if groups is None else [key for key in PART if key in groups.columns]
         if not self.has_gaps:
             rows = rows.selectExpr("*", "row_no AS row_idx")
-            return rows if groups is None else rows.join(groups, "load_id")
+            return rows.join(groups, keys) if keys else rows
         if numbered:
             return number_rows(rows, PART, groups)
-        if groups is None:
-            return rows
-        return spread_join(rows, groups, [k for k in PART if k in groups.columns], by_position())
+        return spread_join(rows, groups, keys, by_position()) if keys else rows
 
     def raw(self, table: str) -> DataFrame:
         """The rows of a raw table that belong to this reader's sources."""

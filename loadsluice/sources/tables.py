@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loadsluice.operators.spread import MAX_BROADCAST_ROWS
 from loadsluice.session import apply_defaults, hadoop_path, union
 from loadsluice.sources.spec_files import parse_spec_file
 from loadsluice.specs import FIXED_WIDTH, REST_API, SpecError, Specs
@@ -44,7 +45,6 @@ PAYLOAD_TABLES = ("sheet_tabs", "sheet_rows", "csv_files", "rate_pages", "claim_
 IMPLIED_KINDS = {"rate_pages": REST_API, "claim_lines": FIXED_WIDTH}
 
 MAX_SPEC_ROWS = 100_000
-MAX_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,7 @@ def read_inputs(spark: SparkSession, folder: str, specs: Specs | None = None) ->
 
 
 def _configuration(df: DataFrame) -> list[Row]:
-    rows = df.coalesce(1).take(MAX_SPEC_ROWS + 1)
+    rows = df.take(MAX_SPEC_ROWS + 1)
     if len(rows) > MAX_SPEC_ROWS:
         raise SpecError(f"the specs hold more than {MAX_SPEC_ROWS} rows")
     return rows

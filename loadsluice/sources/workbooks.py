@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsluice.functions.sql import literal, one_of
+from loadsluice.functions.sql import array, literal, one_of
 from loadsluice.operators.spread import number_rows
 from loadsluice.session import union
 from loadsluice.sources.reader import NO_FAULTS, PART, PAYLOAD, Reader, fault
@@ -41,7 +43,8 @@ class Workbooks(Reader):
     def tabs(self) -> DataFrame:
         """Every tab with its rebuilt `header`, and the flags `is_expected` and `is_readable`."""
         is_expected = f"({one_of('source_name', self.names)} AND {self._is_expected_tab})"
-        return rebuild_headers(self.inputs["sheet_tabs"]).selectExpr(
+        usual = [source.expected_columns for source in self.sources]
+        return rebuild_headers(self.inputs["sheet_tabs"], usual).selectExpr(
             *PART,
             "header",
             f"{is_expected} IS TRUE AS is_expected",
@@ -53,19 +56,18 @@ class Workbooks(Reader):
         return tabs if loads is None else tabs.join(loads, "load_id")
 
     def parts(self) -> DataFrame:
-        headers = "map_from_entries(collect_list(if(is_expected, struct(tab_name, header), NULL)))"
-        expected_tabs = per_source(self.sources, lambda source: literal(source.expected_tabs))
-        missing = fault("missing_required_tab", "'the tab is absent'")
-        return (
-            self.tabs.where(one_of("source_name", self.names))
+        present = self.tabs.where("is_expected")
+        names = sorted({name for source in self.sources for name in source.expected_tabs})
+        absent = array(f"if(any(tab_name = {name}), NULL, {name})" for name in map(literal, names))
+        missing = (
+            self.raw("sheet_tabs")
             .groupBy(*PAYLOAD)
-            .agg(F.expr(f"{headers} AS headers"))
-            .selectExpr(*PAYLOAD, "headers", f"explode({expected_tabs}) AS tab_name")
-            .selectExpr(*PART, "try_element_at(headers, tab_name) AS header")
-            .selectExpr(
-                *PART,
-                f"if(header IS NULL, array({missing}), {header_faults(self.sources)}) AS faults",
-            )
+            .agg(F.expr(f"explode({absent}) AS tab_name"))
+            .where(self._is_expected_tab)
+        )
+        is_missing = fault("missing_required_tab", "'the tab is absent'")
+        return present.selectExpr(*PART, f"{header_faults(self.sources)} AS faults").union(
+            missing.selectExpr(*PART, f"array({is_missing})")
         )
 
     def texts(self) -> DataFrame:
@@ -81,7 +83,7 @@ class Workbooks(Reader):
         )
 
     def contents(self) -> DataFrame:
-        tabs = self.raw("sheet_tabs")
+        tabs = self.tabs.where(one_of("source_name", self.names))
         # Every text in the JSON array ends in a quote, so this trims just its trailing nulls.
         content = "trim(TRAILING ',null]' FROM to_json(cells))"
         rows = (
@@ -90,8 +92,8 @@ class Workbooks(Reader):
             .select(*PART, "row_no", "cells")
         )
         return union([
-            rebuild_headers(tabs).selectExpr(*PART, "to_json(header) AS content"),
-            number_rows(rows, PART, tabs.select(*PART)).selectExpr(
+            tabs.selectExpr(*PART, "to_json(header) AS content"),
+            number_rows(rows, PART, self.raw("sheet_tabs").select(*PART)).selectExpr(
                 *PART, "row_idx", f"{content} AS content"
             ),
         ])
@@ -121,16 +123,16 @@ def header_faults(sources: list[SourceSpec]) -> str:
     return f"if(header = {expected}, {NO_FAULTS}, array({misaligned}))"
 
 
-def rebuild_headers(tabs: DataFrame) -> DataFrame:
+def rebuild_headers(tabs: DataFrame, usual: Iterable[Sequence[str]] = ()) -> DataFrame:
     """Add `header`, the column names that a person reads from the two header rows and their merges.
 
     A label in the top row reaches to the right until the next one. A column merged downward goes
     by that label, a column under a label merged sideways by "label: own label", and any other by
-    its own label if it has one.
+    its own label if it has one. Tabs that plainly show one of the `usual` headers skip this work.
     """
-    complete = "m.min_row = 1 AND m.max_row IS NOT NULL"
-    downward = f"{complete} AND m.max_row > 1 AND m.min_col = i + 1 AND m.max_col = i + 1"
-    sideways = f"{complete} AND m.min_col < m.max_col AND m.min_col <= i + 1 AND i < m.max_col"
+    downward = "m.min_col = i + 1 AND m.max_col = i + 1 AND m.min_row = 1 AND m.max_row > 1"
+    sideways = """m.max_col > i AND m.min_col <= i + 1 AND m.min_col < m.max_col
+        AND m.min_row = 1 AND m.max_row IS NOT NULL"""
     top = """coalesce(
         get(header_top, i), try_element_at(array_compact(slice(header_top, 1, i + 1)), -1))"""
     header = f"""transform(arrays_zip(header_top, header_sub), (labels, i) -> CASE
@@ -138,5 +140,21 @@ def rebuild_headers(tabs: DataFrame) -> DataFrame:
         WHEN exists(merges, m -> {sideways})
             THEN concat(coalesce({top}, 'None'), ': ', coalesce(labels.header_sub, 'None'))
         ELSE coalesce(labels.header_sub, {top}) END)"""
+    for columns in usual:
+        header = f"if({_plainly_shows(columns)}, {literal(columns)}, {header})"
     # Generating the column keeps later filters from being pushed below it and computing it again.
     return tabs.selectExpr(*PART, f"explode(array({header})) AS header")
+
+
+def _plainly_shows(columns: Sequence[str]) -> str:
+    """Whether the header rows and merges are just those of a template made for `columns`."""
+    top, sub, merges = [], [], []
+    for (group, colon), names in groupby(columns, lambda name: name.partition(": ")[:2]):
+        labels = [name.partition(": ")[2] if colon else None for name in names]
+        if bool(colon) != (len(labels) > 1):
+            return "false"
+        merges.append(f"struct(1, {len(top) + 1}, {1 if colon else 2}, {len(top) + len(labels)})")
+        top += [group] + [None] * (len(labels) - 1)
+        sub += labels
+    has_labels = f"header_top = {literal(top)} AND header_sub = {literal(sub)}"
+    return f"{has_labels} AND merges = {array(merges)}"

@@ -44,9 +44,7 @@ class Store:
 
     def committed_runs(self) -> list[str]:
         """The ids of all finished runs, oldest first."""
-        fs, commits = hadoop_path(self.spark, f"{self.root}/_commits")
-        markers = fs.listStatus(commits) if fs.exists(commits) else []
-        return sorted(marker.getPath().getName() for marker in markers)
+        return sorted(self._names_in(f"{self.root}/_commits"))
 
     def has_run(self, label: str) -> bool:
         """Whether a run that was begun with `label` has finished."""
@@ -59,12 +57,16 @@ class Store:
         """The current rows of `table`; empty if no finished run has written any."""
         fields = StructType.fromDDL(table.schema).fields
         names = [quoted(field.name) for field in fields]
-        runs = self.committed_runs()[-1:] if table.replaced else self.committed_runs()
-        fs, path = hadoop_path(self.spark, f"{self.root}/{table.name}")
+        folder = f"{self.root}/{table.name}"
+        runs = self.committed_runs()
+        if table.replaced:
+            written = self._names_in(folder)
+            runs = [run_id for run_id in runs if f"run={run_id}" in written][-1:]
+        fs, path = hadoop_path(self.spark, folder)
         if not runs or not fs.exists(path):
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
             return self.spark.range(1).select(*nulls).limit(0)
-        files = self.spark.read.schema(f"{table.schema}, run string").parquet(path.toString())
+        files = self.spark.read.schema(f"{table.schema}, run string").parquet(folder)
         rows = files.where(one_of("run", runs))
         if table.key and len(runs) > 1:
             latest = F.expr(f"max_by(struct({', '.join(names)}), run) AS latest")
@@ -82,6 +84,11 @@ class Store:
         self.write({table: rows})
         return self.read(table)
 
+    def _names_in(self, folder: str) -> set[str]:
+        fs, path = hadoop_path(self.spark, folder)
+        entries = fs.listStatus(path) if fs.exists(path) else []
+        return {entry.getPath().getName() for entry in entries}
+
 
 class Run:
     """Writes to a store that become visible together, at `commit`."""
@@ -94,12 +101,15 @@ class Run:
     def write(self, table: Table, rows: DataFrame) -> None:
         folder = f"{self.store.root}/{table.name}"
         rows = rows.to(StructType.fromDDL(table.schema))
-        if not table.partition_by:
-            rows.write.parquet(f"{folder}/run={self.run_id}")
-            return
-        # Rebalancing merges small partitions into few files, and splits large ones across tasks.
-        rows = rows.hint("rebalance", *table.partition_by).withColumn("run", F.lit(self.run_id))
-        rows.write.mode("append").partitionBy(*table.partition_by, "run").parquet(folder)
+        if table.partition_by:
+            # Rebalancing merges small partitions into few files, and splits large ones.
+            rows = rows.hint("rebalance", *table.partition_by)
+        if table.replaced or not table.partition_by:
+            rows.write.partitionBy(*table.partition_by).parquet(f"{folder}/run={self.run_id}")
+        else:
+            # The table's own partitions come first, so that each holds its rows from all runs.
+            writer = rows.withColumn("run", F.lit(self.run_id)).write.mode("append")
+            writer.partitionBy(*table.partition_by, "run").parquet(folder)
 
     def commit(self) -> None:
         if self.store.committed_runs() != self._earlier_runs:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsluice.operators.spread import by_position, number_rows
-from loadsluice.session import materialize, union
+from loadsluice.operators.spread import by_position
+from loadsluice.session import concurrently, materialize, materialize_and_count, union
 from loadsluice.sources import (
     PART,
     PAYLOAD,
@@ -27,26 +29,28 @@ FINDINGS_SCHEMA = """load_id bigint, source_name string, tab_name string, row_id
     field_name string, check_name string, message string"""
 
 
-def with_repeated_keys(rows: DataFrame, checked: DataFrame) -> DataFrame:
-    """Add the key rule to `broken` for every row whose key occurs more than once in its part.
+def with_repeated_keys(rows: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
+    """Add the key rule to `broken` for every checked row whose key is not alone in its part.
 
-    `rows` is `checked`, maybe with more columns. A hot key is spread over the blocks it lies in.
+    Null equals null, and a hot key is spread over the blocks that it lies in. The keys are counted
+    in `keyed`, if that is a cheaper way to the same rows.
     """
-    block = f"{by_position()} AS block"
-    at_block = [*PART, "key", "block"]
+    marks = ("array(key) AS same_key", f"{by_position()} AS block")
+    at_block = [*PART, "same_key", "block"]
     repeated = (
-        checked.selectExpr(*PART, "key", block)
+        (rows if keyed is None else keyed)
+        .selectExpr(*PART, *marks)
         .groupBy(*at_block)
         .count()
-        .selectExpr(*at_block, f"sum(count) OVER (PARTITION BY {', '.join(PART)}, key) n_copies")
-        .where("n_copies > 1")
+        .selectExpr(*at_block, f"sum(count) OVER (PARTITION BY {', '.join(at_block[:-1])}) AS n")
+        .where("n > 1")
     )
     return (
-        rows.selectExpr("*", block)
+        rows.selectExpr("*", *marks)
         .join(repeated, at_block, "left")
         .selectExpr(
-            "* EXCEPT (broken, block, n_copies)",
-            f"if(n_copies IS NULL, broken, array_append(broken, '{REPEATED_KEY}')) AS broken",
+            "* EXCEPT (broken, same_key, block, n)",
+            f"if(n IS NULL, broken, array_append(broken, '{REPEATED_KEY}')) AS broken",
         )
     )
 
@@ -54,12 +58,9 @@ def with_repeated_keys(rows: DataFrame, checked: DataFrame) -> DataFrame:
 def validate(reader: Reader) -> DataFrame:
     """Every finding in the payloads that `reader` reads."""
     checked = check_rows(reader)
-    if reader.has_gaps:
-        numbered = number_rows(checked, PART, reader.readable())
-    else:
-        numbered = checked.selectExpr("*", "row_no AS row_idx")
+    rows = with_repeated_keys(reader.place(checked, reader.readable()), keyed=checked)
     of_parts = reader.parts().selectExpr(*PART, "inline(faults)")
-    return _with_messages(union([of_parts, _of_rows(numbered, checked, reader.inputs.specs)]))
+    return _with_messages(union([of_parts, _of_rows(rows, reader.inputs.specs)]))
 
 
 def list_findings(
@@ -67,15 +68,18 @@ def list_findings(
 ) -> DataFrame:
     """Every finding behind materialized `verdicts` on `sources`, by default on all of them.
 
-    Only the parts that have flawed rows are read again.
+    The verdicts tell which parts have flawed rows, and only those are searched for them.
     """
     causes = verdicts.selectExpr("load_id", "inline(causes)")
-    flawed = causes.where("detail IS NULL")
-    readers = readers_for(inputs.narrowed_to(flawed.select(*PAYLOAD)), sources)
-    checked = union(map(check_rows, readers))
-    numbered = number_rows(checked, PART, flawed.select(*PART).distinct())
+    flawed, n_flawed = materialize_and_count(causes.where("detail IS NULL").select(PART).distinct())
+
+    def flawed_rows(reader: Reader) -> DataFrame:
+        return materialize(reader.place(check_rows(reader), flawed))
+
+    readers = readers_for(inputs.narrowed_to(flawed.select(PAYLOAD), n_flawed), sources)
+    rows = union(concurrently(inputs.spark, [partial(flawed_rows, reader) for reader in readers]))
     of_parts = causes.where("detail IS NOT NULL")
-    return _with_messages(union([of_parts, _of_rows(numbered, checked, inputs.specs)]))
+    return _with_messages(union([of_parts, _of_rows(with_repeated_keys(rows), inputs.specs)]))
 
 
 def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,13 +113,12 @@ def failing_checks(spark: SparkSession, folder: str) -> DataFrame:
     return list_findings(inputs, materialize(judge(inputs)))
 
 
-def _of_rows(numbered: DataFrame, checked: DataFrame, specs: Specs) -> DataFrame:
+def _of_rows(rows: DataFrame, specs: Specs) -> DataFrame:
     detail = f"""if(rule = '{REPEATED_KEY}',
-        concat('the key ', to_json(key), ' is repeated'),
+        coalesce(concat('the key "', key, '" is repeated'), 'other rows lack a key too'),
         coalesce(concat('found "', get(texts, {position_of('rule')}), '"'), 'found nothing'))"""
     return (
-        with_repeated_keys(numbered, checked)
-        .selectExpr(*PART, "row_idx", "key", "texts", "explode(broken) AS rule")
+        rows.selectExpr(*PART, "row_idx", "key", "texts", "explode(broken) AS rule")
         .selectExpr(
             *PART,
             "row_idx",

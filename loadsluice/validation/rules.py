@@ -18,14 +18,23 @@ from loadsluice.specs import FIXED_WIDTH, FieldSpec, SourceSpec, per_source
 REPEATED_KEY = "duplicate_natural_key:0"
 
 
-def broken_rules(sources: list[SourceSpec]) -> str:
-    """The names of the rules that a row of one of `sources` breaks, as an array."""
+def with_broken_rules(reader: Reader, rows: DataFrame) -> DataFrame:
+    """Add `broken`, the names of the rules that each of `rows` breaks. They are like `reader.rows`."""
+    sources = reader.sources
     rules = {source.source_name: dict(_rules(source)) for source in sources}
     outcomes = []
     for name in dict.fromkeys(name for of_source in rules.values() for name in of_source):
         fails = per_source(sources, lambda s, name=name: rules[s.source_name].get(name), "false")
         outcomes.append(f"if({fails}, '{name}', '')")
-    return f"array_remove({array(outcomes)}, '')"
+    # Several rules share these columns, which keeps the generated code small enough to be fast.
+    shared = []
+    for no in reader.positions:
+        # Bounds are in the canonical unit: 60,000 mL is well within a limit of 50,000 L.
+        factor = per_source(sources, lambda s, no=no: no == s.amount_position and "factor")
+        shared.append(f"nanvl(number_{no} * coalesce({factor}, 1D), NULL) AS bounded_{no}")
+        shared.append(f"{is_blank(f'text_{no}')} AS blank_{no}")
+    broken = f"array_remove({array(outcomes)}, '') AS broken"
+    return rows.selectExpr("*", *shared).selectExpr("*", broken)
 
 
 def check_rows(reader: Reader, all_texts: bool = False) -> DataFrame:
@@ -36,7 +45,7 @@ def check_rows(reader: Reader, all_texts: bool = False) -> DataFrame:
     """
     whole_row = "line_text" if reader.kind == FIXED_WIDTH else "NULL"
     texts = array([whole_row, *(f"text_{no}" for no in reader.positions)])
-    return reader.rows.selectExpr("*", f"{broken_rules(reader.sources)} AS broken").selectExpr(
+    return with_broken_rules(reader, reader.rows).selectExpr(
         *PART,
         "row_no",
         f"{per_source(reader.sources, _natural_key)} AS key",
@@ -62,13 +71,13 @@ def field_of(rule: str, sources: Iterable[SourceSpec]) -> str:
 
 
 def is_out_of_range(spec: FieldSpec, value: str) -> str:
-    """Whether `value` lies outside the field's bounds. The bounds themselves and nan pass."""
+    """Whether `value`, which isn't nan, lies outside the field's bounds. The bounds themselves pass."""
     beyond = [
         f"{value} {operator} {literal(float(bound))}"
         for operator, bound in (("<", spec.min_value), (">", spec.max_value))
         if bound is not None
     ]
-    return f"(({' OR '.join(beyond)}) AND NOT isnan({value}))" if beyond else "false"
+    return f"({' OR '.join(beyond)})" if beyond else "false"
 
 
 def _rules(source: SourceSpec) -> Iterator[tuple[str, str]]:
@@ -77,18 +86,16 @@ def _rules(source: SourceSpec) -> Iterator[tuple[str, str]]:
     if is_sliced:
         yield from _layout_rules(source)
     for no, spec in source.columns.items():
-        blank, number = is_blank(f"text_{no}"), f"number_{no}"
+        blank, number = f"blank_{no}", f"number_{no}"
         if spec.is_numeric and is_sliced:
             # Garbage in a numeric slice is a shifted line, which has left the field without value.
-            blank = f"({number} IS NULL OR isnan({number}))"
+            blank = f"(bounded_{no} IS NULL)"
         elif spec.is_numeric:
             yield f"type_mismatch:{no}", f"({number} IS NULL AND NOT {blank})"
         if not spec.is_nullable:
             yield f"null_in_required_field:{no}", blank
         if spec.is_numeric:
-            # Bounds are in the canonical unit: 60,000 mL is well within a limit of 50,000 L.
-            value = f"({number} * coalesce(factor, 1D))" if no == source.amount_position else number
-            yield f"out_of_range_value:{no}", is_out_of_range(spec, value)
+            yield f"out_of_range_value:{no}", is_out_of_range(spec, f"bounded_{no}")
         if no == source.unit_position:
             yield f"unexpected_unit_value:{no}", "(factor IS NULL)"
 
@@ -101,9 +108,11 @@ def _layout_rules(source: SourceSpec) -> Iterator[tuple[str, str]]:
 
 
 def _natural_key(source: SourceSpec) -> str:
-    """The key as an array, in which null equals null. Numbers compare by value: 3 equals 3.0."""
+    """The key as one text, maybe null. Numbers compare by value, so 3 equals 3.0."""
     members = []
     for no in map(source.position, source.natural_key):
         by_value = f"coalesce(string({finite(f'number_{no}')} + 0D), text_{no})"
         members.append(by_value if source.columns[no].is_numeric else f"text_{no}")
-    return array(members or ["string(row_no)"])
+    if len(members) > 1:
+        return f"to_json({array(members)})"
+    return members[0] if members else "string(row_no)"

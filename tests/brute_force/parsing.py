@@ -76,7 +76,7 @@ def sheet_records(data):
 
 
 def read_csv(text) -> tuple[list, list]:
-    lines = io.StringIO((text or "").removeprefix("﻿"), newline="")
+    lines = io.StringIO((text or "").removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(lines) if record] or [[]]
     return header, records
 

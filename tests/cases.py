@@ -139,7 +139,7 @@ CASES = {
     "short record": extract("IT", NULL, NULL),
     "record of one empty field": extract('""', NULL, NULL, NULL),
     "same month twice": extract("PT,3,1\nPT,3.0,1\nNA,-0,1\n,0,1", *[KEY] * 4, NULL, NULL),
-    "quoted extract": file(WMS, '﻿\r\n"plant",month,shipped_kg_total\r\n\r\n"P,\n""T",0,1,x'),
+    "quoted extract": file(WMS, '\ufeff\r\n"plant",month,shipped_kg_total\r\n\r\n"P,\n""T",0,1,x'),
     "reordered extract": file(WMS, "month,plant,shipped_kg_total\n0,IT,x", HEADER),
     "null extract": file(WMS, None, HEADER),
     "empty catalog": body('{"records": []}'),
