@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.functions.shapes import masked, outline, shape
-from loadsluice.functions.sql import literal, switch
+from loadsluice.functions.sql import array, literal, switch
 from loadsluice.functions.text import is_blank, trim
 from loadsluice.session import materialize
 from loadsluice.sources import DriftingFeeds, read_inputs
@@ -75,7 +75,7 @@ def _predict(values: DataFrame, model: DataFrame, fields: tuple[str, ...]) -> Da
     )
     return (
         values.groupBy(*_COLUMN)
-        .agg(F.expr("sum(n) AS n_values"), F.expr(f"array_max(array({', '.join(tallies)})) AS best"))
+        .agg(F.expr("sum(n) AS n_values"), F.expr(f"array_max({array(tallies)}) AS best"))
         .selectExpr(
             *_COLUMN,
             "n_values",

@@ -13,7 +13,7 @@ from loadsluice.functions.sql import array, literal, struct
 from loadsluice.functions.text import ascii_upper, matches, number, trim
 from loadsluice.operators.spread import by_position, spread_join
 from loadsluice.session import union
-from loadsluice.sources import PART, FixedWidthDrops, Reader, Workbooks, read_inputs
+from loadsluice.sources import PART, PAYLOAD, FixedWidthDrops, Reader, Workbooks, read_inputs
 from loadsluice.sources.fixed_width import is_well_formed, slice_of
 from loadsluice.specs import FieldSpec, SourceSpec, per_source
 from loadsluice.validation.rules import with_broken_rules
@@ -50,9 +50,7 @@ def _best_that_passes(reader: Reader, candidates: DataFrame) -> DataFrame:
         .groupBy(*PART, "row_no", "piece_no")
         .agg(F.expr(f"min_by({proposal}, if(size(broken) = 0, preference, NULL)) AS best"))
         .where("best IS NOT NULL")
-        .selectExpr(
-            "load_id", "source_name", "nullif(tab_name, '') tab_name", "row_no", "piece_no", "best.*"
-        )
+        .selectExpr(*PAYLOAD, "nullif(tab_name, '') AS tab_name", "row_no", "piece_no", "best.*")
     )
 
 
@@ -70,7 +68,8 @@ def _realigned(workbooks: Workbooks) -> DataFrame:
     readings = (
         workbooks.tabs.where("is_expected AND NOT is_readable")
         .selectExpr(*PART, f"{by_position_only} AS in_place", f"{by_label} AS by_label")
-        .selectExpr("*", "posexplode(array_distinct(array(by_label, in_place))) (preference, places)")
+        .selectExpr("*", "array_distinct(array(by_label, in_place)) AS choices")
+        .selectExpr("*", "posexplode(choices) AS (preference, places)")
         .selectExpr("*", "if(places = in_place, 'restore_header', 'reorder_columns') AS repair")
     )
     texts = (f"get(cells, get(places, {no - 1}) - 1) AS text_{no}" for no in workbooks.positions)

@@ -21,13 +21,7 @@ from loadsluice.operators.spread import (
     over_group,
     spread_join,
 )
-from loadsluice.session import (
-    apply_defaults,
-    concurrently,
-    materialize,
-    materialize_and_count,
-    union,
-)
+from loadsluice.session import apply_defaults, materialize, materialize_and_count, materialize_each
 from loadsluice.sources import PART, read_table
 from loadsluice.sources.delimited import read_fields, read_headers
 from loadsluice.sources.paged_json import parse_body
@@ -51,13 +45,13 @@ def infer_source_spec(spark: SparkSession, folder: str) -> DataFrame:
     """
     apply_defaults(spark)
     read = partial(read_table, spark, folder)
-    columns = concurrently(spark, [
+    columns = materialize_each(spark, [
         lambda: _profiled(*_of_workbooks(read("sheet_tabs"), read("sheet_rows"))),
         lambda: _profiled(*_of_csv_files(read("csv_files"))),
         lambda: _profiled(*_of_pages(read("rate_pages").fillna(RATES, ["source_name"]))),
         lambda: _profiled(*_of_lines(read("claim_lines").fillna(CLAIMS, ["source_name"]))),
     ])
-    return _as_spec(_fold_aliases(union(columns)))
+    return _as_spec(_fold_aliases(columns))
 
 
 def _common(votes: DataFrame, *choice: str) -> DataFrame:
@@ -200,7 +194,7 @@ def _profiled(layout: DataFrame, cells: DataFrame) -> DataFrame:
         .groupBy(*FIELD)
         .agg(F.expr("max(struct(n, shape)).shape AS shape"), F.expr("max(n) AS n_shaped"))
     )
-    return materialize(layout.join(parts, FIELD).join(numbers, FIELD).join(shapes, FIELD))
+    return layout.join(parts, FIELD).join(numbers, FIELD).join(shapes, FIELD)
 
 
 def _fold_aliases(columns: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def watermark_upsert(
 ) -> DataFrame:
     """Ingest the deliveries before `cut`, then the rest, and return the stored marks."""
     inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "marks")
-    signatures = materialize(sign_payloads(inputs))
+    signatures = sign_payloads(inputs)
     early = inputs["deliveries"].where(f"landed_at < {literal(cut)}")
     run_ingest(inputs.with_tables(deliveries=early), output, signatures)
     return run_ingest(inputs, output, signatures).read(WATERMARKS)

@@ -82,8 +82,9 @@ class Lakehouse:
         def write_records(reader: Reader) -> None:
             run.write(self._table(reader.kind), reader.records(published))
 
+        readers = readers_for(inputs.narrowed_to(published.select("load_id")), sources)
         steps = [write_findings] if quarantine else []
-        steps += [partial(write_records, reader) for reader in readers_for(inputs, sources)]
+        steps += [partial(write_records, reader) for reader in readers]
         concurrently(inputs.spark, steps)
         return run
 

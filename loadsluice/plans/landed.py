@@ -59,7 +59,8 @@ def scan_landing_folder(spark: SparkSession, landing: str, output: str, specs: S
     if not n_files:
         return store.read(SCANNED_FILES)
     landed = folder.read(files)
-    counts = tally_parts(readers_for(landed.inputs), landed.unreadable).groupBy(*PAYLOAD).agg(
+    parts = tally_parts(readers_for(landed.inputs), lambda: landed.unreadable)
+    counts = parts.groupBy(*PAYLOAD).agg(
         F.expr("sum(n_records) AS n_records"), F.expr(f"sum({count_findings('causes')}) n_failing")
     )
     return store.save(SCANNED_FILES, files.join(counts, PAYLOAD, "left").fillna(0))

@@ -65,7 +65,7 @@ def _full_width(opened: DataFrame) -> DataFrame:
 
 
 def _judge_files(files: DataFrame, reader: Workbooks, unreadable: DataFrame) -> DataFrame:
-    tallies = tally_parts([reader], unreadable).groupBy("load_id").agg(
+    tallies = tally_parts([reader], lambda: unreadable).groupBy("load_id").agg(
         F.expr("flatten(collect_list(causes)) AS causes"),
         F.expr("sum(n_records) AS n_records"),
         F.expr("sum(sheet_total) AS canonical_total"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import array, literal, struct
 from loadsluice.functions.text import finite, is_blank
-from loadsluice.session import scratch_folder, union
+from loadsluice.session import materialize_each, scratch_folder
 from loadsluice.sources import PART, Inputs, Reader, read_inputs, readers_for
 from loadsluice.store import Store, Table
 
@@ -30,7 +32,7 @@ _OF_FIELD = ("field_name", "dtype", "is_nullable", "min_value", "max_value")
 def build_register(inputs: Inputs) -> DataFrame:
     """One row per declared field. The profile covers all readable records, held loads included."""
     profile = (
-        union(map(_profile_parts, readers_for(inputs)))
+        materialize_each(inputs.spark, [partial(_profile_parts, r) for r in readers_for(inputs)])
         .groupBy("source_name", "field_name")
         .agg(
             *(F.sum(count).alias(count) for count in ("n_records", "n_blank", "n_numbers")),

@@ -75,6 +75,14 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable]) -> list:
     return [future.result() for future in futures]
 
 
+def materialize_each(spark: SparkSession, builders: Iterable[Callable[[], DataFrame]]) -> DataFrame:
+    """The union of what `builders` give, each built and materialized as a job of its own.
+
+    Spark plans one query on one thread, so several small plans start far sooner than a large one.
+    """
+    return union(concurrently(spark, [lambda b=build: materialize(b()) for build in builders]))
+
+
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.operators.spread import by_hash, over_group
-from loadsluice.session import materialize, union
-from loadsluice.sources import PAYLOAD, Inputs, read_inputs, readers_for
+from loadsluice.session import materialize_each
+from loadsluice.sources import PAYLOAD, Inputs, Reader, read_inputs, readers_for
 
 
 def sign_payloads(inputs: Inputs) -> DataFrame:
-    """One row per payload, with its `n_rows` and a 128-bit `signature` of its content.
+    """One materialized row per payload, with its `n_rows` and a 128-bit `signature` of its content.
 
     Each record is hashed together with its place, and the hashes are combined by exclusive or. So
     the signature depends on the order of the records, yet no task has to see a whole payload. It
     guards against accidents, not against forgery.
     """
-    lanes = (
-        f"lpad(hex(bit_xor(xxhash64({seed}, tab_name, coalesce(row_idx, -1), content))), 16, '0')"
-        for seed in (1, 2)
-    )
-    return (
-        union(reader.contents() for reader in readers_for(inputs))
-        .groupBy(*PAYLOAD)
-        .agg(F.expr("count(row_idx) AS n_rows"), F.expr(f"concat({', '.join(lanes)}) AS signature"))
-    )
+    return materialize_each(inputs.spark, [partial(_sign, each) for each in readers_for(inputs)])
 
 
 def payload_signatures(spark: SparkSession, folder: str) -> DataFrame:
     """Give every payload a row count and a signature, and name the first load with that content."""
-    signed = materialize(sign_payloads(read_inputs(spark, folder)))
+    signed = sign_payloads(read_inputs(spark, folder))
     return over_group(
         signed, ["source_name", "signature"], by_hash("load_id"), first_load_id=("min", "load_id")
     ).select(*PAYLOAD, "n_rows", "signature", "first_load_id")
+
+
+def _sign(reader: Reader) -> DataFrame:
+    lanes = (
+        f"lpad(hex(bit_xor(xxhash64({seed}, tab_name, coalesce(row_idx, -1), content))), 16, '0')"
+        for seed in (1, 2)
+    )
+    return reader.contents().groupBy(*PAYLOAD).agg(
+        F.expr("count(row_idx) AS n_rows"), F.expr(f"concat({', '.join(lanes)}) AS signature")
+    )

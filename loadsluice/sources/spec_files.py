@@ -13,7 +13,7 @@
       - {name: "Downtime: Unit", dtype: str}
 
 Keys are the attributes of `SourceSpec` and `FieldSpec`, or their short forms below. Other keys of a
-source are left to other tools. Other keys of a field are refused, as a misspelt rule checks nothing.
+source are left to other tools. Other keys of a field are refused: a misspelt rule checks nothing.
 """
 
 from __future__ import annotations

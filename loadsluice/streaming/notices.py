@@ -32,7 +32,9 @@ DAILY_ARRIVALS = Table(
 _IS_COMPLETE = "forall(arrivals, arrival -> arrival.at IS NOT NULL)"
 
 
-def continuous_ingest(inputs: Inputs, output: str, signatures: DataFrame | None = None) -> StreamJob:
+def continuous_ingest(
+    inputs: Inputs, output: str, signatures: DataFrame | None = None
+) -> StreamJob:
     """Ingest under the high-water-mark rule as notices arrive, in the order of their landing.
 
     Each batch is a run of the batch job, whose stored log recognises copies and replays. The result
@@ -79,7 +81,7 @@ def continuous_gate(inputs: Inputs, output: str) -> StreamJob:
 
 
 def load_completeness(inputs: Inputs, output: str, deadline_hours: int = 168) -> StreamJob:
-    """Watch loads assemble, and flag those not complete `deadline_hours` after their first source."""
+    """Watch loads assemble, and flag those incomplete `deadline_hours` after they began."""
     deadline = plus_hours("array_min(arrivals.at)", str(deadline_hours))
     state = """CASE WHEN complete_at IS NULL THEN 'incomplete'
         WHEN size(missing_at_deadline) = 0 THEN 'on_time' ELSE 'overdue' END AS load_state"""
@@ -97,7 +99,7 @@ def load_completeness(inputs: Inputs, output: str, deadline_hours: int = 168) ->
 
 
 def daily_arrivals(inputs: Inputs, output: str) -> StreamJob:
-    """Count distinct deliveries per source and day of landing, and those that missed their window."""
+    """Count distinct deliveries per source and day of landing, and those that were late."""
     counts = (
         notices(inputs)
         .groupBy("source_name", F.expr(f"{day_start('landed_at')} AS day_start"))

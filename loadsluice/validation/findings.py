@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsluice.operators.spread import by_position
-from loadsluice.session import concurrently, materialize, materialize_and_count, union
+from loadsluice.session import materialize, materialize_and_count, materialize_each, union
 from loadsluice.sources import (
     PART,
     PAYLOAD,
@@ -74,10 +74,10 @@ def list_findings(
     flawed, n_flawed = materialize_and_count(causes.where("detail IS NULL").select(PART).distinct())
 
     def flawed_rows(reader: Reader) -> DataFrame:
-        return materialize(reader.place(check_rows(reader), flawed))
+        return reader.place(check_rows(reader), flawed)
 
     readers = readers_for(inputs.narrowed_to(flawed.select(PAYLOAD), n_flawed), sources)
-    rows = union(concurrently(inputs.spark, [partial(flawed_rows, reader) for reader in readers]))
+    rows = materialize_each(inputs.spark, [partial(flawed_rows, reader) for reader in readers])
     of_parts = causes.where("detail IS NOT NULL")
     return _with_messages(union([of_parts, _of_rows(with_repeated_keys(rows), inputs.specs)]))
 

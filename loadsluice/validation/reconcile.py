@@ -89,7 +89,7 @@ def reconcile(inputs: Inputs, tolerance_pct: float = TOLERANCE_PCT) -> DataFrame
     """Both totals, their gap and the outcome for each readable tab that has a system of record."""
     workbooks = reconciled_sources(inputs.specs)
     readers = readers_for(inputs, workbooks + _extracts_of(inputs.specs))
-    parts = tally_parts(readers, sor_totals(inputs))
+    parts = tally_parts(readers, lambda: sor_totals(inputs))
     return (
         with_outcomes(parts, inputs.specs, tolerance_pct)
         .where(f"is_readable AND {one_of('source_name', [w.source_name for w in workbooks])}")

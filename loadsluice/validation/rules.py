@@ -19,7 +19,7 @@ REPEATED_KEY = "duplicate_natural_key:0"
 
 
 def with_broken_rules(reader: Reader, rows: DataFrame) -> DataFrame:
-    """Add `broken`, the names of the rules that each of `rows` breaks. They are like `reader.rows`."""
+    """Add `broken`, the names of the rules that a row breaks, to rows like `reader.rows`."""
     sources = reader.sources
     rules = {source.source_name: dict(_rules(source)) for source in sources}
     outcomes = []
@@ -71,7 +71,7 @@ def field_of(rule: str, sources: Iterable[SourceSpec]) -> str:
 
 
 def is_out_of_range(spec: FieldSpec, value: str) -> str:
-    """Whether `value`, which isn't nan, lies outside the field's bounds. The bounds themselves pass."""
+    """Whether `value`, which isn't nan, lies outside the field's inclusive bounds."""
     beyond = [
         f"{value} {operator} {literal(float(bound))}"
         for operator, bound in (("<", spec.min_value), (">", spec.max_value))

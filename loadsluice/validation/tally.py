@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import struct
-from loadsluice.session import union
+from loadsluice.session import materialize_each, union
 from loadsluice.sources import PART, Reader
 from loadsluice.validation.rules import REPEATED_KEY, check_of, check_rows, field_of
 
@@ -38,15 +41,16 @@ def count_findings(causes: str) -> str:
     return f"aggregate({causes}, 0L, (n, cause) -> n + cause.n_findings)"
 
 
-def tally_parts(readers: list[Reader], *more: DataFrame) -> DataFrame:
+def tally_parts(readers: list[Reader], *more: Callable[[], DataFrame]) -> DataFrame:
     """One row per part: `is_readable`, its `causes`, `n_records`, `sheet_total` and `sor_total`.
 
-    `more` adds facts from elsewhere: rows of `PART` with further `faults` or with a `sor_total`.
+    `more` builds facts from elsewhere: rows of `PART` with further `faults` or with a `sor_total`.
     The result is partitioned by load. A load's rows in it are bounded by the specs, however large
     the load is.
     """
     sources = [source for reader in readers for source in reader.sources]
-    facts = union([_count_broken_rules(readers), *(reader.parts() for reader in readers), *more])
+    builders = [*(partial(_facts_of, reader) for reader in readers), *more]
+    facts = materialize_each(readers[0].inputs.spark, builders) if builders[1:] else builders[0]()
     of_rows = cause(
         check_of("broken.rule"), field_name=field_of("broken.rule", sources), n_findings="broken.n"
     )
@@ -75,32 +79,23 @@ def tally_parts(readers: list[Reader], *more: DataFrame) -> DataFrame:
     )
 
 
-def _count_broken_rules(readers: list[Reader]) -> DataFrame:
-    """Per part and rule, the `n` rows that break it. The key rule's row has the part's totals.
+def _facts_of(reader: Reader) -> DataFrame:
+    """The reader's parts, and per part and rule the `n` rows that break it.
 
-    Each row is counted once under its key, with a null rule, and once under each rule it breaks.
-    Partial aggregation collapses a hot key before the shuffle.
+    Each row is counted once under each rule that it breaks, and once under its key, with a null
+    rule. That count also gives the part's totals. A hot key collapses before the shuffle.
     """
-    per_key = union(
+    counts = (
         check_rows(reader)
         .selectExpr(*PART, "key", "canonical", "explode(array_append(broken, NULL)) AS rule")
         .groupBy(*PART, "rule", F.expr("if(rule IS NULL, key, NULL) AS key"))
         .agg(F.expr("count(*) AS n"), F.expr("sum(canonical) AS total"))
-        for reader in readers
-    )
-    return (
-        per_key.groupBy(*PART, "rule")
+        .groupBy(*PART, F.expr(f"coalesce(rule, '{REPEATED_KEY}') AS rule"))
         .agg(
             F.expr("sum(if(rule IS NULL AND n = 1, 0, n)) AS n"),
             F.expr("sum(if(rule IS NULL, n, 0)) AS n_records"),
             F.expr("sum(if(rule IS NULL, total, NULL)) AS total"),
-        )
-        .selectExpr(
-            *PART,
-            f"coalesce(rule, '{REPEATED_KEY}') AS rule",
-            "n",
-            "n_records",
-            "total",
-            "double(NULL) AS sor_total",
+            F.expr("double(NULL) AS sor_total"),
         )
     )
+    return union([counts, reader.parts()])

@@ -27,8 +27,8 @@ def judge(
     with the extracts that passed. A source that never arrived is a finding too. `unreadable` adds
     parts, with their faults, for files that arrived but couldn't be parsed.
     """
-    facts = [sor_totals(inputs)] if reconciled_sources(inputs.specs) else []
-    facts += [] if unreadable is None else [unreadable]
+    facts = [lambda: sor_totals(inputs)] if reconciled_sources(inputs.specs) else []
+    facts += [] if unreadable is None else [lambda: unreadable]
     parts = with_outcomes(tally_parts(readers_for(inputs), *facts), inputs.specs, tolerance_pct)
 
     mismatch = cause(

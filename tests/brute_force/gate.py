@@ -356,7 +356,8 @@ def watermark_upsert(data):
 
 
 def dropped_corrections(data):
-    contents, cycle_of = parsing.contents(data), attrgetter("division_id", "source_name", "cycle_no")
+    contents = parsing.contents(data)
+    cycle_of = attrgetter("division_id", "source_name", "cycle_no")
     taken = {cycle_of(i): i.load_id for i in incremental_ingest(data) if i.result == "ingested"}
     for payload, decisions in grouped(incremental_ingest(data), "load_id", "source_name").items():
         first = decisions[0]

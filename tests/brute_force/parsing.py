@@ -155,9 +155,8 @@ def usable_page(request) -> dict | None:
     except ValueError:
         return None
     is_page = isinstance(page, dict) and isinstance(page.get("records"), list)
-    if request.http_status == 200 and is_page and type(page.get("next_cursor")) in (int, type(None)):
-        return page
-    return None
+    is_sound = is_page and type(page.get("next_cursor")) in (int, type(None))
+    return page if is_sound and request.http_status == 200 else None
 
 
 @cache

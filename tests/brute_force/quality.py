@@ -291,7 +291,8 @@ def value_drift(data):
         bins = Counter(math.frexp(r.canonical)[1] if r.canonical > 0 else None for r in rows)
         base, distance = baselines[month[:2]], None
         if base:
-            distance = sum(abs(bins[b] / len(rows) - base[b] / base.total()) for b in bins | base) / 2
+            shifts = (bins[b] / len(rows) - base[b] / base.total() for b in bins | base)
+            distance = sum(map(abs, shifts)) / 2
         yield *month, len(rows), base.total(), distance
         base.update(bins)
 

@@ -54,7 +54,8 @@ def stream_claim_intake(data):
             for texts in aligned
             if all(f.min_value <= int(texts[f.field_no - 1]) <= f.max_value for f in bounded)
         ]
-        yield load_id, len(staged), len(rows) - len(aligned), len(aligned) - len(staged), sum(staged)
+        refused = len(rows) - len(aligned), len(aligned) - len(staged)
+        yield load_id, len(staged), *refused, sum(staged)
 
 
 def stream_plant_totals(data):

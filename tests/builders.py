@@ -214,10 +214,10 @@ def spec_rows() -> dict[str, list[dict]]:
     def declare(name: str, kind: str, windows: tuple, fields: list, n_keys: int = 1, **more):
         source, columns = {"source_name": name}, [spec["field_name"] for spec in fields]
         tables["source_specs"].append(source | {
-            "source_kind": kind, "owner_team": f"Team {kind}/{name[0]}", "watermark_column": "cycle",
+            "source_kind": kind, "owner_team": f"Team {kind}/{name[0]}",
             "refresh_window_hours": windows[0], "late_arrival_window_hours": windows[1],
             "expected_tabs": PLANTS if kind == "excel" else [], "expected_columns": columns,
-            "natural_key": columns[:n_keys], **more,
+            "natural_key": columns[:n_keys], "watermark_column": "cycle", **more,
         })
         tables["field_specs"] += [source | f | {"field_no": no} for no, f in enumerate(fields, 1)]
         for unit, factor in UNITS.get(name, {}).items():
@@ -242,7 +242,8 @@ def spec_rows() -> dict[str, list[dict]]:
         (text("status_code"), 28, 2, "[A-Z]{2}"),
         (month("cycle"), 30, 4, "[0-9]{4}"),
     ]
-    sliced = [f | {"slice_start": a, "slice_length": n, "slice_pattern": p} for f, a, n, p in slices]
+    layout = "slice_start", "slice_length", "slice_pattern"
+    sliced = [spec | dict(zip(layout, place)) for spec, *place in slices]
     declare(CLAIMS, "fixed_width", (24, 48), sliced, record_length=34)
     declare(DIRECTORY, "drifting_csv", (168, 72), [
         text("vendor_id"), text("vendor_name"), text("tax_id", aliases=["tin"]), text("status"),

@@ -8,7 +8,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from tests.brute_force.data import CLAIMS, COMPLAINTS, DIRECTORY, DOWNTIME, RATES, RETURNS, SHIPMENTS
+from tests.brute_force.data import (
+    CLAIMS,
+    COMPLAINTS,
+    DIRECTORY,
+    DOWNTIME,
+    RATES,
+    RETURNS,
+    SHIPMENTS,
+)
 from tests.builders import (
     DIRECTORY_HEADER,
     SOUND_MERGES,
@@ -80,6 +88,7 @@ def extra_tab(name: str, added: Tab) -> Case:
 
 _ROW = ["A", "IT", "0", "10", "kg"]
 _FLAT = ["Order ID", "Plant", "Month", "Shipment: Quantity", "Shipment: Unit"]
+_SWAPPED = [None, None, None, "Unit", "Quantity"]
 _LINE = claim(1)
 
 CASES = {
@@ -90,7 +99,7 @@ CASES = {
     "extra tab": extra_tab("it", sound_tab(SHIPMENTS, [[None, "x", "y", "-1", "z"]] * 2)),
     "tab without header": extra_tab("Notes", Tab([], [], [["hello"]], [])),
     "empty tab": tab(SHIPMENTS, rows=[]),
-    "swapped labels": tab(SHIPMENTS, HEADER, sub=[None] * 3 + ["Unit", "Quantity"], rows=[_ROW] * 2),
+    "swapped labels": tab(SHIPMENTS, HEADER, sub=_SWAPPED, rows=[_ROW] * 2),
     "lost merges": tab(SHIPMENTS, HEADER, merges=[]),
     "lost group label": tab(SHIPMENTS, HEADER, top=[], sub=[None, None, None, "Quantity"]),
     "sixth column": tab(SHIPMENTS, HEADER, sub=[None, None, None, "Quantity", "Unit", None]),
@@ -119,7 +128,10 @@ CASES = {
     "fractional month, wrong plant": row(COMPLAINTS, ["A", "it", "3.7", " SEAL Leak", "ÉLEVÉ"]),
     "pasted row": tab(SHIPMENTS, KEY, KEY, rows=[_ROW, _ROW]),
     "key repeated far apart": tab(
-        SHIPMENTS, *[KEY] * 3, rows=[_ROW, ["B", *_ROW[1:]], _ROW, [*_ROW[:4], "lb"]], spacing=10**11
+        SHIPMENTS,
+        *[KEY] * 3,
+        rows=[_ROW, ["B", *_ROW[1:]], _ROW, [*_ROW[:4], "lb"]],
+        spacing=10**11,
     ),
     "null keys": tab(SHIPMENTS, NULL, NULL, KEY, KEY, rows=[[None, *_ROW[1:]]] * 2),
     "null and empty key": tab(SHIPMENTS, NULL, NULL, rows=[[None, *_ROW[1:]], ["", *_ROW[1:]]]),
@@ -158,7 +170,7 @@ CASES = {
     "cursor as text": pull([(0, 200, page([], "10")), (10, 200, page([]))], PULL),
     "lost page": pull([(0, 200, page([rate(1)], 10)), (20, 200, page([]))], PULL),
     "looping cursors": pull([(0, 200, page([rate(1)], 7)), (7, 200, page([], 0))], PULL),
-    "rate on two pages": pull([(0, 200, page([rate(1)], -4)), (-4, 200, page([rate(1)]))], KEY, KEY),
+    "id on two pages": pull([(0, 200, page([rate(1)], -4)), (-4, 200, page([rate(1)]))], KEY, KEY),
     "retries and stray pages": pull([
         (0, 429, None), (0, 429, ""), (0, 500, page([5])), (0, 200, "<p>busy</p>"),
         (0, 200, page([rate(1)])), (0, 200, page([5])), (30, 200, page([5])), (40, 429, None),

@@ -38,7 +38,8 @@ def test_the_gated_increment_goes_on_from_its_stored_marks(spark, odd, tmp_path)
     decisions = lakehouse.store.read(DECISIONS)
 
     assert_matches_brute_force(decisions, "gated_incremental_load", odd.data)
-    for stored, result in (lakehouse.history("excel"), "published"), (lakehouse.quarantine(), "held"):
+    written = {"published": lakehouse.history("excel"), "held": lakehouse.quarantine()}
+    for result, stored in written.items():
         assert_rows(stored.join(decisions, "load_id").select("result").distinct(), [(result,)])
 
 

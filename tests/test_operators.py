@@ -37,8 +37,9 @@ def test_numbering_equals_a_plain_window(skewed):
 def test_running_and_whole_aggregates_equal_plain_windows(skewed):
     aggregates = {f"a_{fn}": (fn, "bigint(hash(row_no))") for fn in ("sum", "min", "max")}
     earlier = "ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    block = spread.by_position()
     results = {
-        earlier: spread.over_preceding(skewed, ["k"], spread.by_position(), ["row_no"], **aggregates),
+        earlier: spread.over_preceding(skewed, ["k"], block, ["row_no"], **aggregates),
         "": spread.over_group(skewed, ["k"], spread.by_hash("row_no"), **aggregates),
     }
     for frame, result in results.items():
@@ -112,7 +113,8 @@ def test_robust_statistics_are_exact_by_either_method(spark, small_rows):
         [(k, len(v), median(v), median(abs(x - median(v)) for x in v)) for k, v in groups.items()],
     )
     assert_rows(
-        sigma_clip(frame, ["k"], 3, small_rows), [(k, len(v), *clipped(v)) for k, v in groups.items()]
+        sigma_clip(frame, ["k"], 3, small_rows),
+        [(k, len(v), *clipped(v)) for k, v in groups.items()],
     )
 
 
@@ -124,7 +126,8 @@ def test_no_similar_pair_is_missed_at_the_threshold(spark):
         for _ in range(6):
             n_dropped = dice.randint(0, size // 5)
             n_added = (size - n_dropped) // 4 - n_dropped + dice.choice([0, 0, 1])
-            sets.append({*dice.sample(original, size - n_dropped), *dice.sample(range(10**5), n_added)})
+            kept = dice.sample(original, size - n_dropped)
+            sets.append({*kept, *dice.sample(range(10**5), n_added)})
     rows = [(no, hash((m, 0.5)), m // 4096) for no, members in enumerate(sets) for m in members]
     frame = spark.createDataFrame(rows, "set_id int, member bigint, block int")
     expected = list(matching_sets(dict(enumerate(sets))))

@@ -43,7 +43,7 @@ def test_a_pattern_must_match_the_whole_text(spark):
 
 
 def test_literals_survive_the_sql_parser(spark):
-    values = ["it's", "back\\slash\\", "${spark.app.name}", "line\nend", "%_", -1.5e-7, None, [1, 2]]
+    values = ["it's", "back\\slash\\", "${spark.app.name}", "a\nb", "%_", -1.5e-7, None, [1, 2]]
     row = spark.range(1).selectExpr(*map(sql.literal, values)).first()
     assert list(row) == values
 
