@@ -37,7 +37,12 @@ def main(argv: list[str] | None = None) -> None:
             for name, job in jobs.items():
                 print(f"{command} {name}\n    {summary(job)}")
         return
-    spark = SparkSession.builder.appName(f"loadsluice {args.command}").getOrCreate()
+    spark = SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(f"loadsluice {args.command}")
+        # One run of the gate generates more classes than Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .getOrCreate()
+    )
     result = args.action(spark, args)
     if args.result:
         result.write.parquet(args.result)

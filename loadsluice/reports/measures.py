@@ -99,7 +99,7 @@ def disagreements(inputs: Inputs) -> DataFrame:
     shipments = Workbooks(inputs, [inputs.specs[SHIPMENTS]])
     explanation = """format_string(
         'shipment_performance counts rows and returns_and_quality counts distinct order ids; '
-        'they differ by %d: %d rows have no id and %d repeat one',
+        'they differ by %d (rows without an id: %d, rows that repeat one: %d)',
         n_rows - n_orders, n_rows - n_keyed, n_keyed - n_orders)"""
     return (
         tab_figures(shipments.typed_rows, shipments.readable())

@@ -21,13 +21,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+CLUSTER_SETTINGS = {
+    # Streaming state never expires, so it belongs on disk and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the settings that the jobs are tuned for, except those the session has set itself."""
-    settings = dict(DEFAULT_SETTINGS)
-    if _is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = DEFAULT_SETTINGS | (local if _is_local(spark) else CLUSTER_SETTINGS)
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
