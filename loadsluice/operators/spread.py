@@ -110,7 +110,8 @@ def _summarize(
 
 
 def _join_back(rows: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(blocks.hint("shuffle_hash"), [*keys, "_block"])
+    # Both sides grow with the data, and only a merge join can spill.
+    return rows.join(blocks.hint("merge"), [*keys, "_block"])
 
 
 def _combine(function: str, left: str, right: str) -> str:

@@ -46,7 +46,10 @@ class Lakehouse:
         return self.store.read(QUARANTINE)
 
     def live_loads(self) -> DataFrame:
-        """The `load_id` that readers see for each division and cycle."""
+        """The `load_id` that readers see for each division and cycle.
+
+        Call this before `history`: then a run that finishes in between changes nothing for you.
+        """
         return newest_loads(self.verdicts().where("published"))
 
     def history(self, kind: str) -> DataFrame:
@@ -55,8 +58,8 @@ class Lakehouse:
 
     def read(self, source_name: str, cycles: range | None = None) -> DataFrame:
         """The current records of one source. Only the partitions of `cycles` are opened."""
-        rows = self.history(self.specs[source_name].source_kind)
-        rows, live = rows.where(f"source_name = {literal(source_name)}"), self.live_loads()
+        live, kind = self.live_loads(), self.specs[source_name].source_kind
+        rows = self.history(kind).where(f"source_name = {literal(source_name)}")
         if cycles is not None:
             wanted = f"cycle_no >= {cycles.start} AND cycle_no < {cycles.stop}"
             rows, live = rows.where(wanted), live.where(wanted)

@@ -22,6 +22,7 @@ CONTROL_COLUMNS = ("canonical", "total", "hourly_rate_usd", "amount_cents")
 
 def control_totals(lakehouse: Lakehouse) -> DataFrame:
     """The stored row count and control total of every source of every live load."""
+    live = lakehouse.live_loads()
     tables = [lakehouse.history(kind) for kind in lakehouse.specs.kinds]
     amounts = union(
         table.selectExpr(
@@ -31,8 +32,7 @@ def control_totals(lakehouse: Lakehouse) -> DataFrame:
     )
     stored = amounts.groupBy(*PAYLOAD).agg(F.expr("count(*) n_rows"), F.expr("sum(amount) total"))
     return (
-        lakehouse.live_loads()
-        .selectExpr("*", f"explode({literal(lakehouse.specs.names)}) AS source_name")
+        live.selectExpr("*", f"explode({literal(lakehouse.specs.names)}) AS source_name")
         .join(stored, PAYLOAD, "left")
         .fillna(0, ["n_rows", "total"])
         .select(*SLOT, "source_name", "load_id", "n_rows", "total")

@@ -14,6 +14,7 @@ from loadsluice.sources import PART, PAYLOAD, Workbooks, read_inputs
 from loadsluice.specs import SourceSpec, per_source
 from loadsluice.validation.reconcile import (
     TOLERANCE_PCT,
+    exceeds,
     extract_totals,
     gap,
     reconcile,
@@ -37,7 +38,7 @@ def tolerance_sweep(
     return (
         union([reconcile(inputs).groupBy(*PAYLOAD).agg(gaps), every_source])
         .selectExpr("*", f"explode({literal([float(t) for t in tolerances])}) AS tolerance_pct")
-        .selectExpr("*", "size(filter(gaps, gap -> gap - tolerance_pct > 1e-9)) AS n_beyond")
+        .selectExpr("*", f"size(filter(gaps, gap -> {exceeds('gap', 'tolerance_pct')})) n_beyond")
         .groupBy("source_name", "tolerance_pct")
         .agg(
             F.expr("sum(size(gaps)) AS n_compared"),
@@ -87,7 +88,7 @@ def unit_slip_candidates(spark: SparkSession, folder: str) -> DataFrame:
         spread_join(rows.typed_rows, mismatches, PART, by_position())
         .selectExpr("*", f"inline({per_source(sources, _units)})")
         .selectExpr("*", "sheet_total - canonical + amount * suggested_factor AS corrected_total")
-        .where(f"suggested_unit != unit AND {gap('corrected_total')} <= {literal(TOLERANCE_PCT)}")
+        .where(f"suggested_unit != unit AND NOT {exceeds(gap('corrected_total'), TOLERANCE_PCT)}")
         .select(
             *PART, "row_no", "suggested_unit", "record_key", "amount", "unit",
             "corrected_total", "sor_total",

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.functions.sql import one_of
+from loadsluice.functions.sql import literal, one_of
 from loadsluice.operators.spread import by_hour, over_preceding
 from loadsluice.session import union
 from loadsluice.sources import PAYLOAD, read_inputs
 
 
 def unmatched_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile the landing area's notices with the stored payloads and the list of loads.
+    """Reconcile what each load should bring with what was announced and what was stored.
 
     A payload without a notice is never ingested, and keeps its load from the streaming gate. A
     notice without a payload moves the high-water mark with no rows. Whatever belongs to an unknown
@@ -23,13 +23,19 @@ def unmatched_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     problem = f"""CASE
         WHEN division_id IS NULL THEN 'unknown_load'
         WHEN NOT {one_of('source_name', inputs.specs.names)} THEN 'undeclared_source'
+        WHEN NOT has_payload AND NOT has_notice THEN 'never_sent'
         WHEN NOT has_payload THEN 'no_payload'
         WHEN NOT has_notice THEN 'no_notice' END AS problem"""
+    expected = f"explode({literal(inputs.specs.names)}) AS source_name"
+    seen = (inputs[t].selectExpr(*PAYLOAD, f"{t == 'deliveries'} AS is_notice") for t in tables)
     return (
-        union(inputs[t].selectExpr(*PAYLOAD, f"{t == 'deliveries'} AS is_notice") for t in tables)
+        union([*seen, inputs["loads"].selectExpr("load_id", expected)])
         .where("source_name IS NOT NULL")
         .groupBy(*PAYLOAD)
-        .agg(F.expr("any(is_notice) AS has_notice"), F.expr("any(NOT is_notice) AS has_payload"))
+        .agg(
+            F.expr("any(is_notice IS TRUE) AS has_notice"),
+            F.expr("any(is_notice IS FALSE) AS has_payload"),
+        )
         .join(inputs["loads"], "load_id", "left")
         .selectExpr(*PAYLOAD, "division_id", "cycle_no", problem, "has_notice", "has_payload")
         .where("problem IS NOT NULL")

@@ -9,8 +9,7 @@ from functools import lru_cache, reduce
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     # Split a skewed join partition even if the next step then needs a shuffle of its own.
@@ -68,10 +67,9 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 def materialize_and_count(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize `df` and, in the same pass, count its rows that meet `condition`."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, F.expr(f"count_if({condition}) AS n")))
-    return stored, observation.get["n"]
+    """Materialize `df`, and count its rows that meet `condition`."""
+    stored = materialize(df)
+    return stored, stored.where(condition).count()
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable]) -> list:

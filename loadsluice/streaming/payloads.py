@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsluice.functions.sql import array, literal
+from loadsluice.functions.sql import array
 from loadsluice.session import union
 from loadsluice.sources import PART, FixedWidthDrops, Inputs, Workbooks
 from loadsluice.sources.fixed_width import is_well_formed
@@ -14,6 +14,7 @@ from loadsluice.store import Store, Table
 from loadsluice.streaming.job import StreamJob, append_once, upsert_job
 from loadsluice.validation.reconcile import (
     TOLERANCE_PCT,
+    exceeds,
     extract_totals,
     gap,
     reconciled_sources,
@@ -99,7 +100,7 @@ def early_reconciliation(
     readable = workbooks.readable()
 
     def finish(batch: DataFrame) -> DataFrame:
-        alert = f"{gap()} > {literal(float(tolerance_pct))} AS alert"
+        alert = f"{exceeds(gap(), tolerance_pct)} AS alert"
         return batch.join(readable, PART).selectExpr("*", f"{shown_gap()} AS pct_diff", alert)
 
     return upsert_job(output, COMPARISONS, totals, finish, shown="alert IS NOT NULL")

@@ -26,6 +26,11 @@ def gap(total: str = "sheet_total") -> str:
     return percent(f"abs({total} - sor_total)", "abs(sor_total)")
 
 
+def exceeds(gap_pct: str, tolerance_pct: str | float) -> str:
+    """Whether a gap is beyond the tolerance by more than the order of adding rows could cause."""
+    return f"({gap_pct} - double({tolerance_pct}) > 1e-9)"
+
+
 def shown_gap() -> str:
     return f"if({gap()} < {literal(NOISE_PCT)}, 0D, {gap()})"
 
@@ -78,7 +83,7 @@ def with_outcomes(parts: DataFrame, specs: Specs, tolerance_pct: float) -> DataF
             THEN 'ineligible'
         WHEN sor_total IS NULL THEN 'no_total'
         WHEN sor_total = 0 THEN 'zero_total'
-        WHEN {gap()} > {literal(float(tolerance_pct))} THEN 'mismatch'
+        WHEN {exceeds(gap(), tolerance_pct)} THEN 'mismatch'
         ELSE 'match' END"""
     return parts.selectExpr("*", f"{passed} AS passed").selectExpr(
         "* EXCEPT (passed)", f"{outcome} AS outcome"

@@ -1,12 +1,14 @@
-"""The nine measures on figures that can be checked by hand."""
+"""Measures and totals on figures that can be checked by hand."""
 
 from __future__ import annotations
 
 import pytest
 
 from loadsluice.reports.measures import render_reports, report_disagreements
+from loadsluice.validation.reconcile import reconcile_totals
 from tests.brute_force.data import COMPLAINTS, DOWNTIME, RETURNS, SHIPMENTS
 from tests.builders import Tables, sound_tab
+from tests.cases import compared
 from tests.compare import assert_rows
 
 
@@ -49,3 +51,11 @@ def test_a_disagreement_is_explained_by_both_definitions(spark, folder):
         "shipment_performance counts rows and returns_and_quality counts distinct order ids; "
         "they differ by 2 (rows without an id: 1, rows that repeat one: 1)"
     )
+
+
+def test_float_noise_does_not_tip_a_gap_of_exactly_one_percent(spark, tmp_path):
+    assert 100 * (1.0 + 0.01 - 1) > 1
+    tables = Tables()
+    compared(["1", "0.01"], "IT,0,1").change(tables.add_load())
+    outcomes = reconcile_totals(spark, tables.write(tmp_path)).where("sor_total = 1")
+    assert_rows(outcomes.select("outcome"), [("match",)])
