@@ -112,7 +112,9 @@ class Lakehouse:
     def _table(self, kind: str) -> Table:
         records = READERS[kind](Inputs(self.store.spark, self.specs)).record_schema
         schema = f"division_id bigint, cycle_no int, {records}"
-        return Table(f"records/{kind}", schema, partition_by=("source_name", "cycle_no"))
+        return Table(
+            f"records/{kind}", schema, partition_by=("source_name", "cycle_no"), position="row_idx"
+        )
 
 
 def _of_loads(records: DataFrame, loads: DataFrame) -> DataFrame:

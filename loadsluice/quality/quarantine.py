@@ -24,6 +24,7 @@ REJECTED_ROWS = Table(
     raw_cells array<string>, reasons array<string>""",
     partition_by=("owner_team", "source_name"),
     replaced=True,
+    position="row_no",
 )
 
 

@@ -19,13 +19,17 @@ from pyspark.sql.types import StructType
 from loadsluice.functions.sql import one_of, quoted
 from loadsluice.session import concurrently, hadoop_path
 
+# Neighbouring rows that are written together: enough of them for a file of a sensible size.
+STRETCH_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
     By default each run appends to it. With a `key`, a run's rows replace the earlier rows of the
-    same key. With `replaced`, a run's rows replace the whole table.
+    same key. With `replaced`, a run's rows replace the whole table. `position` names a column of
+    row numbers, by which a huge load is shared among the tasks that write a partition.
     """
 
     name: str
@@ -33,6 +37,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     replaced: bool = False
+    position: str | None = None
 
 
 class Store:
@@ -103,7 +108,8 @@ class Run:
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition_by:
             # Rebalancing merges small partitions into few files, and splits large ones.
-            rows = rows.hint("rebalance", *table.partition_by)
+            stretched = rows.selectExpr("*", f"{table.position or 0} DIV {STRETCH_ROWS} _stretch")
+            rows = stretched.hint("rebalance", *table.partition_by, "_stretch").drop("_stretch")
         if table.replaced or not table.partition_by:
             rows.write.partitionBy(*table.partition_by).parquet(f"{folder}/run={self.run_id}")
         else:

@@ -11,6 +11,9 @@ from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.accuracy", "tests.compare")
 
+# On tiny tables the JVM's optimizing compiler costs more time than it saves.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @dataclass(frozen=True)
 class Built:
@@ -26,8 +29,9 @@ def spark():
     # A zone far from UTC shows up any job that depends on the session's time zone.
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "3")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.enabled", "false")
@@ -38,6 +42,22 @@ def spark():
     return session
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Plan the test's queries as if none of their tables were small."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def odd(spark, tmp_path_factory) -> Built:
     tables, load_ids = odd_tables()

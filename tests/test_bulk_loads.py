@@ -11,6 +11,7 @@ from tests.brute_force import Data
 from tests.brute_force.data import SHIPMENTS
 from tests.builders import Tables, claim, page, rate
 from tests.compare import assert_matches_brute_force
+from tests.side_by_side import side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +33,14 @@ def data(spark, tmp_path_factory) -> Data:
     return Data(tables.write(tmp_path_factory.mktemp("bulk")))
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data):
+    jobs = batch_jobs()
+    return side_by_side(request, lambda name: jobs[name](spark, data.folder))
+
+
 @pytest.mark.parametrize(
     "name", ["sheet_records", "validate_workbooks", "validate_claims", "validate_rates"]
 )
-def test_matches_brute_force(spark, data, name):
-    assert_matches_brute_force(batch_jobs()[name](spark, data.folder), name, data)
+def test_matches_brute_force(runs, data, name):
+    assert_matches_brute_force(runs[name].result(), name, data)

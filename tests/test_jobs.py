@@ -13,6 +13,7 @@ from loadsluice.sources.tables import SCHEMAS
 from tests import accuracy
 from tests.brute_force import expected_rows, has_brute_force
 from tests.compare import assert_matches_brute_force, assert_rows, rows_of
+from tests.side_by_side import side_by_side
 
 JOBS = batch_jobs()
 SQL_FILES = {path.stem: path for path in Path(loadsluice.__file__).parent.rglob("*.sql")}
@@ -20,15 +21,20 @@ SQL_FILES = {path.stem: path for path in Path(loadsluice.__file__).parent.rglob(
 OPEN_ENDED = {"infer_source_spec", "propose_payload_repairs"}
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, odd):
+    return side_by_side(request, lambda name: JOBS[name](spark, odd.folder))
+
+
 @pytest.mark.parametrize("name", list(filter(has_brute_force, JOBS)))
-def test_matches_brute_force(spark, odd, name):
+def test_matches_brute_force(runs, odd, name):
     assert expected_rows(name, odd.data), "the odd tables give this job nothing to find"
-    assert_matches_brute_force(JOBS[name](spark, odd.folder), name, odd.data)
+    assert_matches_brute_force(runs[name].result(), name, odd.data)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(accuracy, name)])
-def test_estimates_within_bounds(spark, odd, name):
-    rows = rows_of(JOBS[name](spark, odd.folder))
+def test_estimates_within_bounds(runs, odd, name):
+    rows = rows_of(runs[name].result())
     assert rows
     getattr(accuracy, name)(rows, odd.data)
 

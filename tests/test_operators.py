@@ -47,15 +47,11 @@ def test_running_and_whole_aggregates_equal_plain_windows(skewed):
         assert_rows(result, rows_of(skewed.selectExpr("*", *plain)))
 
 
-def test_a_hot_group_is_shared_among_tasks(spark, skewed):
+def test_a_hot_group_is_shared_among_tasks(spark, skewed, as_if_large):
     groups = spark.range(50).selectExpr("id AS k", "id AS name")
     joined = spread.spread_join(skewed, groups, ["k"], spread.by_position())
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert largest_task_share(joined) < 1 / 3
-        assert largest_task_share(spread.number_rows(skewed, ["k"], groups)) < 1 / 3
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert largest_task_share(joined) < 1 / 3
+    assert largest_task_share(spread.number_rows(skewed, ["k"], groups)) < 1 / 3
 
 
 @pytest.mark.parametrize("short_rows", [3, 100])

@@ -13,19 +13,12 @@ from loadsluice.validation.tally import tally_parts
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
-    """Explains a DataFrame as if none of its tables were small."""
-
+def plan_of(as_if_large, capsys):
     def explain(df, mode: str = "formatted") -> str:
         df.explain(mode)
         return capsys.readouterr().out
 
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield explain
-    for key in settings:
-        spark.conf.unset(key)
+    return explain
 
 
 @pytest.mark.parametrize("kind", READERS)

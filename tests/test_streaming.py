@@ -16,6 +16,7 @@ from loadsluice.streaming.job import StreamJob, read_stream
 from tests.brute_force.data import SHIPMENTS
 from tests.builders import Tables
 from tests.compare import assert_matches_brute_force, assert_rows
+from tests.side_by_side import side_by_side
 
 JOBS = {
     "stream_ingest": (notices.continuous_ingest, ["deliveries"]),
@@ -60,9 +61,9 @@ def crash_after_writing(job: StreamJob) -> None:
         replace(job, handle=handle).catch_up()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_nothing_is_lost_or_repeated(spark, odd, tmp_path, name):
-    feed, later = Feed(spark, odd.folder, tmp_path, name), {}
+def result_after_mishaps(spark, folder: str, root: Path, name: str):
+    """Run on half the input, crash on the rest, recover, and restart once more without input."""
+    feed, later = Feed(spark, folder, root, name), {}
     for table in feed.tables:
         rows = feed.rows(table)
         if name == "stream_ingest":
@@ -83,7 +84,18 @@ def test_nothing_is_lost_or_repeated(spark, odd, tmp_path, name):
     runs = idle.store.committed_runs()
     idle.catch_up()
     assert idle.store.committed_runs() == runs
-    assert_matches_brute_force(idle.result(), name, odd.data)
+    return idle.result()
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd, tmp_path_factory):
+    roots = {name: tmp_path_factory.mktemp(name) for name in JOBS}
+    return side_by_side(request, lambda n: result_after_mishaps(spark, odd.folder, roots[n], n))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_nothing_is_lost_or_repeated(outcomes, odd, name):
+    assert_matches_brute_force(outcomes[name].result(), name, odd.data)
 
 
 def test_an_alert_on_a_partial_total_is_withdrawn(spark, tmp_path):
