@@ -29,7 +29,8 @@ _CONTENT_SCHEMA = f"""tab_name string, row_no bigint, cells array<string>, cell_
     error string"""
 # The stored type of a cell, and the initial of the type that it is reported as.
 _TYPE_INITIALS = {"n": "n", "b": "b", "e": "e", "s": "t", "str": "t", "inlineStr": "t", "d": "t"}
-_ADDRESS = re.compile(r"\$?([A-Z]{1,3})\$?([0-9]{1,9})")
+_COLUMN = re.compile("[A-Z]{1,3}")
+_ADDRESS = re.compile(rf"\$?({_COLUMN.pattern})\$?([0-9]{{1,9}})")
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
@@ -127,22 +128,20 @@ def _read_tab(archive: zipfile.ZipFile, part: str, name: str, shared: list[str])
         row_no = int(element.get("r", row_no + 1))
         if not 0 < row_no < 2**63:
             raise ValueError(f"there is no row {row_no}")
-        cells, types = [], ""
+        cells, types, col_no = [], [], 0
         for cell in element:
-            if address := cell.get("r"):
-                skipped = _column_no(address.rstrip("0123456789")) - 1 - len(cells)
-                if skipped < 0:
-                    raise ValueError(f"cell {address} is out of order")
-                cells += [None] * skipped
-                types += " " * skipped
-            stored_type = cell.get("t", "n")
-            cells.append(_cell_text(cell, stored_type, shared))
-            types += _TYPE_INITIALS[stored_type]
-            if len(cells) > n_columns and cells[-1] is not None:
-                n_columns = len(cells)
+            address, stored_type = cell.get("r"), cell.get("t", "n")
+            col_no = _column_no(address.rstrip("0123456789")) if address else col_no + 1
+            while len(cells) < col_no:
+                cells.append(None)
+                types.append(" ")
+            cells[col_no - 1] = text = _cell_text(cell, stored_type, shared)
+            types[col_no - 1] = _TYPE_INITIALS[stored_type]
+            if col_no > n_columns and text is not None:
+                n_columns = col_no
         if row_no <= HEADER_ROWS:
             headers[row_no] = cells
-        yield {"tab_name": name, "row_no": row_no, "cells": cells, "cell_types": types}
+        yield {"tab_name": name, "row_no": row_no, "cells": cells, "cell_types": "".join(types)}
     return {
         "tab_name": name,
         "header_top": headers.get(1, []),
@@ -184,7 +183,7 @@ def _unescaped(text: str) -> str:
 
 
 def _column_no(letters: str) -> int:
-    if not (0 < len(letters) <= 3 and letters.isascii()):
+    if not _COLUMN.fullmatch(letters):
         raise ValueError(f"there is no column {letters!r}")
     no = 0
     for letter in letters:

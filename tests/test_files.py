@@ -55,7 +55,7 @@ def land(root: Path, load_id: int) -> Path:
 
 def test_cells_of_every_stored_form(spark, tmp_path):
     cells = """<sheetData>
-        <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1"/><c r="AA1" t="s"><v>1</v></c></row>
+        <row r="1"><c r="AA1" t="s"><v>1</v></c><c r="A1" t="s"><v>0</v></c><c r="B1"/></row>
         <row r="7"><c r="B7"><f>1+1</f><v>2.50</v></c><c t="b"><v>1</v></c>
             <c t="e"><v>#REF!</v></c><c t="str"><f>""</f><v/></c><c><f>A1</f></c></row>
         <row><c t="inlineStr"><is><t>a_x000D_&amp;_x005F_x0041_</t></is></c></row>
