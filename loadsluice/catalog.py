@@ -9,14 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import loadsluice
+JOB_PACKAGES = ("sources", "validation", "plans", "reports", "quality", "vendors", "models")
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the package that needs only `(spark, folder)` for a DataFrame."""
+    """Every public function of `JOB_PACKAGES` that needs only `(spark, folder)` for a DataFrame."""
     jobs = {}
-    for found in pkgutil.walk_packages(loadsluice.__path__, "loadsluice."):
-        if not found.name.endswith("__main__"):
+    for package in (importlib.import_module(f"loadsluice.{name}") for name in JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
             jobs.update((name, function) for name, function in functions if _is_job(function))
     return dict(sorted(jobs.items()))

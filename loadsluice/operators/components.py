@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsluice.session import materialize, materialize_and_count
+from loadsluice.operators.spread import BLOCK_ROWS, salted_join
+from loadsluice.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,26 +14,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of nodes. Each pass hangs the neighbours of every node onto the smallest
     of them, until only stars are left. A chain takes passes in the logarithm of its length, and a
-    hub is never gathered: it is aggregated, or joined to a stored table, where Spark splits skew.
+    hub is never gathered: it is aggregated, and the joins of a pass that has one are salted.
     """
     edges = edges.toDF("a", "b").where("a != b")
     edges = materialize(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while True:
-        # In a forest of stars, a node with a smaller neighbour has no other neighbour.
-        nodes, n_unsettled = materialize_and_count(
+        nodes = materialize(
             edges.selectExpr("explode(array(high, low)) AS node", "low")
             .groupBy("node")
-            .agg(F.expr("min(low) AS smallest"), F.expr("count(*) AS degree")),
-            "smallest < node AND degree > 1",
+            .agg(F.expr("min(low) AS smallest"), F.expr("count(*) AS degree"))
         )
-        if not n_unsettled:
+        # In a forest of stars, a node with a smaller neighbour has no other neighbour.
+        is_unsettled, has_hub = nodes.selectExpr(
+            "any(smallest < node AND degree > 1)", f"any(degree > {BLOCK_ROWS})"
+        ).first()
+        if not is_unsettled:
             return edges.toDF("node", "component")
-        large_star = edges.join(nodes.withColumnRenamed("node", "low"), "low").selectExpr(
-            "high", "smallest AS low"
-        )
-        smallest = materialize(large_star.groupBy("high").agg(F.expr("min(low) AS smallest")))
+        join = salted_join if has_hub else type(edges).join
+        lows = nodes.selectExpr("node AS low", "smallest")
+        large_star = materialize(join(edges, lows, ["low"]).selectExpr("high", "smallest AS low"))
+        smallest = large_star.groupBy("high").agg(F.expr("min(low) AS smallest"))
         edges = materialize(
-            large_star.join(smallest, "high")
+            join(large_star, smallest, ["high"])
             .selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
             .distinct()
         )

@@ -11,16 +11,19 @@ be applied to its own partial results (sum, min or max) and an expression.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.cycles import HOUR_MICROS
+from loadsluice.functions.sql import quoted
 
 BLOCK_ROWS = 8192
 SALTS = 4096
 MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_SALT = 512
+MAX_HOT_KEYS = 4096
 
 Aggregate = tuple[str, str]
 
@@ -45,6 +48,36 @@ def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_ROWS else narrow
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `table`, which has few rows per key, splitting the keys measured to be hot.
+
+    A hot key's rows are dealt over several salts, and its rows of `table` are repeated for each.
+    Only the list of hot keys is broadcast; a key that misses it has under 1 / `MAX_HOT_KEYS` of
+    the rows. `how` is inner, left, left_semi or left_anti. Null keys match nothing but are split.
+    """
+    key = F.xxhash64(*keys)
+    hot = (
+        rows.groupBy(key.alias("_hot"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_hot")
+        .limit(MAX_HOT_KEYS)
+        .selectExpr("_hot", f"least(ceil(count / {ROWS_PER_SALT}), {SALTS}) AS _salts")
+    )
+
+    def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt(F.nvl("_salts", F.lit(1)))).drop("_hot", "_salts")
+
+    # The salt follows from the row's content, so a task that is run again deals its rows alike.
+    content = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
+    dealt = salted(rows, lambda salts: F.pmod(content, salts))
+    repeated = salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def spread_join(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], block: str, how: str = "inner"
 ) -> DataFrame:
