@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.cycles import HOUR_MICROS
-from loadsluice.functions.sql import quoted
 
 BLOCK_ROWS = 8192
 SALTS = 4096
@@ -71,9 +70,8 @@ def salted_join(
         marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt(F.nvl("_salts", F.lit(1)))).drop("_hot", "_salts")
 
-    # The salt follows from the row's content, so a task that is run again deals its rows alike.
-    content = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
-    dealt = salted(rows, lambda salts: F.pmod(content, salts))
+    # Salting by partition also parts equal rows, and a task that is run again deals alike.
+    dealt = salted(rows, lambda salts: F.spark_partition_id() % salts)
     repeated = salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
