@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from loadsluice.llm.batches import Columns, with_computed
 from loadsluice.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from loadsluice.llm.decontamination import find_contamination
+from loadsluice.llm.html_extraction import extract_main_text
 from loadsluice.llm.language_id import fit_language_model
+from loadsluice.llm.nn_descent import embedding_groups
 from loadsluice.llm.quality import THRESHOLD, QualityModel, fit_quality_model
 from loadsluice.llm.secret_scan import BASE_FORMS, scan_secrets
 from loadsluice.llm.simhash import near_duplicate_groups
@@ -31,6 +33,14 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, without the furniture around it."""
+    pages = read_corpus_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     docs, ranks = _texts(spark, folder), read_ranks()
@@ -40,6 +50,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates under its label, and the first of its group."""
+    return embedding_groups(read_corpus_table(spark, folder, "embeddings"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents is held out from training."""
     docs, held_out = read_corpus_table(spark, folder, "documents"), _is_in_fold(0, of=5)
