@@ -169,8 +169,10 @@ def _declared_articles(page: Term) -> list[Term]:
     waiting = [page]
     for parent in waiting:
         for child in _matched(parent):
-            is_article = child.role == ARTICLE
-            (sets.setdefault((id(parent), child.label), []) if is_article else waiting).append(child)
+            if child.role == ARTICLE:
+                sets.setdefault((id(parent), child.label), []).append(child)
+            else:
+                waiting.append(child)
     if not sets:
         return []
     best = max(sets.values(), key=lambda s: (any(map(_has_title, s)), sum(map(_weight, s))))

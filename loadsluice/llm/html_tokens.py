@@ -109,7 +109,7 @@ def _without_huge_references(text: str) -> str:
     """Python refuses to read a number of thousands of digits; a browser shows U+FFFD for it."""
     if "&#" not in text:
         return text
-    return re.sub(r"&#[0-9]{9,};?", "�", re.sub(r"&#0+(?=[0-9])", "&#", text))
+    return re.sub(r"&#[0-9]{9,};?", "\ufffd", re.sub(r"&#0+(?=[0-9])", "&#", text))
 
 
 def _n_ended(stack: list[str], tag: str, is_end: bool) -> int:

@@ -41,6 +41,7 @@ from loadsluice.session import materialize
 
 _OFFERS = "node bigint, other bigint, cosine double"
 _CODE_BITS = 48
+_AUDIT_CHUNK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -251,7 +252,8 @@ def _audit(nodes: DataFrame, links: DataFrame, descent: Descent, seed: int) -> f
 
     sampled = links.where(F.col("node").isin(probes["node"].to_pylist()))
     found = dict(sampled.groupBy("node").count().collect())
-    wanted = map_chunks(nodes, true_links, "node bigint, n bigint", 1 << 18).groupBy("node").sum("n")
+    counts = map_chunks(nodes, true_links, "node bigint, n bigint", _AUDIT_CHUNK_BYTES)
+    wanted = counts.groupBy("node").sum("n")
     shares = [min(found.get(node, 0) / n, 1) for node, n in wanted.collect()]
     return sum(shares) / len(shares) if shares else 1.0
 
@@ -296,7 +298,7 @@ def _tile_offers(rows: pa.RecordBatch, bounds: np.ndarray, descent: Descent) ->
 def _offers(
     ids: np.ndarray, cosines: np.ndarray, descent: Descent, floors: np.ndarray | None = None
 ) -> Columns:
-    """For each node its nearest and its hub. Given its list's floor: those above it, and all links."""
+    """Each node's hub and nearest. Given its list's floor: the nearest above it, and all links."""
     np.fill_diagonal(cosines, -np.inf)
     each, k = np.arange(len(ids)), min(descent.neighbours, len(ids) - 1)
     chosen = np.zeros(cosines.shape, bool)

@@ -125,8 +125,8 @@ def fit_quality_model(
         lambda texts: (matrix_rows(text_statistics(texts)),),
         "statistics array<double>",
     )
-    labelled = salted_join(materialize(described.drop("text")), marks, ["id"])
-    examples = materialize(labelled.select("statistics", "label").distinct())
+    described = materialize(described.select("id", F.xxhash64("text").alias("text"), "statistics"))
+    examples = materialize(salted_join(described, marks, ["id"]).drop("id").distinct())
     each = [F.col("statistics")[i] for i in range(len(STATISTICS))]
     prior, center, spread = examples.select(
         F.avg("label"), F.array(*map(F.avg, each)), F.array(*map(F.stddev_pop, each))

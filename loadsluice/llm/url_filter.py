@@ -177,7 +177,7 @@ def fit_url_model(
         .toArrow()
     )
     is_blocked, grams, counts, _ = (column.to_numpy() for column in table.columns)
-    model = UrlModel(*(MarkovModel.of(grams[own], counts[own]) for own in (~is_blocked, is_blocked)))
+    model = UrlModel(*(MarkovModel.of(grams[of], counts[of]) for of in (~is_blocked, is_blocked)))
     bins = (
         model.score(urls.where(is_held_out))
         .groupBy(F.round(F.col("ratio") * RATIO_BINS) / RATIO_BINS, "is_blocked")
@@ -208,7 +208,7 @@ def platt_scaling(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
 
 
 def _grams(urls: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each order, the gram that ends at each byte and at each URL's end; and the URLs' bounds."""
+    """For each order, the gram that ends at each byte or URL's end; and the URLs' bounds."""
     padded = [bytes(LONGEST_CONTEXT) + url.lower() + b"\n" for url in urls]
     data = np.frombuffer(b"".join(padded), np.uint8).astype(np.int64)
     lengths = [len(url) + 1 for url in urls]
