@@ -8,12 +8,16 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsluice.catalog import batch_jobs, summary
-from loadsluice.plans.lakehouse import Lakehouse
 from loadsluice.plans.landed import gate_landing_folder, scan_landing_folder
+from loadsluice.plans.onboarding import review_spec_files
+from loadsluice.plans.revisions import release_held
+from loadsluice.session import SUGGESTED_SETTINGS
 from loadsluice.sources import read_inputs
 from loadsluice.sources.tables import read_specs
+from loadsluice.store import Store
 from loadsluice.streaming import notices, payloads
 from loadsluice.streaming.job import read_stream
+from loadsluice.validation.reconcile import TOLERANCE_PCT
 
 STREAM_JOBS = {
     job.__name__: job
@@ -39,8 +43,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = SparkSession.getActiveSession() or (
         SparkSession.builder.appName(f"loadsluice {args.command}")
-        # One run of the gate generates more classes than Spark keeps by default.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config(map=SUGGESTED_SETTINGS)
         .getOrCreate()
     )
     result = args.action(spark, args)
@@ -73,9 +76,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return release_held(read_inputs(spark, args.input), args.output, args.tolerance).drop("causes")
+
+
+def _review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return review_spec_files(read_inputs(spark, args.input), args.drafts)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lakehouse = Lakehouse(spark, args.output, read_specs(spark, args.config))
-    return lakehouse.compact_into(args.target).live_loads()
+    copy = Store(spark, args.output).compact_into(args.target).snapshot()
+    counts = [(table.name, copy.read(table).count()) for table in copy.tables]
+    return spark.createDataFrame(counts, "table string, n_rows bigint")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -87,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         "config": "the folder of specs",
         "landing": "the folder in which files are delivered",
         "output": "the folder in which the job keeps its tables",
+        "drafts": "a folder of edited spec files",
         "target": "a new folder",
     }
 
@@ -107,7 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", "run a streaming job", _stream, STREAM_JOBS, "input", "output")
     stream.add_argument("--landing", action="append", required=True, metavar="TABLE=FOLDER")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
-    add("compact", "copy what readers still see", _compact, None, "config", "output", "target")
+    release = add("release", "judge held loads by today's specs", _release, None, "input", "output")
+    release.add_argument("--tolerance", type=float, default=TOLERANCE_PCT, metavar="PERCENT")
+    add("review", "check spec files before they go live", _review, None, "input", "drafts")
+    add("compact", "copy what readers still see", _compact, None, "output", "target")
     return parser
 
 

@@ -19,8 +19,8 @@ def cycle_end(cycle: str) -> str:
 
 
 def plus_hours(instant: str, hours: str) -> str:
-    """The instant that lies a whole number of hours after `instant`."""
-    return f"timestamp_micros(unix_micros({instant}) + ({hours}) * {HOUR_MICROS})"
+    """The instant that lies `hours` after `instant`, to the microsecond."""
+    return f"timestamp_micros(unix_micros({instant}) + bigint(round(({hours}) * {HOUR_MICROS})))"
 
 
 def hours_between(start: str, end: str) -> str:

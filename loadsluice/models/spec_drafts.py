@@ -18,13 +18,14 @@ from loadsluice.operators.spread import (
     broadcast_if_small,
     by_hash,
     by_position,
+    join_groups,
     over_group,
     spread_join,
 )
-from loadsluice.session import apply_defaults, materialize, materialize_and_count, materialize_each
+from loadsluice.session import materialize, materialize_and_count, materialize_each
 from loadsluice.sources import PART, read_table
 from loadsluice.sources.delimited import read_fields, read_headers
-from loadsluice.sources.paged_json import parse_body
+from loadsluice.sources.paged_json import parsed_page
 from loadsluice.sources.workbooks import rebuild_headers
 from loadsluice.specs import CSV, DRIFTING_CSV, EXCEL, FIXED_WIDTH, REST_API
 from loadsluice.vendors.drops import CLAIMS, RATES
@@ -32,8 +33,8 @@ from loadsluice.vendors.drops import CLAIMS, RATES
 # Below this share something is an accident; from the other on it is the rule.
 RARELY = 0.05
 USUALLY = 0.9
-# Bounds are the next power of ten beyond this quantile at either end.
-TAIL = 0.002
+# Bounds are the next power of ten beyond the extremes of all parts but this share at either end.
+TAIL = 0.02
 
 FIELD = ["source_name", "field_name"]
 
@@ -43,19 +44,52 @@ def infer_source_spec(spark: SparkSession, folder: str) -> DataFrame:
 
     A fixed-width drop has no header, so its fields are numbered and come with their slices.
     """
-    apply_defaults(spark)
     read = partial(read_table, spark, folder)
-    columns = materialize_each(spark, [
-        lambda: _profiled(*_of_workbooks(read("sheet_tabs"), read("sheet_rows"))),
-        lambda: _profiled(*_of_csv_files(read("csv_files"))),
-        lambda: _profiled(*_of_pages(read("rate_pages").fillna(RATES, ["source_name"]))),
-        lambda: _profiled(*_of_lines(read("claim_lines").fillna(CLAIMS, ["source_name"]))),
+    return materialize_each(spark, [
+        lambda: _draft(*_of_workbooks(read("sheet_tabs"), read("sheet_rows"))),
+        lambda: _draft(*_of_csv_files(read("csv_files"))),
+        lambda: _draft(*_of_pages(read("rate_pages").fillna(RATES, ["source_name"]))),
+        lambda: _draft(*_of_lines(read("claim_lines").fillna(CLAIMS, ["source_name"]))),
     ])
-    return _as_spec(_fold_aliases(columns))
 
 
-def _common(votes: DataFrame, *choice: str) -> DataFrame:
-    """Each `choice` that isn't rare in its source, with its `share` and its `mean_place`.
+def _draft(layout: DataFrame, cells: DataFrame) -> DataFrame:
+    """The spec of the columns in `layout`. A cell has `FIELD`, `part`, `record` and `text`."""
+    if "slice_start" not in layout.columns:
+        layout = layout.selectExpr("*", "int(NULL) AS slice_start", "int(NULL) AS slice_length")
+    fields, n_keyless = materialize_and_count(
+        _as_spec(_fold_aliases(_profiled(layout, cells))), "lacks_key"
+    )
+    if n_keyless:
+        pairs = _unique_pairs(fields.where("lacks_key AND is_required AND NOT is_nullable"), cells)
+        in_pair = F.expr("is_key OR array_contains(pair, field_no) IS TRUE")
+        fields = fields.join(pairs, "source_name", "left").withColumn("is_key", in_pair)
+    return fields.drop("lacks_key", "pair")
+
+
+def _unique_pairs(candidates: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each source, the first `pair` of field numbers that usually tells its records apart."""
+    record = F.expr("sort_array(collect_list(struct(field_no, text))) AS cells")
+    return (
+        join_groups(cells, candidates.select(*FIELD, "field_no"), FIELD)
+        .groupBy("source_name", "part", "record")
+        .agg(record)
+        .selectExpr("*", "explode(cells) AS a")
+        .selectExpr("*", "explode(filter(cells, cell -> cell.field_no > a.field_no)) AS b")
+        .groupBy("source_name", "part", "a", "b")
+        .count()
+        .groupBy("source_name", "part", F.expr("array(a.field_no, b.field_no) AS pair"))
+        .agg(F.expr("every(count = 1) AS is_unique"))
+        .groupBy("source_name", "pair")
+        .agg(F.expr("avg(int(is_unique)) AS share"))
+        .where(f"share >= {USUALLY}")
+        .groupBy("source_name")
+        .agg(F.expr("min(pair) AS pair"))
+    )
+
+
+def _common(votes: DataFrame, *choice: str, least: float = RARELY) -> DataFrame:
+    """Each `choice` with at `least` that `share` of its source's voters, and its `mean_place`.
 
     A voter, such as a file, casts one vote per column; `place` counts its votes from 0.
     """
@@ -68,13 +102,13 @@ def _common(votes: DataFrame, *choice: str) -> DataFrame:
     return (
         over_group(materialize(counts), ["source_name"], by_hash(*choice), **voters)
         .selectExpr("source_name", *choice, "n_votes / n_voters AS share", "mean_place")
-        .where(f"share >= {RARELY}")
+        .where(f"share >= {least}")
     )
 
 
 def _commonest(voters: DataFrame, choice: str) -> DataFrame:
     """One row per source, with the `choice` that most voters made."""
-    common = _common(voters.selectExpr("*", "0 AS place"), choice)
+    common = _common(voters.selectExpr("*", "0 AS place"), choice, least=0)
     best = F.expr(f"max(struct(share, {choice})).{choice} AS {choice}")
     return broadcast_if_small(*materialize_and_count(common.groupBy("source_name").agg(best)))
 
@@ -92,7 +126,8 @@ def _of_workbooks(tabs: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFram
     cells = (
         spread_join(rows.where("array_max(cells) IS NOT NULL"), sound_tabs, PART, by_position())
         .selectExpr("*", "posexplode(header) AS (no, field_name)")
-        .selectExpr(*FIELD, "xxhash64(load_id, tab_name) AS part", "get(cells, no) AS text")
+        .selectExpr("*", "xxhash64(load_id, tab_name) AS part")
+        .selectExpr(*FIELD, "part", "row_no AS record", "get(cells, no) AS text")
     )
     return layout, cells
 
@@ -110,8 +145,8 @@ def _of_csv_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(steady.select(*FIELD, "place"), FIELD, "left")
         .selectExpr("* EXCEPT (place)", kind)
     )
-    cells = read_fields(files).selectExpr("*", named).selectExpr("*", "get(fields, place) AS text")
-    return layout, cells
+    cells = read_fields(files).selectExpr("*", "row_no AS record", named)
+    return layout, cells.selectExpr(*FIELD, "part", "record", "get(fields, place) AS text")
 
 
 def _of_pages(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -119,8 +154,9 @@ def _of_pages(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     cells = materialize(
         requests.where("http_status = 200")
         .dropDuplicates(["request_id"])
-        .selectExpr("*", f"explode({parse_body('map<string, string>')}.page.records) AS item")
-        .selectExpr("source_name", "request_id part", "posexplode(item) (place, field_name, text)")
+        .select("source_name", "request_id", parsed_page().alias("page"))
+        .selectExpr("source_name", "request_id AS part", "posexplode(page.items) AS (record, item)")
+        .selectExpr("* EXCEPT (item)", "posexplode(item) AS (place, field_name, text)")
     )
     layout = _common(cells, "field_name").where("share > 0.5")
     return layout.withColumn("source_kind", F.lit(REST_API)), cells
@@ -150,7 +186,10 @@ def _of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .selectExpr("*", "slice_start AS mean_place", "1D AS share", f"'{FIXED_WIDTH}' source_kind")
     )
     cells = lines.join(broadcast_if_small(layout, n_fields), "source_name").selectExpr(
-        *FIELD, "load_id AS part", "substring(line_text, slice_start + 1, slice_length) AS text"
+        *FIELD,
+        "load_id AS part",
+        "line_no AS record",
+        "substring(line_text, slice_start + 1, slice_length) AS text",
     )
     return layout, cells
 
@@ -173,33 +212,53 @@ def _profiled(layout: DataFrame, cells: DataFrame) -> DataFrame:
     )
     parts = (
         alike.groupBy(*FIELD, "part")
-        .agg(F.expr("any(has_repeats) AS has_repeats"), F.expr("any(masked IS NULL) AS has_blanks"))
+        .agg(
+            F.expr("any(has_repeats) AS has_repeats"),
+            F.expr("any(masked IS NULL) AS has_blanks"),
+            F.expr("sum(n_values) = 1 AS has_one_value"),
+        )
         .groupBy(*FIELD)
         .agg(
             F.expr(f"avg(int(has_blanks)) >= {RARELY} AS is_nullable"),
             F.expr(f"avg(int(NOT has_repeats)) >= {USUALLY} AS is_unique"),
+            F.expr(f"avg(int(has_one_value)) >= {USUALLY} AS is_steady"),
         )
     )
-    filled = alike.where("masked IS NOT NULL")
-    numbers = filled.groupBy(*FIELD).agg(
-        *(F.sum(count).alias(count) for count in ("n_values", "n_numbers", "n_whole")),
+    counts = [F.sum(count).alias(count) for count in ("n_values", "n_numbers", "n_whole")]
+    ends = [
         F.expr(f"percentile_approx(least, {TAIL}) AS least"),
         F.expr(f"percentile_approx(most, {1 - TAIL}) AS most"),
+    ]
+    filled = materialize(
+        alike.where("masked IS NOT NULL")
+        .groupBy(*FIELD, "part", F.expr(f"{shape('masked')} AS shape"))
+        .agg(*counts, F.expr("min(least) AS least"), F.expr("max(most) AS most"))
     )
-    shapes = (
-        filled.groupBy(*FIELD, "masked")
-        .agg(F.expr("sum(n_values) AS n"))
-        .groupBy(*FIELD, F.expr(f"{shape('masked')} AS shape"))
-        .agg(F.expr("sum(n) AS n"))
+    usual = (
+        filled.groupBy(*FIELD, "shape")
+        .agg(*counts, *ends)
         .groupBy(*FIELD)
-        .agg(F.expr("max(struct(n, shape)).shape AS shape"), F.expr("max(n) AS n_shaped"))
+        .agg(F.expr("max(struct(n_values, shape, least, most)) AS usual"))
+    )
+    # Where nearly all values have one shape, the others are damage and have no say in the bounds.
+    has_pattern = f"usual.n_values >= {1 - RARELY} * n_values"
+    return (
+        layout.join(parts, FIELD, "left")
+        .join(filled.groupBy(*FIELD).agg(*counts, *ends), FIELD, "left")
+        .join(usual, FIELD, "left")
+        .fillna({"n_values": 0, "n_numbers": 0, "is_nullable": True})
+        .selectExpr(
+            "* EXCEPT (least, most, usual)",
+            "usual.shape",
+            f"{has_pattern} AS has_pattern",
+            *(f"if({has_pattern}, usual.{end}, {end}) AS {end}" for end in ("least", "most")),
+        )
     )
-    return layout.join(parts, FIELD).join(numbers, FIELD).join(shapes, FIELD)
 
 
 def _fold_aliases(columns: DataFrame) -> DataFrame:
     """Names that come and go in a drifting feed, with values of one shape, are one field."""
-    may_be_alias = f"source_kind = '{DRIFTING_CSV}' AND share < {USUALLY}"
+    may_be_alias = f"source_kind = '{DRIFTING_CSV}' AND share < {USUALLY} AND shape IS NOT NULL"
     alike = f"OVER (PARTITION BY source_name, shape, if({may_be_alias}, NULL, field_name))"
     return (
         columns.selectExpr(
@@ -213,24 +272,35 @@ def _fold_aliases(columns: DataFrame) -> DataFrame:
 
 
 def _as_spec(fields: DataFrame) -> DataFrame:
-    """The natural key is the first text field that is always there, filled and unique."""
+    """The natural key is the first text field that is always there, filled and unique.
+
+    A source whose other fields are all numbers lists totals by some label. That label returns with
+    every payload, so the key takes in the period: the whole number that is steady within a payload.
+    """
     dtype = f"""CASE WHEN n_numbers <= {USUALLY} * n_values THEN 'str'
         WHEN n_whole >= {1 - RARELY} * n_numbers THEN 'int' ELSE 'float' END AS dtype"""
     can_be_key = "dtype = 'str' AND is_required AND is_unique AND NOT is_nullable"
+    can_be_period = "dtype = 'int' AND is_steady AND NOT is_nullable"
+    is_key = "field_no = key_no OR key_no IS NOT NULL AND lists_totals AND field_no = period_no"
     of_source = "PARTITION BY source_name"
     return (
         fields.selectExpr(
             "*", dtype, f"row_number() OVER ({of_source} ORDER BY mean_place, field_name) field_no"
         )
-        .selectExpr("*", f"min(if({can_be_key}, field_no, NULL)) OVER ({of_source}) AS key_no")
+        .selectExpr(
+            "*",
+            f"min(if({can_be_key}, field_no, NULL)) OVER ({of_source}) AS key_no",
+            f"min(if({can_be_period}, field_no, NULL)) OVER ({of_source}) AS period_no",
+            f"count_if(dtype = 'str') OVER ({of_source}) = 1 AS lists_totals",
+        )
         .selectExpr(
             "source_name", "source_kind", "field_no", "field_name", "dtype",
             "is_nullable", "is_required",
             f"if(dtype = 'str', NULL, 0 - {_power_of_ten_above('-least')}) AS min_value",
             f"if(dtype = 'str', NULL, {_power_of_ten_above('most')}) AS max_value",
             "slice_start", "slice_length",
-            f"if(n_shaped >= {1 - RARELY} * n_values, {_as_pattern('shape')}, NULL) AS pattern",
-            "aliases", "field_no <=> key_no AS is_key", "n_values",
+            f"if(has_pattern, {_as_pattern('shape')}, NULL) AS pattern",
+            "aliases", f"({is_key}) IS TRUE AS is_key", "n_values", "key_no IS NULL AS lacks_key",
         )
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsluice.operators.spread import broadcast_if_small
+from loadsluice.operators.spread import broadcast_if_small, salted_join
 from loadsluice.session import materialize, materialize_and_count
 
 SHORT_CHAIN_ROWS = 512
@@ -58,10 +58,8 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     # A pass that settles no node leaves only those that lead into circles.
     while n_open not in (0, n_open_before):
         ahead = state.selectExpr("node AS root", "struct(root, depth, done) AS ahead")
-        jumped = (
-            state.where("NOT done")
-            .join(ahead, "root")
-            .selectExpr("node", "ahead.root", "depth + ahead.depth AS depth", "ahead.done")
+        jumped = salted_join(state.where("NOT done"), ahead, ["root"]).selectExpr(
+            "node", "ahead.root", "depth + ahead.depth AS depth", "ahead.done"
         )
         n_open_before = n_open
         state, n_open = materialize_and_count(state.where("done").union(jumped), "NOT done")

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# These functions travel with their tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def flat_map(
-    df: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: str, batch_rows: int = 10_000
-) -> DataFrame:
+BATCH_BYTES = 8 * 2**20
+# What a row is taken to weigh beside its texts.
+ROW_BYTES = 1024
+
+
+def flat_map(df: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
     """The rows that `expand` yields for each row of `df`; columns that it leaves out are null.
 
     They go back to Spark in Arrow batches as they come, so one input row may give any number.
@@ -23,7 +29,28 @@ def flat_map(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (out for batch in batches for row in batch.to_pylist() for out in expand(row))
-        while chunk := list(islice(rows, batch_rows)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(arrow_schema)))
+        for chunk in batched_by_size(rows, _row_size, BATCH_BYTES):
+            yield from pa.Table.from_pylist(chunk, arrow_schema).to_batches()
 
     return df.mapInArrow(run, spark_schema)
+
+
+def batched_by_size(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
+    """Lists of consecutive items, each ending with the item that brings its size up to `limit`."""
+    batch, size = [], 0
+    for item in items:
+        batch.append(item)
+        if (size := size + size_of(item)) >= limit:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
+def _row_size(row: dict) -> int:
+    size = ROW_BYTES
+    for value in row.values():
+        for each in value if type(value) is list else (value,):
+            if type(each) is str or type(each) is bytes:
+                size += len(each)
+    return size

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loadsluice.operators.spread import by_hour, over_preceding
+from loadsluice.operators.spread import over_preceding
 from loadsluice.session import union
 
 IS_ABOVE_MARK = "(mark IS NULL OR cycle_no > mark)"
@@ -30,7 +30,7 @@ def with_marks(
         # A stored mark joins in as a step without a time, which sorts before all events.
         steps = union([steps, stored.select(*keys, "watermark")])
     return (
-        over_preceding(steps, keys, by_hour(instant), order, mark=("max", "watermark"))
+        over_preceding(steps, keys, order, mark=("max", "watermark"))
         .where(f"{instant} IS NOT NULL")
         .selectExpr("* EXCEPT (watermark)", "greatest(mark, watermark) AS watermark")
     )

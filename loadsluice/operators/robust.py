@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadsluice.operators.flat_map import flat_map
 from loadsluice.operators.spread import broadcast_if_small, over_preceding
-from loadsluice.session import materialize, materialize_and_count, task_count, union
+from loadsluice.session import materialize, materialize_and_count, union
 
 SMALL_GROUP_ROWS = 200_000
 # Keeps float noise from deciding about a value that lies exactly on a clipping limit.
@@ -124,15 +124,10 @@ def _by_group_size(
 
 
 def _ranked_median(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Count the values below each distinct one, in sampled ranges, and pick the middle ones."""
-    ranged = materialize(
-        rows.groupBy(*keys, "n_values", "value")
-        .count()
-        .repartitionByRange(task_count(rows.sparkSession), *keys, "value")
-        .withColumn("range_no", F.spark_partition_id())
-    )
+    """Count the values below each distinct one, and pick the middle ones."""
+    distinct = materialize(rows.groupBy(*keys, "n_values", "value").count())
     return materialize(
-        over_preceding(ranged, keys, "range_no", ["value"], n_below=("sum", "count"))
+        over_preceding(distinct, keys, ["value"], n_below=("sum", "count"))
         .fillna(0, ["n_below"])
         .where("n_below <= n_values DIV 2 AND n_below + count > (n_values - 1) DIV 2")
         .groupBy(*keys, "n_values")

@@ -18,8 +18,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsluice.functions.sql import literal, struct
-from loadsluice.operators.spread import BLOCK_ROWS, by_hash, over_group, over_preceding, spread_join
+from loadsluice.functions.sql import literal
+from loadsluice.operators.spread import (
+    by_hash,
+    over_group,
+    over_preceding,
+    salted_join,
+    spread_join,
+)
 from loadsluice.session import concurrently, materialize
 
 MIN_SIZE = 5
@@ -45,7 +51,7 @@ def similar_sets(members: DataFrame) -> DataFrame:
     signatures = materialize(_sign(of_originals, frequencies))
     others = signatures.selectExpr("signature", "set_id AS other_id", "size AS other_size")
     candidates = (
-        signatures.join(others, "signature")
+        salted_join(signatures, others, ["signature"])
         .where("set_id < other_id AND 5 * size >= 4 * other_size AND 5 * other_size >= 4 * size")
         .drop("signature")
         .distinct()
@@ -78,12 +84,9 @@ def _with_originals(members: DataFrame) -> DataFrame:
 
 def _sign(members: DataFrame, frequencies: DataFrame) -> DataFrame:
     """`set_id`, `size` and `signature`. Even a huge set is only ever held in chunks."""
-    is_huge = f"size > {BLOCK_ROWS}"
-    block = struct(
-        count=f"if({is_huge}, count, 0)", share=f"if({is_huge}, shiftright(member, 52), 0)"
-    )
-    counted = members.join(frequencies, "member", "left").fillna(1, ["count"])
-    ranked = over_preceding(counted, ["set_id"], block, ["count", "member"], rank=("sum", "1"))
+    counted = salted_join(members, frequencies, ["member"], "left")
+    counted = materialize(counted.fillna(1, ["count"]))
+    ranked = over_preceding(counted, ["set_id"], ["count", "member"], rank=("sum", "1"))
     # Chunks overlap by two members, so that no three neighbours are torn apart.
     chunks = f"array_distinct(array(rank DIV {_CHUNK}, greatest(rank - 2, 0) DIV {_CHUNK}))"
     triples = literal(combinations(range(_MAX_SMALL_PARTNER // 5 + 3), 3))

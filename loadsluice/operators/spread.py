@@ -1,12 +1,11 @@
 """Joins and windows over groups that may be too large for one task.
 
-Each operator cuts a group into blocks, works out what every block needs to know on one summary
-row per block, and joins that back on group and block. A small group is a single block; a hot one
-is spread over as many tasks as it has blocks.
+A hot group is cut into blocks. What every block needs to know is worked out on one summary row per
+block, and joined back on group and block, so the group takes as many tasks as it has blocks.
 
-`rows` is evaluated twice, the second time with only the columns of the summary, so materialize it
-first if it is costly. Group keys must not be null. An aggregate is a pair of a function that can
-be applied to its own partial results (sum, min or max) and an expression.
+`rows` is evaluated more than once, mostly for its keys alone, so materialize it first if it is
+costly. Group keys must not be null. An aggregate is a pair of a function that can be applied to its
+own partial results (sum, min or max) and an expression.
 """
 
 from __future__ import annotations
@@ -16,25 +15,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadsluice.functions.cycles import HOUR_MICROS
+from loadsluice.functions.sql import one_of
+from loadsluice.session import materialize, materialize_and_count, task_count
 
 BLOCK_ROWS = 8192
 SALTS = 4096
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 512
 MAX_HOT_KEYS = 4096
+# A task may sort a group of up to this many rows by itself.
+MAX_WINDOW_ROWS = 250_000
+BLOCKS_PER_TASK = 4
+STREAM_SALTS = 16
 
 Aggregate = tuple[str, str]
 
 
 def by_position(position: str = "row_no") -> str:
-    """Blocks of neighbouring row numbers, in the order of the rows."""
-    return f"({position} DIV {BLOCK_ROWS})"
-
-
-def by_hour(instant: str) -> str:
-    """Blocks of one hour, in the order of time."""
-    return f"(unix_micros({instant}) DIV {HOUR_MICROS})"
+    """Blocks of neighbouring row numbers. However sparse these are, there are at most `SALTS`."""
+    return by_hash(f"{position} DIV {BLOCK_ROWS}")
 
 
 def by_hash(*columns: str) -> str:
@@ -47,6 +46,29 @@ def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_ROWS else narrow
 
 
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    n_groups: int | None = None,
+) -> DataFrame:
+    """Join `rows` to the narrow table `groups`: by broadcast if it is counted small, else salted.
+
+    `groups` is stored and counted here, unless that was done before and `n_groups` is given.
+    """
+    if n_groups is None:
+        groups, n_groups = materialize_and_count(groups)
+    if n_groups <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), list(keys), how)
+    if not rows.isStreaming:
+        return salted_join(rows, groups, keys, how)
+    # A stream's keys can't be measured beforehand, so all of them are split.
+    dealt = rows.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS _salt")
+    repeated = groups.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -57,14 +79,8 @@ def salted_join(
     the rows. `how` is inner, left, left_semi or left_anti. Null keys match nothing but are split.
     """
     key = F.xxhash64(*keys)
-    hot = (
-        rows.groupBy(key.alias("_hot"))
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_hot")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot", f"least(ceil(count / {ROWS_PER_SALT}), {SALTS}) AS _salts")
-    )
+    n_salts = f"least(ceil(count / {ROWS_PER_SALT}), {SALTS}) AS _salts"
+    hot = _largest_groups(rows, keys, ROWS_PER_SALT).selectExpr("_hot", n_salts)
 
     def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
@@ -94,42 +110,71 @@ def over_group(
     return _join_back(rows, blocks, keys).drop("_block")
 
 
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition for the rows of groups that are too large for one task; None if none is."""
+    hashes = [row["_hot"] for row in _largest_groups(rows, keys, MAX_WINDOW_ROWS).collect()]
+    return one_of(f"xxhash64({', '.join(keys)})", hashes) if hashes else None
+
+
 def over_preceding(
-    rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str], **aggregates: Aggregate
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Aggregate
 ) -> DataFrame:
     """Add aggregates over the rows before each row in its group; null for a group's first row.
 
-    `order` must be unique within a group, and `block` must never fall as `order` rises.
+    The columns of `order` must be unique within a group.
     """
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_block = f"PARTITION BY {', '.join(keys)}, _block ORDER BY {', '.join(order)} {before}"
-    rows = rows.selectExpr("*", f"{block} AS _block")
-    blocks = _summarize(rows, keys, aggregates, frame=f"ORDER BY _block {before}")
-    combined = {
-        name: F.expr(_combine(function, name, f"{function}({value}) OVER ({in_block})"))
-        for name, (function, value) in aggregates.items()
-    }
-    return _join_back(rows, blocks, keys).withColumns(combined).drop("_block")
+    return _over_preceding(rows, keys, order, aggregates, hot_groups(rows, keys))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], groups: DataFrame | None = None) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], is_hot: str | None) -> DataFrame:
     """Add `row_idx`, which counts each group's rows from 0 in `row_no` order, without gaps.
 
-    If `groups` is given, it is inner-joined on those of `keys` that it has, at no extra shuffle.
+    `is_hot` is what `hot_groups` gives for these rows, or for any that include them.
     """
-    rows = rows.selectExpr("*", f"{by_position()} AS _block")
-    before = "ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    blocks = _summarize(rows, keys, {"_offset": ("sum", "1")}, frame=before)
-    if groups is not None:
-        blocks = blocks.join(groups, [key for key in keys if key in groups.columns])
-    in_block = f"row_number() OVER (PARTITION BY {', '.join(keys)}, _block ORDER BY row_no)"
+    counted = _over_preceding(rows, keys, ["row_no"], {"row_idx": ("sum", "1")}, is_hot)
+    return counted.withColumn("row_idx", F.expr("coalesce(row_idx, 0)"))
+
+
+def _largest_groups(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
+    """The hash `_hot` and the `count` of at most `MAX_HOT_KEYS` groups."""
     return (
-        _join_back(rows, blocks, keys)
-        .selectExpr("*", f"coalesce(_offset, 0) + {in_block} - 1 AS row_idx")
-        .drop("_block", "_offset")
+        rows.groupBy(F.xxhash64(*keys).alias("_hot"))
+        .count()
+        .where(f"count > {more_than}")
+        .orderBy(F.desc("count"), "_hot")
+        .limit(MAX_HOT_KEYS)
     )
 
 
+def _over_preceding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregates: dict[str, Aggregate],
+    is_hot: str | None,
+) -> DataFrame:
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def so_far(function: str, value: str, *block: str) -> str:
+        window = f"PARTITION BY {', '.join([*keys, *block])} ORDER BY {', '.join(order)} {before}"
+        return f"{function}({value}) OVER ({window})"
+
+    plain = {name: F.expr(so_far(*aggregate)) for name, aggregate in aggregates.items()}
+    if not is_hot:
+        return rows.withColumns(plain)
+    # Sampled ranges make even blocks, however the rows are bunched or scattered in their order.
+    n_blocks = BLOCKS_PER_TASK * task_count(rows.sparkSession)
+    ranges = rows.where(is_hot).repartitionByRange(n_blocks, *keys, *order)
+    hot = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    blocks = _summarize(hot, keys, aggregates, frame=f"ORDER BY _block {before}")
+    combined = {
+        name: F.expr(_combine(function, name, so_far(function, value, "_block")))
+        for name, (function, value) in aggregates.items()
+    }
+    spread = _join_back(hot, blocks, keys).withColumns(combined).drop("_block")
+    return rows.where(f"NOT {is_hot}").withColumns(plain).unionByName(spread)
+
+
 def _summarize(
     rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Aggregate], frame: str
 ) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.session import materialize, scratch_folder, union
+from loadsluice.session import materialize, own_scratch, scratch_folder, union
 from loadsluice.sources import Inputs, read_inputs
 from loadsluice.sources.loads import first_arrivals, undecided
 from loadsluice.store import Store, Table
+from loadsluice.validation.checked import check_payloads
 from loadsluice.validation.findings import list_findings
-from loadsluice.validation.verdicts import judge
+from loadsluice.validation.verdicts import judge_checked
 
 _ENTRY = "load_id bigint, cycle_no int, decided_at timestamp"
 PUBLISHED_LOADS = Table("published_loads", f"{_ENTRY}, n_sources int")
@@ -23,19 +24,22 @@ def run_audit(inputs: Inputs, output: str) -> None:
     """Enter each load that has no entry yet. It was decided when its last source first landed."""
     store = Store(inputs.spark, output)
     entered = union([store.read(PUBLISHED_LOADS), store.read(QUARANTINED_LOADS)])
-    if not (pending := undecided(inputs, entered)):
-        return
-    completed = first_arrivals(inputs).groupBy("load_id").agg(F.expr("max(first_landed_at) AS at"))
-    verdicts = materialize(
-        judge(pending)
-        .join(completed, "load_id", "left")
-        .selectExpr("*", "coalesce(at, opened_at) AS decided_at")
-    )
-    store.write({
-        QUARANTINED_CHECKS: list_findings(pending, verdicts),
-        QUARANTINED_LOADS: verdicts.where("NOT published"),
-        PUBLISHED_LOADS: verdicts.where("published"),
-    })
+    with own_scratch(inputs.spark):
+        if not (pending := undecided(inputs, entered)):
+            return
+        arrivals = first_arrivals(inputs).where(pending.load_filter)
+        completed = arrivals.groupBy("load_id").agg(F.expr("max(first_landed_at) AS at"))
+        checked = check_payloads(pending)
+        verdicts = materialize(
+            judge_checked(checked)
+            .join(completed, "load_id", "left")
+            .selectExpr("*", "coalesce(at, opened_at) AS decided_at")
+        )
+        store.write({
+            QUARANTINED_CHECKS: list_findings(checked, verdicts),
+            QUARANTINED_LOADS: verdicts.where("NOT published"),
+            PUBLISHED_LOADS: verdicts.where("published"),
+        })
 
 
 def read_audit(spark: SparkSession, output: str) -> DataFrame:

@@ -2,36 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsluice.plans.lakehouse import Lakehouse
-from loadsluice.session import materialize, scratch_folder
+from loadsluice.session import own_scratch, scratch_folder
 from loadsluice.sources import Inputs, read_inputs
 from loadsluice.sources.loads import undecided
-from loadsluice.specs import SourceSpec
+from loadsluice.validation.checked import check_payloads
 from loadsluice.validation.reconcile import TOLERANCE_PCT
-from loadsluice.validation.verdicts import judge
+from loadsluice.validation.verdicts import judge_checked
 
 
 def run_gate(
-    inputs: Inputs,
-    output: str,
-    tolerance_pct: float = TOLERANCE_PCT,
-    publish_only: Iterable[SourceSpec] | None = None,
-    quarantine: bool = True,
+    inputs: Inputs, output: str, tolerance_pct: float = TOLERANCE_PCT, shards: int = 1
 ) -> Lakehouse:
     """Decide the loads that have no verdict in `output` yet, and store the outcome there.
 
-    A load without findings is published whole; any other is held whole. All sources are always
-    judged. For a downstream mart, `publish_only` keeps just some sources' tables, and
-    `quarantine=False` names the failed checks in the verdicts without listing each finding.
+    A load without findings is published whole; any other is held whole. Its payloads are parsed
+    once, for its verdict, its findings and its records alike.
     """
-    lakehouse = Lakehouse(inputs.spark, output, inputs.specs)
-    if pending := undecided(inputs, lakehouse.verdicts()):
-        verdicts = materialize(judge(pending, tolerance_pct))
-        lakehouse.commit(lakehouse.stage(pending, verdicts, publish_only, quarantine), verdicts)
+    lakehouse = Lakehouse(inputs.spark, output, inputs.specs, shards)
+    with own_scratch(inputs.spark):
+        if pending := undecided(inputs, lakehouse.verdicts()):
+            checked = check_payloads(pending)
+            verdicts = judge_checked(checked, tolerance_pct)
+            lakehouse.commit(lakehouse.stage(checked, verdicts), verdicts)
     return lakehouse
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.operators.marks import IS_ABOVE_MARK, with_marks
+from loadsluice.operators.pruning import key_filters
 from loadsluice.plans.lakehouse import Lakehouse
-from loadsluice.session import materialize, scratch_folder
+from loadsluice.session import materialize, own_scratch, scratch_folder
 from loadsluice.sources import Inputs, read_inputs
 from loadsluice.sources.loads import undecided
 from loadsluice.store import Table
-from loadsluice.validation.verdicts import judge
+from loadsluice.validation.checked import check_payloads
+from loadsluice.validation.verdicts import judge_checked
 
 DECISIONS = Table(
     "decisions",
@@ -28,11 +30,27 @@ def run_gated_increment(inputs: Inputs, output: str) -> Lakehouse:
     alone, so it never blocks its own correction.
     """
     lakehouse = Lakehouse(inputs.spark, output, inputs.specs)
-    if not (pending := undecided(inputs, lakehouse.store.read(DECISIONS))):
-        return lakehouse
+    with own_scratch(inputs.spark):
+        if pending := undecided(inputs, lakehouse.store.read(DECISIONS)):
+            _decide(pending, lakehouse)
+    return lakehouse
+
+
+def gated_incremental_load(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Run the scheduled job over all loads, run it again to no effect, and return its decisions."""
+    inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "increment")
+    run_gated_increment(inputs, output)
+    return run_gated_increment(inputs, output).store.read(DECISIONS)
+
+
+def _decide(pending: Inputs, lakehouse: Lakehouse) -> None:
+    checked = check_payloads(pending)
+    verdicts = judge_checked(checked)
     marked = with_marks(
-        materialize(judge(pending)),
-        lakehouse.store.read(DIVISION_MARKS),
+        verdicts,
+        lakehouse.store.read(DIVISION_MARKS).where(*key_filters(verdicts, "division_id")),
         keys=["division_id"],
         order=("opened_at", "load_id"),
         moves_mark="published",
@@ -43,17 +61,7 @@ def run_gated_increment(inputs: Inputs, output: str) -> Lakehouse:
     moved = judged.where("published").groupBy("division_id").agg(F.expr("max(cycle_no) watermark"))
     n_failing = F.expr("if(result = 'no-op', NULL, n_failing)")
 
-    run = lakehouse.stage(pending, judged)
+    run = lakehouse.stage(checked, judged)
     run.write(DECISIONS, decided.withColumn("n_failing", n_failing))
     run.write(DIVISION_MARKS, moved)
     lakehouse.commit(run, judged)
-    return lakehouse
-
-
-def gated_incremental_load(
-    spark: SparkSession, folder: str, output: str | None = None
-) -> DataFrame:
-    """Run the scheduled job over all loads, run it again to no effect, and return its decisions."""
-    inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "increment")
-    run_gated_increment(inputs, output)
-    return run_gated_increment(inputs, output).store.read(DECISIONS)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import literal, struct
 from loadsluice.operators.marks import IS_ABOVE_MARK, with_marks
-from loadsluice.operators.spread import by_hash, over_group
-from loadsluice.session import materialize, materialize_and_count, scratch_folder
+from loadsluice.operators.pruning import key_filters
+from loadsluice.operators.spread import by_hash, join_groups, over_group
+from loadsluice.session import materialize, materialize_and_count, own_scratch, scratch_folder
 from loadsluice.sources import PAYLOAD, Inputs, read_inputs
 from loadsluice.sources.loads import FIRST_YEAR_END, SLOT, declared_deliveries
 from loadsluice.sources.signatures import sign_payloads
@@ -34,12 +35,8 @@ WATERMARKS = Table(
 
 def notices(inputs: Inputs) -> DataFrame:
     """Each distinct delivery of a declared source for a known load, with its division and cycle."""
-    return (
-        declared_deliveries(inputs)
-        .select("delivery_id", *PAYLOAD, "landed_at")
-        .distinct()
-        .join(inputs["loads"].select("load_id", *SLOT), "load_id")
-    )
+    distinct = declared_deliveries(inputs).select("delivery_id", *PAYLOAD, "landed_at").distinct()
+    return join_groups(distinct, inputs["loads"].select("load_id", *SLOT), ["load_id"])
 
 
 def decide(arrivals: DataFrame, marks: DataFrame | None = None) -> DataFrame:
@@ -51,38 +48,20 @@ def decide(arrivals: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     return marked.selectExpr("*", f"if({IS_ABOVE_MARK}, 'ingested', 'no-op') AS result")
 
 
-def run_ingest(inputs: Inputs, output: str, signatures: DataFrame | None = None) -> Store:
+def run_ingest(inputs: Inputs, output: str) -> Store:
     """Decide the deliveries that aren't in the stored log, log them and update the marks.
 
-    Only the payloads of new deliveries are read, and none if their `signatures` are given.
+    The log and the loads are searched only for the ids among the deliveries, and only the payloads
+    and marks of new ones are read. So a small batch of notices makes a small run.
     """
     store = Store(inputs.spark, output)
-    new, n_new = materialize_and_count(
-        notices(inputs).join(store.read(INGEST_LOG), "delivery_id", "left_anti")
-    )
-    if not n_new:
-        return store
-    if signatures is None:
-        signatures = sign_payloads(inputs.narrowed_to(new.select(*PAYLOAD), n_new))
-    marks = store.read(WATERMARKS).withColumnRenamed("last_watermark", "watermark")
-    decided = materialize(
-        decide(new, marks)
-        .join(signatures, PAYLOAD, "left")
-        .selectExpr("*", "if(result = 'ingested', coalesce(n_rows, 0), 0) AS rows_new")
-    )
-    entry = struct(
-        last_watermark="watermark",
-        last_result="result",
-        last_row_count="rows_new",
-        last_load_id="load_id",
-        last_content_hash="signature",
-        updated_at="landed_at",
-    )
-    last = F.expr(f"max_by({entry}, struct(landed_at, delivery_id)) AS last")
-    store.write({
-        INGEST_LOG: decided,
-        WATERMARKS: decided.groupBy(*FEED).agg(last).select(*FEED, "last.*"),
-    })
+    with own_scratch(inputs.spark):
+        of_notices, of_loads = key_filters(inputs["deliveries"], "delivery_id", "load_id")
+        arrived = notices(inputs.with_tables(loads=inputs["loads"].where(of_loads)))
+        logged = store.read(INGEST_LOG).where(of_notices)
+        new, n_new = materialize_and_count(arrived.join(logged, "delivery_id", "left_anti"))
+        if n_new:
+            _log(store, new, sign_payloads(inputs.narrowed_to(new.select(*PAYLOAD), n_new)))
     return store
 
 
@@ -98,10 +77,9 @@ def watermark_upsert(
 ) -> DataFrame:
     """Ingest the deliveries before `cut`, then the rest, and return the stored marks."""
     inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "marks")
-    signatures = sign_payloads(inputs)
     early = inputs["deliveries"].where(f"landed_at < {literal(cut)}")
-    run_ingest(inputs.with_tables(deliveries=early), output, signatures)
-    return run_ingest(inputs, output, signatures).read(WATERMARKS)
+    run_ingest(inputs.with_tables(deliveries=early), output)
+    return run_ingest(inputs, output).read(WATERMARKS)
 
 
 def dropped_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +104,25 @@ def dropped_corrections(spark: SparkSession, folder: str) -> DataFrame:
             "first_landed_at",
         )
     )
+
+
+def _log(store: Store, new: DataFrame, signatures: DataFrame) -> None:
+    marks = store.read(WATERMARKS).where(*key_filters(new, "division_id"))
+    decided = materialize(
+        decide(new, marks.withColumnRenamed("last_watermark", "watermark"))
+        .join(signatures, PAYLOAD, "left")
+        .selectExpr("*", "if(result = 'ingested', coalesce(n_rows, 0), 0) AS rows_new")
+    )
+    entry = struct(
+        last_watermark="watermark",
+        last_result="result",
+        last_row_count="rows_new",
+        last_load_id="load_id",
+        last_content_hash="signature",
+        updated_at="landed_at",
+    )
+    last = F.expr(f"max_by({entry}, struct(landed_at, delivery_id)) AS last")
+    store.write({
+        INGEST_LOG: decided,
+        WATERMARKS: decided.groupBy(*FEED).agg(last).select(*FEED, "last.*"),
+    })

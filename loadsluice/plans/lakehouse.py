@@ -1,121 +1,177 @@
-"""The published tables, and how a reader finds the current rows in them.
+"""The published tables, and how a load takes the place of another in them.
 
-    <folder>/records/<kind>/source_name=<source>/cycle_no=<n>/   one typed table per source
+    <folder>/records/<source>/run=<id>/cycle_no=<n>/shard=<n>/   one typed table per source
     <folder>/quarantine/                                         every finding of held loads
-    <folder>/verdicts/                                           one row per decided load
+    <folder>/verdicts/                                           each load's first decision
+    <folder>/releases/, <folder>/withdrawals/                    decisions that were revised
 
-The live load of a division and cycle is the newest one that was published. Publishing a newer one
-replaces it in all sources at once; its rows stay on disk, where readers no longer see them.
+The live load of a division and cycle is the newest one that was published or released, and not
+withdrawn. A run that changes it writes a new version of that cycle's partition in every source,
+with live rows only, and its commit names the new folders in place of the old. So the committed
+folders of a source are plain Parquet for any reader, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsluice.functions.sql import literal
-from loadsluice.operators.spread import by_position, spread_join
-from loadsluice.session import concurrently, materialize
-from loadsluice.sources import READERS, Inputs, Reader, readers_for
-from loadsluice.sources.loads import SLOT, newest_loads
-from loadsluice.specs import SourceSpec, Specs
-from loadsluice.store import Run, Store, Table
+from loadsluice.functions.sql import quoted
+from loadsluice.functions.text import finite
+from loadsluice.operators.pruning import key_filters
+from loadsluice.operators.spread import join_groups, number_rows
+from loadsluice.session import concurrently, materialize_and_count
+from loadsluice.sources import PART, READERS
+from loadsluice.sources.loads import LOAD, SLOT, newest_loads
+from loadsluice.specs import EXCEL, SourceSpec, Specs
+from loadsluice.store import Run, Snapshot, Store, Table, partition_of
+from loadsluice.validation.checked import Checked
 from loadsluice.validation.findings import FINDINGS_SCHEMA, list_findings
 
+_LOAD = "load_id bigint, division_id bigint, cycle_no int, opened_at timestamp"
 VERDICTS = Table(
-    "verdicts",
-    """load_id bigint, division_id bigint, cycle_no int, opened_at timestamp, published boolean,
-    n_sources int, n_failing bigint, failed array<string>""",
+    "verdicts", f"{_LOAD}, published boolean, n_sources int, n_failing bigint, failed array<string>"
 )
 QUARANTINE = Table("quarantine", FINDINGS_SCHEMA)
+RELEASES = Table("releases", _LOAD)
+WITHDRAWALS = Table("withdrawals", f"{_LOAD}, reason string")
 
 
 class Lakehouse:
-    """The tables that the gate keeps in one folder."""
+    """The tables that the gate keeps in one folder.
 
-    def __init__(self, spark: SparkSession, folder: str, specs: Specs):
+    A run rewrites only the `shards` of a cycle that hold its divisions, so a large lakehouse that
+    takes small runs wants many. Their number is fixed by the first run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, specs: Specs, shards: int = 1):
         self.store = Store(spark, folder)
         self.specs = specs
+        self._shards = shards
+        self._pinned: Snapshot | None = None
+
+    def as_of(self, n_runs: int | None = None) -> Lakehouse:
+        """A view that stays as it is now, or was after `n_runs`; for reading several tables."""
+        view = Lakehouse(self.store.spark, self.store.root, self.specs)
+        view._pinned = self._snapshot() if n_runs is None else self.store.snapshot(n_runs)
+        return view
 
     def verdicts(self) -> DataFrame:
-        return self.store.read(VERDICTS)
+        return self._snapshot().read(VERDICTS)
 
     def quarantine(self) -> DataFrame:
-        return self.store.read(QUARANTINE)
+        return self._snapshot().read(QUARANTINE)
+
+    def standing_loads(self) -> DataFrame:
+        """The loads that were published or released and not withdrawn, replaced ones too."""
+        snapshot = self._snapshot()
+        published = snapshot.read(VERDICTS).where("published").select(LOAD)
+        loads = published.union(snapshot.read(RELEASES))
+        return loads.join(snapshot.read(WITHDRAWALS), "load_id", "left_anti")
 
     def live_loads(self) -> DataFrame:
-        """The `load_id` that readers see for each division and cycle.
+        """The `load_id` that readers see for each division and cycle."""
+        return newest_loads(self.standing_loads())
 
-        Call this before `history`: then a run that finishes in between changes nothing for you.
-        """
-        return newest_loads(self.verdicts().where("published"))
+    def table(self, source_name: str) -> Table:
+        """A source's table: where each record came from, and its fields as its spec names them."""
+        columns = _published_columns(self.specs[source_name])
+        return Table(
+            f"records/{quote(source_name, safe='')}",
+            ", ".join(f"{quoted(name)} {dtype}" for name, (dtype, _) in columns.items()),
+            partition_by=("cycle_no", "shard"),
+            position="row_idx",
+        )
 
-    def history(self, kind: str) -> DataFrame:
-        """The records of all loads ever published, replaced ones too, for the sources of a kind."""
-        return self.store.read(self._table(kind))
+    def folders(self, source_name: str) -> list[str]:
+        """The folders that hold just the live records of a source."""
+        return self._snapshot().folders(self.table(source_name))
 
-    def read(self, source_name: str, cycles: range | None = None) -> DataFrame:
-        """The current records of one source. Only the partitions of `cycles` are opened."""
-        live, kind = self.live_loads(), self.specs[source_name].source_kind
-        rows = self.history(kind).where(f"source_name = {literal(source_name)}")
-        if cycles is not None:
-            wanted = f"cycle_no >= {cycles.start} AND cycle_no < {cycles.stop}"
-            rows, live = rows.where(wanted), live.where(wanted)
-        return _of_loads(rows, live)
+    def read(self, source_name: str, cycles: Iterable[int] | None = None) -> DataFrame:
+        """The live records of one source. Only the folders of `cycles` are opened."""
+        starts = ("",) if cycles is None else tuple(f"cycle_no={cycle}/" for cycle in cycles)
+        table = self.table(source_name)
+        rows = self._snapshot().read(table, lambda folder: partition_of(folder).startswith(starts))
+        return rows.drop("shard")
 
     def stage(
-        self,
-        inputs: Inputs,
-        verdicts: DataFrame,
-        sources: Iterable[SourceSpec] | None = None,
-        quarantine: bool = True,
+        self, checked: Checked, verdicts: DataFrame, sources: Iterable[SourceSpec] | None = None
     ) -> Run:
-        """Write the records of published loads and the findings of held ones, as yet unseen.
+        """Write the findings of held loads, and the records of those that go live, as yet unseen.
 
-        `verdicts` must be materialized. `sources` limits the tables that are written.
+        `verdicts` must be materialized. A run that stops after some `sources` can't be committed.
         """
-        run = self.store.begin()
-        published = verdicts.where("published").select("load_id", *SLOT)
-
-        def write_findings() -> None:
-            run.write(QUARANTINE, list_findings(inputs, verdicts))
-
-        def write_records(reader: Reader) -> None:
-            run.write(self._table(reader.kind), reader.records(published))
-
-        readers = readers_for(inputs.narrowed_to(published.select("load_id")), sources)
-        steps = [write_findings] if quarantine else []
-        steps += [partial(write_records, reader) for reader in readers]
-        concurrently(inputs.spark, steps)
+        run, passed = self.store.begin(), verdicts.where("published")
+        concurrently(self.store.spark, [
+            lambda: run.write(QUARANTINE, list_findings(checked, verdicts)),
+            lambda: self.replace_cycles(run, checked, self.going_live(passed), sources),
+        ])
         return run
 
-    def commit(self, run: Run, verdicts: DataFrame) -> None:
-        """Record the verdicts after their staged data, and make both visible at once."""
-        run.write(VERDICTS, verdicts)
+    def commit(self, run: Run, verdicts: DataFrame, table: Table = VERDICTS) -> None:
+        """Record decisions after their staged data, and make both visible at once."""
+        if unwritten := [n for n in self.specs.names if not run.has_written(self.table(n))]:
+            raise RuntimeError(f"the run has not written {unwritten}")
+        run.write(table, verdicts)
         run.commit()
 
-    def compact_into(self, folder: str) -> Lakehouse:
-        """Copy what readers see to a new folder: in one run, without replaced or abandoned rows.
+    def going_live(self, passed: DataFrame) -> DataFrame:
+        """Those of the loads `passed` that are now the newest of their division and cycle."""
+        (of_divisions,) = key_filters(passed, "division_id")
+        rivals = self.standing_loads().where(of_divisions).union(passed.select(LOAD))
+        return newest_loads(rivals).join(passed, "load_id", "left_semi")
 
-        The copy can take this one's place. Removing the old folder is left to its owner.
-        """
-        target = Lakehouse(self.store.spark, folder, self.specs)
-        if target.store.committed_runs():
-            raise ValueError(f"{folder} is in use")
-        live = materialize(self.live_loads())
-        records = {self._table(k): _of_loads(self.history(k), live) for k in self.specs.kinds}
-        target.store.write({**records, QUARANTINE: self.quarantine(), VERDICTS: self.verdicts()})
-        return target
-
-    def _table(self, kind: str) -> Table:
-        records = READERS[kind](Inputs(self.store.spark, self.specs)).record_schema
-        schema = f"division_id bigint, cycle_no int, {records}"
-        return Table(
-            f"records/{kind}", schema, partition_by=("source_name", "cycle_no"), position="row_idx"
-        )
-
-
-def _of_loads(records: DataFrame, loads: DataFrame) -> DataFrame:
-    return spread_join(records, loads.select("load_id"), ["load_id"], by_position("row_idx"))
+    def replace_cycles(
+        self,
+        run: Run,
+        checked: Checked,
+        changes: DataFrame,
+        sources: Iterable[SourceSpec] | None = None,
+    ) -> None:
+        """Give each division and cycle of `changes` the records of its `load_id`; none for null."""
+        spark, n_shards = self.store.spark, run.notes.setdefault("shards", self._shards)
+        shard = f"int(pmod(xxhash64(division_id), {n_shards})) AS shard"
+        changes, n_changes = materialize_and_count(changes.selectExpr("load_id", *SLOT, shard))
+        partitions = changes.select("cycle_no", "shard").distinct().collect()
+        touched = {f"cycle_no={cycle}/shard={shard}" for cycle, shard in partitions}
+
+        def replace(source: SourceSpec) -> None:
+            table = self.table(source.source_name)
+            live = join_groups(checked.rows_of(source), changes, ["load_id"], n_groups=n_changes)
+            new = _records(source, live, checked)
+            old = run.read(table, lambda folder: partition_of(folder) in touched)
+            kept = join_groups(old, changes.select(SLOT), SLOT, "left_anti", n_changes)
+            run.replace_partitions(table, new.unionByName(kept), touched)
+
+        concurrently(spark, [partial(replace, source) for source in sources or self.specs])
+
+    def _snapshot(self) -> Snapshot:
+        return self._pinned or self.store.snapshot()
+
+
+def _published_columns(source: SourceSpec) -> dict[str, tuple[str, str]]:
+    """The type and expression of each column. A field named like one of the first gets a prefix."""
+    types = {"load_id": "bigint", "division_id": "bigint", "cycle_no": "int", "shard": "int"}
+    types |= {"tab_name": "string"} if source.source_kind == EXCEL else {}
+    types |= {"row_no": "bigint", "row_idx": "bigint"}
+    types |= {"canonical": "double"} if source.unit_field else {}
+    columns = {name: (dtype, name) for name, dtype in types.items()}
+    for no, spec in source.columns.items():
+        name = spec.field_name
+        while name.lower() in {"run", *map(str.lower, columns)}:
+            name = f"record_{name}"
+        as_number, as_text = ("double", finite(f"number_{no}")), ("string", f"text_{no}")
+        columns[name] = as_number if spec.is_numeric else as_text
+    return columns
+
+
+def _records(source: SourceSpec, rows: DataFrame, checked: Checked) -> DataFrame:
+    if READERS[source.source_kind].has_gaps:
+        rows = number_rows(rows, PART, checked.is_hot)
+    else:
+        rows = rows.selectExpr("*", "row_no AS row_idx")
+    columns = _published_columns(source).items()
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, (_, value) in columns))

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadsluice.functions.text import finite
 from loadsluice.plans.lakehouse import Lakehouse
-from loadsluice.session import apply_defaults, materialize, materialize_and_count
-from loadsluice.sources import PAYLOAD, readers_for
+from loadsluice.session import materialize, materialize_and_count, own_scratch
+from loadsluice.sources import PART, PAYLOAD, readers_for
 from loadsluice.sources.landing import MANIFEST, LandingFolder
 from loadsluice.sources.loads import SLOT
-from loadsluice.specs import Specs
+from loadsluice.specs import SourceSpec, Specs
 from loadsluice.store import Store, Table
-from loadsluice.validation.tally import count_findings, tally_parts
-from loadsluice.validation.verdicts import judge
+from loadsluice.validation.checked import check_payloads
+from loadsluice.validation.tally import count_findings, tally_checked, tally_parts
+from loadsluice.validation.verdicts import judge_checked
 
 _FILE = "load_id bigint, source_name string, n_bytes bigint"
 GATED_FILES = Table("gated_files", f"{_FILE}, path string")
@@ -25,17 +27,18 @@ def gate_landing_folder(spark: SparkSession, landing: str, output: str, specs: S
 
     A file that can't be parsed, a manifest included, holds its load as an `unreadable_file`.
     """
-    apply_defaults(spark)
     folder, lakehouse = LandingFolder(spark, landing, specs), Lakehouse(spark, output, specs)
-    files, n_files = materialize_and_count(
-        folder.files().join(lakehouse.verdicts(), "load_id", "left_anti")
-    )
-    if n_files:
-        landed = folder.read(files)
-        verdicts = materialize(judge(landed.inputs, unreadable=landed.unreadable))
-        run = lakehouse.stage(landed.inputs, verdicts)
-        run.write(GATED_FILES, files)
-        lakehouse.commit(run, verdicts)
+    with own_scratch(spark):
+        files, n_files = materialize_and_count(
+            folder.files().join(lakehouse.verdicts(), "load_id", "left_anti")
+        )
+        if n_files:
+            landed = folder.read(files)
+            checked = check_payloads(landed.inputs, unreadable=landed.unreadable)
+            verdicts = judge_checked(checked)
+            run = lakehouse.stage(checked, verdicts)
+            run.write(GATED_FILES, files)
+            lakehouse.commit(run, verdicts)
     n_sources = F.expr(f"int(count_if(source_name != '{MANIFEST}')) AS n_files")
     return (
         lakehouse.verdicts()
@@ -49,7 +52,6 @@ def scan_landing_folder(spark: SparkSession, landing: str, output: str, specs: S
 
     Returns the size, records and findings of every file scanned so far.
     """
-    apply_defaults(spark)
     folder, store = LandingFolder(spark, landing, specs), Store(spark, output)
     files, n_files = materialize_and_count(
         folder.files()
@@ -64,3 +66,36 @@ def scan_landing_folder(spark: SparkSession, landing: str, output: str, specs: S
         F.expr("sum(n_records) AS n_records"), F.expr(f"sum({count_findings('causes')}) n_failing")
     )
     return store.save(SCANNED_FILES, files.join(counts, PAYLOAD, "left").fillna(0))
+
+
+def check_landed_source(
+    spark: SparkSession, landing: str, source: SourceSpec, total_of: str
+) -> DataFrame:
+    """Accept or refuse each landed file of one source on its own checks, without storing anything.
+
+    `total` adds up the field `total_of`. An unreadable file has one finding and no records.
+    """
+    folder = LandingFolder(spark, landing, Specs([source]))
+    landed = folder.read(materialize(folder.files()))
+    checked = check_payloads(landed.inputs, unreadable=landed.unreadable)
+    amount = finite(f"number_{source.position(total_of)}")
+    totals = checked.rows.groupBy(*PART).agg(F.expr(f"sum({amount}) AS amount"))
+    return (
+        tally_checked(checked)
+        .where(f"source_name != '{MANIFEST}'")
+        .join(totals, PART, "left")
+        .groupBy("load_id")
+        .agg(
+            F.expr("flatten(collect_list(causes)) AS causes"),
+            F.expr("sum(n_records) AS n_records"),
+            F.expr("coalesce(sum(if(is_readable, amount, NULL)), 0D) AS total"),
+        )
+        .selectExpr(
+            "load_id",
+            "size(causes) = 0 AS accepted",
+            "n_records",
+            f"{count_findings('causes')} AS n_failing",
+            "sort_array(array_distinct(causes.check_name)) AS failed",
+            "total",
+        )
+    )

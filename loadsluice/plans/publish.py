@@ -2,40 +2,50 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.functions.sql import literal
+from loadsluice.functions.sql import literal, quoted
 from loadsluice.plans.gate import run_gate
 from loadsluice.plans.lakehouse import Lakehouse
-from loadsluice.session import materialize, scratch_folder, union
-from loadsluice.sources import PAYLOAD, read_inputs
+from loadsluice.session import own_scratch, scratch_folder, union
+from loadsluice.sources import PAYLOAD, Inputs, read_inputs
 from loadsluice.sources.loads import FIRST_YEAR_END, SLOT, opened_before, undecided
-from loadsluice.specs import EXCEL
-from loadsluice.validation.verdicts import judge
+from loadsluice.specs import EXCEL, SourceSpec, Specs
+from loadsluice.validation.checked import check_payloads
+from loadsluice.validation.verdicts import judge_checked
 
-# A table's control total is the sum of the first of these columns that it has.
-CONTROL_COLUMNS = ("canonical", "total", "hourly_rate_usd", "amount_cents")
+# Numeric fields that say when, not how much.
+PERIOD_FIELDS = ("month", "cycle")
+# Where the two finished runs of the compaction drill end, unless told otherwise.
+DRILL_CUTS = (datetime(2025, 1, 3, tzinfo=UTC), datetime(2025, 7, 3, tzinfo=UTC))
 
 
-def control_totals(lakehouse: Lakehouse) -> DataFrame:
-    """The stored row count and control total of every source of every live load."""
-    live = lakehouse.live_loads()
-    tables = [lakehouse.history(kind) for kind in lakehouse.specs.kinds]
+def stored_totals(specs: Specs, read: Callable[[str], DataFrame]) -> DataFrame:
+    """`cycle_no`, `n_rows` and the control `total` of each payload that `read` gives."""
     amounts = union(
-        table.selectExpr(
-            *PAYLOAD, f"{next((c for c in CONTROL_COLUMNS if c in table.columns), '0D')} AS amount"
+        read(name).selectExpr(
+            "load_id", "cycle_no", f"{literal(name)} source_name", f"{_control(specs[name])} amount"
         )
-        for table in tables
+        for name in specs.names
     )
-    stored = amounts.groupBy(*PAYLOAD).agg(F.expr("count(*) n_rows"), F.expr("sum(amount) total"))
+    return amounts.groupBy(*PAYLOAD, "cycle_no").agg(
+        F.expr("count(*) AS n_rows"), F.expr("coalesce(sum(amount), 0D) AS total")
+    )
+
+
+def control_totals(lakehouse: Lakehouse, loads: DataFrame | None = None) -> DataFrame:
+    """The stored row count and control total of every source of `loads`, or of every live load."""
+    view = lakehouse.as_of()
+    loads = view.live_loads() if loads is None else loads
     return (
-        live.selectExpr("*", f"explode({literal(lakehouse.specs.names)}) AS source_name")
-        .join(stored, PAYLOAD, "left")
+        loads.selectExpr("*", f"explode({literal(view.specs.names)}) AS source_name")
+        .join(stored_totals(view.specs, view.read).drop("cycle_no"), PAYLOAD, "left")
         .fillna(0, ["n_rows", "total"])
-        .select(*SLOT, "source_name", "load_id", "n_rows", "total")
+        .select(*SLOT, "source_name", *loads.drop(*SLOT).columns, "n_rows", "total")
     )
 
 
@@ -47,20 +57,18 @@ def publish_lakehouse(
     The second run replaces the cycles that it republishes, and keeps all others.
     """
     inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "lakehouse")
-    run_gate(opened_before(inputs, cut), output, quarantine=False)
-    return control_totals(run_gate(inputs, output, quarantine=False))
+    run_gate(opened_before(inputs, cut), output)
+    return control_totals(run_gate(inputs, output))
 
 
 def read_published_quarter(
     spark: SparkSession, folder: str, output: str | None = None, first_cycle: int = 9
 ) -> DataFrame:
-    """Publish the shipments of all cycles, and read three cycles back from their partitions."""
-    inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "shipments")
-    shipments = inputs.specs["shipment_log"]
-    lakehouse = run_gate(inputs, output, publish_only=[shipments], quarantine=False)
-    return lakehouse.read(shipments.source_name, range(first_cycle, first_cycle + 3)).selectExpr(
-        "load_id", "tab_name", "row_no", *SLOT,
-        "record_key AS order_id", "amount", "unit", "canonical AS shipped_kg",
+    """Publish all loads, and read three cycles of shipments back from their partitions."""
+    lakehouse = run_gate(read_inputs(spark, folder), output or scratch_folder(spark, "lakehouse"))
+    return lakehouse.read("shipment_log", range(first_cycle, first_cycle + 3)).selectExpr(
+        "load_id", "tab_name", "row_no", *SLOT, "`Order ID` AS order_id",
+        "`Shipment: Quantity` AS amount", "`Shipment: Unit` AS unit", "canonical AS shipped_kg",
     )
 
 
@@ -73,26 +81,68 @@ def publish_restart(
     stops. Run 3 knows nothing but the stored folder, and finishes the work.
     """
     inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "drill")
-    lakehouse = run_gate(opened_before(inputs, cut), output, quarantine=False)
-    views = [_visible_rows(lakehouse, run_no=1)]
-
-    if pending := undecided(inputs, lakehouse.verdicts()):
-        workbooks = inputs.specs.of_kind(EXCEL)
-        lakehouse.stage(pending, materialize(judge(pending)), workbooks, quarantine=False)
-    views.append(_visible_rows(lakehouse, run_no=2))
+    lakehouse = run_gate(opened_before(inputs, cut), output)
+    views = [lakehouse.as_of()]
+    _stop_after_workbooks(inputs, lakehouse)
+    views += [lakehouse.as_of(), run_gate(read_inputs(spark, folder), output).as_of()]
+    every_source = spark.range(1, numPartitions=1).selectExpr(
+        f"explode({literal(inputs.specs.names)}) AS source_name", "0L AS n_rows"
+    )
+    seen = union(
+        union([every_source, stored_totals(inputs.specs, view.read)])
+        .withColumn("run_no", F.lit(no))
+        for no, view in enumerate(views, 1)
+    )
+    return seen.groupBy("run_no", "source_name").agg(
+        F.expr("sum(n_rows) AS n_rows"), F.expr("count(load_id) AS n_loads")
+    )
 
-    restarted = run_gate(read_inputs(spark, folder), output, quarantine=False)
-    return union([*views, _visible_rows(restarted, run_no=3)])
 
+def compact_lakehouse(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    cuts: tuple[datetime, ...] = DRILL_CUTS,
+) -> DataFrame:
+    """A compaction drill: the tables before it, all files of the copy, and after publishing on.
 
-def _visible_rows(lakehouse: Lakehouse, run_no: int) -> DataFrame:
-    """How many rows and loads a reader finds in each table right now."""
-    every_source = lakehouse.store.spark.range(1, numPartitions=1).selectExpr(
-        f"explode({literal(lakehouse.specs.names)}) AS source_name", "0L AS n_rows"
-    )
-    return materialize(
-        union([every_source, control_totals(lakehouse)])
-        .groupBy("source_name")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count_if(n_rows > 0) AS n_loads"))
-        .selectExpr(f"{run_no} AS run_no", "*")
+    `<output>/old` gets one run per cut and one that stops halfway. It is compacted into
+    `<output>/new`, which is read as plain Parquet, and then takes the remaining loads.
+    """
+    inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "drill")
+    old = Lakehouse(spark, f"{output}/old", inputs.specs)
+    for cut in cuts:
+        run_gate(opened_before(inputs, cut), old.store.root)
+    _stop_after_workbooks(inputs, old)
+    copy = old.store.compact_into(f"{output}/new")
+
+    def all_files(source_name: str) -> DataFrame:
+        table = old.table(source_name)
+        return spark.read.schema(table.schema).parquet(f"{copy.root}/{table.name}")
+
+    # Each read lists its files when it is made, so the last run doesn't show in the earlier stages.
+    stages = {
+        "before": stored_totals(inputs.specs, old.read),
+        "compacted": stored_totals(inputs.specs, all_files if copy.snapshot().tables else old.read),
+        "resumed": stored_totals(inputs.specs, run_gate(inputs, copy.root).read),
+    }
+    return (
+        union(totals.withColumn("stage", F.lit(stage)) for stage, totals in stages.items())
+        .groupBy("stage", "source_name", "cycle_no")
+        .agg(F.expr("sum(n_rows) n_rows"), F.expr("count(*) n_loads"), F.expr("sum(total) total"))
     )
+
+
+def _stop_after_workbooks(inputs: Inputs, lakehouse: Lakehouse) -> None:
+    """Begin a run of the gate, write the workbooks' tables, and leave it at that."""
+    with own_scratch(inputs.spark):
+        if pending := undecided(inputs, lakehouse.verdicts()):
+            checked = check_payloads(pending)
+            lakehouse.stage(checked, judge_checked(checked), inputs.specs.of_kind(EXCEL))
+
+
+def _control(source: SourceSpec) -> str:
+    """What a source's control total adds up: its canonical quantity, or else its first amount."""
+    numbers = (spec.field_name for spec in source.columns.values() if spec.is_numeric)
+    amounts = (quoted(name) for name in numbers if name.lower() not in PERIOD_FIELDS)
+    return "canonical" if source.unit_field else next(amounts, "0D")

@@ -5,25 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.session import materialize, scratch_folder
+from loadsluice.session import materialize, own_scratch, scratch_folder
 from loadsluice.sources import PART, PAYLOAD, Inputs, Workbooks, read_inputs
 from loadsluice.sources.landing import unreadable_parts
 from loadsluice.sources.xlsx import data_rows_of, open_workbooks, tabs_of
 from loadsluice.store import Store, Table
+from loadsluice.validation.checked import Checked, check_payloads
 from loadsluice.validation.findings import FINDINGS_SCHEMA, list_findings
-from loadsluice.validation.tally import cause, count_findings, tally_parts
+from loadsluice.validation.tally import cause, count_findings, tally_checked
 
 FILE_VERDICTS = Table(
     "file_verdicts",
     """file_id bigint, source_name string, accepted boolean, n_records bigint, n_failing bigint,
-    failed array<string>, canonical_total double""",
+    failed array<string>, canonical_total double, n_date_cells bigint""",
 )
 FILE_QUARANTINE = Table("file_quarantine", FINDINGS_SCHEMA.replace("load_id", "file_id"))
 
 
 def file_records_table(inputs: Inputs) -> Table:
     """Where the records of accepted files are stored."""
-    schema = Workbooks(inputs).record_schema.replace("load_id", "file_id", 1)
+    place = "file_id bigint, source_name string, tab_name string, row_no bigint, row_idx bigint"
+    schema = f"{place}, {Workbooks(inputs).value_schema}, canonical double"
     return Table("file_records", schema, partition_by=("source_name",))
 
 
@@ -36,23 +38,28 @@ def run_upload_gate(inputs: Inputs, output: str) -> Store:
         .join(store.read(FILE_VERDICTS), "file_id", "left_anti")
         .selectExpr("file_id AS load_id", "source_name", "file_bytes AS content")
     )
-    opened = open_workbooks(files.hint("rebalance"))
-    drafts = inputs.with_tables(sheet_tabs=_full_width(opened), sheet_rows=data_rows_of(opened))
-    reader = Workbooks(drafts)
-    verdicts = materialize(_judge_files(files, reader, unreadable_parts(opened)))
-    outputs = {
-        FILE_QUARANTINE: list_findings(drafts, verdicts, reader.sources),
-        file_records_table(inputs): reader.records(verdicts.where("accepted").select("load_id")),
-        FILE_VERDICTS: verdicts,
-    }
-    store.write({t: rows.withColumnRenamed("load_id", "file_id") for t, rows in outputs.items()})
+    with own_scratch(inputs.spark):
+        opened = open_workbooks(files.hint("rebalance"), PAYLOAD)
+        drafts = inputs.with_tables(sheet_tabs=_full_width(opened), sheet_rows=data_rows_of(opened))
+        reader = Workbooks(drafts)
+        checked = check_payloads(drafts, reader.sources, unreadable_parts(opened))
+        dates = opened.groupBy(*PAYLOAD).agg(F.expr("coalesce(sum(n_dates), 0) AS n_date_cells"))
+        verdicts = materialize(_judge_files(dates, checked))
+        accepted = verdicts.where("accepted").select("load_id")
+        outputs = {
+            FILE_QUARANTINE: list_findings(checked, verdicts),
+            file_records_table(inputs): reader.place(reader.with_values(checked.rows), accepted),
+            FILE_VERDICTS: verdicts,
+        }
+        store.write({t: df.withColumnRenamed("load_id", "file_id") for t, df in outputs.items()})
     return store
 
 
 def xlsx_file_gate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Accept or refuse each uploaded workbook by its source's rules. A corrupt one is refused."""
     output = output or scratch_folder(spark, "uploads")
-    return run_upload_gate(read_inputs(spark, folder), output).read(FILE_VERDICTS)
+    verdicts = run_upload_gate(read_inputs(spark, folder), output).read(FILE_VERDICTS)
+    return verdicts.drop("n_date_cells")
 
 
 def _full_width(opened: DataFrame) -> DataFrame:
@@ -64,16 +71,15 @@ def _full_width(opened: DataFrame) -> DataFrame:
     return tabs_of(opened).selectExpr(*PART, *headers, "merges")
 
 
-def _judge_files(files: DataFrame, reader: Workbooks, unreadable: DataFrame) -> DataFrame:
-    tallies = tally_parts([reader], lambda: unreadable).groupBy("load_id").agg(
+def _judge_files(files: DataFrame, checked: Checked) -> DataFrame:
+    tallies = tally_checked(checked).groupBy("load_id").agg(
         F.expr("flatten(collect_list(causes)) AS causes"),
         F.expr("sum(n_records) AS n_records"),
         F.expr("sum(sheet_total) AS canonical_total"),
     )
     no_tabs = cause("'unreadable_file'", "'no tab of a declared workbook'", tab_name="''")
     return (
-        files.select(*PAYLOAD)
-        .join(tallies, "load_id", "left")
+        files.join(tallies, "load_id", "left")
         .fillna(0, ["n_records", "canonical_total"])
         .withColumn("causes", F.expr(f"coalesce(causes, array({no_tabs}))"))
         .selectExpr(

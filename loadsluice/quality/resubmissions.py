@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.functions.sql import struct
 from loadsluice.operators.chains import find_roots
 from loadsluice.operators.spread import (
     by_hash,
-    by_hour,
     by_position,
     over_group,
     over_preceding,
+    salted_join,
     spread_join,
 )
-from loadsluice.session import apply_defaults
 from loadsluice.sources import PART, DriftingFeeds, Workbooks, read_inputs, read_table
 from loadsluice.sources.loads import LOAD, both_sides, resubmissions
 
@@ -60,10 +58,15 @@ def resubmission_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
     Root, depth and family size are null where the links run into a circle.
     """
-    apply_defaults(spark)
     loads = read_table(spark, folder, "loads")
     known = loads.selectExpr("load_id AS replaces_load_id", "load_id AS parent")
-    nodes = loads.join(known, "replaces_load_id", "left").selectExpr("load_id AS node", "parent")
+    # Loads that replace none look themselves up, so that no null key gathers them in one task.
+    links = loads.selectExpr(
+        "load_id", "replaces_load_id AS named", "nvl(replaces_load_id, load_id) AS replaces_load_id"
+    )
+    nodes = salted_join(links, known, ["replaces_load_id"], "left").selectExpr(
+        "load_id AS node", "nvl2(named, parent, NULL) AS parent"
+    )
     # A load in a circle has no root. It stands in as its own, which no other load can have.
     traced = find_roots(nodes).selectExpr("*", "coalesce(root, node) AS family")
     replaced = (
@@ -91,7 +94,6 @@ def header_drift_history(spark: SparkSession, folder: str) -> DataFrame:
         over_preceding(
             drops,
             ["division_id", "source_name"],
-            struct(cycle_no="cycle_no", hour=by_hour("opened_at")),
             order,
             old=("max", f"struct({', '.join(order)}, header)"),
         )

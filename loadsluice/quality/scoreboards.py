@@ -86,4 +86,4 @@ def _with_label(inputs: Inputs, condition: str) -> Inputs:
     """Only the loads whose label meets `condition`. The label itself stays out of their rows."""
     labelled = inputs["load_reviews"].where(condition)
     loads, n_loads = materialize_and_count(inputs["loads"].join(labelled, "load_id", "left_semi"))
-    return inputs.with_tables(loads=loads).narrowed_to(loads.select("load_id"), n_loads)
+    return inputs.of_loads(loads, n_loads)

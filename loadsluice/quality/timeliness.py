@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadsluice.functions.cycles import HOUR_MICROS, cycle_end, hours_between, plus_hours
 from loadsluice.functions.sql import literal
-from loadsluice.operators.spread import by_hour, over_preceding
+from loadsluice.operators.spread import over_preceding
 from loadsluice.sources import Inputs, read_inputs
 from loadsluice.sources.loads import SLOT, declared_deliveries, first_arrivals
 from loadsluice.specs import Specs, per_source
@@ -19,18 +19,22 @@ def due_at(specs: Specs) -> str:
     return plus_hours(cycle_end("cycle_no"), window)
 
 
-def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """List the monthly payloads that first came after their late-arrival window, or never."""
-    inputs = read_inputs(spark, folder)
-    arrivals = (
+def monthly_arrivals(inputs: Inputs) -> DataFrame:
+    """When each source first landed for each division and cycle, as `first_landed_at`."""
+    return (
         first_arrivals(inputs)
         .join(inputs["loads"], "load_id")
         .groupBy(*SLOT, "source_name")
         .agg(F.expr("min(first_landed_at) AS first_landed_at"))
     )
+
+
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """List the monthly payloads that first came after their late-arrival window, or never."""
+    inputs = read_inputs(spark, folder)
     return (
         _for_each_source(inputs, SLOT)
-        .join(arrivals, [*SLOT, "source_name"], "left")
+        .join(monthly_arrivals(inputs), [*SLOT, "source_name"], "left")
         .selectExpr("*", f"{due_at(inputs.specs)} AS due_at")
         .where("first_landed_at IS NULL OR first_landed_at > due_at")
         .selectExpr(
@@ -53,7 +57,7 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     feed, at = ["division_id", "source_name"], "landed_at"
     landings = declared_deliveries(inputs).join(inputs["loads"], "load_id").select(*feed, at)
     silences = (
-        over_preceding(landings.distinct(), feed, by_hour(at), [at], previous=("max", at))
+        over_preceding(landings.distinct(), feed, [at], previous=("max", at))
         .selectExpr("*", "unix_micros(landed_at) - unix_micros(previous) AS silence")
         .groupBy(*feed)
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import literal, one_of
-from loadsluice.operators.spread import by_hour, over_preceding
+from loadsluice.operators.spread import over_preceding
 from loadsluice.session import union
 from loadsluice.sources import PAYLOAD, read_inputs
 
@@ -54,7 +54,7 @@ def throttle_compliance(spark: SparkSession, folder: str) -> DataFrame:
     previous = ("max", "struct(fetched_at, request_id, http_status, retry_after_s)")
     waited = "unix_micros(fetched_at) - unix_micros(previous.fetched_at)"
     return (
-        over_preceding(requests, page, by_hour("fetched_at"), order, previous=previous)
+        over_preceding(requests, page, order, previous=previous)
         .selectExpr("*", f"if(previous.http_status = 429, {waited}, NULL) AS waited_micros")
         .groupBy("load_id")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.functions.cycles import cycle_year
-from loadsluice.functions.sql import literal, percent
+from loadsluice.functions.sql import literal, percent, quoted
 from loadsluice.operators.spread import by_position, spread_join
 from loadsluice.plans.gate import run_gate
 from loadsluice.plans.lakehouse import Lakehouse
@@ -22,7 +22,7 @@ from loadsluice.reports.measures import (
     raw_report_values,
     report_values,
 )
-from loadsluice.session import materialize, scratch_folder
+from loadsluice.session import materialize, scratch_folder, union
 from loadsluice.sources import PAYLOAD, Inputs, Workbooks, read_inputs
 from loadsluice.sources.loads import ARRIVAL, LOAD, SLOT, both_sides, newest_loads, resubmissions
 from loadsluice.specs import EXCEL, per_source
@@ -43,7 +43,7 @@ def published_loads(inputs: Inputs) -> DataFrame:
 
 def live_report_values(lakehouse: Lakehouse) -> DataFrame:
     """The report values of each division and cycle, computed from the stored tables."""
-    workbooks = lakehouse.specs.of_kind(EXCEL)
+    lakehouse, workbooks = lakehouse.as_of(), lakehouse.specs.of_kind(EXCEL)
     names = literal([source.source_name for source in workbooks])
     plants = per_source(workbooks, lambda source: literal(source.expected_tabs))
     tabs = (
@@ -51,13 +51,23 @@ def live_report_values(lakehouse: Lakehouse) -> DataFrame:
         .selectExpr("*", f"explode({names}) AS source_name")
         .selectExpr("*", f"explode({plants}) AS tab_name")
     )
-    return report_values(lakehouse.history(EXCEL), tabs)
+    rows = union(
+        lakehouse.read(source.source_name).selectExpr(
+            "load_id",
+            f"{literal(source.source_name)} AS source_name",
+            "tab_name",
+            f"{quoted(source.expected_columns[0])} AS record_key",
+            "canonical" if source.unit_field else "double(NULL) AS canonical",
+        )
+        for source in workbooks
+    )
+    return report_values(rows, tabs)
 
 
 def published_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Render the reports from the published tables, beside those on the newest raw workbooks."""
-    inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "workbooks")
-    lakehouse = run_gate(inputs, output, publish_only=inputs.specs.of_kind(EXCEL), quarantine=False)
+    inputs, output = read_inputs(spark, folder), output or scratch_folder(spark, "lakehouse")
+    lakehouse = run_gate(inputs, output)
     published = live_report_values(lakehouse).withColumnRenamed("measure_value", "published_value")
     raw = raw_report_values(inputs, newest_loads(inputs["loads"]))
     is_current = F.expr(f"max_by(published, {ARRIVAL}) AS is_current")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,10 @@ def build_register(inputs: Inputs) -> DataFrame:
 def source_register(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Generate the register of all sources, and store it in place of the previous one."""
     store = Store(spark, output or scratch_folder(spark, "register"))
-    return store.save(REGISTER, build_register(read_inputs(spark, folder)))
+    register, table = build_register(read_inputs(spark, folder)), REGISTER
+    if any(name.endswith("_hours") and dtype == "double" for name, dtype in register.dtypes):
+        table = replace(table, schema=table.schema.replace("_hours int", "_hours double"))
+    return store.save(table, register)
 
 
 def _declared_fields(inputs: Inputs) -> DataFrame:

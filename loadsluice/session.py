@@ -3,39 +3,49 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import lru_cache, reduce
+from threading import RLock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-DEFAULT_SETTINGS = {
+# Settings that suit the jobs. The command line starts its sessions with them; no job needs them.
+SUGGESTED_SETTINGS = {
     # Split a skewed join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods. Beyond this, Spark generates shorter ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Raw payloads compress well and are costly to parse, so even a few megabytes deserve all cores.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
-CLUSTER_SETTINGS = {
-    # Streaming state never expires, so it belongs on disk and not on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One run of the gate generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_run_scratch: ContextVar[str | None] = ContextVar("run_scratch", default=None)
+_settings_lock = RLock()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `settings` that the session hasn't set, and take them back afterwards."""
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the settings that the jobs are tuned for, except those the session has set itself."""
-    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    settings = DEFAULT_SETTINGS | (local if _is_local(spark) else CLUSTER_SETTINGS)
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.split("[")[0] in ("local", "local-cluster")
 
 
 def task_count(spark: SparkSession) -> int:
@@ -51,8 +61,25 @@ def hadoop_path(spark: SparkSession, location: str):
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused location in the shared checkpoint folder. It lasts until the application ends."""
-    return f"{_scratch_root(spark)}/{label}-{uuid4().hex[:12]}"
+    """An unused location in the shared checkpoint folder.
+
+    It lasts until the enclosing `own_scratch` ends, or else until the application does.
+    """
+    return f"{_run_scratch.get() or _scratch_root(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a run a new scratch folder, and free it afterwards. Results must be stored by then."""
+    folder = scratch_folder(spark, "run")
+    fs, made = hadoop_path(spark, folder)
+    fs.mkdirs(made)
+    outer = _run_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _run_scratch.reset(outer)
+        fs.delete(made, True)
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -68,14 +95,16 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 def materialize_and_count(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Materialize `df`, and count its rows that meet `condition`."""
-    stored = materialize(df)
-    return stored, stored.where(condition).count()
+    counted = Observation()
+    stored = materialize(df.observe(counted, F.expr(f"count(if({condition}, 1, NULL)) AS n")))
+    return stored, counted.get["n"]
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 
@@ -92,16 +121,12 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.split("[")[0] in ("local", "local-cluster")
-
-
 @lru_cache(maxsize=8)
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="loadsluice-"))
         shared = context.getCheckpointDir()

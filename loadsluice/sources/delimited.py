@@ -1,7 +1,8 @@
 """CSV files, each read under its own header: fixed system extracts and drifting vendor feeds.
 
 Spark's CSV source applies one header to all files of a read and can't number records, so files
-are split here, with built-in expressions.
+are split here, with built-in expressions. A large file may come as several rows of `csv_files`,
+each with the header and some of the records, the first of which is record number `first_row_no`.
 """
 
 from __future__ import annotations
@@ -30,13 +31,14 @@ _WHOLLY_QUOTED = literal(rf"\A{_QUOTED}\z")
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """One row per file: `PART`, its `text`, and the column names in `header`."""
+    """One row per file or piece: `PART`, `first_row_no`, its `text`, and the names in `header`."""
+    first_row_no = "first_row_no" if "first_row_no" in files.columns else "0L AS first_row_no"
     text = f"""if(startswith(file_text, '{_BYTE_ORDER_MARK}'),
         substring(file_text, 2), coalesce(file_text, ''))"""
     return (
-        files.selectExpr(*PAYLOAD, NO_TAB, f"{text} AS text")
+        files.selectExpr(*PAYLOAD, NO_TAB, first_row_no, f"{text} AS text")
         .selectExpr("*", f"regexp_extract(text, {_RECORD}, 0) AS record")
-        .selectExpr(*PART, "text", f"if(record = '', array(), {_fields('record')}) AS header")
+        .selectExpr("* EXCEPT (record)", f"if(record = '', array(), {_fields('record')}) AS header")
     )
 
 
@@ -46,7 +48,9 @@ def read_fields(headed: DataFrame) -> DataFrame:
         headed.selectExpr("*", f"posexplode(regexp_extract_all(text, {_RECORD}, 0)) (no, record)")
         .where("no > 0")
         .selectExpr(
-            "* EXCEPT (text, no, record)", "no - 1L AS row_no", f"{_fields('record')} AS fields"
+            "* EXCEPT (text, no, record, first_row_no)",
+            "first_row_no + no - 1 AS row_no",
+            f"{_fields('record')} AS fields",
         )
     )
 
@@ -59,12 +63,18 @@ def column_of(spec: FieldSpec) -> str:
 
 class _CsvFiles(Reader):
     @cached_property
-    def files(self) -> DataFrame:
+    def pieces(self) -> DataFrame:
         return read_headers(self.raw("csv_files"))
 
+    @property
+    def files(self) -> DataFrame:
+        """One row per file, with its `header`."""
+        return self.pieces.where("first_row_no = 0")
+
     def contents(self) -> DataFrame:
         headers = self.files.selectExpr(*PART, "bigint(NULL) row_idx", "to_json(header) content")
-        return headers.union(read_fields(self.files).selectExpr(*PART, "row_no", "to_json(fields)"))
+        records = read_fields(self.pieces).selectExpr(*PART, "row_no", "to_json(fields)")
+        return headers.union(records)
 
 
 class Extracts(_CsvFiles):
@@ -79,12 +89,12 @@ class Extracts(_CsvFiles):
         expected = per_source(self.sources, lambda source: literal(source.expected_columns))
         fields = {no: f"get(fields, {no - 1})" for no in self.positions}
         texts = (f"if({one_of(f, NULL_WORDS)}, NULL, {f}) AS text_{no}" for no, f in fields.items())
-        return read_fields(self.files.where(f"header = {expected}")).selectExpr(
+        return read_fields(self.pieces.where(f"header = {expected}")).selectExpr(
             *PART, "row_no", *texts
         )
 
     def column_names(self, source: SourceSpec) -> list[str]:
-        if [spec.is_numeric for spec in source.columns.values()] == [False, True, True]:
+        if source.expected_columns[:-1] == ("plant", "month") and source.columns[3].is_numeric:
             return ["plant", "month_no", "total"]
         return super().column_names(source)
 
@@ -104,7 +114,7 @@ class DriftingFeeds(_CsvFiles):
             for no in self.positions
         )
         texts = (f"nullif(get(fields, column_{no} - 1), '') AS text_{no}" for no in self.positions)
-        mapped = self.files.where(self.is_tolerated).selectExpr(*PART, "text", *columns)
+        mapped = self.pieces.where(self.is_tolerated).selectExpr("* EXCEPT (header)", *columns)
         return read_fields(mapped).selectExpr(*PART, "row_no", *texts)
 
     @property

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loadsluice.functions.text import matches, trim
-from loadsluice.operators.spread import number_rows
 from loadsluice.session import union
 from loadsluice.sources.reader import NO_FAULTS, NO_TAB, PART, PAYLOAD, Reader
 from loadsluice.specs import FIXED_WIDTH, FieldSpec, SourceSpec
@@ -36,13 +35,9 @@ class FixedWidthDrops(Reader):
         ]
 
     def contents(self) -> DataFrame:
-        lines = number_rows(self.texts(), PART).selectExpr(*PART, "row_idx", "line_text AS content")
+        lines = self.place(self.texts(), None).selectExpr(*PART, "row_idx", "line_text AS content")
         return union([lines, self.parts().select(*PART)])
 
-    @property
-    def record_schema(self) -> str:
-        return f"{super().record_schema}, line_no bigint"
-
 
 def slice_of(spec: FieldSpec, line: str = "line_text") -> str:
     """The field's untrimmed slice, which is short or empty past the end of the line."""

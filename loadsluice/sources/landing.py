@@ -1,43 +1,44 @@
 """Read loads from a landing folder of real files.
 
 A load is a folder `load_id=<id>`, at any depth. It holds `manifest.json` with the load's row, and
-one file per source, named after the source, with the extension of its kind.
+one file per source, named after the source, with the extension of its kind. A catalog is either the
+log of its requests (`.jsonl`) or one array of its records (`.json`).
 
 Tasks list and read the files themselves. Spark's file sources pass over empty files, which are
-deliveries too, and keep the list of all files in one process.
+deliveries too, and keep the list of all files in one process. No file is ever held whole.
 """
 
 from __future__ import annotations
 
-import io
 import re
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 from pyarrow import fs as arrow_fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import literal, one_of, switch
 from loadsluice.operators.flat_map import flat_map
-from loadsluice.session import concurrently, hadoop_path, materialize, task_count, union
+from loadsluice.operators.spread import join_groups
+from loadsluice.session import (
+    concurrently,
+    hadoop_path,
+    materialize_and_count,
+    task_count,
+    union,
+)
+from loadsluice.sources.file_pieces import MANIFEST, list_entry, open_file, read_pieces
 from loadsluice.sources.reader import NO_TAB, PAYLOAD, fault
 from loadsluice.sources.tables import SCHEMAS, Inputs
 from loadsluice.sources.xlsx import data_rows_of, open_workbooks, tabs_of
 from loadsluice.specs import CSV, DRIFTING_CSV, EXCEL, FIXED_WIDTH, REST_API, Specs
 
-# The file functions travel with their tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MANIFEST = "manifest"
 EXTENSIONS = {EXCEL: "xlsx", CSV: "csv", REST_API: "jsonl", FIXED_WIDTH: "txt", DRIFTING_CSV: "csv"}
-# Files of lines are read in pieces of this size, by as many tasks. Other formats can't be cut.
+# Files reach Spark in pieces of about this size. The pieces of a file of lines are read by as many
+# tasks, and so are the tabs of a large workbook. CSV and JSON can only be cut by reading them.
 PIECE_BYTES = 8 * 2**20
-# The most that one Spark value holds, less some room.
-MAX_WHOLE_BYTES = 2**31 - 2**24
+MAX_WORKBOOK_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -83,13 +84,15 @@ class LandingFolder:
         """The manifests and declared sources' files: `PAYLOAD`, `path`, `n_bytes`, `n_copies`."""
         schema = "path string, n_bytes bigint"
         root = self.spark.range(1, numPartitions=1).select(F.lit(self._root).alias("path"))
-        entries = flat_map(root, partial(_list, self._fs, False), schema)
+        entries = flat_map(root, partial(list_entry, self._fs, False), schema)
         entries = entries.repartition(task_count(self.spark), "path")
         sources = {name: literal(source) for source, name in file_names(self.specs).items()}
+        catalogs = (source.source_name for source in self.specs.of_kind(REST_API))
+        sources |= {f"{source}.json": literal(source) for source in catalogs}
         source = switch("substring_index(path, '/', -1)", sources)
         load_id = "try_cast(regexp_extract(path, '/load_id=(-?[0-9]+)/[^/]+$') AS bigint)"
         return (
-            flat_map(entries, partial(_list, self._fs, True), schema)
+            flat_map(entries, partial(list_entry, self._fs, True), schema)
             .selectExpr(f"{load_id} AS load_id", f"{source} AS source_name", "path", "n_bytes")
             .dropna()
             .groupBy(*PAYLOAD)
@@ -102,20 +105,12 @@ class LandingFolder:
 
     def read(self, files: DataFrame) -> Landed:
         """Read materialized rows of `files()`, each once, into the shape of the raw tables."""
-        has_lines = self._is_of_kind(FIXED_WIDTH, REST_API)
-        files = files.selectExpr(
-            "*",
-            f"""CASE WHEN n_copies > 1 THEN 'the file landed in more than one folder'
-                WHEN n_bytes > {MAX_WHOLE_BYTES} AND NOT {has_lines} THEN 'the file is too large'
-                END AS error""",
-            f"if({has_lines}, {PIECE_BYTES}, greatest(n_bytes, 1)) AS length",
-        )
-        starts = "explode(sequence(0, greatest(n_bytes - 1, 0), length)) AS start"
-        pieces = files.where("error IS NULL").selectExpr(*PAYLOAD, "path", "length", starts)
-        is_workbook = self._is_of_kind(EXCEL)
-        steps = [partial(self._read_texts, pieces.where(f"NOT {is_workbook}"), files)]
+        twice = "if(n_copies > 1, 'the file landed more than once', NULL) AS error"
+        files = files.selectExpr("*", twice)
+        single, is_workbook = files.where("error IS NULL"), self._is_of_kind(EXCEL)
+        steps = [partial(self._read_texts, single.where(f"NOT {is_workbook}"), files)]
         if self.specs.of_kind(EXCEL):
-            steps.append(partial(self._read_workbooks, pieces.where(is_workbook)))
+            steps.append(partial(self._read_workbooks, single.where(is_workbook)))
         inputs, failures = Inputs(self.spark, self.specs), [files]
         for tables, failed in concurrently(self.spark, steps):
             inputs = inputs.with_tables(**tables)
@@ -123,18 +118,30 @@ class LandingFolder:
         errors = union(failed.select(*PAYLOAD, "error") for failed in failures)
         return Landed(inputs, unreadable_parts(errors))
 
-    def _read_workbooks(self, pieces: DataFrame) -> tuple[dict, list[DataFrame]]:
-        opened = open_workbooks(self._read_bytes(pieces).drop("start"))
-        return {"sheet_tabs": tabs_of(opened), "sheet_rows": data_rows_of(opened)}, [opened]
-
-    def _read_texts(self, pieces: DataFrame, files: DataFrame) -> tuple[dict, list[DataFrame]]:
-        text = "try_validate_utf8(string(content)) AS file_text"
-        decoded = materialize(self._read_bytes(pieces).selectExpr(*PAYLOAD, "start", text))
-        texts = decoded.where("file_text IS NOT NULL")
+    def _read_workbooks(self, workbooks: DataFrame) -> tuple[dict, list[DataFrame]]:
+        shares = self._shared_out(workbooks, most=str(MAX_WORKBOOK_TASKS))
+        opened = open_workbooks(shares, PAYLOAD, partial(open_file, self._fs))
+        tabs = tabs_of(opened).join(opened.where("error IS NOT NULL"), PAYLOAD, "left_anti")
+        return {"sheet_tabs": tabs, "sheet_rows": data_rows_of(opened)}, [opened]
+
+    def _read_texts(self, others: DataFrame, files: DataFrame) -> tuple[dict, list[DataFrame]]:
+        shares = self._shared_out(others, most="if(format IN ('txt', 'jsonl'), n_bytes + 1, 1)")
+        schema = """load_id bigint, source_name string, format string, start bigint,
+            file_text string, error string"""
+        read = flat_map(shares, partial(read_pieces, self._fs, PIECE_BYTES), schema)
+        pieces, n_errors = materialize_and_count(read, "error IS NOT NULL")
+        failed = pieces.where("error IS NOT NULL").select(PAYLOAD)
+        texts = join_groups(pieces, failed, PAYLOAD, "left_anti", n_errors) if n_errors else pieces
         # A piece has no more lines than bytes, so counting from its offset keeps lines in order.
-        lines = texts.selectExpr(
-            *PAYLOAD, "start", r"posexplode(split(file_text, '\r?\n')) AS (no, line_text)"
-        ).selectExpr(*PAYLOAD, "start + no + 1 AS line_no", "line_text")
+        lines = (
+            texts.where("format IN ('txt', 'jsonl')")
+            .selectExpr(*PAYLOAD, "start", r"posexplode(split(file_text, '\r?\n')) (no, line_text)")
+            .selectExpr(*PAYLOAD, "start + no + 1 AS line_no", "line_text")
+        )
+        dumps = texts.where(f"{self._is_of_kind(REST_API)} AND format = 'json'").selectExpr(
+            *PAYLOAD, "start AS request_id", "start AS page_cursor",
+            "200 AS http_status", "file_text AS body_text",
+        )
         requests = (
             lines.where(f"{self._is_of_kind(REST_API)} AND line_text != ''")
             .selectExpr(*PAYLOAD, f"from_json(line_text, {literal(SCHEMAS['rate_pages'])}) request")
@@ -149,12 +156,12 @@ class LandingFolder:
         request_keys = ["request_id", "page_cursor", "http_status", "fetched_at"]
         tables = {
             "loads": loads,
-            "csv_files": texts,
+            "csv_files": texts.withColumnRenamed("start", "first_row_no"),
             "claim_lines": lines,
-            "rate_pages": requests.where("page_cursor IS NOT NULL"),
+            "rate_pages": union([requests.where("page_cursor IS NOT NULL"), dumps]),
         }
         return tables, [
-            _lacking(decoded, ["file_text"], "the file is not UTF-8"),
+            pieces,
             _lacking(requests, request_keys, "a line is no logged request"),
             _lacking(
                 loads.withColumn("source_name", F.lit(MANIFEST)),
@@ -163,10 +170,14 @@ class LandingFolder:
             ),
         ]
 
-    def _read_bytes(self, pieces: DataFrame) -> DataFrame:
-        schema = "load_id bigint, source_name string, start bigint, content binary"
-        spread = pieces.repartition(task_count(self.spark), "path", "start")
-        return flat_map(spread, partial(_read_piece, self._fs), schema, batch_rows=32)
+    def _shared_out(self, files: DataFrame, most: str) -> DataFrame:
+        """A row for each task that reads a file: one per piece, but no more than `most`."""
+        return (
+            files.selectExpr(*PAYLOAD, "path", "n_bytes", "substring_index(path, '.', -1) format")
+            .selectExpr("*", f"least(n_bytes DIV {PIECE_BYTES} + 1, {most}) AS n_shares")
+            .selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share")
+            .repartition(task_count(self.spark), "path", "share")
+        )
 
     def _is_of_kind(self, *kinds: str) -> str:
         return one_of("source_name", [s.source_name for s in self.specs if s.source_kind in kinds])
@@ -174,25 +185,3 @@ class LandingFolder:
 
 def _lacking(df: DataFrame, columns: list[str], error: str) -> DataFrame:
     return df.where(" OR ".join(f"{c} IS NULL" for c in columns)).withColumn("error", F.lit(error))
-
-
-def _list(fs: arrow_fs.FileSystem, recursive: bool, entry: dict) -> Iterator[dict]:
-    """A file itself, or what a folder holds. Folders have no `n_bytes`."""
-    if entry.get("n_bytes") is not None:
-        yield entry
-        return
-    for info in fs.get_file_info(arrow_fs.FileSelector(entry["path"], recursive=recursive)):
-        yield {"path": info.path, "n_bytes": info.size if info.is_file else None}
-
-
-def _read_piece(fs: arrow_fs.FileSystem, piece: dict) -> Iterator[dict]:
-    """The whole lines that begin within the piece's `length` bytes from `start`."""
-    end = piece["start"] + piece["length"]
-    with io.BufferedReader(fs.open_input_file(piece["path"])) as file:
-        if piece["start"]:
-            file.seek(piece["start"] - 1)
-            file.readline()
-        content = file.read(max(min(end, file.raw.size()) - file.tell(), 0))
-        if content and not content.endswith(b"\n"):
-            content += file.readline()
-    yield piece | {"content": content}

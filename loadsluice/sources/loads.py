@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import literal, one_of
-from loadsluice.operators.spread import by_hour, over_preceding
+from loadsluice.operators.spread import over_preceding
 from loadsluice.session import materialize_and_count
 from loadsluice.sources.tables import Inputs
 
@@ -29,7 +29,7 @@ def resubmissions(loads: DataFrame) -> DataFrame:
     """The loads that follow another, `previous_load_id`, in their division and cycle."""
     order = ["opened_at", "load_id"]
     return (
-        over_preceding(loads, SLOT, by_hour("opened_at"), order, previous=("max", ARRIVAL))
+        over_preceding(loads, SLOT, order, previous=("max", ARRIVAL))
         .where("previous IS NOT NULL")
         .selectExpr("* EXCEPT (previous)", "previous.load_id AS previous_load_id")
     )
@@ -53,10 +53,9 @@ def opened_before(inputs: Inputs, instant: datetime) -> Inputs:
 
 def undecided(inputs: Inputs, decided: DataFrame) -> Inputs | None:
     """`inputs` without the loads that `decided` lists; None if that leaves no load."""
-    loads, n_loads = materialize_and_count(inputs["loads"].join(decided, "load_id", "left_anti"))
-    if not n_loads:
-        return None
-    return inputs.with_tables(loads=loads).narrowed_to(loads.select("load_id"), n_loads)
+    new = inputs["loads"].join(decided.where(inputs.load_filter), "load_id", "left_anti")
+    loads, n_loads = materialize_and_count(new)
+    return inputs.of_loads(loads, n_loads) if n_loads else None
 
 
 def declared_deliveries(inputs: Inputs) -> DataFrame:

@@ -2,40 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from loadsluice.functions.sql import array, literal, quoted, struct
+from loadsluice.functions.sql import array, quoted
 from loadsluice.functions.text import finite
 from loadsluice.operators.chains import follow_chains
-from loadsluice.session import union
+from loadsluice.session import materialize, union
+from loadsluice.sources.json_text import read_page
 from loadsluice.sources.reader import NO_FAULTS, NO_TAB, PART, PAYLOAD, Reader, fault
 from loadsluice.specs import REST_API, FieldSpec
 
 FIRST_CURSOR = 0
 
-_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'refused')"""
-
 
 class PagedCatalogs(Reader):
     """Reads `rate_pages`. Only a pull whose cursors lead to a last page gives records."""
 
     kind = REST_API
 
+    @cached_property
+    def responses(self) -> DataFrame:
+        """The requests as links from cursor to cursor, each parsed once."""
+        keys = list(dict.fromkeys(key for s in self.sources for key in s.expected_columns))
+        return materialize(as_links(self.raw("rate_pages"), parsed_page(keys)))
+
     @cached_property
     def pages(self) -> DataFrame:
         """The pages on each pull's chain. A cursor's page is its earliest usable response."""
-        keys = list(dict.fromkeys(key for s in self.sources for key in s.expected_columns))
-        return follow_chains(_responses(self.raw("rate_pages"), keys), PAYLOAD, FIRST_CURSOR)
+        return materialize(follow_chains(self.responses, PAYLOAD, FIRST_CURSOR))
 
     def pulls(self) -> DataFrame:
         """One row per pull, with how far its chain got and how many requests it took."""
-        requests = self.raw("rate_pages").groupBy(*PAYLOAD).agg(
-            F.expr("count(DISTINCT request_id) AS n_requests"),
-            F.expr("count(DISTINCT request_id) FILTER (WHERE http_status = 429) AS n_throttled"),
+        logged = self.responses.select(*PAYLOAD, "priority.request_id", "http_status").distinct()
+        requests = logged.groupBy(*PAYLOAD).agg(
+            F.expr("count(*) AS n_requests"), F.expr("count_if(http_status = 429) AS n_throttled")
         )
         chains = self.pages.groupBy(*PAYLOAD, "ending").agg(
             F.expr("max_by(next_node, step) AS stop_cursor"),
@@ -71,48 +78,35 @@ class PagedCatalogs(Reader):
     def contents(self) -> DataFrame:
         values = array(self.per_field(no, _value_as_text) for no in self.positions)
         records = self.rows.selectExpr(*PART, "row_no AS row_idx", f"to_json({values}) AS content")
-        pulls = self.raw("rate_pages").selectExpr(*PAYLOAD, NO_TAB).distinct()
+        pulls = self.responses.selectExpr(*PAYLOAD, NO_TAB).distinct()
         return union([records, pulls])
 
 
-def parse_body(record_type: str) -> str:
-    """`body_text` as a struct of `page`, whose records have the given type, and two status fields.
+def parsed_page(keys: Sequence[str] | None = None) -> Column:
+    """A request's page as `next_node` and `items`; null unless its response is a usable page.
 
-    The body is set inside an envelope, since from_json alone would ignore text after it.
+    An item is a struct of the texts of `keys`, or without them a map of all the record's texts.
     """
-    page = f"struct<next_cursor: bigint, records: array<{record_type}>>"
-    schema = literal(f"page {page}, whole boolean, refused string")
-    enveloped = """concat('{"page": ', body_text, ', "whole": true}')"""
-    return f"from_json({enveloped}, {schema}, {_STRICT_JSON})"
-
-
-def is_usable(parsed: str) -> str:
-    """Whether a result of `parse_body` is a sound page."""
-    return f"({parsed}.whole AND {parsed}.refused IS NULL AND {parsed}.page.records IS NOT NULL)"
-
-
-def _responses(requests: DataFrame, keys: list[str]) -> DataFrame:
-    """The requests as links from cursor to cursor, each with its records' texts for `keys`."""
-    record = f"struct<{', '.join(f'{quoted(key)}: string' for key in keys)}>"
-    picked = struct(**{
-        key: f"try_variant_get(element, {literal(f'$[{key!r}]')}, 'string')" for key in keys
-    })
-    typed_link = struct(next_node="typed.page.next_cursor", items="typed.page.records")
-    loose_link = struct(
-        next_node="loose.page.next_cursor",
-        items=f"transform(loose.page.records, element -> {picked})",
-    )
-    # The typed parse refuses a page in which some record is no object; the slower one takes it.
-    return (
-        requests.selectExpr("*", f"if(http_status = 200, {parse_body(record)}, NULL) AS typed")
-        .selectExpr("*", f"if(typed.refused IS NULL, NULL, {parse_body('variant')}) AS loose")
-        .selectExpr(
-            *PAYLOAD,
-            "page_cursor AS node",
-            "struct(fetched_at, request_id) AS priority",
-            f"""CASE WHEN {is_usable('typed')} THEN {typed_link}
-                WHEN {is_usable('loose')} THEN {loose_link} END AS link""",
-        )
+    fields = ", ".join(f"{quoted(key)}: string" for key in keys or ())
+    item = f"struct<{fields}>" if keys else "map<string, string>"
+    schema = StructType.fromDDL(f"next_node bigint, items array<{item}>")
+    arrow_type = to_arrow_type(schema)
+
+    def parse(bodies: pa.Array) -> pa.Array:
+        return pa.array([read_page(body, keys) for body in bodies.to_pylist()], arrow_type)
+
+    body = F.expr("if(http_status = 200, try_validate_utf8(body_text), NULL)")
+    return F.arrow_udf(parse, schema)(body)
+
+
+def as_links(requests: DataFrame, page: Column) -> DataFrame:
+    """Logged requests in the shape that `follow_chains` takes, each leading where `page` says."""
+    return requests.select(
+        *PAYLOAD,
+        "http_status",
+        F.col("page_cursor").alias("node"),
+        F.struct("fetched_at", "request_id").alias("priority"),
+        page.alias("link"),
     )
 
 

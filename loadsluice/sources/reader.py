@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from loadsluice.functions.sql import literal, one_of, quoted, struct, switch
 from loadsluice.functions.text import finite, number
-from loadsluice.operators.spread import by_position, number_rows, spread_join
+from loadsluice.operators.spread import hot_groups, join_groups, number_rows
 from loadsluice.sources.tables import Inputs
 from loadsluice.specs import FieldSpec, SourceSpec, per_source
 
@@ -81,18 +81,20 @@ class Reader(ABC):
 
     @cached_property
     def typed_rows(self) -> DataFrame:
-        """`rows`, with each field's value under its published column name."""
+        return self.with_values(self.rows)
+
+    def with_values(self, rows: DataFrame) -> DataFrame:
+        """Add to rows like `rows` each field's value, under its name in `column_names`."""
         typed = (f"{value} AS {quoted(name)}" for name, (_, value) in self._layout.items())
-        return self.rows.selectExpr("*", *typed)
+        return rows.selectExpr("*", *typed)
 
     @property
-    def record_schema(self) -> str:
-        """The columns that are published of each record."""
-        typed = (f"{quoted(name)} {dtype}" for name, (dtype, _) in self._layout.items())
-        return ", ".join(["load_id bigint", "source_name string", "row_idx bigint", *typed])
+    def value_schema(self) -> str:
+        """The columns that `with_values` adds."""
+        return ", ".join(f"{quoted(name)} {dtype}" for name, (dtype, _) in self._layout.items())
 
     def column_names(self, source: SourceSpec) -> list[str]:
-        """The published name of each expected column. A record's own cycle isn't its load's."""
+        """What queries call each expected column. A record's own cycle isn't its load's."""
         return ["record_cycle" if name == "cycle" else name for name in source.expected_columns]
 
     def readable(self, loads: DataFrame | None = None) -> DataFrame | None:
@@ -108,13 +110,12 @@ class Reader(ABC):
 
     def place(self, rows: DataFrame, groups: DataFrame | None, numbered: bool = True) -> DataFrame:
         """Join rows of this reader to `groups`, which are loads or parts, and add `row_idx`."""
-        keys = [] if groups is None else [key for key in PART if key in groups.columns]
+        kept = rows
+        if groups is not None:
+            kept = join_groups(rows, groups, [key for key in PART if key in groups.columns])
         if not self.has_gaps:
-            rows = rows.selectExpr("*", "row_no AS row_idx")
-            return rows.join(groups, keys) if keys else rows
-        if numbered:
-            return number_rows(rows, PART, groups)
-        return spread_join(rows, groups, keys, by_position()) if keys else rows
+            return kept.selectExpr("*", "row_no AS row_idx")
+        return number_rows(kept, PART, hot_groups(rows, PART)) if numbered else kept
 
     def raw(self, table: str) -> DataFrame:
         """The rows of a raw table that belong to this reader's sources."""
@@ -131,7 +132,7 @@ class Reader(ABC):
 
     @cached_property
     def _layout(self) -> dict[str, tuple[str, str]]:
-        """The type and expression of each published column; null in sources that lack it."""
+        """The type and expression of each column of values; null in sources that lack it."""
         values: dict[str, dict[str, str]] = {}
         types: dict[str, str] = {}
         for source in self.sources:

@@ -4,6 +4,7 @@
     kind: excel
     owner: Site logistics
     expected_tabs: [IT, NL, SG]
+    expected_columns: [Event ID, "Downtime: Duration", "Downtime: Unit"]
     natural_key: [Event ID]
     unit_field: "Downtime: Unit"
     units: {hours: 1, days: 24}
@@ -12,15 +13,15 @@
       - {name: "Downtime: Duration", dtype: float, min_value: 0, max_value: 744}
       - {name: "Downtime: Unit", dtype: str}
 
-Keys are the attributes of `SourceSpec` and `FieldSpec`, or their short forms below. Other keys of a
-source are left to other tools. Other keys of a field are refused: a misspelt rule checks nothing.
+Keys are the attributes of `SourceSpec` and `FieldSpec`, or their short forms below. Any other key
+is refused, since a misspelt rule checks nothing. Only the block `api` is left to other tools.
 """
 
 from __future__ import annotations
 
 import dataclasses
 
-from loadsluice.specs import FieldSpec, SourceSpec, SpecError
+from loadsluice.specs import CSV, FieldSpec, SourceSpec, SpecError
 
 # Short keys, and the attributes that they stand for.
 SHORT_KEYS = {
@@ -34,26 +35,52 @@ SHORT_KEYS = {
     "length": "slice_length",
     "pattern": "slice_pattern",
 }
+REQUIRED_KEYS = {"source_name", "source_kind", "expected_columns", "fields", "natural_key"}
+FOREIGN_BLOCK = "api"
 
 
 def parse_spec_file(name: str, text: str) -> SourceSpec:
-    """The spec in the YAML `text`. Without `expected_columns`, all fields are expected in order."""
+    """The spec in the YAML `text`. Raises SpecError, with the file's `name`, unless it is sound."""
+    source = _entries(name, text)
+    source.pop(FOREIGN_BLOCK, None)
+    known = {attribute.name for attribute in dataclasses.fields(SourceSpec)}
+    odd_keys = {"missing_key": REQUIRED_KEYS - source.keys(), "unknown_key": source.keys() - known}
+    errors = [
+        SpecError(f"{problem} {sorted(map(str, keys))}", [problem])
+        for problem, keys in odd_keys.items()
+        if keys
+    ]
+    # With stand-ins for missing keys, the file's other problems are found in the same pass.
+    stand_ins = dict.fromkeys(REQUIRED_KEYS, ()) | {"source_name": name, "source_kind": CSV}
+    source = stand_ins | {key: source[key] for key in known & source.keys()}
+    try:
+        source["fields"] = tuple(FieldSpec(**_attributes(field)) for field in source["fields"])
+        (spec := SourceSpec(**source)).check()
+    except SpecError as error:
+        errors += [] if errors and error.problems == ["inconsistent"] else [error]
+    except (AttributeError, TypeError) as error:
+        errors.append(SpecError(repr(error), ["malformed"]))
+    if errors:
+        problems = (problem for error in errors for problem in error.problems)
+        raise SpecError(f"{name} is no source spec: {'; '.join(map(str, errors))}", problems)
+    return spec
+
+
+def _entries(name: str, text: str) -> dict:
+    """What the YAML `text` says, by the names of the attributes. A null entry is an absent one."""
     try:
         import yaml
     except ImportError as error:
-        raise SpecError("reading YAML specs needs the package PyYAML") from error
-    known = {attribute.name for attribute in dataclasses.fields(SourceSpec)}
+        raise RuntimeError("reading YAML specs needs the package PyYAML") from error
     try:
-        source = _attributes(yaml.safe_load(text))
-        source["fields"] = tuple(FieldSpec(**_attributes(field)) for field in source["fields"])
-        source.setdefault("expected_columns", tuple(f.field_name for f in source["fields"]))
-        return SourceSpec(**{key: value for key, value in source.items() if key in known})
-    except (yaml.YAMLError, AttributeError, KeyError, TypeError) as error:
-        raise SpecError(f"{name} is no source spec: {error!r}") from error
+        return _attributes(yaml.safe_load(text))
+    except (yaml.YAMLError, AttributeError) as error:
+        raise SpecError(f"{name} is no source spec: {error!r}", ["malformed"]) from error
 
 
 def _attributes(entries: dict) -> dict:
     return {
         SHORT_KEYS.get(key, key): tuple(value) if isinstance(value, list) else value
         for key, value in entries.items()
+        if value is not None
     }

@@ -7,8 +7,9 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.operators.spread import MAX_BROADCAST_ROWS
-from loadsluice.session import apply_defaults, hadoop_path, union
+from loadsluice.operators.pruning import key_filters
+from loadsluice.operators.spread import join_groups
+from loadsluice.session import hadoop_path, union
 from loadsluice.sources.spec_files import parse_spec_file
 from loadsluice.specs import FIXED_WIDTH, REST_API, SpecError, Specs
 
@@ -58,15 +59,18 @@ class Inputs:
     spark: SparkSession
     specs: Specs
     folder: str | None = None
+    # A condition on load_id that all wanted loads meet, by which scans can skip files.
+    load_filter: str = "true"
     _given: dict[str, DataFrame] = field(default_factory=dict)
     _listed: dict[str, DataFrame] = field(default_factory=dict)
-    _wanted: DataFrame | None = None
+    _wanted: tuple[DataFrame, int] | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
         df = self._given[table] if table in self._given else self._read(table)
-        if self._wanted is not None and table in PAYLOAD_TABLES:
-            return df.join(self._wanted, self._wanted.columns, "left_semi")
-        return df
+        if self._wanted is None or table not in PAYLOAD_TABLES:
+            return df
+        wanted, n_rows = self._wanted
+        return join_groups(df.where(self.load_filter), wanted, wanted.columns, "left_semi", n_rows)
 
     def with_tables(self, **tables: DataFrame) -> Inputs:
         """A copy in which the named tables are the given DataFrames, batch or streaming."""
@@ -81,15 +85,17 @@ class Inputs:
         return replace(self, _listed={})
 
     def narrowed_to(self, wanted: DataFrame, n_rows: int | None = None) -> Inputs:
-        """Skip, before any parsing, the payloads that `wanted` doesn't list.
+        """Skip, before any parsing, the payloads that the materialized `wanted` doesn't list.
 
         `wanted` has `load_id` and maybe `source_name`, and is counted unless `n_rows` is known.
-        This is only a shortcut: if it has too many rows to broadcast, all payloads stay, and the
-        job's own joins leave out the others.
         """
-        if (wanted.count() if n_rows is None else n_rows) > MAX_BROADCAST_ROWS:
-            return self
-        return replace(self, _wanted=F.broadcast(wanted))
+        (load_filter,) = key_filters(wanted, "load_id")
+        counted = wanted, wanted.count() if n_rows is None else n_rows
+        return replace(self, load_filter=load_filter, _wanted=counted)
+
+    def of_loads(self, loads: DataFrame, n_loads: int | None = None) -> Inputs:
+        """Only the materialized `loads`, and their payloads."""
+        return self.with_tables(loads=loads).narrowed_to(loads.select("load_id"), n_loads)
 
     def _read(self, table: str) -> DataFrame:
         if self.folder is None:
@@ -112,13 +118,18 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
+def read_spec_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The text of each `.yaml` file in `folder`, by its name."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.yaml")
+    return dict(_configuration(files.select("_metadata.file_name", "value")))
+
+
 def read_specs(spark: SparkSession, folder: str) -> Specs:
     """The specs in the files `<folder>/specs/*.yaml`, or else in the three spec tables."""
     fs, spec_files = hadoop_path(spark, f"{folder}/specs")
     if fs.exists(spec_files):
-        files = spark.read.text(spec_files.toString(), wholetext=True, pathGlobFilter="*.yaml")
-        rows = _configuration(files.select("_metadata.file_name", "value"))
-        return Specs(parse_spec_file(name, text) for name, text in rows)
+        files = read_spec_files(spark, f"{folder}/specs")
+        return Specs(parse_spec_file(name, text) for name, text in files.items())
     tables = (read_table(spark, folder, t).selectExpr(f"struct(*) AS {t}") for t in SPEC_TABLES)
     rows = _configuration(union(tables))
     return Specs.from_rows(*([row[t].asDict() for row in rows if row[t]] for t in SPEC_TABLES))
@@ -126,7 +137,6 @@ def read_specs(spark: SparkSession, folder: str) -> Specs:
 
 def read_inputs(spark: SparkSession, folder: str, specs: Specs | None = None) -> Inputs:
     """The tables in `folder`, to be judged by `specs` or else by the folder's own specs."""
-    apply_defaults(spark)
     return Inputs(spark, specs or read_specs(spark, folder), folder)
 
 

@@ -10,18 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import array, literal, one_of
-from loadsluice.operators.spread import number_rows
 from loadsluice.session import union
 from loadsluice.sources.reader import NO_FAULTS, PART, PAYLOAD, Reader, fault
 from loadsluice.sources.tables import Inputs
 from loadsluice.specs import EXCEL, SourceSpec, per_source
 
-# Workbooks that begin with key, plant and month share their published column names, so that one
-# query can read them all. The layouts are told apart by which of their columns are numeric.
-SHARED_LAYOUTS = {
-    (False, False, True, True, False): ("record_key", "plant", "month_no", "amount", "unit"),
-    (False, False, True, False, False): ("record_key", "plant", "month_no", "category", "severity"),
-}
+# Queries over several workbooks know the columns of the plants' common template by these names:
+# a key, Plant and Month, and then either a quantity with its unit or two labels.
+QUANTITY_TEMPLATE = ["record_key", "plant", "month_no", "amount", "unit"]
+LABEL_TEMPLATE = ["record_key", "plant", "month_no", "category", "severity"]
 
 
 class Workbooks(Reader):
@@ -93,18 +90,18 @@ class Workbooks(Reader):
         )
         return union([
             tabs.selectExpr(*PART, "to_json(header) AS content"),
-            number_rows(rows, PART, self.raw("sheet_tabs").select(*PART)).selectExpr(
+            self.place(rows, self.raw("sheet_tabs").select(*PART)).selectExpr(
                 *PART, "row_idx", f"{content} AS content"
             ),
         ])
 
-    @property
-    def record_schema(self) -> str:
-        return f"{super().record_schema}, canonical double, tab_name string, row_no bigint"
-
     def column_names(self, source: SourceSpec) -> list[str]:
-        shape = tuple(spec.is_numeric for spec in source.columns.values())
-        return list(SHARED_LAYOUTS.get(shape) or super().column_names(source))
+        if len(source.columns) != 5 or source.expected_columns[1:3] != ("Plant", "Month"):
+            return super().column_names(source)
+        if source.unit_position == 5:
+            return QUANTITY_TEMPLATE
+        has_labels = not (source.columns[4].is_numeric or source.columns[5].is_numeric)
+        return LABEL_TEMPLATE if has_labels else super().column_names(source)
 
     @property
     def _is_expected_tab(self) -> str:

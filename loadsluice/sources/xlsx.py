@@ -7,8 +7,11 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 from pyspark import cloudpickle
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.operators.flat_map import flat_map
-from loadsluice.session import apply_defaults, materialize
+from loadsluice.session import materialize
 from loadsluice.sources.tables import MERGES, read_table
 
 # The parser travels with its tasks, so executors don't need this package installed.
@@ -25,26 +28,48 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HEADER_ROWS = 2
 
 _CONTENT_SCHEMA = f"""tab_name string, row_no bigint, cells array<string>, cell_types string,
-    header_top array<string>, header_sub array<string>, merges {MERGES}, n_columns int,
-    error string"""
+    shown array<string>, header_top array<string>, header_sub array<string>, merges {MERGES},
+    n_columns int, n_dates bigint, error string"""
 # The stored type of a cell, and the initial of the type that it is reported as.
 _TYPE_INITIALS = {"n": "n", "b": "b", "e": "e", "s": "t", "str": "t", "inlineStr": "t", "d": "t"}
 _COLUMN = re.compile("[A-Z]{1,3}")
 _ADDRESS = re.compile(rf"\$?({_COLUMN.pattern})\$?([0-9]{{1,9}})")
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
+# The built-in number formats that show a date or a time.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
+# What a format shows literally, and its colours and conditions; but not the [h] of a duration.
+_FORMAT_LITERALS = re.compile(r'(?i)"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]')
 
 
-def open_workbooks(files: DataFrame) -> DataFrame:
-    """Parse the binary column `content` of `files`, once, and keep their other columns.
+class StorageFailure(Exception):
+    """A file couldn't be fetched. That fails the task, and says nothing about the file."""
 
-    The result has three sorts of rows. A sheet row has a `row_no`, its `cells` from column 1, and
-    in `cell_types` one initial per cell. A tab has its header rows, `merges`, and `n_columns` up to
-    its last text. A file that can't be opened has an `error` and no tabs, so whatever rows it gave
-    before the damage belong to no tab.
+
+@dataclass(frozen=True)
+class _Book:
+    """What all tabs of a workbook share."""
+
+    archive: zipfile.ZipFile
+    strings: list[str]
+    date_styles: set[str]
+    day_zero: datetime
+
+
+def open_workbooks(
+    files: DataFrame, keys: list[str], open_file: Callable[[dict], BinaryIO] | None = None
+) -> DataFrame:
+    """Parse, once, the binary column `content` of `files` or else what `open_file` opens for a row.
+
+    The result has the `keys` of each file and three sorts of rows. A sheet row has a `row_no`, its
+    stored `cells` from column 1, and in `cell_types` one initial per cell. A tab has its header
+    rows, `merges`, `n_columns` up to its last text, and `n_dates`. A file that can't be opened has
+    an `error` and no tabs, so whatever rows it gave before the damage belong to no tab.
+
+    Several rows of `files` can split one file's tabs between them, by `share` out of `n_shares`.
     """
-    keys = [field for field in files.schema if field.name != "content"]
-    schema = ", ".join([*(f"{k.name} {k.dataType.simpleString()}" for k in keys), _CONTENT_SCHEMA])
-    return materialize(flat_map(files, _open_or_refuse, schema))
+    schema = [f"{key} {files.schema[key].dataType.simpleString()}" for key in keys]
+    read = partial(_open_or_refuse, keys, open_file or _open_content)
+    return materialize(flat_map(files, read, ", ".join([*schema, _CONTENT_SCHEMA])))
 
 
 def tabs_of(opened: DataFrame) -> DataFrame:
@@ -52,14 +77,14 @@ def tabs_of(opened: DataFrame) -> DataFrame:
 
 
 def data_rows_of(opened: DataFrame) -> DataFrame:
-    return opened.where(f"row_no > {HEADER_ROWS}")
+    """The rows below the header. A number that is shown as a date reads as that date's text."""
+    return opened.where(f"row_no > {HEADER_ROWS}").withColumn("cells", F.nvl("shown", "cells"))
 
 
 def xlsx_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Scan all uploaded workbooks into one table of cells, with the merged range each one heads."""
-    apply_defaults(spark)
-    files = read_table(spark, folder, "workbook_files")
-    opened = open_workbooks(files.selectExpr("file_id", "file_bytes AS content").hint("rebalance"))
+    files = read_table(spark, folder, "workbook_files").selectExpr("file_id", "file_bytes content")
+    opened = open_workbooks(files.hint("rebalance"), ["file_id"])
     tab = ["file_id", "tab_name"]
     merges = (
         tabs_of(opened)
@@ -85,69 +110,106 @@ def xlsx_cells(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _open_or_refuse(file: dict) -> Iterator[dict]:
-    content = file.pop("content") or b""
+def _open_content(file: dict) -> BinaryIO:
+    return io.BytesIO(file["content"] or b"")
+
+
+def _open_or_refuse(keys: list[str], open_file: Callable, file: dict) -> Iterator[dict]:
+    own = {key: file[key] for key in keys}
     try:
-        for item in _read_workbook(content):
-            yield file | item
-    except MemoryError:
+        with open_file(file) as stream, zipfile.ZipFile(stream) as archive:
+            for item in _read_workbook(archive, file.get("share", 0), file.get("n_shares", 1)):
+                yield own | item
+    except (MemoryError, StorageFailure):
         raise
     except Exception as error:
         # Damaged archives fail in zipfile, zlib and the XML parser with all sorts of exceptions.
-        yield file | {"error": f"{type(error).__name__}: {error}"}
-
-
-def _read_workbook(content: bytes) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        (book,) = _targets(_relations(archive, ""), "officeDocument")
-        relations = _relations(archive, book)
-        shared = [
-            _rich_text(item)
-            for part in _targets(relations, "sharedStrings")
-            for item in _elements(archive, part, "}si")
-        ]
-        tabs = {}
-        for sheet in ElementTree.fromstring(archive.read(book)).iterfind("{*}sheets/{*}sheet"):
-            name = _unescaped(sheet.attrib["name"])
-            if name in tabs:
-                raise ValueError(f"two tabs are named {name!r}")
-            (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
-            tabs[name] = yield from _read_tab(archive, relations[link][1], name, shared)
-    if not tabs:
+        yield own | {"error": f"{type(error).__name__}: {error}"}
+
+
+def _read_workbook(archive: zipfile.ZipFile, share: int, n_shares: int) -> Iterator[dict]:
+    (main,) = _targets(_relations(archive, ""), "officeDocument")
+    relations, contents = _relations(archive, main), ElementTree.fromstring(archive.read(main))
+    parts = {}
+    for sheet in contents.iterfind("{*}sheets/{*}sheet"):
+        name = _unescaped(sheet.attrib["name"])
+        if name in parts:
+            raise ValueError(f"two tabs are named {name!r}")
+        (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
+        parts[name] = relations[link][1]
+    if not parts:
         raise ValueError("the workbook has no tabs")
-    yield from tabs.values()
+    if share >= len(parts):
+        return
+    strings = [
+        _rich_text(item)
+        for part in _targets(relations, "sharedStrings")
+        for item in _elements(archive, part, "}si")
+    ]
+    styles = set().union(*(_date_styles(archive, part) for part in _targets(relations, "styles")))
+    from_1904 = any(e.get("date1904") in ("1", "true") for e in contents.iterfind("{*}workbookPr"))
+    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+    book, tabs = _Book(archive, strings, styles, day_zero), []
+    for name in list(parts)[share::n_shares]:
+        tabs.append((yield from _read_tab(book, parts[name], name)))
+    yield from tabs
+
+
+def _date_styles(archive: zipfile.ZipFile, part: str) -> set[str]:
+    """The numbers of the cell styles whose format shows a date or a time."""
+    styles = ElementTree.fromstring(archive.read(part))
+    shows_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
+    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        symbols = _FORMAT_LITERALS.sub("", custom.get("formatCode", ""))
+        shows_date[custom.get("numFmtId")] = bool(re.search("(?i)[ymdhs]", symbols))
+    formats = (style.get("numFmtId") for style in styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(no) for no, format_id in enumerate(formats) if shows_date.get(format_id)}
+
+
+def _date_text(book: _Book, days: str) -> str:
+    try:
+        return str(book.day_zero + timedelta(days=float(days)))
+    except (OverflowError, ValueError):
+        return f"day {days}"
 
 
-def _read_tab(archive: zipfile.ZipFile, part: str, name: str, shared: list[str]):
+def _read_tab(book: _Book, part: str, name: str):
     """Yield the tab's rows, and return what is known about the tab as a whole."""
-    headers, merges, n_columns, row_no = {}, [], 0, 0
-    for element in _elements(archive, part, ("}row", "}mergeCell")):
+    headers, merges, n_columns, n_dates, row_no = {}, [], 0, 0, 0
+    for element in _elements(book.archive, part, ("}row", "}mergeCell")):
         if element.tag.endswith("}mergeCell"):
             merges.append(_merged_range(element.attrib["ref"]))
             continue
         row_no = int(element.get("r", row_no + 1))
         if not 0 < row_no < 2**63:
             raise ValueError(f"there is no row {row_no}")
-        cells, types, col_no = [], [], 0
+        cells, types, dates, col_no = [], [], {}, 0
         for cell in element:
             address, stored_type = cell.get("r"), cell.get("t", "n")
             col_no = _column_no(address.rstrip("0123456789")) if address else col_no + 1
             while len(cells) < col_no:
                 cells.append(None)
                 types.append(" ")
-            cells[col_no - 1] = text = _cell_text(cell, stored_type, shared)
+            cells[col_no - 1] = text = _cell_text(cell, stored_type, book.strings)
             types[col_no - 1] = _TYPE_INITIALS[stored_type]
             if col_no > n_columns and text is not None:
                 n_columns = col_no
+            if stored_type == "n" and text and cell.get("s", "0") in book.date_styles:
+                dates[col_no - 1] = _date_text(book, text)
         if row_no <= HEADER_ROWS:
             headers[row_no] = cells
-        yield {"tab_name": name, "row_no": row_no, "cells": cells, "cell_types": "".join(types)}
+        row = {"tab_name": name, "row_no": row_no, "cells": cells, "cell_types": "".join(types)}
+        if dates:
+            n_dates += len(dates)
+            row["shown"] = [dates.get(no, cell) for no, cell in enumerate(cells)]
+        yield row
     return {
         "tab_name": name,
         "header_top": headers.get(1, []),
         "header_sub": headers.get(2, []),
         "merges": merges,
         "n_columns": n_columns,
+        "n_dates": n_dates,
     }
 
 

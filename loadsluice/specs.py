@@ -21,7 +21,14 @@ DTYPES = ("str", "int", "float")
 
 
 class SpecError(ValueError):
-    """The specs contradict themselves, so no load can be judged by them."""
+    """The specs contradict themselves, so no load can be judged by them.
+
+    `problems` names each sort of contradiction that was found.
+    """
+
+    def __init__(self, message: str, problems: Iterable[str] = ("inconsistent",)):
+        super().__init__(message)
+        self.problems = sorted(set(problems))
 
 
 @dataclass(frozen=True)
@@ -51,7 +58,11 @@ class FieldSpec:
 
 @dataclass(frozen=True)
 class SourceSpec:
-    """The rules for one source. `units` maps each allowed unit to its canonical factor."""
+    """The rules for one source. `units` maps each allowed unit to its canonical factor.
+
+    A workbook must agree with the column `sor_column` of the extract `sor_source`. That column may
+    go unnamed if it is the extract's only number outside its key.
+    """
 
     source_name: str
     source_kind: str
@@ -60,13 +71,14 @@ class SourceSpec:
     natural_key: tuple[str, ...]
     owner_team: str = ""
     watermark_column: str = ""
-    refresh_window_hours: int = 24
-    late_arrival_window_hours: int = 24
+    refresh_window_hours: float = 24
+    late_arrival_window_hours: float = 24
     expected_tabs: tuple[str, ...] = ()
     unit_field: str | None = None
     units: Mapping[str, float] = field(default_factory=dict)
     record_length: int | None = None
     sor_source: str | None = None
+    sor_column: str | None = None
 
     @property
     def columns(self) -> dict[int, FieldSpec]:
@@ -86,6 +98,58 @@ class SourceSpec:
         """The column that is measured in the row's unit: the one just before the unit."""
         return self.unit_position - 1 if self.unit_field else None
 
+    def positions(self, *, in_key: bool, numeric: bool) -> list[int]:
+        """The numeric or the text columns within the natural key, or outside it."""
+        return [
+            no
+            for no, spec in self.columns.items()
+            if (spec.field_name in self.natural_key, spec.is_numeric) == (in_key, numeric)
+        ]
+
+    def check(self) -> None:
+        """Raise SpecError if the spec contradicts itself, whatever other sources there are."""
+        problems = list(self._structural_problems())
+        problems = problems or [("inconsistent", text) for text in self._contradictions()]
+        if problems:
+            names, texts = zip(*problems)
+            raise SpecError(f"{self.source_name}: {'; '.join(texts)}", names)
+
+    def _structural_problems(self) -> Iterator[tuple[str, str]]:
+        if self.source_kind not in KINDS:
+            yield "unknown_kind", f"unknown kind {self.source_kind!r}"
+        if undeclared := set(self.expected_columns) - {spec.field_name for spec in self.fields}:
+            yield "column_without_field", f"columns without fields {sorted(undeclared)}"
+        if self.source_kind == FIXED_WIDTH and not self._slices_tile_the_record():
+            yield "untiled_record", "the slices must span the record length without gap or overlap"
+
+    def _slices_tile_the_record(self) -> bool:
+        slices = [(spec.slice_start, spec.slice_length) for spec in self.fields]
+        if any(start is None or length is None or length < 1 for start, length in slices):
+            return False
+        starts, ends = sorted(start for start, _ in slices), list(map(sum, sorted(slices)))
+        return [*starts, self.record_length] == [0, *ends]
+
+    def _contradictions(self) -> Iterator[str]:
+        if unknown := {spec.dtype for spec in self.fields} - set(DTYPES):
+            yield f"unknown types {sorted(unknown)}"
+        if not self.expected_columns:
+            yield "a source needs columns"
+        for hours in self.refresh_window_hours, self.late_arrival_window_hours:
+            if not (isinstance(hours, int | float) and 0 <= hours < 1e6):
+                yield f"{hours!r} is no window in hours"
+        if strays := {*self.natural_key, self.unit_field} - {*self.expected_columns, None}:
+            yield f"key or unit fields that are no columns {sorted(strays)}"
+        elif self.unit_field:
+            amount = self.columns.get(self.amount_position)
+            if not (amount and amount.is_numeric and self.units):
+                yield "a unit field needs units, and a numeric column before it"
+        if self.source_kind == EXCEL and not self.expected_tabs:
+            yield "a workbook needs expected tabs"
+        if self.sor_source and (self.source_kind != EXCEL or not self.unit_field):
+            yield "only a workbook with units can be reconciled"
+        if self.sor_column and not self.sor_source:
+            yield "a column to reconcile with needs its source"
+
 
 class Specs:
     """The specs of all declared sources, in name order. Refuses inconsistent ones."""
@@ -95,13 +159,11 @@ class Specs:
         self._sources = {source.source_name: source for source in ordered}
         if not ordered or len(ordered) != len(self._sources):
             raise SpecError("declare at least one source, and each source once")
-        problems = [
-            f"{source.source_name}: {problem}"
-            for source in ordered
-            for problem in self._problems(source)
-        ]
-        if problems:
-            raise SpecError("; ".join(problems))
+        for source in ordered:
+            source.check()
+        for source in ordered:
+            if source.sor_source:
+                self.sor_positions(source)
 
     @classmethod
     def from_rows(cls, sources: list[dict], fields: list[dict], units: list[dict]) -> Specs:
@@ -157,34 +219,25 @@ class Specs:
         fields[field_name] = replace(fields[field_name], **changes)
         return self.with_source(source_name, fields=tuple(fields.values()))
 
-    def _problems(self, source: SourceSpec) -> Iterator[str]:
-        dtypes = {spec.field_name: spec.dtype for spec in source.fields}
-        if source.source_kind not in KINDS:
-            yield f"unknown kind {source.source_kind!r}"
-        if unknown := set(dtypes.values()) - set(DTYPES):
-            yield f"unknown types {sorted(unknown)}"
-        if undeclared := set(source.expected_columns) - set(dtypes):
-            yield f"columns without fields {sorted(undeclared)}"
-            return
-        if strays := {*source.natural_key, source.unit_field} - {*source.expected_columns, None}:
-            yield f"key or unit fields that are no columns {sorted(strays)}"
-            return
-        if source.unit_field:
-            amount = source.columns.get(source.amount_position)
-            if not (amount and amount.is_numeric and source.units):
-                yield "a unit field needs units, and a numeric column before it"
-        if source.source_kind == FIXED_WIDTH:
-            slices = [(spec.slice_start, spec.slice_length) for spec in source.fields]
-            if source.record_length is None or any(None in pair for pair in slices):
-                yield "a fixed-width source needs a record length, and a slice for each field"
-        if source.source_kind == EXCEL and not source.expected_tabs:
-            yield "a workbook needs expected tabs"
-        if source.sor_source:
-            extract = self._sources.get(source.sor_source)
-            if source.source_kind != EXCEL or not source.unit_field:
-                yield "only a workbook with units can be reconciled"
-            if not extract or extract.source_kind != CSV or len(extract.expected_columns) < 3:
-                yield f"{source.sor_source!r} is no declared extract of plant, month and total"
+    def sor_positions(self, workbook: SourceSpec) -> tuple[int, int | None, int]:
+        """The columns of the workbook's extract that hold the plant, the month, and its total.
+
+        The plant is the text in the extract's key, and the month, if any, the number in it.
+        """
+        name, extract = workbook.source_name, self._sources.get(workbook.sor_source)
+        if not extract or extract.source_kind != CSV:
+            raise SpecError(f"{name}: {workbook.sor_source!r} is no declared extract")
+        plants = extract.positions(in_key=True, numeric=False)
+        totals = [
+            no
+            for no in extract.positions(in_key=False, numeric=True)
+            if workbook.sor_column in (None, extract.columns[no].field_name)
+        ]
+        if len(plants) != 1:
+            raise SpecError(f"{name}: the key of its extract needs exactly one text, the plant")
+        if len(totals) != 1:
+            raise SpecError(f"{name}: sor_column must name a number outside its extract's key")
+        return plants[0], min(extract.positions(in_key=True, numeric=True), default=None), totals[0]
 
 
 def per_source(

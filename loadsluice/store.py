@@ -1,14 +1,16 @@
 """An output folder of Parquet tables that readers see change by whole runs only.
 
-A run adds files under a `run=<id>` partition of each table it writes, and then leaves a marker in
-`_commits`. Readers skip runs without a marker, so a job may stop anywhere and simply be started
-again. Nothing is ever overwritten or removed. A folder takes one writer at a time.
+A run writes to a folder `run=<id>` of each table that it touches. It then commits by adding a file
+to `_commits` that names the live folders of all tables. Readers open just those, so a job may stop
+anywhere and simply be started again. Nothing is ever overwritten or removed. A folder takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass
 from functools import partial
 from uuid import uuid4
 
@@ -16,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadsluice.functions.sql import one_of, quoted
+from loadsluice.functions.sql import quoted
 from loadsluice.session import concurrently, hadoop_path
 
 # Neighbouring rows that are written together: enough of them for a file of a sensible size.
 STRETCH_ROWS = 250_000
+# So many folders of one generation are merged into one of the next. A table then has few folders
+# however many runs wrote it, and a row is rewritten only once per generation.
+MERGE_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +45,106 @@ class Table:
     position: str | None = None
 
 
+class Snapshot:
+    """The tables of a store as one run left them. Later runs don't change it."""
+
+    def __init__(self, store: Store, n_runs: int):
+        self.store, self.n_runs = store, n_runs
+        commit = json.loads(_read_text(store.spark, store.commit_file(n_runs))) if n_runs else {}
+        self.label: str | None = commit.get("label")
+        # Facts that a job keeps about the whole store.
+        self.notes: dict = commit.get("notes", {})
+        self._definitions: dict[str, dict] = commit.get("tables", {})
+        # For each table its live folders, oldest first, with their generations.
+        self._folders: dict[str, dict[str, int]] = commit.get("folders", {})
+
+    @property
+    def tables(self) -> list[Table]:
+        return [
+            Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in definition.items()})
+            for definition in self._definitions.values()
+        ]
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders that hold the table, for any Parquet reader."""
+        return [f"{self._base(table)}/{name}" for name in self._folders.get(table.name, ())]
+
+    def read(self, table: Table, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """The rows of `table`, or of the folders whose path within it is `wanted`; maybe none."""
+        fields = StructType.fromDDL(table.schema).fields
+        spark, base = self.store.spark, self._base(table)
+        folders = [f"{base}/{name}" for name in filter(wanted, self._folders.get(table.name, ()))]
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+            return spark.range(1).select(*nulls).limit(0)
+        reader = spark.read.schema(f"{table.schema}, run string").option("basePath", base)
+        rows = reader.parquet(*folders)
+        if table.key and len(folders) > 1:
+            values = ", ".join(quoted(f.name) for f in fields if f.name not in table.key)
+            latest = F.expr(f"max_by(struct({values}), run) AS latest")
+            rows = rows.groupBy(*table.key).agg(latest).select(*table.key, "latest.*")
+        return rows.selectExpr(*(quoted(field.name) for field in fields))
+
+    def _base(self, table: Table) -> str:
+        return f"{self.store.root}/{table.name}"
+
+
+class Run(Snapshot):
+    """Writes to a store that become visible together, at `commit`. The run itself sees them."""
+
+    def __init__(self, store: Store, label: str):
+        super().__init__(store, store.n_runs())
+        self.label = label
+        self.run_id = f"{self.n_runs + 1:08d}-{uuid4().hex[:8]}"
+        self._written: set[str] = set()
+
+    def has_written(self, table: Table) -> bool:
+        return table.name in self._written
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Append, upsert or replace, as the table asks."""
+        earlier = {} if table.replaced else self._folders.get(table.name, {})
+        self._folders[table.name] = folders = earlier | {self._write_folder(table, rows): 0}
+        generation = 0
+        while len(due := [f for f, its in folders.items() if its == generation]) >= MERGE_FOLDERS:
+            generation += 1
+            merged = self._write_folder(table, self.read(table, due.__contains__), generation)
+            folders = {f: its for f, its in folders.items() if f not in due} | {merged: generation}
+            self._folders[table.name] = folders
+
+    def replace_partitions(self, table: Table, rows: DataFrame, gone: Collection[str]) -> None:
+        """Put `rows` in the place of the partitions `gone`, named as by `partition_of`."""
+        own = self._write_folder(table, rows)
+        pattern = "/".join([self._base(table), own, *(f"{name}=*" for name in table.partition_by)])
+        fs, path = hadoop_path(self.store.spark, pattern)
+        added = (own + str(found.getPath()).rpartition(own)[2] for found in fs.globStatus(path))
+        kept = (f for f in self._folders.get(table.name, ()) if partition_of(f) not in gone)
+        self._folders[table.name] = dict.fromkeys([*kept, *added], 0)
+
+    def commit(self) -> None:
+        spark, tables = self.store.spark, self._definitions
+        commit = {"label": self.label, "notes": self.notes, "tables": tables}
+        fs, draft = hadoop_path(spark, f"{self.store.root}/_commits/draft-{self.run_id}")
+        stream = fs.create(draft, False)
+        stream.write(json.dumps(commit | {"folders": self._folders}, indent=1).encode())
+        stream.close()
+        _, final = hadoop_path(spark, self.store.commit_file(self.n_runs + 1))
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another run changed {self.store.root} meanwhile; start again")
+
+    def _write_folder(self, table: Table, rows: DataFrame, generation: int = 0) -> str:
+        name = f"run={self.run_id}" + f"-merged{generation}" * bool(generation)
+        rows = rows.to(StructType.fromDDL(table.schema))
+        if table.partition_by:
+            # Rebalancing merges small partitions into few files, and splits large ones.
+            stretched = rows.selectExpr("*", f"{table.position or 0} DIV {STRETCH_ROWS} _stretch")
+            rows = stretched.hint("rebalance", *table.partition_by, "_stretch").drop("_stretch")
+        rows.write.partitionBy(*table.partition_by).parquet(f"{self._base(table)}/{name}")
+        self._definitions[table.name] = asdict(table)
+        self._written.add(table.name)
+        return name
+
+
 class Store:
     """The tables in one output folder."""
 
@@ -47,36 +152,34 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed_runs(self) -> list[str]:
-        """The ids of all finished runs, oldest first."""
-        return sorted(self._names_in(f"{self.root}/_commits"))
+    def n_runs(self) -> int:
+        """How many runs have finished. Commits are numbered, so they are bisected, not listed."""
+
+        def exists(number: int) -> bool:
+            fs, path = hadoop_path(self.spark, self.commit_file(number))
+            return fs.exists(path)
+
+        found, beyond = 0, 1
+        while exists(beyond):
+            found, beyond = beyond, 2 * beyond
+        while beyond - found > 1:
+            middle = (found + beyond) // 2
+            found, beyond = (middle, beyond) if exists(middle) else (found, middle)
+        return found
+
+    def commit_file(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:08d}.json"
 
-    def has_run(self, label: str) -> bool:
-        """Whether a run that was begun with `label` has finished."""
-        return any(run_id.split("-", 2)[2] == label for run_id in self.committed_runs())
+    def snapshot(self, n_runs: int | None = None) -> Snapshot:
+        """The tables as they stand, or as they stood after `n_runs` runs."""
+        return Snapshot(self, self.n_runs() if n_runs is None else n_runs)
 
     def begin(self, label: str = "run") -> Run:
         return Run(self, label)
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of `table`; empty if no finished run has written any."""
-        fields = StructType.fromDDL(table.schema).fields
-        names = [quoted(field.name) for field in fields]
-        folder = f"{self.root}/{table.name}"
-        runs = self.committed_runs()
-        if table.replaced:
-            written = self._names_in(folder)
-            runs = [run_id for run_id in runs if f"run={run_id}" in written][-1:]
-        fs, path = hadoop_path(self.spark, folder)
-        if not runs or not fs.exists(path):
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-            return self.spark.range(1).select(*nulls).limit(0)
-        files = self.spark.read.schema(f"{table.schema}, run string").parquet(folder)
-        rows = files.where(one_of("run", runs))
-        if table.key and len(runs) > 1:
-            latest = F.expr(f"max_by(struct({', '.join(names)}), run) AS latest")
-            return rows.groupBy(*table.key).agg(latest).select("latest.*")
-        return rows.selectExpr(*names)
+        return self.snapshot().read(table)
 
     def write(self, tables: Mapping[Table, DataFrame], label: str = "run") -> None:
         """Write several tables side by side, as one run."""
@@ -89,36 +192,47 @@ class Store:
         self.write({table: rows})
         return self.read(table)
 
-    def _names_in(self, folder: str) -> set[str]:
-        fs, path = hadoop_path(self.spark, folder)
-        entries = fs.listStatus(path) if fs.exists(path) else []
-        return {entry.getPath().getName() for entry in entries}
+    def compact_into(self, folder: str) -> Store:
+        """Copy what readers see to a new folder, in which every data file is then live.
+
+        The copy is committed only if it shows the same rows, and jobs can go on in it. Removing
+        the old folder is left to its owner.
+        """
+        source, target = self.snapshot(), Store(self.spark, folder)
+        fs, path = hadoop_path(self.spark, target.root)
+        if fs.exists(path) and len(fs.listStatus(path)):
+            raise ValueError(f"{folder} is in use")
+        run = target.begin(source.label)
+        run.notes = source.notes
+
+        def copy(table: Table) -> None:
+            if all(map(partition_of, source._folders[table.name])):
+                run.replace_partitions(table, source.read(table), gone=())
+            else:
+                run.write(table, source.read(table))
+            if _checksum(run.read(table)) != _checksum(source.read(table)):
+                raise RuntimeError(f"the copy of {table.name} in {folder} differs from its source")
+
+        concurrently(self.spark, [partial(copy, table) for table in source.tables])
+        run.commit()
+        return target
 
 
-class Run:
-    """Writes to a store that become visible together, at `commit`."""
+def partition_of(folder: str) -> str:
+    """The partition, such as `cycle_no=3/shard=0`, that a folder within a table is a version of."""
+    return folder.partition("/")[2]
 
-    def __init__(self, store: Store, label: str):
-        self.store = store
-        self._earlier_runs = store.committed_runs()
-        self.run_id = f"{len(self._earlier_runs) + 1:08d}-{uuid4().hex[:8]}-{label}"
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        folder = f"{self.store.root}/{table.name}"
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if table.partition_by:
-            # Rebalancing merges small partitions into few files, and splits large ones.
-            stretched = rows.selectExpr("*", f"{table.position or 0} DIV {STRETCH_ROWS} _stretch")
-            rows = stretched.hint("rebalance", *table.partition_by, "_stretch").drop("_stretch")
-        if table.replaced or not table.partition_by:
-            rows.write.partitionBy(*table.partition_by).parquet(f"{folder}/run={self.run_id}")
-        else:
-            # The table's own partitions come first, so that each holds its rows from all runs.
-            writer = rows.withColumn("run", F.lit(self.run_id)).write.mode("append")
-            writer.partitionBy(*table.partition_by, "run").parquet(folder)
+def _checksum(rows: DataFrame) -> tuple:
+    """It ignores the order of the rows, but not a repeated row or a null in another column."""
+    row_hash = "CAST(xxhash64(to_json(struct(*)), *) AS decimal(20))"
+    return rows.selectExpr("count(*)", f"sum({row_hash})").first()
 
-    def commit(self) -> None:
-        if self.store.committed_runs() != self._earlier_runs:
-            raise RuntimeError(f"another run changed {self.store.root} meanwhile; start again")
-        fs, marker = hadoop_path(self.store.spark, f"{self.store.root}/_commits/{self.run_id}")
-        fs.create(marker, False).close()
+
+def _read_text(spark: SparkSession, location: str) -> str:
+    fs, path = hadoop_path(spark, location)
+    stream = fs.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

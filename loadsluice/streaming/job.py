@@ -8,9 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loadsluice.session import default_settings, is_local, own_scratch
 from loadsluice.sources.tables import SCHEMAS
 from loadsluice.store import Store, Table
 
+# Streaming state never expires, so on a cluster it belongs on disk and not on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, landing: str, table: str, max_files: int | None = None
@@ -37,12 +46,21 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the job; `trigger` is as for `DataStreamWriter.trigger`."""
+        spark = self.store.spark
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with own_scratch(spark):
+                self.handle(batch, batch_id)
+
         writer = (
             self.changes.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
-            .foreachBatch(self.handle)
+            .foreachBatch(handle)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        # A query copies the session's settings as it starts.
+        with default_settings(spark, one_per_core if is_local(spark) else STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Work through everything that has landed so far, and stop."""
@@ -71,7 +89,7 @@ def upsert_job(
 
 
 def append_once(store: Store, batch_id: int, tables: Mapping[Table, DataFrame]) -> None:
-    """Append a batch to several tables at once, unless it has been appended before."""
+    """Append a batch to several tables at once, unless it is the one that was appended last."""
     label = f"batch{batch_id}"
-    if not store.has_run(label):
+    if store.snapshot().label != label:
         store.write(tables, label)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from loadsluice.functions.cycles import day_start, plus_hours
 from loadsluice.functions.sql import array, literal, struct
+from loadsluice.operators.pruning import key_filters
 from loadsluice.plans.gate import run_gate
 from loadsluice.plans.ingest import FEED, INGEST_LOG, notices, run_ingest
 from loadsluice.plans.lakehouse import Lakehouse
 from loadsluice.quality.timeliness import due_at
-from loadsluice.session import materialize
+from loadsluice.session import materialize, materialize_and_count
 from loadsluice.sources import Inputs
 from loadsluice.sources.loads import SLOT, declared_deliveries
 from loadsluice.store import Store, Table
@@ -32,9 +33,7 @@ DAILY_ARRIVALS = Table(
 _IS_COMPLETE = "forall(arrivals, arrival -> arrival.at IS NOT NULL)"
 
 
-def continuous_ingest(
-    inputs: Inputs, output: str, signatures: DataFrame | None = None
-) -> StreamJob:
+def continuous_ingest(inputs: Inputs, output: str) -> StreamJob:
     """Ingest under the high-water-mark rule as notices arrive, in the order of their landing.
 
     Each batch is a run of the batch job, whose stored log recognises copies and replays. The result
@@ -44,7 +43,7 @@ def continuous_ingest(
 
     def handle(batch: DataFrame, _: int) -> None:
         arrived = inputs.refreshed().with_tables(deliveries=materialize(batch, inputs.spark))
-        run_ingest(arrived, output, signatures)
+        run_ingest(arrived, output)
 
     def result() -> DataFrame:
         return store.read(INGEST_LOG).groupBy(*FEED).agg(
@@ -68,8 +67,9 @@ def continuous_gate(inputs: Inputs, output: str) -> StreamJob:
     def handle(batch: DataFrame, _: int) -> None:
         complete = materialize(batch.where(_IS_COMPLETE).select("load_id"), inputs.spark)
         current = inputs.refreshed()
-        loads = current["loads"].join(complete, "load_id", "left_semi")
-        run_gate(current.with_tables(loads=loads), output)
+        listed = current["loads"].where(*key_filters(complete, "load_id"))
+        loads = materialize_and_count(listed.join(complete, "load_id", "left_semi"))
+        run_gate(current.of_loads(*loads), output)
 
     def result() -> DataFrame:
         live = lakehouse.live_loads().selectExpr("load_id", "true AS is_live")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import array
+from loadsluice.operators.spread import join_groups
 from loadsluice.session import union
 from loadsluice.sources import PART, FixedWidthDrops, Inputs, Workbooks
 from loadsluice.sources.fixed_width import is_well_formed
@@ -109,12 +110,13 @@ def early_reconciliation(
 def duplicate_alerts(inputs: Inputs, output: str) -> StreamJob:
     """Alert on keys that repeat in a tab of the stream `sheet_rows`, also across batches.
 
-    The state is five numbers per key. Copies conflict if the hashes of their other cells differ.
+    The state is five numbers per key of a readable tab. Copies conflict if the hashes of their
+    other cells differ.
     """
     workbooks = Workbooks(inputs)
     content = f"xxhash64(to_json({array(f'text_{no}' for no in workbooks.positions[1:])}))"
     keys = (
-        workbooks.texts()
+        join_groups(workbooks.texts(), workbooks.readable(), PART)
         .selectExpr(*PART, "text_1 AS record_key", "row_no", f"{content} AS content")
         .groupBy(*PART, "record_key")
         .agg(
@@ -124,10 +126,7 @@ def duplicate_alerts(inputs: Inputs, output: str) -> StreamJob:
             F.expr("min(content) != max(content) AS conflicting"),
         )
     )
-    readable = workbooks.readable()
-    return upsert_job(
-        output, DUPLICATE_ALERTS, keys, lambda batch: batch.where("n_rows > 1").join(readable, PART)
-    )
+    return upsert_job(output, DUPLICATE_ALERTS, keys, lambda batch: batch.where("n_rows > 1"))
 
 
 def _reason(source: SourceSpec) -> str:

@@ -2,44 +2,38 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsluice.operators.spread import by_position
-from loadsluice.session import materialize, materialize_and_count, materialize_each, union
+from loadsluice.operators.spread import by_position, hot_groups, join_groups, number_rows
 from loadsluice.sources import (
     PART,
-    PAYLOAD,
     DriftingFeeds,
     Extracts,
     FixedWidthDrops,
-    Inputs,
     PagedCatalogs,
     Reader,
     Workbooks,
     read_inputs,
-    readers_for,
 )
-from loadsluice.specs import SourceSpec, Specs
-from loadsluice.validation.rules import REPEATED_KEY, check_of, check_rows, field_of, position_of
-from loadsluice.validation.verdicts import judge
+from loadsluice.validation.checked import Checked, check_payloads
+from loadsluice.validation.explanations import explain
+from loadsluice.validation.rules import REPEATED_KEY, check_rows
+from loadsluice.validation.verdicts import judge_checked
 
+FINDING = [*PART, "row_idx", "field_name", "check_name"]
 FINDINGS_SCHEMA = """load_id bigint, source_name string, tab_name string, row_idx bigint,
     field_name string, check_name string, message string"""
 
 
-def with_repeated_keys(rows: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
+def with_repeated_keys(rows: DataFrame) -> DataFrame:
     """Add the key rule to `broken` for every checked row whose key is not alone in its part.
 
-    Null equals null, and a hot key is spread over the blocks that it lies in. The keys are counted
-    in `keyed`, if that is a cheaper way to the same rows.
+    Null equals null, and a hot key is spread over the blocks that it lies in.
     """
     marks = ("array(key) AS same_key", f"{by_position()} AS block")
     at_block = [*PART, "same_key", "block"]
     repeated = (
-        (rows if keyed is None else keyed)
-        .selectExpr(*PART, *marks)
+        rows.selectExpr(*PART, *marks)
         .groupBy(*at_block)
         .count()
         .selectExpr(*at_block, f"sum(count) OVER (PARTITION BY {', '.join(at_block[:-1])}) AS n")
@@ -57,86 +51,70 @@ def with_repeated_keys(rows: DataFrame, keyed: DataFrame | None = None) -> DataF
 
 def validate(reader: Reader) -> DataFrame:
     """Every finding in the payloads that `reader` reads."""
-    checked = check_rows(reader)
-    rows = with_repeated_keys(reader.place(checked, reader.readable()), keyed=checked)
-    of_parts = reader.parts().selectExpr(*PART, "inline(faults)")
-    return _with_messages(union([of_parts, _of_rows(rows, reader.inputs.specs)]))
+    rows = check_rows(reader)
+    is_hot, readable = hot_groups(rows, PART), reader.readable()
+    rows = rows if readable is None else join_groups(rows, readable, PART, "left_semi")
+    faults = reader.parts().selectExpr(*PART, "inline(faults)")
+    return explain(_located(rows, is_hot), faults, reader.sources).select(FINDING)
 
 
-def list_findings(
-    inputs: Inputs, verdicts: DataFrame, sources: list[SourceSpec] | None = None
-) -> DataFrame:
-    """Every finding behind materialized `verdicts` on `sources`, by default on all of them.
+def list_findings(checked: Checked, verdicts: DataFrame) -> DataFrame:
+    """Every finding behind the materialized `verdicts` on `checked`, as `explain` gives it.
 
-    The verdicts tell which parts have flawed rows, and only those are searched for them.
+    The verdicts tell which parts have flawed rows, and only those are numbered and searched.
     """
-    causes = verdicts.selectExpr("load_id", "inline(causes)")
-    flawed, n_flawed = materialize_and_count(causes.where("detail IS NULL").select(PART).distinct())
-
-    def flawed_rows(reader: Reader) -> DataFrame:
-        return reader.place(check_rows(reader), flawed)
-
-    readers = readers_for(inputs.narrowed_to(flawed.select(PAYLOAD), n_flawed), sources)
-    rows = materialize_each(inputs.spark, [partial(flawed_rows, reader) for reader in readers])
-    of_parts = causes.where("detail IS NOT NULL")
-    return _with_messages(union([of_parts, _of_rows(with_repeated_keys(rows), inputs.specs)]))
+    faults = verdicts.selectExpr("load_id", "inline(causes)").where("detail IS NOT NULL")
+    of_rows = "filter(causes, cause -> cause.detail IS NULL)"
+    parts = f"transform({of_rows}, cause -> struct(cause.source_name, cause.tab_name))"
+    flawed = verdicts.selectExpr("load_id", f"inline(array_distinct({parts}))")
+    rows = join_groups(checked.rows, flawed, PART, "left_semi")
+    return explain(_located(rows, checked.is_hot), faults, checked.sources)
 
 
 def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Check workbooks for tabs, headers, nulls, types, unit-aware ranges, units and keys."""
-    return validate(Workbooks(read_inputs(spark, folder))).drop("message")
+    return validate(Workbooks(read_inputs(spark, folder)))
 
 
 def validate_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Check system-of-record extracts for their header, nulls, types, ranges and keys."""
-    return validate(Extracts(read_inputs(spark, folder))).drop("tab_name", "message")
+    return validate(Extracts(read_inputs(spark, folder))).drop("tab_name")
 
 
 def validate_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Check catalog pulls for completeness, nulls, types, ranges and repeated rate ids."""
-    return validate(PagedCatalogs(read_inputs(spark, folder))).drop("tab_name", "message")
+    return validate(PagedCatalogs(read_inputs(spark, folder))).drop("tab_name")
 
 
 def validate_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Check fixed-width drops for length, shifted fields, nulls, ranges and repeated refs."""
-    return validate(FixedWidthDrops(read_inputs(spark, folder))).drop("tab_name", "message")
+    return validate(FixedWidthDrops(read_inputs(spark, folder))).drop("tab_name")
 
 
 def validate_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Check directory drops for header drift beyond the declared aliases, then fields and keys."""
-    return validate(DriftingFeeds(read_inputs(spark, folder))).drop("tab_name", "message")
+    return validate(DriftingFeeds(read_inputs(spark, folder))).drop("tab_name")
 
 
-def failing_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """List every finding of every load: validation, reconciliation and missing sources."""
-    inputs = read_inputs(spark, folder)
-    return list_findings(inputs, materialize(judge(inputs)))
+def explain_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell senders what was found, beside the bound, units, pattern or columns demanded."""
+    checked = check_payloads(read_inputs(spark, folder))
+    return list_findings(checked, judge_checked(checked))
 
 
-def _of_rows(rows: DataFrame, specs: Specs) -> DataFrame:
-    detail = f"""if(rule = '{REPEATED_KEY}',
-        coalesce(concat('the key "', key, '" is repeated'), 'other rows lack a key too'),
-        coalesce(concat('found "', get(texts, {position_of('rule')}), '"'), 'found nothing'))"""
-    return (
-        rows.selectExpr(*PART, "row_idx", "key", "texts", "explode(broken) AS rule")
-        .selectExpr(
-            *PART,
-            "row_idx",
-            f"{field_of('rule', specs)} AS field_name",
-            f"{check_of('rule')} AS check_name",
-            f"{detail} AS detail",
-        )
-    )
+def failing_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """List every finding of every load: validation, reconciliation and missing sources."""
+    return explain_findings(spark, folder).select(*FINDING, "message")
 
 
-def _with_messages(findings: DataFrame) -> DataFrame:
-    tab = "nullif(tab_name, '')"
-    place = f"concat('tab ', {tab}), concat('row ', row_idx), field_name"
-    return findings.selectExpr(
-        *PAYLOAD,
-        f"{tab} AS tab_name",
-        "row_idx",
-        "field_name",
-        "check_name",
-        f"concat_ws(':', check_name, source_name, concat_ws(', ', {place}, detail)) AS message",
+def _located(rows: DataFrame, is_hot: str | None) -> DataFrame:
+    """Checked rows with their `row_idx` and the key rule. One shuffle serves all but hot parts."""
+    rows = rows.select(*PART, "row_no", "key", "broken", "texts", "numbers")
+    is_repeated = f"count(*) OVER (PARTITION BY {', '.join(PART)}, key) > 1"
+    plain = number_rows(rows.where(f"NOT {is_hot or False}"), PART, is_hot=None).selectExpr(
+        "* EXCEPT (broken)",
+        f"if({is_repeated}, array_append(broken, '{REPEATED_KEY}'), broken) AS broken",
     )
+    if not is_hot:
+        return plain
+    return plain.unionByName(with_repeated_keys(number_rows(rows.where(is_hot), PART, is_hot)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.functions.sql import literal, one_of, percent
+from loadsluice.functions.sql import array, literal, one_of, percent, struct
 from loadsluice.functions.text import finite
 from loadsluice.sources import PART, Extracts, Inputs, read_inputs, readers_for
 from loadsluice.specs import SourceSpec, Specs, per_source
@@ -35,37 +35,38 @@ def shown_gap() -> str:
     return f"if({gap()} < {literal(NOISE_PCT)}, 0D, {gap()})"
 
 
-def extract_totals(inputs: Inputs) -> DataFrame:
+def extract_totals(inputs: Inputs, rows: DataFrame | None = None) -> DataFrame:
     """Each extract record as `PART` of the tab it vouches for, `row_no`, `month_no`, `sor_total`.
 
-    `is_expected` tells whether the workbook is meant to have such a tab.
+    `is_expected` tells whether the workbook is meant to have such a tab. The extracts are read from
+    `inputs` unless their parsed `rows` are given.
     """
-    workbooks = reconciled_sources(inputs.specs)
-    extracts = _extracts_of(inputs.specs)
-    served = per_source(
-        extracts,
-        lambda e: literal([w.source_name for w in workbooks if w.sor_source == e.source_name]),
-    )
-    is_expected = per_source(workbooks, lambda source: one_of("tab_name", source.expected_tabs))
-    return (
-        Extracts(inputs, extracts)
-        .rows.selectExpr(
-            "load_id",
-            f"explode({served}) AS workbook",
-            "text_1 AS tab_name",
-            "row_no",
-            f"{finite('number_2')} AS month_no",
-            f"{finite('number_3')} AS sor_total",
+    specs, workbooks = inputs.specs, reconciled_sources(inputs.specs)
+    rows = Extracts(inputs, _extracts_of(specs)).rows if rows is None else rows
+
+    def vouching(workbook: SourceSpec) -> str:
+        plant, month, total = specs.sor_positions(workbook)
+        return struct(
+            extract=literal(workbook.sor_source),
+            source_name=literal(workbook.source_name),
+            tab_name=f"text_{plant}",
+            month_no=finite(f"number_{month}") if month else "double(NULL)",
+            sor_total=finite(f"number_{total}"),
+            is_expected=f"{one_of(f'text_{plant}', workbook.expected_tabs)} IS TRUE",
         )
-        .withColumnRenamed("workbook", "source_name")
-        .selectExpr("*", f"{is_expected} IS TRUE AS is_expected")
+
+    for_each_workbook = f"inline({array(map(vouching, workbooks))})"
+    return (
+        rows.selectExpr("load_id", "row_no", "source_name AS sender", for_each_workbook)
+        .where("sender = extract")
+        .drop("sender", "extract")
     )
 
 
-def sor_totals(inputs: Inputs) -> DataFrame:
+def sor_totals(inputs: Inputs, rows: DataFrame | None = None) -> DataFrame:
     """The `sor_total` of each expected tab: that of the extract's last record for the plant."""
     last_total = F.expr("max_by(sor_total, row_no) AS sor_total")
-    return extract_totals(inputs).where("is_expected").groupBy(*PART).agg(last_total)
+    return extract_totals(inputs, rows).where("is_expected").groupBy(*PART).agg(last_total)
 
 
 def with_outcomes(parts: DataFrame, specs: Specs, tolerance_pct: float) -> DataFrame:

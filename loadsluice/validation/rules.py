@@ -37,21 +37,26 @@ def with_broken_rules(reader: Reader, rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *shared).selectExpr("*", broken)
 
 
-def check_rows(reader: Reader, all_texts: bool = False) -> DataFrame:
+def check_rows(reader: Reader, all_texts: bool = False, with_fields: bool = False) -> DataFrame:
     """Each of the reader's rows with its natural `key` and the list of rules it has `broken`.
 
-    `texts` holds what the row said, by rule position. To keep shuffles small it is null for rows
-    that broke no rule, unless `all_texts` are wanted.
+    `texts` holds what the row said, and `numbers` what was held against the bounds, by rule
+    position. To keep shuffles small they are null for rows that broke no rule, unless `all_texts`
+    are wanted. `with_fields` keeps each `text_<n>` and `number_<n>` too.
     """
     whole_row = "line_text" if reader.kind == FIXED_WIDTH else "NULL"
     texts = array([whole_row, *(f"text_{no}" for no in reader.positions)])
+    numbers = array(["NULL", *(f"bounded_{no}" for no in reader.positions)])
+    fields = (f"{sort}_{no}" for no in reader.positions for sort in ("text", "number"))
     return with_broken_rules(reader, reader.rows).selectExpr(
         *PART,
         "row_no",
         f"{per_source(reader.sources, _natural_key)} AS key",
         "broken",
         f"if({literal(all_texts)} OR size(broken) > 0, {texts}, NULL) AS texts",
+        f"if(size(broken) > 0, {numbers}, NULL) AS numbers",
         "canonical",
+        *(fields if with_fields else ()),
     )
 
 

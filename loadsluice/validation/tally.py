@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 from loadsluice.functions.sql import struct
 from loadsluice.session import materialize_each, union
 from loadsluice.sources import PART, Reader
+from loadsluice.specs import SourceSpec
+from loadsluice.validation.checked import Checked
 from loadsluice.validation.rules import REPEATED_KEY, check_of, check_rows, field_of
 
 
@@ -21,6 +22,8 @@ def cause(
     n_findings: str = "1",
     source_name: str = "source_name",
     tab_name: str = "tab_name",
+    bound: str = "NULL",
+    measured: str = "NULL",
 ) -> str:
     """A struct for the findings of one check on one field of one part; arguments are expressions.
 
@@ -33,6 +36,8 @@ def cause(
         check_name=check_name,
         detail=f"string({detail})",
         n_findings=f"bigint({n_findings})",
+        bound=f"double({bound})",
+        measured=f"double({measured})",
     )
 
 
@@ -49,8 +54,17 @@ def tally_parts(readers: list[Reader], *more: Callable[[], DataFrame]) -> DataFr
     the load is.
     """
     sources = [source for reader in readers for source in reader.sources]
-    builders = [*(partial(_facts_of, reader) for reader in readers), *more]
+    builders = [*(lambda r=reader: _facts(check_rows(r), r.parts()) for reader in readers), *more]
     facts = materialize_each(readers[0].inputs.spark, builders) if builders[1:] else builders[0]()
+    return _tally(facts, sources)
+
+
+def tally_checked(checked: Checked, *more: DataFrame) -> DataFrame:
+    """Like `tally_parts`, for payloads that have been checked already."""
+    return _tally(union([_facts(checked.rows, checked.parts), *more]), checked.sources)
+
+
+def _tally(facts: DataFrame, sources: list[SourceSpec]) -> DataFrame:
     of_rows = cause(
         check_of("broken.rule"), field_name=field_of("broken.rule", sources), n_findings="broken.n"
     )
@@ -79,15 +93,14 @@ def tally_parts(readers: list[Reader], *more: Callable[[], DataFrame]) -> DataFr
     )
 
 
-def _facts_of(reader: Reader) -> DataFrame:
-    """The reader's parts, and per part and rule the `n` rows that break it.
+def _facts(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """The `parts`, and per part and rule the `n` checked `rows` that break it.
 
     Each row is counted once under each rule that it breaks, and once under its key, with a null
     rule. That count also gives the part's totals. A hot key collapses before the shuffle.
     """
     counts = (
-        check_rows(reader)
-        .selectExpr(*PART, "key", "canonical", "explode(array_append(broken, NULL)) AS rule")
+        rows.selectExpr(*PART, "key", "canonical", "explode(array_append(broken, NULL)) AS rule")
         .groupBy(*PART, "rule", F.expr("if(rule IS NULL, key, NULL) AS key"))
         .agg(F.expr("count(*) AS n"), F.expr("sum(canonical) AS total"))
         .groupBy(*PART, F.expr(f"coalesce(rule, '{REPEATED_KEY}') AS rule"))
@@ -98,4 +111,4 @@ def _facts_of(reader: Reader) -> DataFrame:
             F.expr("double(NULL) AS sor_total"),
         )
     )
-    return union([counts, reader.parts()])
+    return union([counts, parts])

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import literal
+from loadsluice.functions.text import finite
+from loadsluice.session import concurrently, materialize
 from loadsluice.sources import Inputs, readers_for
 from loadsluice.sources.loads import LOAD
+from loadsluice.specs import CSV
+from loadsluice.validation.checked import Checked
+from loadsluice.validation.explanations import shown
 from loadsluice.validation.reconcile import (
     TOLERANCE_PCT,
     gap,
@@ -15,26 +20,40 @@ from loadsluice.validation.reconcile import (
     sor_totals,
     with_outcomes,
 )
-from loadsluice.validation.tally import cause, count_findings, tally_parts
+from loadsluice.validation.tally import cause, count_findings, tally_checked, tally_parts
 
 
-def judge(
-    inputs: Inputs, tolerance_pct: float = TOLERANCE_PCT, unreadable: DataFrame | None = None
-) -> DataFrame:
+def judge(inputs: Inputs, tolerance_pct: float = TOLERANCE_PCT) -> DataFrame:
     """One verdict per load: `LOAD`, `published`, `n_sources`, `n_failing`, `failed` and `causes`.
 
     Each source is validated by the rules of its kind; then the workbooks that passed are reconciled
-    with the extracts that passed. A source that never arrived is a finding too. `unreadable` adds
-    parts, with their faults, for files that arrived but couldn't be parsed.
+    with the extracts that passed. A source that never arrived is a finding too. Only counts are
+    kept of the rows, so this suits jobs that need nothing but the verdicts.
     """
-    facts = [lambda: sor_totals(inputs)] if reconciled_sources(inputs.specs) else []
-    facts += [] if unreadable is None else [lambda: unreadable]
-    parts = with_outcomes(tally_parts(readers_for(inputs), *facts), inputs.specs, tolerance_pct)
+    totals = [lambda: sor_totals(inputs)] if reconciled_sources(inputs.specs) else []
+    return _verdicts(inputs, tally_parts(readers_for(inputs), *totals), tolerance_pct)
 
+
+def judge_checked(checked: Checked, tolerance_pct: float = TOLERANCE_PCT) -> DataFrame:
+    """The verdicts of `judge`, materialized, for payloads that have been checked already."""
+    inputs = checked.inputs
+    totals = [sor_totals(inputs, checked.by_kind[CSV])] if reconciled_sources(inputs.specs) else []
+    # Whatever follows the verdicts needs to know the hot parts, so they are measured meanwhile.
+    verdicts, _ = concurrently(inputs.spark, [
+        lambda: materialize(_verdicts(inputs, tally_checked(checked, *totals), tolerance_pct)),
+        lambda: checked.is_hot,
+    ])
+    return verdicts
+
+
+def _verdicts(inputs: Inputs, tallied: DataFrame, tolerance_pct: float) -> DataFrame:
+    parts = with_outcomes(tallied, inputs.specs, tolerance_pct)
+    wording = "the total %.3f is %.3f%% off the %.3f in the system of record, but %s%% is allowed"
     mismatch = cause(
         "'reconciliation_mismatch'",
-        f"""format_string('the total %.3f is %.3f%% off the %.3f in the system of record',
-            sheet_total, {gap()}, sor_total)""",
+        f"format_string('{wording}', sheet_total, {gap()}, sor_total, '{shown(tolerance_pct)}')",
+        bound=literal(float(tolerance_pct)),
+        measured=finite(gap()),
     )
     found = parts.groupBy("load_id").agg(
         F.expr("collect_set(source_name) AS arrived"),

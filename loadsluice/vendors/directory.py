@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadsluice.functions.text import is_blank
 from loadsluice.operators.components import connected_components
-from loadsluice.operators.spread import by_hash, spread_join
+from loadsluice.operators.spread import by_hash, salted_join, spread_join
 from loadsluice.session import materialize, scratch_folder, union
 from loadsluice.sources import Inputs, read_inputs
 from loadsluice.sources.loads import FIRST_YEAR_END, opened_before
@@ -108,7 +108,7 @@ def vendor_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = connected_components(links.select("tax_id", "smallest")).toDF("tax_id", "component")
 
     def with_group(rows: DataFrame) -> DataFrame:
-        joined = rows.where("tax_id IS NOT NULL").join(groups, "tax_id", "left")
+        joined = salted_join(rows.where("tax_id IS NOT NULL"), groups, ["tax_id"], "left")
         return joined.selectExpr("*", "coalesce(component, tax_id) AS group_tax_id")
 
     sizes = with_group(ever_had).groupBy("group_tax_id").agg(

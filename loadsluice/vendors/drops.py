@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsluice.session import materialize, union
+from loadsluice.operators.pruning import key_filters
+from loadsluice.session import materialize, own_scratch, union
 from loadsluice.sources import Inputs, Reader, readers_for
 from loadsluice.sources.loads import LOAD, newest_loads, undecided
 from loadsluice.store import Store, Table
@@ -71,16 +72,19 @@ class MergedFeed:
     def upsert(self, inputs: Inputs, output: str) -> Store:
         """Merge the drops that aren't logged yet into the stored table; only their keys change."""
         store = Store(inputs.spark, output)
-        if pending := undecided(inputs, store.read(self.drop_log)):
-            reader = reader_of(pending, self.source_name)
-            drops = judge_drops(reader)
-            new = self._entries(reader, drops).selectExpr("*", "true AS touched")
-            merged = self._combine(union([store.read(self.table), new]), "any(touched) AS touched")
-            store.write({self.table: merged.where("touched"), self.drop_log: drops})
+        with own_scratch(inputs.spark):
+            if pending := undecided(inputs, store.read(self.drop_log)):
+                reader = reader_of(pending, self.source_name)
+                drops = judge_drops(reader)
+                new = materialize(self._combine(self._entries(reader, drops)))
+                stored = store.read(self.table).where(*key_filters(drops, "division_id"))
+                touched = stored.join(new, list(self.table.key), "left_semi")
+                merged = self._combine(union([touched, new]))
+                store.write({self.table: merged, self.drop_log: drops})
         return store
 
     def _entries(self, reader: Reader, drops: DataFrame) -> DataFrame:
         return reader.records(drops.where("accepted"), numbered=False).selectExpr(*self.entry)
 
-    def _combine(self, entries: DataFrame, *more: str) -> DataFrame:
-        return entries.groupBy(*self.table.key).agg(*map(F.expr, self.combined + more))
+    def _combine(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(*self.table.key).agg(*map(F.expr, self.combined))

@@ -5,12 +5,12 @@ Each is a function of `Data` that is named like its query and gives tuples in it
 
 from __future__ import annotations
 
-from tests.brute_force import gate, parsing, quality, reports, streams, vendors
+from tests.brute_force import gate, parsing, quality, reports, revisions, streams, vendors
 from tests.brute_force.data import Data
 
 __all__ = ["Data", "expected_rows", "has_brute_force"]
 
-_MODULES = (parsing, gate, reports, quality, vendors, streams)
+_MODULES = (parsing, gate, revisions, reports, quality, vendors, streams)
 
 
 def has_brute_force(query_name: str) -> bool:

@@ -22,6 +22,8 @@ DIRECTORY = "vendor_directory_feed"
 class Data:
     """Each table is an attribute that holds a list of rows."""
 
+    tolerance_pct = 1
+
     def __init__(self, folder: str):
         self.folder = folder
         self.load = {load.load_id: load for load in self.loads}

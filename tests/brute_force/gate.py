@@ -169,7 +169,7 @@ def reconcile_totals(data):
             elif pct is None:
                 outcome = "no_total" if theirs is None else "zero_total"
             else:
-                outcome = "mismatch" if pct > 1 else "match"
+                outcome = "mismatch" if pct > data.tolerance_pct else "match"
             shown = 0.0 if pct is not None and pct < 1e-6 else pct
             yield Comparison(load_id, source, plant, ours, theirs, shown, outcome)
 
@@ -190,6 +190,35 @@ def failing_checks(data):
                 yield Finding(load_id, source, None, None, None, "missing_source")
 
 
+def explain_findings(data):
+    raws = {(*tab_of(raw), raw.row_idx): raw for raw in parsing.all_texts(data)}
+    gaps = {tab_of(tab): tab.pct_diff for tab in reconcile_totals(data)}
+    for finding in failing_checks(data):
+        spec, units = data.spec[finding.source_name], data.units[finding.source_name]
+        fields = {field.field_name: field for field in data.fields[spec.source_name]}
+        raw, field = raws.get(finding[:4]), fields.get(finding.field_name)
+        found = bound = measured = expected = None
+        if raw and field:
+            found = parsing.slice_of(field, raw.line) if raw.line else raw.texts[field.field_no - 1]
+        match finding.check_name:
+            case "out_of_range_value":
+                is_converted = spec.unit_field and field.field_no == 4
+                amount = number(found) * (units.get(raw.texts[4], 1) if is_converted else 1)
+                bound = field.min_value if amount < field.min_value else field.max_value
+                measured = amount if math.isfinite(amount) else None
+            case "fixed_width_field_misaligned" if field:
+                expected = [field.slice_pattern]
+            case "fixed_width_field_misaligned":
+                bound, measured = float(spec.record_length), float(len(raw.line))
+            case "reconciliation_mismatch":
+                bound, measured = 1.0, gaps[tab_of(finding)]
+            case "unexpected_unit_value":
+                expected = sorted(units)
+            case "merged_header_misaligned":
+                expected = spec.expected_columns
+        yield *finding, found, bound, measured, expected
+
+
 @cache
 def findings_by_load(data) -> dict[int, list[Finding]]:
     return {load_id: [] for load_id in data.load} | grouped(failing_checks(data), "load_id")
@@ -226,11 +255,11 @@ def landing_folder_scan(data):
     return [(*drop, size, n_records[drop], n_failing[drop]) for drop, size in n_bytes.items()]
 
 
-def xlsx_file_gate(data):
+def xlsx_file_gate(data, read=parsing.read_xlsx):
     drafts = copy.copy(data)
     drafts.sheet_tabs, drafts.sheet_rows = [], []
     bounds = ("min_row", "min_col", "max_row", "max_col")
-    opened = {file.file_id: parsing.read_xlsx(file.file_bytes) for file in data.workbook_files}
+    opened = {file.file_id: read(file.file_bytes) for file in data.workbook_files}
     for file in data.workbook_files:
         for name, (cells, merges) in (opened[file.file_id] or {}).items():
             tab = {"load_id": file.file_id, "source_name": file.source_name, "tab_name": name}

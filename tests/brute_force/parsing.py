@@ -151,7 +151,7 @@ def claim_records(data):
 
 def usable_page(request) -> dict | None:
     try:
-        page = json.loads(request.body_text or "", parse_constant=int)
+        page = json.loads(request.body_text or "", parse_float=str, parse_constant=int)
     except ValueError:
         return None
     is_page = isinstance(page, dict) and isinstance(page.get("records"), list)

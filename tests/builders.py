@@ -252,8 +252,8 @@ def spec_rows() -> dict[str, list[dict]]:
     return tables
 
 
-def xlsx(sheets: dict[str, str], shared: list[str] = ()) -> bytes:
-    """A workbook from the XML inside each worksheet and shared string. Files count backward."""
+def xlsx(sheets: dict[str, str], shared: list[str] = (), styles: str = "") -> bytes:
+    """A workbook from the XML inside its sheets, strings and styles. Files count backward."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
@@ -271,8 +271,10 @@ def xlsx(sheets: dict[str, str], shared: list[str] = ()) -> bytes:
         "_rels/.rels": links({"xl/workbook.xml": "officeDocument"}),
         "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": links(
-            dict.fromkeys(files, "worksheet") | {"/xl/sharedStrings.xml": "sharedStrings"}
+            dict.fromkeys(files, "worksheet")
+            | {"/xl/sharedStrings.xml": "sharedStrings", "styles.xml": "styles"}
         ),
+        "xl/styles.xml": f"<styleSheet {main}>{styles}</styleSheet>",
         "xl/sharedStrings.xml": f"<sst {main}>{''.join(f'<si>{s}</si>' for s in shared)}</sst>",
     }
     for file, xml in zip(files, sheets.values()):

@@ -165,6 +165,13 @@ CASES = {
     "cut body": body(page([rate(1)])[:-1], PULL),
     "text after the body": body(page([]) + "}", PULL),
     "null body": body(None, PULL),
+    "a member after the body": body(page([]) + ', "x": 1', PULL),
+    "a second body": body(page([]) + page([]), PULL),
+    "a body that closes twice": body('{"records":[]}, "whole": true} junk', PULL),
+    "ids that differ by a zero": body(
+        page([rate(1), rate(2)]).replace('"R-1"', "1.10").replace('"R-2"', "1.1")
+    ),
+    "key given twice": body(page([rate(1), 7]).replace('{"r', '{"cycle": "x", "r'), *[NULL] * 6),
     "body in a list": body(f"[{page([])}]", PULL),
     "single quotes": body("{'records': []}", PULL),
     "cursor as text": pull([(0, 200, page([], "10")), (10, 200, page([]))], PULL),

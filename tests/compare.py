@@ -7,8 +7,10 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tests.brute_force import Data, expected_rows
+from tests.columns import COLUMNS
 
 # The wording of these columns is free, so they have tests of their own.
 FREE_TEXT_COLUMNS = ("message", "explanation", "signature", "last_content_hash")
@@ -27,7 +29,12 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"surplus {actual[n:][:3]}, lacking {expected[n:][:3]}"
 
 
+def assert_columns(df: DataFrame, query_name: str) -> None:
+    assert df.schema.simpleString() == StructType.fromDDL(COLUMNS[query_name]).simpleString()
+
+
 def assert_matches_brute_force(df: DataFrame, query_name: str, data: Data) -> None:
+    assert_columns(df, query_name)
     assert_rows(df.drop(*FREE_TEXT_COLUMNS), expected_rows(query_name, data))
 
 

@@ -68,4 +68,6 @@ def odd(spark, tmp_path_factory) -> Built:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The smallest of the generated sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from loadsluice.catalog import batch_jobs
+from loadsluice.operators import spread
 from loadsluice.operators.chains import SHORT_CHAIN_ROWS
-from loadsluice.operators.spread import BLOCK_ROWS
 from tests.brute_force import Data
 from tests.brute_force.data import SHIPMENTS
 from tests.builders import Tables, claim, page, rate
@@ -16,14 +16,16 @@ from tests.side_by_side import side_by_side
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory) -> Data:
-    """A third of the bulk load's rows, lines and rates share one key."""
+    """A third of the bulk load's rows, lines and rates share one key. One tab is very sparse."""
     tables = Tables()
     tables.add_load(cycle_no=0)
     bulk = tables.add_load(cycle_no=1)
     bulk.tabs[SHIPMENTS, "IT"].rows = [
         [f"A{no}" if no % 3 else None, "IT", "1", str(no % 977 - 1), "kg"] if no % 50 else []
-        for no in range(3 * BLOCK_ROWS)
+        for no in range(3 * spread.BLOCK_ROWS)
     ]
+    bulk.tabs[SHIPMENTS, "NL"].rows = bulk.tabs[SHIPMENTS, "IT"].rows[:5000]
+    bulk.tabs[SHIPMENTS, "NL"].spacing = 10**12
     bulk.lines = [claim(no if no % 3 else 0) for no in range(300)]
     cursors = [10 * no for no in range(SHORT_CHAIN_ROWS + 1)]
     bulk.responses = [
@@ -36,7 +38,9 @@ def data(spark, tmp_path_factory) -> Data:
 @pytest.fixture(scope="module")
 def runs(request, spark, data):
     jobs = batch_jobs()
-    return side_by_side(request, lambda name: jobs[name](spark, data.folder))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spread, "MAX_WINDOW_ROWS", 200)
+        return side_by_side(request, lambda name: jobs[name](spark, data.folder))
 
 
 @pytest.mark.parametrize(

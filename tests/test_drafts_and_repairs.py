@@ -37,7 +37,7 @@ def test_the_draft_recovers_the_specs_despite_some_broken_loads(spark, tmp_path)
         draft, spec = drafts[field.source_name, field.field_no], truth.spec[field.source_name]
         assert draft.source_kind == spec.source_kind
         assert draft.field_name in (field.field_name, f"field_{field.field_no}")
-        assert draft.is_key == (field.field_name == spec.natural_key[0])
+        assert draft.is_key == (field.field_name in spec.natural_key)
         for rule in "dtype", "is_nullable", "is_required", "slice_start", "slice_length", "aliases":
             assert draft[rule] == getattr(field, rule), (field.field_name, rule)
     assert (drafts[SHIPMENTS, 4].min_value, drafts[SHIPMENTS, 4].max_value) == (0, 100)
@@ -45,6 +45,25 @@ def test_the_draft_recovers_the_specs_despite_some_broken_loads(spark, tmp_path)
     assert not regex.fullmatch(drafts[CLAIMS, 1].pattern, "LM-000001V")
 
 
+def test_the_draft_finds_a_two_field_key_keeps_blank_columns_and_ignores_damage(spark, tmp_path):
+    tables = Tables()
+    for no in range(4):
+        records = [f"{'AB'[i % 2]},S{i // 2},{i % 30 + 1}," for i in range(60)]
+        # A made-up slip in every file, which must not widen the bounds.
+        records.append(f"C,S{no},-5000,")
+        tables.add_load().files["stock"] = "\n".join(["site,sku,qty,note", *records])
+    drafts = infer_source_spec(spark, tables.write(tmp_path)).where("source_name = 'stock'")
+    assert_rows(
+        drafts.select("field_name", "is_key", "is_nullable", "min_value", "max_value"),
+        [
+            ("site", True, False, None, None),
+            ("sku", True, False, None, None),
+            ("qty", False, False, 0.0, 100.0),
+            ("note", False, True, None, None),
+        ],
+    )
+
+
 def test_repairs_restore_the_records_that_were_damaged(spark, tmp_path):
     # All damage here is made up for the test.
     tables = Tables()

@@ -5,9 +5,15 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PythonException
+
+from loadsluice.operators.flat_map import batched_by_size
 from loadsluice.plans.landed import gate_landing_folder, scan_landing_folder
 from loadsluice.plans.uploads import FILE_QUARANTINE, file_records_table, run_upload_gate
+from loadsluice.session import materialize
 from loadsluice.sources import FixedWidthDrops, landing, read_inputs
+from loadsluice.sources.signatures import sign_payloads
 from loadsluice.sources.xlsx import xlsx_cells
 from loadsluice.specs import Specs
 from tests.brute_force import expected_rows
@@ -21,11 +27,13 @@ from tests.builders import (
     Load,
     Tables,
     claim,
+    rate,
     sheet_xml,
+    sound_tab,
     spec_rows,
     xlsx,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 SPECS = Specs.from_rows(*spec_rows().values())
 
@@ -138,3 +146,71 @@ def test_a_file_of_lines_read_in_pieces_keeps_every_line_in_order(spark, tmp_pat
     folder = landing.LandingFolder(spark, str(tmp_path), Specs([SPECS[CLAIMS]]))
     records = FixedWidthDrops(folder.read(folder.files()).inputs).records()
     assert_rows(records.select("row_idx", "line_text"), list(enumerate(lines)))
+
+
+def test_the_size_of_the_pieces_changes_no_payload(spark, tmp_path, monkeypatch):
+    vendors = (f'V{no},"Line\r\n""{no}"", and more",T,ACTIVE,1,\r\n' for no in range(40))
+    directory = f"\ufeff{DIRECTORY_HEADER}\n{''.join(vendors)}"
+    (land(tmp_path, 1) / f"{DIRECTORY}.csv").write_bytes(directory.encode())
+    (land(tmp_path, 2) / f"{WMS}.csv").write_bytes(b"a,b\n" * 10_000 + b"\xff")
+
+    def read() -> tuple[list, list]:
+        folder = landing.LandingFolder(spark, str(tmp_path), SPECS)
+        landed = folder.read(materialize(folder.files()))
+        return sorted(rows_of(sign_payloads(landed.inputs))), rows_of(landed.unreadable)
+
+    whole = read()
+    monkeypatch.setattr(landing, "PIECE_BYTES", 100)
+    assert read() == whole and len(whole[0]) == 17
+
+
+def test_batches_are_bounded_by_bytes():
+    batches = batched_by_size(["ab", "c", "defgh", "i"], len, 3)
+    assert list(batches) == [["ab", "c"], ["defgh"], ["i"]]
+
+
+def test_a_catalog_may_land_as_a_plain_array(spark, tmp_path):
+    dump = json.dumps([rate(no) for no in range(700)])
+    for load_id, text in enumerate([dump, "[]", dump[:-1], dump * 2, json.dumps([rate(1)] * 2)]):
+        folder = tmp_path / f"landing/load_id={load_id}"
+        folder.mkdir(parents=True)
+        manifest = {"division_id": 1, "cycle_no": load_id, "opened_at": "2024-06-01T00:00:00Z"}
+        (folder / "manifest.json").write_text(json.dumps(manifest))
+        (folder / f"{RATES}.json").write_text(text)
+    specs = Specs([SPECS[RATES]])
+    verdicts = gate_landing_folder(spark, f"{tmp_path}/landing", f"{tmp_path}/output", specs)
+    failed = [[], [], *[[f"unreadable_file:{RATES}"]] * 2, [f"duplicate_natural_key:{RATES}"]]
+    assert_rows(verdicts.select("load_id", "failed"), enumerate(failed))
+    stored = spark.read.parquet(f"{tmp_path}/output/records/{RATES}").select("row_idx", "rate_id")
+    assert_rows(stored, [(no, f"R-{no}") for no in range(700)])
+
+
+def test_a_file_that_cannot_be_fetched_fails_the_job_and_not_its_load(spark, tmp_path):
+    workbook = land(tmp_path, 1) / f"{SHIPMENTS}.xlsx"
+    folder = landing.LandingFolder(spark, str(tmp_path), SPECS)
+    files = materialize(folder.files())
+    workbook.unlink()
+    with pytest.raises(PythonException, match="StorageFailure"):
+        folder.read(files)
+
+
+def test_a_date_is_no_quantity(spark, tmp_path):
+    styles = """<numFmts><numFmt numFmtId="164" formatCode="[h]:mm"/>
+        <numFmt numFmtId="165" formatCode="[Red]0.0\\s &quot;days&quot;"/></numFmts>
+        <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>
+        <xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
+    rows = [[f"K{no}", "IT", "1", f"#{no}", "kg"] for no in range(4)]
+    xml = sheet_xml(sound_tab(SHIPMENTS, rows))
+    for no in range(4):
+        xml = xml.replace(f't="inlineStr"><is><t>#{no}</t></is>', f's="{no}"><v>45000.5</v>')
+    tables = Tables()
+    tables.upload(SHIPMENTS, xlsx({"IT": xml}, styles=styles))
+    folder = tables.write(tmp_path / "input")
+    store = run_upload_gate(read_inputs(spark, folder), f"{tmp_path}/output")
+    findings = store.read(FILE_QUARANTINE)
+    assert_rows(
+        findings.where("message LIKE '%2023-03-15 12:00%'").select("row_idx", "check_name"),
+        [(1, "type_mismatch"), (2, "type_mismatch")],
+    )
+    numbers = xlsx_cells(spark, folder).where("cell_type = 'number'").select("cell_text")
+    assert_rows(numbers, [("45000.5",)] * 4)

@@ -7,24 +7,31 @@ from pathlib import Path
 
 import pytest
 
+from loadsluice.operators import spread
 from loadsluice.plans.gate import run_gate
 from loadsluice.plans.lakehouse import Lakehouse
 from loadsluice.plans.publish import control_totals
-from loadsluice.sources import read_inputs, tables
+from loadsluice.sources import read_inputs
 from loadsluice.sources.loads import FIRST_YEAR_END, opened_before
+from loadsluice.sources.tables import PAYLOAD_TABLES
+from loadsluice.specs import EXCEL
+from loadsluice.validation.checked import check_payloads
+from loadsluice.validation.verdicts import judge_checked
 from tests.brute_force import gate
 from tests.brute_force.data import SHIPMENTS, grouped
+from tests.builders import Tables
 from tests.cases import CASES
 from tests.compare import assert_matches_brute_force, assert_rows
 
 
 @pytest.fixture(scope="module")
 def lakehouse(spark, odd, tmp_path_factory) -> Lakehouse:
-    """The odd tables gated in two runs, the first as if it had too many loads to broadcast."""
+    """The odd tables gated in two runs, the first as if its loads were many and huge."""
     inputs, output = read_inputs(spark, odd.folder), str(tmp_path_factory.mktemp("gate"))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
-        run_gate(opened_before(inputs, FIRST_YEAR_END), output)
+        patch.setattr(spread, "MAX_BROADCAST_ROWS", 0)
+        patch.setattr(spread, "MAX_WINDOW_ROWS", 6)
+        run_gate(opened_before(inputs, FIRST_YEAR_END), output, shards=2)
     return run_gate(inputs, output)
 
 
@@ -55,9 +62,11 @@ def test_each_defect_is_named_and_nothing_harmless_is_held(outcomes, name):
         ("swapped labels", '"Shipment: Unit","Shipment: Quantity"] instead of'),
         ("unit slip", "tab IT, the total 150.000 is 57.299% off the 95.360"),
         ("lost page", "broken at cursor 10"),
+        ("rate too high", 'found "500.01", but it must be at least 0 and at most 500'),
+        ("unknown unit", "but it must be kg or lb"),
     ],
 )
-def test_messages_name_the_place_and_the_value(outcomes, name, detail):
+def test_messages_name_the_place_the_value_and_the_rule(outcomes, name, detail):
     assert any(detail in finding.message for finding in outcomes[name][1])
 
 
@@ -68,8 +77,8 @@ def test_the_stored_tables_are_whole(lakehouse, odd):
 
 def test_no_row_of_a_held_load_is_written(spark, lakehouse, odd):
     published = {load.load_id for load in gate.published(odd.data)}
-    for kind in lakehouse.specs.kinds:
-        on_disk = spark.read.parquet(f"{lakehouse.store.root}/records/{kind}").select("load_id")
+    for name in lakehouse.specs.names:
+        on_disk = spark.read.parquet(f"{lakehouse.store.root}/records/{name}").select("load_id")
         assert {row.load_id for row in on_disk.distinct().collect()} <= published
 
 
@@ -79,17 +88,48 @@ def test_a_rerun_writes_nothing(spark, lakehouse, odd):
     assert set(Path(lakehouse.store.root).rglob("*")) == before
 
 
+def test_the_committed_folders_hold_live_rows_only(spark, lakehouse, odd):
+    folders = lakehouse.folders(SHIPMENTS)
+    live = [row[3:5] for row in gate.publish_lakehouse(odd.data) if row[2] == SHIPMENTS and row[4]]
+    assert_rows(spark.read.parquet(*folders).groupBy("load_id").count(), live)
+    first = set(lakehouse.as_of(1).folders(SHIPMENTS))
+    assert first & set(folders) and first - set(folders)
+
+
 def test_compaction_keeps_what_readers_see_and_they_open_only_their_cycles(
-    lakehouse, odd, tmp_path
+    spark, lakehouse, odd, tmp_path, capsys
 ):
-    compacted = lakehouse.compact_into(str(tmp_path))
+    compacted = Lakehouse(spark, lakehouse.store.compact_into(str(tmp_path)).root, lakehouse.specs)
     assert_matches_brute_force(control_totals(compacted), "publish_lakehouse", odd.data)
-    assert compacted.history("excel").count() < lakehouse.history("excel").count()
+    assert_matches_brute_force(compacted.quarantine(), "failing_checks", odd.data)
+    new, old = (f"{each.store.root}/records/{SHIPMENTS}" for each in (compacted, lakehouse))
+    n_live = lakehouse.read(SHIPMENTS).count()
+    assert spark.read.parquet(new).count() == n_live < spark.read.parquet(old).count()
     with pytest.raises(ValueError, match="in use"):
-        lakehouse.compact_into(str(tmp_path))
+        lakehouse.store.compact_into(str(tmp_path))
 
     # Made-up damage to another cycle, which a reader would stumble over if it opened the files.
-    for file in tmp_path.glob("records/excel/*/cycle_no=0/*/*.parquet"):
-        file.write_bytes(b"not Parquet")
+    next(Path(new).glob("*/cycle_no=0/*/*.parquet")).write_bytes(b"not Parquet")
     quarter = compacted.read(SHIPMENTS, range(9, 12)).select("load_id", "tab_name", "row_no")
     assert_rows(quarter, [row[:3] for row in gate.read_published_quarter(odd.data)])
+    quarter.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_payloads_are_parsed_once_and_a_partial_run_cannot_commit(spark, tmp_path):
+    tables = Tables()
+    tables.add_load(cycle_no=0)
+    CASES["rate too high"].change(tables.add_load(cycle_no=1))
+    inputs = read_inputs(spark, tables.write(tmp_path / "input"))
+    settings, checked = spark.conf.getAll, check_payloads(inputs)
+    # Made-up damage, which any second look at the raw tables would stumble over.
+    for table in PAYLOAD_TABLES:
+        (tmp_path / f"input/{table}.parquet").write_bytes(b"not Parquet")
+
+    verdicts = judge_checked(checked)
+    lakehouse = Lakehouse(spark, str(tmp_path / "output"), inputs.specs)
+    with pytest.raises(RuntimeError, match="has not written"):
+        lakehouse.commit(lakehouse.stage(checked, verdicts, inputs.specs.of_kind(EXCEL)), verdicts)
+    lakehouse.commit(lakehouse.stage(checked, verdicts), verdicts)
+    assert (lakehouse.read(SHIPMENTS).count(), lakehouse.quarantine().count()) == (18, 1)
+    assert spark.conf.getAll == settings

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from loadsluice.plans.audit import read_audit, run_audit
 from loadsluice.plans.gated_increment import DECISIONS, run_gated_increment
 from loadsluice.plans.ingest import INGEST_LOG, WATERMARKS, run_ingest
 from loadsluice.sources import read_inputs
 from loadsluice.sources.loads import FIRST_YEAR_END, opened_before
 from loadsluice.sources.signatures import sign_payloads
+from loadsluice.sources.tables import PAYLOAD_TABLES, SCHEMAS
 from loadsluice.vendors.directory import VENDOR_MASTER, read_vendor_master
 from tests.brute_force.data import DOWNTIME
 from tests.brute_force.parsing import contents
@@ -22,7 +25,7 @@ def test_ingest_in_runs_keeps_marks_and_signatures(spark, odd, tmp_path):
     run_ingest(inputs, str(tmp_path))
     store = run_ingest(inputs, str(tmp_path))
 
-    assert len(store.committed_runs()) == 2
+    assert store.n_runs() == 2
     assert_matches_brute_force(store.read(INGEST_LOG), "incremental_ingest", odd.data)
     assert_matches_brute_force(store.read(WATERMARKS), "watermark_upsert", odd.data)
     signatures = {(p.load_id, p.source_name): p.signature for p in sign_payloads(inputs).collect()}
@@ -31,6 +34,28 @@ def test_ingest_in_runs_keeps_marks_and_signatures(spark, odd, tmp_path):
         assert mark.last_content_hash == signatures.get((mark.last_load_id, mark.source_name))
 
 
+def spoil_rows(file: Path) -> None:
+    """Made-up damage to all of a Parquet file but its footer: it can be skipped, but not read."""
+    content = file.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+
+
+def test_a_small_run_reads_no_payload_row_of_earlier_runs(spark, tmp_path):
+    for no, load_id in enumerate([50, 70, 60]):
+        tables = Tables()
+        tables.add_load(cycle_no=no).load_id = load_id
+        inputs = read_inputs(spark, tables.write(tmp_path / f"batch{no}"))
+        history = {
+            table: spark.read.schema(SCHEMAS[table]).parquet(f"{tmp_path}/batch*/{table}.parquet")
+            for table in PAYLOAD_TABLES
+        }
+        store = run_ingest(inputs.with_tables(**history), str(tmp_path / "output"))
+        for table in PAYLOAD_TABLES:
+            spoil_rows(tmp_path / f"batch{no}/{table}.parquet")
+    assert store.read(INGEST_LOG).where("rows_new > 0").count() == 3 * 9
+
+
 def test_the_gated_increment_goes_on_from_its_stored_marks(spark, odd, tmp_path):
     inputs = read_inputs(spark, odd.folder)
     run_gated_increment(opened_before(inputs, FIRST_YEAR_END), str(tmp_path))
@@ -38,7 +63,7 @@ def test_the_gated_increment_goes_on_from_its_stored_marks(spark, odd, tmp_path)
     decisions = lakehouse.store.read(DECISIONS)
 
     assert_matches_brute_force(decisions, "gated_incremental_load", odd.data)
-    written = {"published": lakehouse.history("excel"), "held": lakehouse.quarantine()}
+    written = {"published": lakehouse.read(DOWNTIME), "held": lakehouse.quarantine()}
     for result, stored in written.items():
         assert_rows(stored.join(decisions, "load_id").select("result").distinct(), [(result,)])
 

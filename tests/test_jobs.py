@@ -12,7 +12,7 @@ from loadsluice.catalog import batch_jobs
 from loadsluice.sources.tables import SCHEMAS
 from tests import accuracy
 from tests.brute_force import expected_rows, has_brute_force
-from tests.compare import assert_matches_brute_force, assert_rows, rows_of
+from tests.compare import assert_columns, assert_matches_brute_force, assert_rows, rows_of
 from tests.side_by_side import side_by_side
 
 JOBS = batch_jobs()
@@ -34,20 +34,25 @@ def test_matches_brute_force(runs, odd, name):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(accuracy, name)])
 def test_estimates_within_bounds(runs, odd, name):
+    assert_columns(runs[name].result(), name)
     rows = rows_of(runs[name].result())
     assert rows
     getattr(accuracy, name)(rows, odd.data)
 
 
+@pytest.mark.parametrize("tables", ["odd", "sample"])
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
-def test_matches_sql(spark, odd, sample_folder, name):
-    for folder in odd.folder, sample_folder:
-        with duckdb.connect() as database:
-            for table in SCHEMAS:
-                database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-            expected = database.sql(SQL_FILES[name].read_text()).fetchall()
-        assert expected or folder == sample_folder
-        assert_rows(JOBS[name](spark, folder), expected)
+def test_matches_sql(request, spark, odd, name, tables):
+    folder = odd.folder if tables == "odd" else request.getfixturevalue("sample_folder")
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        relation = database.sql(SQL_FILES[name].read_text())
+        columns, expected = relation.columns, relation.fetchall()
+    result = JOBS[name](spark, folder)
+    assert expected or tables == "sample"
+    assert result.columns == columns
+    assert_rows(result, expected)
 
 
 def test_no_job_goes_untested():

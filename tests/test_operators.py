@@ -17,10 +17,15 @@ from tests.brute_force.quality import clipped, matching_sets
 from tests.compare import assert_rows, rows_of
 
 
-@pytest.fixture
-def skewed(spark):
+@pytest.fixture(params=["3 * id", "if(id < 80000, id, id * 100000000000)"], ids=["dense", "sparse"])
+def skewed(request, spark, monkeypatch):
     """Group 0 holds two thirds of the rows, with gaps in their numbers."""
-    return spark.range(90_000).selectExpr("if(id % 3 = 0, id % 50, 0) AS k", "3 * id AS row_no")
+    monkeypatch.setattr(spread, "MAX_WINDOW_ROWS", 1000)
+    return spark.range(90_000).selectExpr("if(id % 3 = 0, id % 50, 0) k", f"{request.param} row_no")
+
+
+def numbered(rows):
+    return spread.number_rows(rows, ["k"], spread.hot_groups(rows, ["k"]))
 
 
 def largest_task_share(df) -> float:
@@ -30,16 +35,14 @@ def largest_task_share(df) -> float:
 
 def test_numbering_equals_a_plain_window(skewed):
     plain = "row_number() OVER (PARTITION BY k ORDER BY row_no) - 1"
-    numbered = spread.number_rows(skewed, ["k"]).select("k", "row_no", "row_idx")
-    assert_rows(numbered, rows_of(skewed.selectExpr("*", plain)))
+    assert_rows(numbered(skewed), rows_of(skewed.selectExpr("*", plain)))
 
 
 def test_running_and_whole_aggregates_equal_plain_windows(skewed):
     aggregates = {f"a_{fn}": (fn, "bigint(hash(row_no))") for fn in ("sum", "min", "max")}
     earlier = "ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    block = spread.by_position()
     results = {
-        earlier: spread.over_preceding(skewed, ["k"], block, ["row_no"], **aggregates),
+        earlier: spread.over_preceding(skewed, ["k"], ["row_no"], **aggregates),
         "": spread.over_group(skewed, ["k"], spread.by_hash("row_no"), **aggregates),
     }
     for frame, result in results.items():
@@ -51,7 +54,15 @@ def test_a_hot_group_is_shared_among_tasks(spark, skewed, as_if_large):
     groups = spark.range(50).selectExpr("id AS k", "id AS name")
     joined = spread.spread_join(skewed, groups, ["k"], spread.by_position())
     assert largest_task_share(joined) < 1 / 3
-    assert largest_task_share(spread.number_rows(skewed, ["k"], groups)) < 1 / 3
+    assert largest_task_share(spread.salted_join(skewed, groups, ["k"])) < 1 / 3
+    assert largest_task_share(numbered(skewed)) < 1 / 3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
+    rows = spark.range(9000).selectExpr("nullif(if(id % 4 = 0, id % 50, id % 4), 3) AS k", "id")
+    table = spark.range(2, 60).selectExpr("nullif(id % 30, 1) AS k", "id AS name")
+    assert_rows(spread.salted_join(rows, table, ["k"], how), rows_of(rows.join(table, "k", how)))
 
 
 @pytest.mark.parametrize("short_rows", [3, 100])
@@ -93,7 +104,8 @@ def test_components_of_a_long_path_a_hub_and_a_ring(spark):
 
 
 @pytest.mark.parametrize("small_rows", [0, 100, 10_000])
-def test_robust_statistics_are_exact_by_either_method(spark, small_rows):
+def test_robust_statistics_are_exact_by_either_method(spark, monkeypatch, small_rows):
+    monkeypatch.setattr(spread, "MAX_WINDOW_ROWS", small_rows)
     dice = random.Random(5)
     groups = {
         "one": [3.0],

@@ -6,9 +6,12 @@ import re
 
 import pytest
 
+from loadsluice.operators import spread
+from loadsluice.quality import sketches
 from loadsluice.quality.rows import audit_sample
 from loadsluice.reports.measures import disagreements
-from loadsluice.sources import READERS, read_inputs, tables
+from loadsluice.sources import READERS, read_inputs
+from loadsluice.store import Store
 from loadsluice.validation.tally import tally_parts
 
 
@@ -44,9 +47,24 @@ def test_the_sample_is_cut_down_before_its_shuffle(spark, odd, plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(audit_sample(spark, odd.folder)))
 
 
-def test_too_many_loads_are_not_broadcast(spark, odd, plan_of, monkeypatch):
+def test_too_many_loads_are_not_broadcast_but_still_filter(spark, odd, plan_of, monkeypatch):
     inputs = read_inputs(spark, odd.folder)
     loads = inputs["loads"].select("load_id")
-    assert "BroadcastHashJoin" in plan_of(inputs.narrowed_to(loads)["sheet_rows"])
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 10)
-    assert "Broadcast" not in plan_of(inputs.narrowed_to(loads)["sheet_rows"])
+
+    def plan() -> str:
+        return plan_of(inputs.narrowed_to(loads)["sheet_rows"], "simple")
+
+    assert re.findall(r"(\w+Join) .*LeftSemi", plan()) == ["BroadcastHashJoin"]
+    monkeypatch.setattr(spread, "MAX_BROADCAST_ROWS", 10)
+    assert re.findall(r"(\w+Join) .*LeftSemi", plan()) == ["SortMergeJoin"]
+
+
+@pytest.mark.parametrize(
+    "job", ["approx_distinct_keys", "approx_value_quantiles", "approx_placeholder_keys"]
+)
+def test_sketches_shuffle_no_raw_rows(spark, odd, plan_of, monkeypatch, job):
+    monkeypatch.setattr(Store, "save", lambda _store, _table, rows: rows)
+    plan = plan_of(getattr(sketches, job)(spark, odd.folder), "simple")
+    below_the_sketch = plan.rpartition("partial_")[2]
+    assert plan.count("cells:array") == below_the_sketch.count("cells:array") == 1
+    assert "Exchange hashpartitioning" not in below_the_sketch

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from loadsluice.plans.gate import run_gate
+from loadsluice.quality.timeliness import late_deliveries
+from loadsluice.reports.register import source_register
 from loadsluice.sources import read_inputs
 from loadsluice.sources.spec_files import parse_spec_file
 from loadsluice.sources.tables import SCHEMAS
@@ -19,7 +21,10 @@ kind: excel
 expected_countries: [PT]
 unit_field: "Use: Unit"
 units: {kWh: 1, MWh: 1000}
+expected_columns: [Meter's no, "Use: Amount", "Use: Unit", Day]
 natural_key: [Meter's no, Day]
+sor_source: bills
+sor_column: kwh
 api: {page_size: 10}
 fields:
   - {name: Meter's no, dtype: str}
@@ -31,11 +36,19 @@ BADGES = r"""
 source_name: badges
 kind: fixed_width
 record_length: 5
+expected_columns: [badge, doors]
 natural_key: [badge]
 fields:
   - {name: badge, dtype: str, start: 0, length: 3, pattern: '^B\d\d$'}
   - {name: doors, dtype: int, start: 3, length: 2}
 """
+BILLS = """
+source_name: bills
+kind: csv
+expected_columns: [site, kwh, run]
+natural_key: [site]
+fields: [{name: site}, {name: kwh, dtype: float}, {name: run, dtype: int}]
+"""
 
 
 def standard_specs() -> Specs:
@@ -57,6 +70,9 @@ def test_the_standard_specs_are_consistent():
         (SHIPMENTS, {"sor_source": "ledger"}, "no declared extract"),
         (COMPLAINTS, {"sor_source": WMS}, "workbook with units"),
         (CLAIMS, {"record_length": None}, "record length"),
+        (CLAIMS, {"record_length": 35}, "without gap or overlap"),
+        (SHIPMENTS, {"sor_column": "month"}, "sor_column must name"),
+        (WMS, {"late_arrival_window_hours": "soon"}, "no window"),
     ],
 )
 def test_inconsistent_specs_are_refused(source, changes, complaint):
@@ -71,24 +87,54 @@ def test_units_of_an_undeclared_source_are_refused():
         Specs.from_rows(*rows.values())
 
 
-@pytest.mark.parametrize("text", ["", "kind: csv", ENERGY.replace("max_value", "maximum"), "a: ["])
-def test_a_faulty_spec_file_is_refused_by_name(text):
-    with pytest.raises(SpecError, match="energy.yaml"):
+@pytest.mark.parametrize(
+    ("text", "problems"),
+    [
+        ("", ["malformed"]),
+        ("a: [", ["malformed"]),
+        ("kind: csv", ["missing_key"]),
+        ("kind: xml", ["missing_key", "unknown_kind"]),
+        ("expected_columns: [a]", ["column_without_field", "missing_key"]),
+        (ENERGY.replace("max_value", "maximum"), ["malformed"]),
+        (ENERGY.replace("sor_source", "sor_sorce"), ["unknown_key"]),
+        (BADGES.replace("start: 3", "start: 90"), ["untiled_record"]),
+        (BADGES.replace("start: 3, length: 2", "start: 2, length: 3"), ["untiled_record"]),
+    ],
+)
+def test_a_faulty_spec_file_is_refused_by_name(text, problems):
+    with pytest.raises(SpecError, match="energy.yaml") as refusal:
         parse_spec_file("energy.yaml", text)
+    assert refusal.value.problems == problems
+
+
+def test_windows_may_be_fractions_of_an_hour(spark, tmp_path):
+    tables = Tables()
+    for cycle_no, hours in enumerate([1.5, 1.75]):
+        tables.add_load(cycle_no=cycle_no, hours_late=0).notices = [("bills", hours)]
+    folder = tables.write(tmp_path)
+    (tmp_path / "specs").mkdir()
+    (tmp_path / "specs/bills.yaml").write_text(BILLS + "late_arrival_window_hours: 1.5")
+    assert_rows(late_deliveries(spark, folder).select("cycle_no", "hours_late"), [(1, 0.25)])
+    assert source_register(spark, folder).first().late_arrival_window_hours == 1.5
 
 
 def test_other_sources_are_gated_from_their_yaml_specs_alone(spark, tmp_path):
     tables = Tables()
-    sound, flawed = tables.add_load(cycle_no=0), tables.add_load(cycle_no=1)
+    sound, flawed, overbilled = (tables.add_load(cycle_no=no) for no in range(3))
     header = ["Meter's no", "Use", None, "Day"], [None, "Amount", "Unit"]
     sound.tabs["energy", "PT"] = Tab(*header, [["m", "2", "MWh"]], [(1, 2, 1, 3)])
     rows = [["m", "6", "MWh", "1"], ["m", "6", "kWh", "1.0"]]
     flawed.tabs["energy", "PT"] = Tab(*header, rows, [(1, 2, 1, 3)])
+    overbilled.copy_payloads(sound)
+    for load, kwh in (sound, 2000), (flawed, 2000), (overbilled, 3000):
+        load.files["bills"] = f"site,kwh,run\nPT,{kwh},7"
     folder = tables.write(tmp_path / "input")
     (tmp_path / "input/specs").mkdir()
     (tmp_path / "input/specs/energy.yaml").write_text(ENERGY)
     (tmp_path / "input/specs/badges.yaml").write_text(BADGES)
+    (tmp_path / "input/specs/bills.yaml").write_text(BILLS)
     lines = [(sound.load_id, "badges", 1, "B01 7"), (flawed.load_id, "badges", 1, "b01 7")]
+    lines += [(overbilled.load_id, "badges", 1, "")]
     inputs = read_inputs(spark, folder).with_tables(
         claim_lines=spark.createDataFrame(lines, SCHEMAS["claim_lines"])
     )
@@ -97,6 +143,7 @@ def test_other_sources_are_gated_from_their_yaml_specs_alone(spark, tmp_path):
 
     assert_rows(lakehouse.read("energy").select("Meter's no", "canonical"), [("m", 2000.0)])
     assert_rows(lakehouse.read("badges").select("badge", "doors"), [("B01", 7.0)])
+    assert_rows(lakehouse.read("bills").select("site", "kwh", "record_run"), [("PT", 2000.0, 7.0)])
     assert_rows(
         lakehouse.quarantine().select("row_idx", "field_name", "check_name"),
         [
@@ -104,5 +151,6 @@ def test_other_sources_are_gated_from_their_yaml_specs_alone(spark, tmp_path):
             (0, None, "duplicate_natural_key"),
             (1, None, "duplicate_natural_key"),
             (0, "badge", "fixed_width_field_misaligned"),
+            (None, None, "reconciliation_mismatch"),
         ],
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from loadsluice.session import materialize
+from loadsluice.session import concurrently, materialize, own_scratch
 from loadsluice.store import Store, Table
 from tests.compare import assert_rows
 
@@ -61,6 +63,28 @@ def test_a_run_that_was_overtaken_cannot_commit(spark, store):
         slow.commit()
 
 
+def test_many_runs_leave_few_live_folders_and_any_store_can_be_compacted(
+    spark, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("loadsluice.store.MERGE_FOLDERS", 2)
+    rows = [("ab"[no % 2], no) for no in range(6)]
+    for row in rows:
+        store.write(everywhere(spark, row))
+    copy = store.compact_into(str(tmp_path / "copy"))
+    for each, n_folders in (store, 2), (copy, 1):
+        assert_rows(each.read(LOG), rows)
+        assert_rows(each.read(KEYED), rows[-2:])
+        assert len(each.snapshot().folders(KEYED)) == len(each.snapshot().folders(LOG)) == n_folders
+    assert_rows(store.snapshot(3).read(KEYED), rows[1:3])
+
+
+def test_a_run_frees_its_own_scratch_and_no_other(spark):
+    lasting = materialize(spark.range(1))
+    with own_scratch(spark):
+        (passing,) = concurrently(spark, [lambda: materialize(spark.range(1)).inputFiles()[0]])
+    assert lasting.count() == 1 and not Path(passing.removeprefix("file:")).exists()
+
+
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

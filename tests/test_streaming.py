@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadsluice.session import scratch_folder
 from loadsluice.sources import read_inputs
 from loadsluice.streaming import notices, payloads
 from loadsluice.streaming.job import StreamJob, read_stream
@@ -81,9 +82,9 @@ def result_after_mishaps(spark, folder: str, root: Path, name: str):
     feed.job().catch_up()
 
     idle = feed.job()
-    runs = idle.store.committed_runs()
+    runs = idle.store.n_runs()
     idle.catch_up()
-    assert idle.store.committed_runs() == runs
+    assert idle.store.n_runs() == runs
     return idle.result()
 
 
@@ -113,3 +114,30 @@ def test_an_alert_on_a_partial_total_is_withdrawn(spark, tmp_path):
         job = feed.job()
         job.catch_up()
         assert_rows(job.result().where(f"source_name = '{SHIPMENTS}'").select("alert"), alerts)
+
+
+def test_on_a_cluster_state_lies_on_disk_and_the_session_is_left_as_it_was(
+    spark, odd, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("loadsluice.streaming.job.is_local", lambda _: False)
+    name, settings = "stream_load_completeness", spark.conf.getAll
+    result = result_after_mishaps(spark, odd.folder, tmp_path, name)
+    assert_matches_brute_force(result, name, odd.data)
+    assert any(tmp_path.glob("output/_checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == settings
+
+
+def test_batches_leave_no_scratch_behind(spark, odd, tmp_path):
+    feed = Feed(spark, odd.folder, tmp_path, "stream_ingest")
+    feed.land("deliveries", feed.rows("deliveries")[:5])
+    scratch = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
+    before, job = set(scratch.iterdir()), feed.job()
+    job.catch_up()
+    assert job.result().count() and set(scratch.iterdir()) == before
+
+
+def test_a_stream_joins_tables_that_are_too_large_to_broadcast(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("loadsluice.operators.spread.MAX_BROADCAST_ROWS", 0)
+    name = "stream_daily_arrivals"
+    result = result_after_mishaps(spark, odd.folder, tmp_path, name)
+    assert_matches_brute_force(result, name, odd.data)
