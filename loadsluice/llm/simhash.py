@@ -83,9 +83,11 @@ def drop_near_duplicates(
     key = doc_key(id_col, text_col).alias("member")
     texts = docs.select(key, F.col(text_col).alias("text"))
     prints = with_fingerprints(texts, "text", shingle_words)
-    leaders = _leaders(prints, max_distance).select(F.col("leader").alias("member")).distinct()
-    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["member"])
-    return rows.join(leaders, "member", "left_semi").select("row.*")
+    leaders = _leaders(prints, max_distance).select("leader.*").distinct()
+    # On plain columns, dropping repeats and joining share the one shuffle of the texts.
+    rows = docs.select(key, F.struct("*").alias("row")).select("member.*", "row")
+    single = rows.dropDuplicates(leaders.columns)
+    return single.join(leaders, leaders.columns, "left_semi").select("row.*")
 
 
 def hamming_links(
