@@ -3,8 +3,9 @@
 The minimiser of a window is the smallest hash among the short word sequences in it, so equal
 windows have equal minimisers, and neighbouring windows mostly do. Each run of windows with one
 minimiser, a super-k-mer, travels as a single string to the minimiser's bucket. That moves about
-three times the text, where single windows would move it once per word of a window. In a bucket the
-windows are sorted and compared by their words; all but the earliest of each are repeats.
+three times the text, where single windows would move it once per word of a window, and a shared
+Zstandard dictionary halves it even for a lone string. In a bucket the windows are sorted and
+compared by their words; all but the earliest of each are repeats.
 
 Skew is met twice. Copies of a super-k-mer within a chunk of documents are settled before the
 shuffle. And the load of every bucket is measured first: the windows of an overloaded one, as around
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,11 +28,13 @@ from pyspark.sql import functions as F
 from loadsluice.llm.batches import (
     Columns,
     bounds_of,
+    in_chunks,
     lists,
     map_chunks,
     map_partitions,
     run_bounds,
     sums,
+    unused_name,
     utf8,
     with_computed,
 )
@@ -45,11 +48,14 @@ BUCKET_TEXT_BYTES = 2 << 20
 PACK_CHUNK_BYTES = 4 << 20
 BUCKETS_PER_TASK = 32
 OVERLOAD = 2
+DICTIONARY_BYTES = 1 << 17
+DICTIONARY_SAMPLES = 2000
 WORD_RULE = word_rule()
 
 # A parcel holds super-k-mers on their way to a bucket. A row without one is a finished repeat.
 _REPEATS = "id bigint, digest bigint, start bigint, end bigint"
-_SHIPMENTS = f"bucket bigint, parcel binary, {_REPEATS}"
+_SHIPMENTS = f"bucket bigint, parcel binary, places binary, {_REPEATS}"
+_PLACE = np.dtype([("digest", "<i8"), ("start", "<u4"), ("id", "<i8")])
 _CUT = """n_words bigint, n_removed bigint, kept_text binary,
     removed_spans array<struct<start: bigint, end: bigint>>"""
 
@@ -72,17 +78,15 @@ def remove_repeats(
     """
     key = doc_key(id_col, text_col)
     texts = docs.select(key.alias("key"), utf8(text_col).alias("text")).select("key.*", "text")
+    found = unused_name()
     spans = materialize(
         _repeats(texts, window, bucket_bytes)
         .groupBy(F.struct("id", "digest").alias("key"))
-        .agg(F.collect_set(F.struct("start", "end")).alias("removed_spans"))
+        .agg(F.collect_set(F.struct("start", "end")).alias(found))
     )
-    marked = docs.select(key.alias("key"), utf8(text_col).alias("text"), F.struct("*").alias("row"))
-    marked = with_results(marked, F.col("key"), spans)
-    cut = with_computed(marked, F.struct("text", "removed_spans"), _cut_out, _CUT)
-    added = ("n_words", "n_removed", "removed_spans", "kept_text")
-    kept = [F.col("row")[name].alias(name) for name in docs.drop(*added).columns]
-    return cut.select(*kept, *added).withColumn("kept_text", F.col("kept_text").cast("string"))
+    text_and_spans = F.struct(utf8(text_col), found)
+    cut = with_computed(with_results(docs, key, spans), text_and_spans, _cut_out, _CUT)
+    return cut.drop(found).withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def _repeats(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
@@ -90,7 +94,7 @@ def _repeats(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     min_tasks = task_count(texts.sparkSession)
     n_buckets = max(n_bytes // bucket_bytes, 4 * min_tasks)
-    router = _Router(window, n_buckets, overloaded=np.zeros(0, np.int64))
+    router = _Router(window, n_buckets, _dictionary(texts), overloaded=np.zeros(0, np.int64))
     loads = materialize(
         map_chunks(texts.select("text"), router.loads, "bucket bigint, load double")
         .groupBy("bucket")
@@ -105,7 +109,19 @@ def _repeats(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
         .repartition(max(n_buckets // BUCKETS_PER_TASK, min_tasks), "bucket")
         .sortWithinPartitions("bucket")
     )
-    return map_partitions(shipments, _Sorter(window, 8 * bucket_bytes).repeats, _REPEATS)
+    sorter = _Sorter(window, router.dictionary, slab_bytes=8 * bucket_bytes)
+    return map_partitions(shipments, sorter.repeats, _REPEATS)
+
+
+def _dictionary(texts: DataFrame) -> bytes:
+    """Common strings from a few texts. They only decide how small parcels get, never a result."""
+    samples = texts.select(F.substring("text", 1, 2000)).take(DICTIONARY_SAMPLES)
+    try:
+        snippets = [bytes(snippet) for (snippet,) in samples]
+        return zstandard.train_dictionary(DICTIONARY_BYTES, snippets, k=200, d=6).as_bytes()
+    except zstandard.ZstdError:
+        # There is too little text to learn from.
+        return b""
 
 
 @dataclass(frozen=True)
@@ -118,23 +134,19 @@ class _Kmers:
     def take(self, chosen: np.ndarray) -> _Kmers:
         return _Kmers([self.strings[i] for i in chosen.tolist()], self.places[:, chosen])
 
-    def packed(self, compressor: zstandard.ZstdCompressor) -> bytes:
-        # Differences, laid out by byte, are mostly zeros; they'd spoil the text's code if mixed in.
-        steps = np.ascontiguousarray(np.diff(self.places, prepend=0), "<i8")
-        head = compressor.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
-        return len(head).to_bytes(4) + head + compressor.compress(b"\n".join(self.strings))
-
-    @staticmethod
-    def unpacked(parcel: bytes, decompressor: zstandard.ZstdDecompressor) -> _Kmers:
-        head_end = 4 + int.from_bytes(parcel[:4])
-        planes = np.frombuffer(decompressor.decompress(parcel[4:head_end]), np.uint8)
-        steps = planes.reshape(8, -1).T.copy().view("<i8").reshape(3, -1)
-        return _Kmers(decompressor.decompress(parcel[head_end:]).split(b"\n"), steps.cumsum(axis=1))
+    def packed(self, bounds: np.ndarray, dictionary: bytes) -> tuple[list[bytes], list[bytes]]:
+        """For each stretch between `bounds`, its compressed strings and its places."""
+        codec = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        records = np.rec.fromarrays(self.places[[1, 2, 0]], dtype=_PLACE).tobytes()
+        stretches, size = list(pairwise(bounds.tolist())), _PLACE.itemsize
+        parcels = [codec.compress(b"\n".join(self.strings[a:b])) for a, b in stretches]
+        return parcels, [records[a * size : b * size] for a, b in stretches]
 
-    @staticmethod
-    def joined(parts: list[_Kmers]) -> _Kmers:
-        strings = list(chain.from_iterable(part.strings for part in parts))
-        return _Kmers(strings, np.hstack([part.places for part in parts]))
+    def extended(self, texts: list[bytes], places: list[bytes]) -> _Kmers:
+        """These super-k-mers, and those of some decompressed parcels."""
+        records = np.frombuffer(b"".join(places), _PLACE)
+        more = np.stack([records["id"], records["digest"], records["start"]])
+        return _Kmers(self.strings + b"\n".join(texts).split(b"\n"), np.hstack([self.places, more]))
 
 
 @dataclass(frozen=True)
@@ -143,6 +155,7 @@ class _Router:
 
     window: int
     n_buckets: int
+    dictionary: bytes
     overloaded: np.ndarray
 
     def loads(self, rows: pa.RecordBatch) -> Iterator[Columns]:
@@ -163,12 +176,12 @@ class _Router:
         earliest, later = _earliest_and_later(kmers.strings, places)
 
         spans = _merged_spans(places[:, later], (ends - starts)[later])
-        yield spans[1] % self.n_buckets, pa.nulls(len(spans[1])), *spans
+        yield (spans[0] ^ spans[1]) % self.n_buckets, *[pa.nulls(len(spans[0]))] * 2, *spans
 
         earliest = earliest[np.argsort(buckets[earliest], stable=True)]
-        bounds, compressor = run_bounds(buckets[earliest]), zstandard.ZstdCompressor()
-        parcels = [kmers.take(earliest[a:b]).packed(compressor) for a, b in pairwise(bounds)]
-        yield buckets[earliest[bounds[:-1]]], parcels, *[pa.nulls(len(parcels))] * len(spans)
+        bounds = run_bounds(buckets[earliest])
+        parcels = kmers.take(earliest).packed(bounds, self.dictionary)
+        yield buckets[earliest[bounds[:-1]]], *parcels, *[pa.nulls(len(bounds) - 1)] * len(spans)
 
     def _super_kmers(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and bucket of each run of windows that share a minimiser."""
@@ -191,34 +204,38 @@ class _Sorter:
     """Finds the repeats in the buckets of one partition."""
 
     window: int
+    dictionary: bytes
     slab_bytes: int
 
     def repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        codec = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(self.dictionary))
         finished: list[Columns] = []
 
-        def parcels() -> Iterator[tuple[int, bytes]]:
-            for batch in batches:
-                finished.append(batch.filter(batch["parcel"].is_null()).columns[2:])
-                for place in np.flatnonzero(batch["parcel"].is_valid()).tolist():
-                    yield batch["bucket"][place].as_py(), batch["parcel"][place].as_py()
+        def parcels() -> Iterator[tuple[int, bytes, bytes]]:
+            for rows in in_chunks(batches):
+                finished.append(rows.filter(rows["parcel"].is_null()).columns[3:])
+                columns = rows.filter(rows["parcel"].is_valid()).columns[:3]
+                buckets, packed, places = (column.to_pylist() for column in columns)
+                yield from zip(buckets, map(codec.decompress, packed), places)
 
-        for _, bucket in groupby(parcels(), key=itemgetter(0)):
-            yield from self._in_bucket(map(itemgetter(1), bucket))
+        for _, of_bucket in groupby(parcels(), key=itemgetter(0)):
+            yield from self._in_bucket(of_bucket)
             while finished:
                 yield finished.pop()
         yield from finished
 
-    def _in_bucket(self, parcels: Iterator[bytes]) -> Iterator[Columns]:
+    def _in_bucket(self, parcels: Iterator[tuple[int, bytes, bytes]]) -> Iterator[Columns]:
         """A bucket that copies from many chunks swell is sifted slab by slab, to bound memory."""
-        held, n_bytes, decompressor = [], 0, zstandard.ZstdDecompressor()
-        for parcel in parcels:
+        survivors, texts, places, n_bytes = _Kmers([], np.zeros((3, 0), np.int64)), [], [], 0
+        for _, text, where in parcels:
             if n_bytes > self.slab_bytes:
-                spans, survivors = self._sift(_Kmers.joined(held))
-                held, n_bytes = [survivors], 0
+                spans, survivors = self._sift(survivors.extended(texts, places))
+                texts, places, n_bytes = [], [], 0
                 yield spans
-            held.append(_Kmers.unpacked(parcel, decompressor))
-            n_bytes += sum(map(len, held[-1].strings))
-        yield self._sift(_Kmers.joined(held))[0]
+            texts.append(text)
+            places.append(where)
+            n_bytes += len(text)
+        yield self._sift(survivors.extended(texts, places))[0]
 
     def _sift(self, kmers: _Kmers) -> tuple[Columns, _Kmers]:
         """The spans of the repeats, and the super-k-mers that hold the earliest of some window."""
