@@ -8,7 +8,8 @@ the page's main text is what it puts in the slots there.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -43,7 +44,11 @@ FOLD_SALTS = 256
 MAX_OPEN_HOSTS = 256
 PRUNE_EVERY = 32
 # Text in repeated boxes, such as comments and teasers, counts less towards the main region.
-RECORD_WEIGHT = 0.2
+RECORD_WEIGHT = 0.1
+# Such a box starts with a name or a date, of at most this many characters on average.
+BYLINE_CHARS = 40
+# Beside one of these, a box is only a part of the article.
+PROSE_PEERS = ("p", "section", GROUP)
 
 _WRAPPERS = "host string, n_pages bigint, wrapper binary"
 
@@ -85,7 +90,7 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     """The main text of one page, by its host's `wrapper`."""
     page = page_wrapper(html, keep_text=True)
     filled = align(wrapper, page) if wrapper else page
-    regions = _declared_articles(filled) or [_main_region(filled)]
+    regions = _declared_articles(filled) or _main_regions(filled)
     blocks = (block for region in regions for block in _blocks(region, region.role == ARTICLE))
     return " ".join(text for _, text in sorted(blocks))
 
@@ -143,20 +148,31 @@ def _matched(term: Term) -> list[Term]:
     return [c for c in term.children if c.filling is not None and c.role not in (FURNITURE, HEADER)]
 
 
-def _weight(term: Term) -> float:
+def _weight(term: Term, record_weight: float = RECORD_WEIGHT) -> float:
     """The varying text outside links and furniture that the host's pages have put in `term`."""
     if term.role in (FURNITURE, HEADER) or term.is_template_text:
         return 0
     if term.tag == TEXT:
         return term.chars - term.linked
-    is_record = term.repeated and term.tag in ("article", "div", "li") and len(term.children) > 1
-    return sum(map(_weight, term.children)) * (RECORD_WEIGHT if is_record else 1)
+    n_alike, total = Counter(child.label for child in term.children), 0
+    for child in term.children:
+        is_record = (child.repeated or n_alike[child.label] > 1) and _has_byline(child)
+        total += _weight(child, record_weight) * (record_weight if is_record else 1)
+    return total
 
 
-def _has_title(term: Term) -> bool:
-    if term.tag == "h1":
+def _has_byline(term: Term) -> bool:
+    if term.tag not in ("article", "div") or len(term.children) < 2:
+        return False
+    first = term.children[0]
+    is_short = 0 < first.chars <= BYLINE_CHARS * first.seen
+    return is_short and not any(inner.tag in HEADINGS for inner in term.walk())
+
+
+def _has_title(term: Term, tags: Collection[str] = ("h1",)) -> bool:
+    if term.tag in tags:
         return not _is_template(term)
-    return any(map(_has_title, _matched(term)))
+    return any(_has_title(child, tags) for child in _matched(term))
 
 
 def _is_template(term: Term) -> bool:
@@ -180,23 +196,24 @@ def _declared_articles(page: Term) -> list[Term]:
     return [] if is_listing and not _has_title(best[0]) and _has_title(page) else best
 
 
-def _main_region(term: Term) -> Term:
+def _main_regions(term: Term) -> list[Term]:
     """Go down for as long as one box holds the title with its text, or most of the varying text."""
     children = _matched(term)
     for child in children:
         if any(inner.role == MAIN and inner.filling is not None for inner in child.walk()):
-            return _main_region(child)
-    titled = list(filter(_has_title, children))
-    best = max(titled or children, key=_weight, default=None)
-    if best is None or best.tag not in CONTAINERS or best.repeated:
-        return term
-    is_one_of_several = any(
-        other is not best and _weight(other) and other.tag in ("p", "section", GROUP)
-        for other in children
-    )
-    share = 0.2 if titled else 0.6
-    is_enough = _weight(best) >= share * sum(map(_weight, children))
-    return _main_region(best) if is_enough and not is_one_of_several else term
+            return _main_regions(child)
+    weights = list(map(_weight, children))
+    places = range(len(children))
+    titled = [i for i in places if weights[i] >= 0.2 * sum(weights) and _has_title(children[i])]
+    if not children or not titled and max(weights) < 0.6 * sum(weights):
+        return [term]
+    best = max(titled or places, key=weights.__getitem__)
+    has_peers = any(weights[i] and children[i].tag in PROSE_PEERS for i in places if i != best)
+    if has_peers or children[best].tag not in CONTAINERS or children[best].repeated:
+        return [term]
+    before = [] if titled else [i for i in range(best) if weights[i]][-1:]
+    headline = [children[i] for i in before if _has_title(children[i], ("h1", "h2"))]
+    return headline + _main_regions(children[best])
 
 
 def _blocks(term: Term, in_article: bool) -> Iterator[tuple[int, str]]:
@@ -207,7 +224,9 @@ def _blocks(term: Term, in_article: bool) -> Iterator[tuple[int, str]]:
         is_prose = child.tag in ("p", "li", "td", "th", TEXT) or child.tag in HEADINGS
         # What the markup calls the article is doubted only box by box.
         if is_box or not in_article and term.tag in ("body", "div", "main", "section", "td"):
-            if _is_template(child) or not is_prose and child.linked > 0.8 * child.chars:
+            is_menu = not is_prose and child.linked > 0.8 * child.chars
+            is_thread = not in_article and _weight(child, 0) < 0.1 * _weight(child, 1)
+            if is_menu or is_thread or _is_template(child):
                 continue
         if child.role != ARTICLE:
             yield from _blocks(child, in_article)

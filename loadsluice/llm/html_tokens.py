@@ -38,9 +38,10 @@ IMPLIED_ENDS = {
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner
     breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright dialog disqus footer gdpr masthead menu menubar modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply search share sidebar signup social
-    sponsor sponsored subscribe toolbar topbar""".split()
+    copyright dialog disclaimer disqus foot footer gdpr login masthead menu menubar modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply
+    search share side sidebar signup social sponsor sponsored sponsors subscribe toolbar
+    topbar""".split()
 )
 
 _MARKUP = re.compile(

@@ -138,10 +138,8 @@ def _element(
     tag: str, name: str, role: str, children: list[Term], half: float, filling: tuple | None
 ) -> Term:
     chars, linked = sum(c.chars for c in children), sum(c.linked for c in children)
-    if role == FURNITURE and chars > half:
-        # A form or a layout class around the whole page doesn't make the page furniture.
-        inner = (term for child in children for term in child.walk())
-        role = PLAIN if any(term.tag == "h1" or term.role == MAIN for term in inner) else role
+    if role == FURNITURE and chars > half and _wraps_the_page(tag, children):
+        role = PLAIN
     if name:
         label = f"{tag}.{name}"
     else:
@@ -149,6 +147,13 @@ def _element(
     return Term(f"{label}:{role}", tag, role, children, chars=chars, linked=linked, filling=filling)
 
 
+def _wraps_the_page(tag: str, children: list[Term]) -> bool:
+    """A form or a layout class around the whole page doesn't make the page furniture."""
+    inner = [term for child in children for term in child.walk()]
+    has_layout = any(term.role and term.tag in ("article", "div", "nav") for term in inner)
+    return tag == "form" and has_layout or any(t.tag == "h1" or t.role == MAIN for t in inner)
+
+
 def _align_sequences(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
     if len(left) == len(right) == 1 and left[0].label == right[0].label:
         return [align(left[0], right[0])]

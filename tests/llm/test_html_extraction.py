@@ -30,6 +30,7 @@ LAYOUTS = {
         <div class="c7">{comments}</div></div><div class="c8">Ours.</div>""",
     "no names": """<div>{menu}</div>{notice}<div>{article}</div><div>{comments}</div>
         <div>All rights reserved by the people who run this site.</div>""",
+    "flat": """<div class="c1">{menu}</div>{article}<div class="c2">{comments}</div>""",
     "table": """<table><tr><td colspan=2>Welcome to the site<tr><td>{menu}<td>{article}
         <tr><td><p>All rights reserved.</table>""",
 }
@@ -93,12 +94,13 @@ def test_the_article_is_found_in_every_layout(spark, tmp_path):
         ("<nav>no</nav><article></article><footer>no</footer>", ""),
         ("<article><header><h1>a</h1></header>b<article>reply</article>c</article>no", "a b c"),
         ("<article><p>a <span class=ad><span>no</span>no</span> b</article>", "a b"),
+        ("<form><nav>no</nav><div><h2>a</h2></div><div><p>the text</div></form>", "a the text"),
         ("<p>a<script>never closed<p>no", "a"),
         ("<p>a&#" + "9" * 5000 + ";</div></p>b<a href=", "a\ufffd b"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article>" + "<p>word " * 50_000, " ".join(["word"] * 50_000)),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_odd_markup(html, text):
     assert main_text(html) == main_text(html, wrapper_of([html, "<article><p>x</article>"])) == text
