@@ -6,9 +6,11 @@ each other's neighbours of neighbours, and offers them to one another. A list th
 saturated and doubles. Its owner also visits its hub, the smallest node near enough to share a link
 with it, so that a dense group meets around one node and not around each member.
 
-When a pass finds nothing new, the links of a sample of nodes are audited against all nodes, and new
-trees are planted while too few were found. The graph's edges at or above the threshold are the
-links. Lists are rows, and a large neighbourhood is compared tile by tile, so no task holds a group.
+The graph's edges at or above the threshold are the links. Lists stop doubling at some length, or a
+group of near copies would list all its pairs. Around the nodes that fill even those, links are
+counted exactly instead, tile by tile, and only counts and spanning stars leave a task. Last, the
+links of a sample of nodes are audited against all nodes, and new trees are planted while too few
+were found.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadsluice.functions.sql import one_of
 from loadsluice.llm.batches import (
     Columns,
     as_matrix,
@@ -37,9 +40,10 @@ from loadsluice.llm.forests import spanning_stars
 from loadsluice.llm.text_arrays import mixed
 from loadsluice.operators.components import connected_components
 from loadsluice.operators.spread import salted_join
-from loadsluice.session import materialize
+from loadsluice.session import materialize, materialize_and_count
 
 _OFFERS = "node bigint, other bigint, cosine double"
+_TIES = "node bigint, other bigint, n bigint"
 _CODE_BITS = 48
 _AUDIT_CHUNK_BYTES = 1 << 18
 
@@ -50,6 +54,7 @@ class Descent:
 
     threshold: float = 0.98
     neighbours: int = 8
+    max_neighbours: int = 64
     sampled: int = 4
     trees: int = 12
     leaf_size: int = 128
@@ -99,14 +104,10 @@ def embedding_groups(
         .agg(*map(F.expr, ["first(vector) AS vector", "count(*) AS copies", "min(id) AS first"]))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links, recall = threshold_links(nodes.select("node", "space", "vector"), descent)
-
-    weights = nodes.selectExpr("node AS other", "copies")
-    degrees = salted_join(links, weights, ["other"]).groupBy("node").agg(F.sum("copies").alias("n"))
-    stars = map_chunks(links.where("node < other"), _stars, "a bigint, b bigint")
+    ties, recall = _search(nodes.select("node", "space", "vector", "copies"), descent)
     rooted = materialize(
-        nodes.join(degrees, "node", "left")
-        .join(connected_components(stars), "node", "left")
+        nodes.join(ties.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
+        .join(_components(ties), "node", "left")
         .selectExpr("content", "first", "nvl(n, 0) + copies - 1 n", "nvl(component, node) root")
     )
     leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
@@ -120,27 +121,20 @@ def embedding_groups(
     )
 
 
-def threshold_links(nodes: DataFrame, descent: Descent = Descent()) -> tuple[DataFrame, float]:
-    """The links found, as `node` and `other` in both directions, and their audited recall.
-
-    `nodes` is a stored table of a unique `node`, a usable `vector`, and the `space` of the vectors
-    that it may be compared with.
-    """
-    graph = nodes.sparkSession.createDataFrame([], _OFFERS)
+def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+    """The `_ties` of the nodes, each compared only within its `space`, and their audited recall."""
+    graph = nodes.selectExpr("node", "node AS other", "1D AS cosine").limit(0)
     for planting in range(descent.max_plantings):
-        graph = _updated(graph, _seeds(nodes, descent, planting), descent)
-        while True:
-            graph = _updated(graph, _local_joins(nodes, graph, descent), descent)
-            if graph.where("is_new AND is_link OR is_hub AND is_fresh").isEmpty():
-                break
-        found = graph.where("is_link").select("node", "other")
-        links = materialize(found.union(found.select("other", "node")).distinct())
-        recall = _audit(nodes, links, descent, planting)
+        graph, n_changes = _updated(graph, _seeds(nodes, descent, planting), descent)[0], 1
+        while n_changes:
+            graph, n_changes = _updated(graph, _local_joins(nodes, graph, descent), descent)
+        ties = _ties(nodes, graph, descent)
+        recall = _audit(nodes, ties, descent, planting)
         if recall >= descent.target_recall:
             break
     else:
-        warnings.warn(f"NN-descent stopped at an audited recall of {recall:.3f}", stacklevel=2)
-    return links, recall
+        warnings.warn(f"NN-descent stopped at an audited recall of {recall:.3f}", stacklevel=3)
+    return ties, recall
 
 
 def _seeds(nodes: DataFrame, descent: Descent, planting: int) -> DataFrame:
@@ -157,8 +151,9 @@ def _seeds(nodes: DataFrame, descent: Descent, planting: int) -> DataFrame:
     # A dense group stays together under any planes, so its branch is cut at random.
     limit = 32 * descent.leaf_size
     crowded = placed.groupBy("branch").count().where(f"count > {limit}")
-    crowded = materialize(crowded.selectExpr("branch", f"ceil(count / {limit}) AS parts"))
-    if not crowded.isEmpty():
+    parts = crowded.selectExpr("branch", f"ceil(count / {limit}) AS parts")
+    crowded, n_crowded = materialize_and_count(parts)
+    if n_crowded:
         placed = salted_join(placed, crowded, ["branch"], "left").withColumn(
             "branch", F.expr("xxhash64(branch, pmod(xxhash64(node, branch), nvl(parts, 1)))")
         )
@@ -168,49 +163,55 @@ def _seeds(nodes: DataFrame, descent: Descent, planting: int) -> DataFrame:
 
 def _local_joins(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
     """Offers between the members of each neighbourhood that has a fresh member."""
-    visits = graph.where(f"rank <= {descent.sampled} OR is_hub").selectExpr(
-        """inline(array(
-            named_struct('pivot', other, 'node', node, 'is_wide', is_hub AND is_saturated),
-            named_struct('pivot', other, 'node', other, 'is_wide', false),
-            named_struct('pivot', node, 'node', other, 'is_wide', false)
-        ))""",
+    visits = graph.where(f"rank <= {descent.sampled} AND NOT is_dense OR is_hub").selectExpr(
+        "stack(3, other, node, other, other, node, other) AS (pivot, node)",
+        "if(is_hub, n_links, 0) AS n_links",
         "is_fresh",
     )
-    flags = [F.expr(f"any({flag}) AS {flag}") for flag in ("is_wide", "is_fresh")]
-    members = materialize(visits.groupBy("pivot", "node").agg(*flags))
+    facts = [F.expr("max(n_links) AS n_links"), F.expr("any(is_fresh) AS is_fresh")]
+    members = materialize(visits.groupBy("pivot", "node").agg(*facts))
+    # All members meet where lists are growing. Elsewhere a large neighbourhood meets in samples.
+    is_growing = f"n_links >= {descent.neighbours} AND n_links < {descent.max_neighbours}"
     pivots = (
         members.groupBy("pivot")
-        .agg(F.expr("count(*) AS size"), *flags)
+        .agg(F.expr("count(*) AS size"), *facts)
         .where("is_fresh AND size > 1")
-        .selectExpr("pivot", "is_wide", f"ceil(size / {descent.tile_size}) AS n_blocks")
+        .selectExpr("pivot", "size", f"{is_growing} AS all_meet")
     )
     floors = graph.where("rank = capacity").selectExpr("node", "cosine AS floor")
     active = materialize(salted_join(members.select("pivot", "node"), pivots, ["pivot"]))
-    # All blocks meet around the hub of a saturated list. Elsewhere each block is its own sample.
-    tiles = (
-        salted_join(active, nodes.join(floors, "node", "left"), ["node"])
-        .withColumn("block", F.expr("pmod(xxhash64(node, pivot), n_blocks)"))
-        .selectExpr("*", "explode(if(is_wide, sequence(0L, n_blocks - 1), array(block))) AS met")
+    visitors = salted_join(active, nodes.join(floors, "node", "left").fillna(-2, "floor"), ["node"])
+    offers = partial(_tile_offers, descent=descent)
+    return map_groups(_tiles(visitors, descent), "tile", offers, _OFFERS)
+
+
+def _tiles(members: DataFrame, descent: Descent) -> DataFrame:
+    """Cut the `size` members of each `pivot` into blocks, and pair the blocks if `all_meet`."""
+    return (
+        members.selectExpr("*", f"ceil(size / {descent.tile_size}) AS n_blocks")
+        .selectExpr("*", "pmod(xxhash64(node, pivot), n_blocks) AS block")
+        .selectExpr("*", "explode(if(all_meet, sequence(0L, n_blocks - 1), array(block))) AS met")
         .selectExpr(
             "xxhash64(space, pivot, least(block, met), greatest(block, met)) AS tile",
             "int(sign(block - met)) AS side",
-            "nvl(floor, -2D) AS floor",
-            "node",
-            "vector",
+            *members.drop("space", "pivot", "size", "all_meet").columns,
         )
     )
-    return map_groups(tiles, "tile", partial(_tile_offers, descent=descent), _OFFERS)
 
 
-def _updated(graph: DataFrame, offers: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's best neighbours and its hub, in a list doubled until links don't fill it."""
+def _updated(graph: DataFrame, offers: DataFrame, descent: Descent) -> tuple[DataFrame, int]:
+    """Each node's hub and its best neighbours, in a list doubled until links don't fill it.
+
+    The number of new links and hubs comes with it.
+    """
     known = graph.selectExpr("node", "other", "cosine", "false AS is_new")
-    own, k = Window.partitionBy("node"), descent.neighbours
-    in_order = own.orderBy(F.desc("cosine"), "other")
+    k, most = descent.neighbours, descent.max_neighbours
+    in_order = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    doublings = F.floor(F.log2(F.greatest(F.col("n_links") * 2 / k, F.lit(1))) + 1e-9)
-    return materialize(
+    doubled = f"{k} * pow(2, floor(log2(greatest(2 * n_links / {k}, 1)) + 1e-9))"
+    return materialize_and_count(
         known.union(offers.withColumn("is_new", F.lit(True)))
+        .repartition("node")
         .groupBy("node", "other")
         .agg(F.expr("max(cosine) AS cosine"), F.expr("every(is_new) AS is_new"))
         .withColumn("is_link", F.col("cosine") >= descent.threshold)
@@ -220,21 +221,49 @@ def _updated(graph: DataFrame, offers: DataFrame, descent: Descent) -> DataFrame
             "n_old_links": F.count_if(F.expr("is_link AND NOT is_new")).over(whole),
             "hub": F.min(F.when(F.col("cosine") >= descent.reach, F.col("other"))).over(whole),
         })
-        .withColumn("capacity", (k * F.pow(2, doublings)).cast("bigint"))
+        .withColumn("capacity", F.expr(f"int(least({doubled}, {most}))"))
         .where("rank <= capacity OR other = hub")
         .selectExpr(
-            *known.columns,
-            "is_link",
-            "rank",
-            "capacity",
+            "* EXCEPT (hub, n_old_links)",
             "other <=> hub AS is_hub",
-            f"n_links >= {k} AS is_saturated",
+            f"n_links >= {most} AS is_dense",
             f"is_new OR other <=> hub AND n_old_links < {k} AND n_links >= {k} AS is_fresh",
-        )
+        ),
+        "is_new AND is_link AND NOT is_dense OR is_hub AND is_fresh",
     )
 
 
-def _audit(nodes: DataFrame, links: DataFrame, descent: Descent, seed: int) -> float:
+def _ties(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """Rows that connect `node` with `other`, and that account for `n` of its links."""
+    found = graph.where("is_link").select("node", "other")
+    links = found.union(found.select("other", "node")).distinct()
+    dense = graph.where("is_dense AND rank = 1").selectExpr("node AS other", "true AS meets_dense")
+    if dense.isEmpty():
+        weights = nodes.selectExpr("node AS other", "copies AS n")
+        return materialize(salted_join(links, weights, ["other"]))
+
+    near = salted_join(graph.where("is_link OR is_hub"), dense, ["other"], "left")
+    hanging = _components(near.where("is_dense OR meets_dense")).toDF("node", "pivot")
+    regions = hanging.union(hanging.select("pivot", "pivot").distinct())
+    placed = materialize(nodes.join(regions, "node", "left"))
+    sizes = regions.groupBy("pivot").agg(F.expr("count(*) AS size"), F.expr("true AS all_meet"))
+    tiles = _tiles(salted_join(placed.where("pivot IS NOT NULL"), sizes, ["pivot"]), descent)
+    counted = map_groups(tiles, "tile", partial(_tile_ties, descent=descent), _TIES)
+
+    ends = placed.selectExpr("node AS other", "copies AS n", "pivot AS other_pivot")
+    listed = salted_join(salted_join(links, ends, ["other"]), regions, ["node"], "left")
+    uncounted = listed.where("(pivot = other_pivot) IS NOT TRUE").select(counted.columns)
+    return materialize(counted.union(uncounted))
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    def stars(rows: pa.RecordBatch) -> Iterator[Columns]:
+        yield spanning_stars(rows["node"].to_numpy(), rows["other"].to_numpy())
+
+    return connected_components(map_chunks(edges.select("node", "other"), stars, "a long, b long"))
+
+
+def _audit(nodes: DataFrame, ties: DataFrame, descent: Descent, seed: int) -> float:
     """The share of its true links that was found, averaged over the sampled nodes that have any."""
     probes = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(descent.audit_size).toArrow()
     by_space = {
@@ -247,11 +276,12 @@ def _audit(nodes: DataFrame, links: DataFrame, descent: Descent, seed: int) -> f
         for rows in _by_value(batch, batch["space"].to_numpy()):
             if sample := by_space.get(rows["space"][0].as_py()):
                 is_link = _cosines(sample[1], as_matrix(rows["vector"])) >= descent.threshold
-                counts = (is_link & (sample[0][:, None] != rows["node"].to_numpy())).sum(axis=1)
+                is_link &= sample[0][:, None] != rows["node"].to_numpy()
+                counts = is_link @ rows["copies"].to_numpy()
                 yield sample[0][counts > 0], counts[counts > 0]
 
-    sampled = links.where(F.col("node").isin(probes["node"].to_pylist()))
-    found = dict(sampled.groupBy("node").count().collect())
+    sampled = ties.where(one_of("node", probes["node"].to_pylist()))
+    found = dict(sampled.groupBy("node").sum("n").collect())
     counts = map_chunks(nodes, true_links, "node bigint, n bigint", _AUDIT_CHUNK_BYTES)
     wanted = counts.groupBy("node").sum("n")
     shares = [min(found.get(node, 0) / n, 1) for node, n in wanted.collect()]
@@ -277,34 +307,54 @@ def _leaf_offers(batches: Iterator[pa.RecordBatch], descent: Descent) -> Iterato
             for first in range(start, end, descent.leaf_size):
                 leaf = rows[first : min(first + descent.leaf_size, end)]
                 ids, vectors = leaf["node"].to_numpy(), as_matrix(leaf["vector"])
-                offers.append(_offers(ids, _cosines(vectors, vectors), descent))
+                offers.append(_offers(ids, _mutual_cosines(vectors), descent))
         yield [np.concatenate(column) for column in zip(*offers)]
 
 
-def _tile_offers(rows: pa.RecordBatch, bounds: np.ndarray, descent: Descent) -> Iterator[Columns]:
-    nodes, sides, floors = (rows[name].to_numpy() for name in ("node", "side", "floor"))
+def _tile_cosines(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The rows of each tile, and the cosines of those pairs that are this tile's to compare."""
     values, offsets = rows["vector"].values.to_numpy(), rows["vector"].offsets.to_numpy()
-    offers = []
+    sides = rows["side"].to_numpy()
     for start, end in pairwise(bounds):
-        ids, side = nodes[start:end], sides[start:end]
-        vectors = values[offsets[start] : offsets[end]].reshape(len(ids), -1)
-        cosines = _cosines(vectors, vectors)
-        # Members of one block meet in that block's own tile.
-        cosines[side[:, None] * side > 0] = -np.inf
-        offers.append(_offers(ids, cosines, descent, floors[start:end]))
+        vectors = values[offsets[start] : offsets[end]].reshape(end - start, -1)
+        cosines = _mutual_cosines(vectors)
+        cosines[sides[start:end, None] * sides[start:end] > 0] = -np.inf
+        yield slice(start, end), cosines
+
+
+def _tile_offers(rows: pa.RecordBatch, bounds: np.ndarray, descent: Descent) -> Iterator[Columns]:
+    nodes, floors = rows["node"].to_numpy(), rows["floor"].to_numpy()
+    offers = [
+        _offers(nodes[tile], cosines, descent, floors[tile])
+        for tile, cosines in _tile_cosines(rows, bounds)
+    ]
     yield [np.concatenate(column) for column in zip(*offers)]
 
 
+def _tile_ties(rows: pa.RecordBatch, bounds: np.ndarray, descent: Descent) -> Iterator[Columns]:
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    for tile, cosines in _tile_cosines(rows, bounds):
+        ids, is_link = nodes[tile], cosines >= descent.threshold
+        yield ids, ids, is_link @ copies[tile]
+        hanging, roots = spanning_stars(*np.nonzero(np.triu(is_link)))
+        yield ids[hanging], ids[roots], np.zeros(len(hanging), np.int64)
+
+
 def _offers(
     ids: np.ndarray, cosines: np.ndarray, descent: Descent, floors: np.ndarray | None = None
 ) -> Columns:
-    """Each node's hub and nearest. Given its list's floor: the nearest above it, and all links."""
-    np.fill_diagonal(cosines, -np.inf)
-    each, k = np.arange(len(ids)), min(descent.neighbours, len(ids) - 1)
-    chosen = np.zeros(cosines.shape, bool)
-    chosen[each[:, None], np.argpartition(-cosines, k, axis=1)[:, :k]] = True
+    """Each node's hub and nearest. Given its list's floor: the nearest and links above it."""
+    each = np.arange(len(ids))
+
+    def best(n: int) -> np.ndarray:
+        among, n = np.zeros(cosines.shape, bool), min(n, len(ids) - 1)
+        among[each[:, None], np.argpartition(-cosines, n, axis=1)[:, :n]] = True
+        return among
+
+    chosen = best(descent.neighbours)
     if floors is not None:
-        chosen = chosen & (cosines > floors[:, None]) | (cosines >= descent.threshold)
+        chosen |= (cosines >= descent.threshold) & best(descent.max_neighbours)
+        chosen &= cosines > floors[:, None]
     in_reach = cosines >= descent.reach
     hubs = np.where(in_reach, ids, np.iinfo(np.int64).max).argmin(axis=1)
     chosen[each, hubs] |= in_reach[each, hubs]
@@ -317,6 +367,12 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.sqrt(np.outer((left * left).sum(1), (right * right).sum(1)))
 
 
+def _mutual_cosines(vectors: np.ndarray) -> np.ndarray:
+    cosines = _cosines(vectors, vectors)
+    np.fill_diagonal(cosines, -np.inf)
+    return cosines
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles whose squares can't overflow. Scaling by a power of two loses no precision."""
     vectors = vectors.astype(np.float64)
@@ -326,7 +382,3 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 def _by_value(rows: pa.RecordBatch, values: np.ndarray) -> Iterator[pa.RecordBatch]:
     order = np.argsort(values, stable=True)
     return (rows.take(order[start:end]) for start, end in pairwise(run_bounds(values[order])))
-
-
-def _stars(links: pa.RecordBatch) -> Iterator[Columns]:
-    yield spanning_stars(links["node"].to_numpy(), links["other"].to_numpy())
