@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -151,13 +152,16 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -
 
 
 def fit_url_model(
-    examples: DataFrame, url_col: str = "url", verdict_col: str = "verdict", max_grams=MAX_GRAMS
+    examples: DataFrame,
+    url_col: str = "url",
+    verdict_col: str = "verdict",
+    max_grams: int = MAX_GRAMS,
 ) -> UrlModel:
     """Learn from the different URLs whose verdict is allow or block.
 
-    All their grams are counted. The models keep the most frequent contexts, `max_grams` grams in
-    all, and fall back on shorter contexts for the rest. Unless URLs of both verdicts are held out,
-    nothing can be calibrated and every URL scores 0.5.
+    All their grams are counted. The models keep the most frequent contexts, with `max_grams` grams
+    at most, and fall back on shorter contexts for the rest. Unless URLs of both verdicts are held
+    out, nothing can be calibrated and every URL scores 0.5.
     """
     urls = materialize(
         examples.where(F.col(verdict_col).isin(ALLOW, BLOCK))
@@ -165,18 +169,8 @@ def fit_url_model(
         .distinct()
     )
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_EVERY)) == 0
-    schema = "is_blocked boolean, gram bigint, count bigint"
-    context = Window.partitionBy("is_blocked", F.shiftright("gram", 8))
-    table = (
-        map_chunks(urls.where(~is_held_out), _gram_counts, schema, URL_CHUNK_BYTES)
-        .groupBy("is_blocked", "gram")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("total", F.sum("count").over(context))
-        .orderBy(F.desc("total"), "gram", "is_blocked")
-        .limit(max_grams)
-        .toArrow()
-    )
-    is_blocked, grams, counts, _ = (column.to_numpy() for column in table.columns)
+    table = _frequent_grams(urls.where(~is_held_out), max_grams).toArrow()
+    is_blocked, grams, counts = (column.to_numpy() for column in table.columns)
     model = UrlModel(*(MarkovModel.of(grams[of], counts[of]) for of in (~is_blocked, is_blocked)))
     bins = (
         model.score(urls.where(is_held_out))
@@ -207,6 +201,22 @@ def platt_scaling(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
     return line
 
 
+def _frequent_grams(urls: DataFrame, max_grams: int) -> DataFrame:
+    """The counts of all grams whose context is frequent enough for `max_grams` to hold them."""
+    schema = "is_blocked boolean, gram bigint, count bigint"
+    of_context = F.sum("count").over(Window.partitionBy("is_blocked", F.shiftright("gram", 8)))
+    grams = materialize(
+        map_chunks(urls, _gram_counts, schema, URL_CHUNK_BYTES)
+        .groupBy("is_blocked", "gram")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("level", F.floor(8 * F.log2(of_context)))
+    )
+    sizes = sorted(grams.groupBy("level").count().collect(), reverse=True)
+    so_far = accumulate(size for _, size in sizes)
+    kept = [level for (level, _), n_grams in zip(sizes, so_far) if n_grams <= max_grams]
+    return grams.where(F.col("level").isin(kept)).drop("level")
+
+
 def _grams(urls: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the gram that ends at each byte or URL's end; and the URLs' bounds."""
     padded = [bytes(LONGEST_CONTEXT) + url.lower() + b"\n" for url in urls]
