@@ -12,6 +12,8 @@ from loadsluice.llm.batches import bounds_of, owners
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SPACE = ord(" ")
+# Hashing takes a dozen temporary arrays, so it goes through the words in slices.
+SLICE_WORDS = 1 << 14
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, MIX_1, MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -83,27 +85,16 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task. It reads eight bytes at a time."""
-        padded = self.data + bytes(8)
-        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-        n_parts = (np.diff(self.offsets) + 6) >> 3
-        bounds = bounds_of(n_parts)
-        within = (np.arange(bounds[-1]) - np.repeat(bounds[:-1], n_parts)) << 3
-        starts = np.repeat(self.offsets[:-1], n_parts) + within
-        surplus = np.maximum(starts + 9 - np.repeat(self.offsets[1:], n_parts), 0)
-        parts = eights[starts] << (surplus << 3).view(np.uint64)
-        salted = parts + (within + 1).view(np.uint64) * np.uint64(GOLDEN)
-        return np.diff(np.cumulative_sum(mixed(salted), include_initial=True)[bounds])
+        """A 64-bit hash of each word, the same in every task."""
+        starts = range(0, len(self) + 1, SLICE_WORDS)
+        slices = (self.offsets[start : start + SLICE_WORDS + 1] for start in starts)
+        return np.concatenate([_word_hashes(self.data, offsets) for offsets in slices])
 
     def gram_hashes(self, width: int) -> np.ndarray:
         """A hash of the `width` words from each word on, also where they cross a text's end."""
-        n_words = len(self)
-        if n_words < width:
-            return np.zeros(0, np.uint64)
-        powers = np.cumprod(np.full(n_words, GOLDEN, np.uint64))
-        inverses = np.cumprod(np.full(n_words - width + 1, pow(GOLDEN, -1, 1 << 64), np.uint64))
-        running = np.cumulative_sum(self.hashes * powers, include_initial=True)
-        return mixed((running[width:] - running[:-width]) * inverses)
+        starts = range(0, len(self) - width + 1, SLICE_WORDS)
+        slices = (self.hashes[start : start + SLICE_WORDS + width - 1] for start in starts)
+        return np.concatenate([self.hashes[:0], *(_rolling_hashes(s, width) for s in slices)])
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which `width` words of one text start."""
@@ -121,3 +112,25 @@ class Words:
         data, first = self.data, self.offsets[starts]
         last = np.maximum(self.offsets[ends] - 1, first)
         return [data[start:end] for start, end in zip(first.tolist(), last.tolist())]
+
+
+def _word_hashes(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """Adds up a word's scrambled parts of eight bytes, each salted with its place and length."""
+    padded, offsets = data[offsets[0] : offsets[-1]] + bytes(8), offsets - offsets[0]
+    eights = np.ndarray(offsets[-1] + 1, "<u8", padded, strides=(1,))
+    n_parts = (np.diff(offsets) + 6) >> 3
+    bounds = bounds_of(n_parts)
+    within = (np.arange(bounds[-1]) - np.repeat(bounds[:-1], n_parts)) << 3
+    starts = np.repeat(offsets[:-1], n_parts) + within
+    surplus = np.maximum(starts + 9 - np.repeat(offsets[1:], n_parts), 0)
+    parts = eights[starts] << (surplus << 3).view(np.uint64)
+    salted = parts + (within + surplus + 1).view(np.uint64) * np.uint64(GOLDEN)
+    return np.diff(np.cumulative_sum(mixed(salted), include_initial=True)[bounds])
+
+
+def _rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of each `width` consecutive values, from differences of running sums."""
+    powers = np.cumprod(np.full(len(values), GOLDEN, np.uint64))
+    inverses = np.cumprod(np.full(len(values) - width + 1, pow(GOLDEN, -1, 1 << 64), np.uint64))
+    running = np.cumulative_sum(values * powers, include_initial=True)
+    return mixed((running[width:] - running[:-width]) * inverses)
