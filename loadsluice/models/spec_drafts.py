@@ -221,7 +221,7 @@ def _profiled(layout: DataFrame, cells: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"avg(int(has_blanks)) >= {RARELY} AS is_nullable"),
             F.expr(f"avg(int(NOT has_repeats)) >= {USUALLY} AS is_unique"),
-            F.expr(f"avg(int(has_one_value)) >= {USUALLY} AS is_steady"),
+            F.expr("avg(int(has_one_value)) > 0.5 AS is_steady"),
         )
     )
     counts = [F.sum(count).alias(count) for count in ("n_values", "n_numbers", "n_whole")]
