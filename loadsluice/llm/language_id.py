@@ -2,8 +2,9 @@
 
 A linear softmax reads that average. Both are trained by stochastic gradient descent on a sample of
 bounded size, cut into passages of many lengths. Passages of texts held back from training then fit
-a temperature, which falls as a text brings more evidence, and the confidence under which a
-prediction is rejected. Predicting reads whole texts and shuffles nothing.
+a temperature, which falls as a text brings more evidence, and a prediction is rejected if its
+probability, so calibrated, is low. Both steps allow for passages in another language than their
+text's, such as quotations. Predicting reads whole texts and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ PASSAGE_WORDS = (1, 2, 4, 8, 16, 32, 64)
 # Beyond the length of those passages, more subwords aren't counted as more evidence.
 MAX_EVIDENCE = 2000
 HELD_BACK_EVERY = 8
-TARGET_PRECISION = 0.99
+# The share of passages that are taken to say nothing about their text's label.
+FOREIGN_SHARE = 0.1
+MIN_SCORE = 0.8
 
 
 @dataclass(frozen=True)
@@ -51,12 +54,12 @@ class LanguageModel:
     logits: np.ndarray
     sharpness: float = 1.0
     evidence_power: float = 0.0
-    min_score: float = 0.5
+    min_score: float = MIN_SCORE
 
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add the likeliest language `lang_pred`, its probability `score`, and `rejected`.
 
-        A prediction is rejected if its score doesn't pass the calibrated limit, as for a script
+        A prediction is rejected if its calibrated score is under `min_score`, as for a script
         never seen. A text that is null or has no letter is `und` with score 0 and rejected, and so
         is every text if nothing was learned. Ties go to the first language in alphabetical order.
         Input columns of the three names are replaced.
@@ -72,7 +75,7 @@ class LanguageModel:
         chances = self._chances(*self._averages(strings))
         names = np.where(has_letter, np.array(self.languages)[chances.argmax(axis=1)], UNDETERMINED)
         scores = np.where(has_letter, chances.max(axis=1), 0).round(9)
-        return names.tolist(), scores, scores <= self.min_score
+        return names.tolist(), scores, scores < self.min_score
 
     def _averages(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The mean logits of each text, and the number of its subwords."""
@@ -195,7 +198,9 @@ def _descend(
             rows = embeddings[slots]
             average = shares @ rows
             error = _softmax(layer @ average)
+            trust = (1 - FOREIGN_SHARE) * error[label] / _chance_of_label(error[label], n_languages)
             error[label] -= 1
+            error *= trust
             embeddings[slots] = rows - np.outer(shares, rate * error @ layer)
             # Every example moves the layer, but only a few the same embedding.
             layer -= np.outer(error, rate / 1000 * average)
@@ -207,18 +212,15 @@ def _calibrated(model: LanguageModel, examples: list[tuple[str, int]]) -> Langua
     averages, counts = model._averages(passages)
 
     def loss(candidate: LanguageModel) -> float:
-        chances = np.log(candidate._chances(averages, counts) + 1e-12)
-        # One imagined example of any language keeps a flawless sample from giving certainty.
-        return -chances[np.arange(len(labels)), labels].sum() - chances.mean()
-
-    grid = product(np.geomspace(0.25, 16, 19), (0, 0.25, 0.5, 0.75, 1))
-    model = min((replace(model, sharpness=s, evidence_power=p) for s, p in grid), key=loss)
-    chances = model._chances(averages, counts)
-    order = np.argsort(-chances.max(axis=1))
-    precision = np.cumsum((chances.argmax(axis=1) == labels)[order]) / np.arange(1, len(order) + 1)
-    n_accepted = np.flatnonzero(np.r_[True, precision >= TARGET_PRECISION])[-1]
-    best_rejected = chances[order[n_accepted:]].max(initial=model.min_score)
-    return replace(model, min_score=min(float(best_rejected), TARGET_PRECISION))
+        chances = candidate._chances(averages, counts)[np.arange(len(labels)), labels]
+        return -np.log(_chance_of_label(chances, len(model.languages))).sum()
+
+    grid = product(np.geomspace(0.25, 8, 16), (0, 0.25, 0.5, 0.75, 1))
+    return min((replace(model, sharpness=s, evidence_power=p) for s, p in grid), key=loss)
+
+
+def _chance_of_label(chance_of_language: np.ndarray, n_languages: int) -> np.ndarray:
+    return (1 - FOREIGN_SHARE) * chance_of_language + FOREIGN_SHARE / n_languages
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -37,6 +37,13 @@ def test_unknown_scripts_are_rejected_and_texts_without_letters_undetermined(spa
     assert {(row.lang_pred, row.score, row.rejected) for row in blank} == {("und", 0, True)}
 
 
+def test_quotations_in_the_training_texts_do_not_get_clear_texts_rejected(spark):
+    mixed = [(no, f"{text} {prose(-no, 10, 'aa')}", lang) for no, text, lang in DOCS]
+    fresh = [(0, prose("fresh", 60, lang), lang) for lang in SYLLABLES]
+    told = fit_language_model(frame(spark, mixed, LABELLED)).predict(frame(spark, fresh, LABELLED))
+    assert told.where("rejected OR lang_pred != lang").isEmpty()
+
+
 def test_the_bounded_sample_ignores_order_and_copies_and_keeps_rare_languages(spark):
     rows = [row for row in DOCS if row[2] != "cc" or row[0] < 3]
     one, other = (
