@@ -243,7 +243,8 @@ def _ties(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
         return materialize(salted_join(links, weights, ["other"]))
 
     near = salted_join(graph.where("is_link OR is_hub"), dense, ["other"], "left")
-    hanging = _components(near.where("is_dense OR meets_dense")).toDF("node", "pivot")
+    edges = materialize(near.where("is_dense OR meets_dense").select("node", "other"))
+    hanging = _components(edges).toDF("node", "pivot")
     regions = hanging.union(hanging.select("pivot", "pivot").distinct())
     placed = materialize(nodes.join(regions, "node", "left"))
     sizes = regions.groupBy("pivot").agg(F.expr("count(*) AS size"), F.expr("true AS all_meet"))
@@ -257,6 +258,8 @@ def _ties(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _components(edges: DataFrame) -> DataFrame:
+    """`edges` must be stored, so that a task that is run again draws the same stars."""
+
     def stars(rows: pa.RecordBatch) -> Iterator[Columns]:
         yield spanning_stars(rows["node"].to_numpy(), rows["other"].to_numpy())
 

@@ -74,7 +74,8 @@ def remove_repeats(
     space, and those kept are joined by one space. A null or short text loses nothing. Null ids come
     last, and different texts under one id go by their hash. Repeated rows are one document, so they
     don't remove each other's words. Input columns of the four names are replaced. `docs` is read
-    several times; `bucket_bytes` is the text whose windows are sorted together.
+    several times, so it should be a stored table. The windows of about `bucket_bytes` of text are
+    sorted together.
     """
     key = doc_key(id_col, text_col)
     texts = docs.select(key.alias("key"), utf8(text_col).alias("text")).select("key.*", "text")
