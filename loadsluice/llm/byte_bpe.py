@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from loadsluice.llm.batches import Columns, bounds_of, lists, owners, utf8, with_computed
 from loadsluice.llm.text_arrays import decoded
+from loadsluice.operators.flat_map import batched_by_size
 
 # The pattern by which the 50k byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,6 +39,7 @@ MAX_QUERY_WORD_BYTES = 256
 MAX_REMEMBERED_WORDS = 400_000
 MAX_REMEMBERED_TOKENS = 4_000_000
 ENCODE_CHUNK_BYTES = 2 << 20
+MAX_QUERY_TOKENS = 1 << 19
 
 # Each row also holds the token that follows it, so a step needs no window. A word leaves the
 # recursion, marked as done, in the step that finds no pair in it.
@@ -161,8 +163,9 @@ class _Encoder:
             if word in self.ranks or len(word) > MAX_QUERY_WORD_BYTES
         }
         queried = [place for place in range(len(words)) if place not in aside]
-        contracted = self._contract_by_query([words[place] for place in queried])
-        both = pa.concat_arrays([contracted, pa.array(aside.values(), contracted.type)])
+        slabs = batched_by_size((words[place] for place in queried), len, MAX_QUERY_TOKENS)
+        contracted = map(self._contract_by_query, slabs)
+        both = pa.concat_arrays([*contracted, pa.array(aside.values(), self.encodings.type)])
         return both.take(np.argsort(np.fromiter(chain(queried, aside), np.int64)))
 
     def _contract_by_query(self, words: list[bytes]) -> pa.Array:
@@ -218,5 +221,9 @@ class _Decoder:
         doc = owners(bounds_of(pc.list_value_length(ids).to_numpy())).astype(np.int32)
         pos = np.arange(len(doc), dtype=np.int32)
         doc_tokens = pa.table({"doc": doc, "pos": pos, "token": ids.flatten()})
-        joined = dict(self.database.register("doc_tokens", doc_tokens).sql(JOIN_TOKENS).fetchall())
-        return ([joined.get(place, b"") for place in range(len(ids))],)
+        pieces = [[] for _ in range(len(ids))]
+        for start in range(0, len(doc_tokens), MAX_QUERY_TOKENS):
+            self.database.register("doc_tokens", doc_tokens.slice(start, MAX_QUERY_TOKENS))
+            for place, piece in self.database.sql(JOIN_TOKENS).fetchall():
+                pieces[place].append(piece)
+        return ([None if None in of_doc else b"".join(of_doc) for of_doc in pieces],)

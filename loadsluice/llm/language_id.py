@@ -9,6 +9,7 @@ text's, such as quotations. Predicting reads whole texts and shuffles nothing.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loadsluice.llm.batches import Columns, sums, utf8, with_computed
 from loadsluice.llm.text_arrays import SPACE, code_points, decoded, per_character
+from loadsluice.operators.flat_map import batched_by_size
 
 UNDETERMINED = "und"
 MAX_TEXTS_PER_LANGUAGE = 1000
@@ -42,6 +44,10 @@ HELD_BACK_EVERY = 8
 FOREIGN_SHARE = 0.1
 MIN_SCORE = 0.8
 
+# No subword spans white space, so a long text can be added up from pieces that end there.
+PIECE_CHARS = 1 << 18
+_PIECE = re.compile(rf"(?s).{{1,{PIECE_CHARS}}}\S*")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -79,11 +85,15 @@ class LanguageModel:
 
     def _averages(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The mean logits of each text, and the number of its subwords."""
-        totals, counts = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
-        for slots, bounds in _subwords(texts):
-            totals += [sums(row.take(slots), bounds) for row in self.logits]
-            counts += np.diff(bounds)
-        return (totals / np.maximum(counts, 1)).T, counts
+        totals, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        pieces = ((no, piece) for no, text in enumerate(texts) for piece in _PIECE.findall(text))
+        for batch in batched_by_size(pieces, lambda item: len(item[1]), PIECE_CHARS):
+            owners, strings = map(list, zip(*batch))
+            for slots, bounds in _subwords(strings):
+                summed = np.column_stack([sums(row.take(slots), bounds) for row in self.logits])
+                np.add.at(totals, owners, summed)
+                np.add.at(counts, owners, np.diff(bounds))
+        return totals / np.maximum(counts, 1)[:, None], counts
 
     def _chances(self, averages: np.ndarray, counts: np.ndarray) -> np.ndarray:
         evidence = (np.minimum(counts, MAX_EVIDENCE) / 100) ** self.evidence_power

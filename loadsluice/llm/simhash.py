@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loadsluice.llm.batches import Columns, map_chunks, map_groups, utf8, with_computed
 from loadsluice.llm.documents import doc_key
 from loadsluice.llm.forests import spanning_stars
-from loadsluice.llm.text_arrays import Words, mixed, word_rule
+from loadsluice.llm.text_arrays import SLICE_WORDS, Words, mixed, word_rule
 from loadsluice.operators.components import connected_components
 from loadsluice.operators.spread import salted_join
 from loadsluice.session import materialize, union
@@ -135,7 +135,9 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
     words = Words(texts.to_pylist(), WORD_RULE)
     starts, ends = words.windows(shingle_words)
-    hashes = map(xxhash.xxh64_intdigest, words.phrases(starts, ends), repeat(HASH_SEED))
+    slices = (slice(first, first + SLICE_WORDS) for first in range(0, len(starts), SLICE_WORDS))
+    shingles = chain.from_iterable(words.phrases(starts[some], ends[some]) for some in slices)
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))
     hash_bytes = np.fromiter(hashes, "<u8", len(starts)).view(np.uint8).reshape(-1, 8)
     text, n_texts = words.text_of[starts], len(texts)
     # Counting the values of each of the eight bytes is cheaper than counting 64 bits one by one.

@@ -37,12 +37,15 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tmp_path):
     assert_rows(token_round_trip(spark, folder), expected)
 
 
-def test_ties_go_to_the_leftmost_pair_in_short_and_long_words(spark):
+def test_ties_go_to_the_leftmost_pair_in_short_and_long_words(spark, monkeypatch):
+    for limit in "MAX_QUERY_TOKENS", "MAX_REMEMBERED_TOKENS", "ENCODE_CHUNK_BYTES":
+        monkeypatch.setattr(f"loadsluice.llm.byte_bpe.{limit}", 500)
     dice = random.Random(1)
     lengths = [*range(1, 40), 255, 256, 257, 2000] * 3
     texts = ["".join(dice.choices("aab", k=n)) for n in lengths] + ["cab", "cabb", "a" * 257]
     encoded = encode_texts(frame(spark, enumerate(texts)), TINY_RANKS)
     assert_rows(encoded.select("doc_id", "token_ids"), enumerate(map(encoder(TINY_RANKS), texts)))
+    assert decode_tokens(encoded, TINY_RANKS).where("NOT decoded <=> binary(text)").isEmpty()
 
 
 def test_null_and_unknown_ids(spark):

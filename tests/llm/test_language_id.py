@@ -37,6 +37,12 @@ def test_unknown_scripts_are_rejected_and_texts_without_letters_undetermined(spa
     assert {(row.lang_pred, row.score, row.rejected) for row in blank} == {("und", 0, True)}
 
 
+def test_a_long_text_is_judged_by_all_of_it(spark):
+    text = f"{prose('opening', 50_000, 'aa')} {prose('rest', 150_000, 'cc')}"
+    model = fit_language_model(frame(spark, DOCS, LABELLED))
+    assert model.predict(frame(spark, [(1, text)])).first().lang_pred == "cc"
+
+
 def test_quotations_in_the_training_texts_do_not_get_clear_texts_rejected(spark):
     mixed = [(no, f"{text} {prose(-no, 10, 'aa')}", lang) for no, text, lang in DOCS]
     fresh = [(0, prose("fresh", 60, lang), lang) for lang in SYLLABLES]
