@@ -1,3 +1,3 @@
 """Check, reconcile, gate, publish and report on periodic multi-source loads with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -120,6 +120,8 @@ class Lakehouse:
 
     def going_live(self, passed: DataFrame) -> DataFrame:
         """Those of the loads `passed` that are now the newest of their division and cycle."""
+        if not self.store.n_runs():
+            return newest_loads(passed)
         (of_divisions,) = key_filters(passed, "division_id")
         rivals = self.standing_loads().where(of_divisions).union(passed.select(LOAD))
         return newest_loads(rivals).join(passed, "load_id", "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from loadsluice.functions.sql import literal, one_of, quoted, struct, switch
 from loadsluice.functions.text import finite, number
 from loadsluice.operators.spread import hot_groups, join_groups, number_rows
+from loadsluice.session import concurrently
 from loadsluice.sources.tables import Inputs
 from loadsluice.specs import FieldSpec, SourceSpec, per_source
 
@@ -30,6 +31,12 @@ def fault(check_name: str, detail: str, field_name: str | None = None) -> str:
     )
 
 
+def join_and_measure(rows: DataFrame, groups: DataFrame | None) -> tuple[DataFrame, str | None]:
+    """`rows` joined to `groups`, which are loads or parts, and the `hot_groups` of their parts."""
+    steps = [partial(_joined, rows, groups), partial(hot_groups, rows, PART)]
+    return tuple(concurrently(rows.sparkSession, steps))
+
+
 class Reader(ABC):
     """Reads the payloads of all loads for the sources of one kind."""
 
@@ -110,12 +117,12 @@ class Reader(ABC):
 
     def place(self, rows: DataFrame, groups: DataFrame | None, numbered: bool = True) -> DataFrame:
         """Join rows of this reader to `groups`, which are loads or parts, and add `row_idx`."""
-        kept = rows
-        if groups is not None:
-            kept = join_groups(rows, groups, [key for key in PART if key in groups.columns])
         if not self.has_gaps:
-            return kept.selectExpr("*", "row_no AS row_idx")
-        return number_rows(kept, PART, hot_groups(rows, PART)) if numbered else kept
+            return _joined(rows, groups).selectExpr("*", "row_no AS row_idx")
+        if not numbered:
+            return _joined(rows, groups)
+        joined, is_hot = join_and_measure(rows, groups)
+        return number_rows(joined, PART, is_hot)
 
     def raw(self, table: str) -> DataFrame:
         """The rows of a raw table that belong to this reader's sources."""
@@ -149,6 +156,12 @@ class Reader(ABC):
         }
 
 
+def _joined(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
+    if groups is None:
+        return rows
+    return join_groups(rows, groups, [key for key in PART if key in groups.columns])
+
+
 def _unit_factor(source: SourceSpec) -> str | None:
     factors = {unit: literal(float(factor)) for unit, factor in source.units.items()}
     return source.unit_field and switch(f"text_{source.unit_position}", factors)

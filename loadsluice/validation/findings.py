@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsluice.operators.spread import by_position, hot_groups, join_groups, number_rows
+from loadsluice.operators.spread import by_position, join_groups, number_rows
 from loadsluice.sources import (
     PART,
     DriftingFeeds,
@@ -15,6 +15,7 @@ from loadsluice.sources import (
     Workbooks,
     read_inputs,
 )
+from loadsluice.sources.reader import join_and_measure
 from loadsluice.validation.checked import Checked, check_payloads
 from loadsluice.validation.explanations import explain
 from loadsluice.validation.rules import REPEATED_KEY, check_rows
@@ -51,9 +52,7 @@ def with_repeated_keys(rows: DataFrame) -> DataFrame:
 
 def validate(reader: Reader) -> DataFrame:
     """Every finding in the payloads that `reader` reads."""
-    rows = check_rows(reader)
-    is_hot, readable = hot_groups(rows, PART), reader.readable()
-    rows = rows if readable is None else join_groups(rows, readable, PART, "left_semi")
+    rows, is_hot = join_and_measure(check_rows(reader), reader.readable())
     faults = reader.parts().selectExpr(*PART, "inline(faults)")
     return explain(_located(rows, is_hot), faults, reader.sources).select(FINDING)
 
