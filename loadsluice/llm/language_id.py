@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from loadsluice.llm.batches import Columns, sums, utf8, with_computed
 from loadsluice.llm.text_arrays import SPACE, code_points, decoded, per_character
 from loadsluice.operators.flat_map import batched_by_size
+from loadsluice.operators.spread import salted_join
+from loadsluice.session import materialize
 
 UNDETERMINED = "und"
 MAX_TEXTS_PER_LANGUAGE = 1000
@@ -131,10 +133,17 @@ def _sample(
         F.col(label_col).cast("string").alias("label"),
         F.make_valid_utf8(F.col(text_col).cast("string")).alias("text"),
     ).withColumn("digest", F.xxhash64("text"))
-    turns = (
+    usable = materialize(
         texts.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("label", "digest", F.octet_length("text").alias("size"))
         .distinct()
+    )
+    # A hash tells roughly how many lie below it, so only those near the front need to be ranked.
+    likely_turn = (F.col("digest") / 2.0**64 + 0.5) * F.col("count")
+    turns = (
+        salted_join(usable, usable.groupBy("label").count(), ["label"])
+        .where(likely_turn <= 1.2 * max_per_language + 50)
+        .select(usable.columns)
         .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("digest")))
         .where(F.col("turn") <= max_per_language)
         .orderBy("turn", "label")
