@@ -15,7 +15,7 @@ import base64
 import heapq
 import os
 from collections import defaultdict
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, count, islice
 from pathlib import Path
 
@@ -39,7 +39,7 @@ MAX_QUERY_WORD_BYTES = 256
 MAX_REMEMBERED_WORDS = 400_000
 MAX_REMEMBERED_TOKENS = 4_000_000
 ENCODE_CHUNK_BYTES = 2 << 20
-MAX_QUERY_TOKENS = 1 << 19
+MAX_QUERY_TOKENS = 1 << 18
 
 # Each row also holds the token that follows it, so a step needs no window. A word leaves the
 # recursion, marked as done, in the step that finds no pair in it.
@@ -108,6 +108,24 @@ def decode_tokens(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_
     return with_computed(df, ids, _Decoder(ranks), "decoded binary", ENCODE_CHUNK_BYTES)
 
 
+def round_trip(
+    docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Encode and decode by the rules above in one Python process, which saves memory and copying.
+
+    It adds `packed_ids` (little-endian unsigned 32-bit integers), `n_tokens` and `decoded`.
+    """
+    encoder, decoder = _Encoder(ranks, pattern), _Decoder(ranks)
+
+    def compute(texts: pa.Array) -> Columns:
+        ids, n_tokens = encoder(texts)
+        packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
+        return packed, n_tokens, *decoder(ids)
+
+    schema = "packed_ids binary, n_tokens bigint, decoded binary"
+    return with_computed(docs, utf8(text_col), compute, schema, ENCODE_CHUNK_BYTES)
+
+
 def _database(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
     """A database in the task's own memory, on its one core, that holds `table`."""
     database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -143,7 +161,8 @@ class _Encoder:
         if self.numbers is None or self._remembers_too_much():
             self.numbers = defaultdict(count().__next__)
             self.encodings = pa.array([], pa.list_(pa.int32()))
-        split, number_of = regex.compile(self.pattern).findall, self.numbers.__getitem__
+        split = partial(regex.compile(self.pattern).findall, concurrent=False)
+        number_of = self.numbers.__getitem__
         numbers = [np.fromiter(map(number_of, split(text)), np.int32) for text in decoded(texts)]
         n_new = len(self.numbers) - len(self.encodings)
         new_words = [word.encode() for word in islice(reversed(self.numbers), n_new)][::-1]

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.llm.batches import Columns, with_computed
-from loadsluice.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from loadsluice.llm.byte_bpe import read_ranks, round_trip
 from loadsluice.llm.decontamination import find_contamination
 from loadsluice.llm.html_extraction import extract_main_text
 from loadsluice.llm.language_id import fit_language_model
@@ -43,10 +39,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    docs, ranks = _texts(spark, folder), read_ranks()
-    tokens = decode_tokens(encode_texts(docs, ranks), ranks)
-    return with_computed(tokens, F.col("token_ids"), _id_digests, "ids_sha256 string").select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    return round_trip(_texts(spark, folder), read_ranks()).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -141,7 +138,3 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 def _is_in_fold(fold: int, of: int) -> Column:
     """Null for a null id, so such a document is neither learned from nor counted as held out."""
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
-
-
-def _id_digests(ids: pa.Array) -> Columns:
-    return ([sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids],)
