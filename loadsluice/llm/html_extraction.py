@@ -9,7 +9,7 @@ the page's main text is what it puts in the slots there.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -90,7 +90,7 @@ def main_text(html: str, wrapper: Term | None = None) -> str:
     """The main text of one page, by its host's `wrapper`."""
     page = page_wrapper(html, keep_text=True)
     filled = align(wrapper, page) if wrapper else page
-    regions = _declared_articles(filled) or _main_regions(filled)
+    regions = _main_regions(filled, _declared_articles(filled))
     blocks = (block for region in regions for block in _blocks(region, region.role == ARTICLE))
     return " ".join(text for _, text in sorted(blocks))
 
@@ -169,16 +169,40 @@ def _has_byline(term: Term) -> bool:
     return is_short and not any(inner.tag in HEADINGS for inner in term.walk())
 
 
-def _has_title(term: Term, tags: Collection[str] = ("h1",)) -> bool:
-    if term.tag in tags:
-        return not _is_template(term)
-    return any(_has_title(child, tags) for child in _matched(term))
+def _link_weight(term: Term) -> int:
+    """The text in links, outside furniture, that the host's pages have put in `term`."""
+    if not term.linked or term.role in (FURNITURE, HEADER):
+        return 0
+    return term.linked if term.tag == TEXT else sum(map(_link_weight, term.children))
+
+
+def _titles(term: Term, tags: Collection[str] = ("h1",)) -> Iterator[Term]:
+    """The page's headings in `term` that aren't template."""
+    if term.tag not in tags:
+        for child in _matched(term):
+            yield from _titles(child, tags)
+    elif not _is_template(term):
+        yield term
+
+
+def _has_title(term: Term) -> bool:
+    return any(_titles(term))
 
 
 def _is_template(term: Term) -> bool:
     return all(inner.is_template_text for inner in term.walk() if inner.tag == TEXT)
 
 
+def _varies(term: Term) -> bool:
+    """Whether pages were seen to differ here. On a lone page nothing varies or is template."""
+    return any(inner.constant is None for inner in term.walk() if inner.tag == TEXT)
+
+
+def _is_plain_prose(term: Term) -> bool:
+    parts = _matched(term)
+    return bool(parts) and all(part.tag in ("p", TEXT) and not _is_template(part) for part in parts)
+
+
 def _declared_articles(page: Term) -> list[Term]:
     """The weightiest set of like articles outside the furniture, unless they're mere teasers."""
     sets: dict[tuple[int, str], list[Term]] = {}
@@ -192,28 +216,88 @@ def _declared_articles(page: Term) -> list[Term]:
     if not sets:
         return []
     best = max(sets.values(), key=lambda s: (any(map(_has_title, s)), sum(map(_weight, s))))
-    is_listing = len(best) > 1 or best[0].repeated
-    return [] if is_listing and not _has_title(best[0]) and _has_title(page) else best
-
-
-def _main_regions(term: Term) -> list[Term]:
-    """Go down for as long as one box holds the title with its text, or most of the varying text."""
+    first = best[0]
+    if _has_title(first) or not _has_title(page):
+        return best
+    points_away = any(title.linked for title in _titles(first, HEADINGS))
+    is_teaser = points_away and 2 * _weight(first) < _weight(page)
+    return [] if is_teaser or len(best) > 1 or first.repeated else best
+
+
+def _main_regions(term: Term, articles: list[Term]) -> list[Term]:
+    """Go down to the box of the text, and on the way back pick up what belongs to it."""
+    if articles and term is articles[0]:
+        return articles
+    declared = next((child for child in _matched(term) if _declares(child, articles)), None)
+    box = declared or _text_box(term)
+    if box is None:
+        headers = () if _has_title(term) else term.children
+        return [term, *(t for h in headers for t in _header_titles(h, term.tag != "body"))]
+    regions = _main_regions(box, articles)
+    place = next(i for i, child in enumerate(term.children) if child is box)
+    if not any(map(_has_title, regions)):
+        regions = _lead_in(term, place, is_declared=bool(declared)) + regions
+    return regions if declared else regions + _continuations(box, term.children[place + 1 :])
+
+
+def _declares(term: Term, articles: list[Term]) -> bool:
+    """Whether `term` holds the declared articles, or without any the page's `main` element."""
+    if articles:
+        return any(inner is articles[0] for inner in term.walk())
+    return any(inner.role == MAIN and inner.filling is not None for inner in term.walk())
+
+
+def _text_box(term: Term) -> Term | None:
+    """The child that holds the title with its text, or else most of the varying text."""
     children = _matched(term)
-    for child in children:
-        if any(inner.role == MAIN and inner.filling is not None for inner in child.walk()):
-            return _main_regions(child)
     weights = list(map(_weight, children))
-    places = range(len(children))
-    titled = [i for i in places if weights[i] >= 0.2 * sum(weights) and _has_title(children[i])]
-    if not children or not titled and max(weights) < 0.6 * sum(weights):
-        return [term]
+    places, total = range(len(children)), sum(weights)
+    titled = [i for i in places if weights[i] >= 0.2 * total and _has_title(children[i])]
+    if not children or not titled and max(weights) < 0.6 * total:
+        return None
     best = max(titled or places, key=weights.__getitem__)
     has_peers = any(weights[i] and children[i].tag in PROSE_PEERS for i in places if i != best)
-    if has_peers or children[best].tag not in CONTAINERS or children[best].repeated:
-        return [term]
-    before = [] if titled else [i for i in range(best) if weights[i]][-1:]
-    headline = [children[i] for i in before if _has_title(children[i], ("h1", "h2"))]
-    return headline + _main_regions(children[best])
+    box = children[best]
+    return None if has_peers or box.tag not in CONTAINERS or box.repeated else box
+
+
+def _header_titles(term: Term, is_in_content: bool) -> list[Term]:
+    """The article's title, if `term` is a header that holds it rather than the site's name."""
+    titles = _titles(term) if term.role == HEADER else ()
+    return [title for title in titles if _varies(title) or is_in_content and not title.linked]
+
+
+def _lead_in(parent: Term, place: int, is_declared: bool) -> list[Term]:
+    """The headline that stands before the box at `place`, with the prose between the two."""
+    has_heading = any(part.tag in HEADINGS for part in _matched(parent.children[place])[:1])
+    leads = []
+    for sibling in reversed(parent.children[:place]):
+        if titles := _header_titles(sibling, parent.role == MAIN):
+            return titles + leads
+        if sibling.filling is None or not _weight(sibling):
+            continue
+        is_adjacent = not leads and not is_declared
+        if titles := list(_titles(sibling, ("h1", "h2") if is_adjacent else ("h1",))):
+            is_bare = sibling.tag in HEADINGS and not has_heading
+            return [sibling, *leads] if is_adjacent or is_bare or any(map(_varies, titles)) else []
+        if not _is_plain_prose(sibling):
+            break
+        leads.append(sibling)
+    return []
+
+
+def _continuations(box: Term, later: Sequence[Term]) -> list[Term]:
+    """The boxes of plain prose in which the text goes on: of the same class, or weightier."""
+    weight, label = _weight(box), box.label if "." in box.label else None
+    prose = (term for term in later if _is_plain_prose(term) and _weight(term))
+    return [term for term in prose if term.label == label or _weight(term) > weight]
+
+
+def _is_thread(term: Term, in_article: bool) -> bool:
+    """Signed posts. In a declared article they could be an interview, so a caption is asked for."""
+    caption = [inner for first in term.children[:1] for inner in first.walk() if inner.tag == TEXT]
+    has_caption = bool(caption) and all(text.is_template_text for text in caption)
+    return (has_caption or not in_article) and _weight(term, 0) < 0.1 * _weight(term, 1)
 
 
 def _blocks(term: Term, in_article: bool) -> Iterator[tuple[int, str]]:
@@ -224,9 +308,8 @@ def _blocks(term: Term, in_article: bool) -> Iterator[tuple[int, str]]:
         is_prose = child.tag in ("p", "li", "td", "th", TEXT) or child.tag in HEADINGS
         # What the markup calls the article is doubted only box by box.
         if is_box or not in_article and term.tag in ("body", "div", "main", "section", "td"):
-            is_menu = not is_prose and child.linked > 0.8 * child.chars
-            is_thread = not in_article and _weight(child, 0) < 0.1 * _weight(child, 1)
-            if is_menu or is_thread or _is_template(child):
+            is_menu = not is_prose and _link_weight(child) > 4 * _weight(child, 1)
+            if is_menu or _is_thread(child, in_article) or _is_template(child):
                 continue
         if child.role != ARTICLE:
             yield from _blocks(child, in_article)

@@ -43,6 +43,12 @@ FURNITURE_WORDS = frozenset(
     search share side sidebar signup social sponsor sponsored sponsors subscribe toolbar
     topbar""".split()
 )
+# Such a word may be glued to a place, a kind of box or a number: topnav, commentlist, ad2.
+_GLUED_WORD = re.compile(
+    rf"""(?:bottom|left|main|page|right|site|sub|top)?({"|".join(sorted(FURNITURE_WORDS))})
+    (?:area|bar|block|box|container|links|list|panel|slot|unit|widget|wrap|wrapper)?[0-9]{{0,3}}""",
+    re.VERBOSE,
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -55,6 +61,7 @@ _HINT = re.compile(r"(?i)(?:class|id|role|style)\s*=|hidden")
 _NO_HINTS = "", frozenset(), False
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _DESCRIBES_CONTENT = ("has-", "with-", "no-", "tag-", "category-")
+_DESCRIBES_STATE = ("-open", "-closed", "-enabled", "-disabled")
 
 
 def tokens(html: str) -> Iterator[tuple]:
@@ -139,8 +146,10 @@ def _hints(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = given.get("class", "").split()
     hints = [name for name in classes if not name.startswith(_DESCRIBES_CONTENT)]
+    hints[1:] = [name for name in hints[1:] if not name.endswith(_DESCRIBES_STATE)]
     hints += [given.get("role", ""), "" if tag in HEADINGS else given.get("id", "")]
     words = frozenset(map(str.lower, re.findall("[A-Z]?[a-z0-9]+|[A-Z0-9]+", " ".join(hints))))
+    words |= {glued[1] for glued in map(_GLUED_WORD.fullmatch, words) if glued}
     is_hidden = "hidden" in given or given.get("aria-hidden") == "true"
     name = re.sub(r"[-_][0-9]+\Z", "", classes[0][:40]) if classes else ""
     return name, words, is_hidden or bool(_HIDING_STYLE.search(given.get("style", "")))

@@ -33,7 +33,24 @@ LAYOUTS = {
     "flat": """<div class="c1">{menu}</div>{article}<div class="c2">{comments}</div>""",
     "table": """<table><tr><td colspan=2>Welcome to the site<tr><td>{menu}<td>{article}
         <tr><td><p>All rights reserved.</table>""",
+    "glued names": """<div id="topnav">{ad}</div><article class="post comments-open">{article}
+        <div class="ad2">{ad}</div><ol class="commentlist"><li>{ad}</ol></article>""",
+    "boxes in the article": """<article>{article}<div><h3>You may like these</h3>{menu}</div>
+        <div class="c1"><h3>Readers say</h3>{comments}</div></article>""",
+    "one teaser": """<div class="c1">{article}</div>
+        <div class="c2"><article><h3><a href=/>{ad}</a></h3><p>{ad}</article></div>""",
 }
+# Articles whose title, first paragraph and further paragraphs don't share one box.
+SCATTERED = [
+    "<header><h1>The site</h1></header><main><header>{title}</header>{lead}{rest}</main>",
+    "<div class=c1><div class=page-header>{title}</div>{lead}{rest}</div>",
+    "<header><p>The site</p>{title}</header><main>{lead}{rest}</main>",
+    "<main>{title}<article>{lead}{rest}</article></main>",
+    "{title}{lead}<main>{rest}</main>",
+    "<div class=c1>{title}<div class=c2>{lead}</div><div class=c3>{rest}</div></div>",
+    "<div class=c1>{title}{lead}</div><div class=ad>Buy</div><div class=c2>{rest}</div>",
+    "{title}<div class=c1>{lead}</div><div class=ad>Buy</div><div class=c1>{rest}</div>",
+]
 
 
 def site(layout: str, n_pages: int) -> list[tuple[str, str]]:
@@ -106,6 +123,24 @@ def test_odd_markup(html, text):
     assert main_text(html) == main_text(html, wrapper_of([html, "<article><p>x</article>"])) == text
 
 
+@pytest.mark.parametrize("layout", SCATTERED, ids=range(len(SCATTERED)))
+def test_an_article_is_gathered_from_several_boxes(layout):
+    pages = {}
+    for no in range(12):
+        title, lead, *rest = (prose((no, place), 40 if place else 5) for place in range(4 + no % 3))
+        paragraphs = "".join(f"<p>{text}</p>" for text in rest)
+        html = layout.format(title=f"<h1>{title}</h1>", lead=f"<p>{lead}</p>", rest=paragraphs)
+        pages[f"{html}<div class=c9>{prose(-no, 9)}</div>"] = " ".join([title, lead, *rest])
+    wrapper = wrapper_of(pages)
+    assert [main_text(html, wrapper) for html in pages] == list(pages.values())
+
+
+@pytest.mark.parametrize("banner", ["<header>{}</header>", "<div>{}</div>", "{}"])
+def test_a_sites_name_is_no_headline_even_on_a_lone_page(banner):
+    html = banner.format("<h1>The site</h1>") + "<article><h2>Title</h2><p>Text.</article>"
+    assert main_text(html) == main_text(html, wrapper_of([html])) == "Title Text."
+
+
 def test_lines_that_all_articles_share_stay_in_them():
     pages = [f"<article><h1>News</h1><p>{prose(no)}<p>Our motto.</article>" for no in range(9)]
     assert main_text(pages[0], wrapper_of(pages)) == f"News {prose(0)} Our motto."
