@@ -73,6 +73,8 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", 24, 3.1),
     CharacterClass("entropy_base32", "A-Z2-7", 20, 3.45),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 20, 3.75),
+    CharacterClass("entropy_base36", "a-z0-9", 20, 3.5),
+    CharacterClass("entropy_base36", "A-Z0-9", 20, 3.5),
 )
 _WORD = r"(?>[a-z]*+(?:[A-Z][a-z]{2,}+)++|[a-z]++|[A-Z]++|)"
 ALLOWED = AllowList(

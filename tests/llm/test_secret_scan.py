@@ -57,6 +57,14 @@ def test_random_keys_of_no_known_form_are_blanked(spark):
     assert scanned.where("redacted_text = 'use [SECRET], please'").count() >= 0.98 * len(keys)
 
 
+def test_short_keys_of_digits_and_one_case_are_blanked(spark):
+    dice = random.Random(0)
+    cases = [string.ascii_lowercase, string.ascii_uppercase] * 200
+    keys = ["".join(dice.choices(letters + string.digits, k=22)) for letters in cases]
+    scanned = scan_secrets(frame(spark, enumerate(keys)))
+    assert scanned.where("redacted_text = '[SECRET]'").count() >= 0.95 * len(keys)
+
+
 def test_harmless_strings_are_left_alone(spark):
     harmless = [
         "Zwölfboxkaempferjagdquerverbindungsstrasse and AbstractSingletonProxyFactoryBean",
