@@ -137,7 +137,7 @@ def fit_quality_model(
 
     features = FourierFeatures.drawn(np.array(center), np.array(spread), n_features)
     gram, moment = _normal_equations(examples, features, prior)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    inverse = ridge_inverse(gram, ridge)
     weights = inverse @ moment
 
     def left_out_scores(rows: pa.RecordBatch) -> Iterator[Columns]:
@@ -154,6 +154,15 @@ def fit_quality_model(
     return QualityModel(features, weights, *isotonic_curve([row[1:] for row in sorted(bins)]))
 
 
+def ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
+    """The inverse of the symmetric `gram` with `ridge` added to its diagonal, by its eigenvalues.
+
+    `inv` and `solve` won't do: the threaded LU of OpenBLAS 0.3.30 deadlocks after a fork, and
+    PySpark forks to start its JVM.
+    """
+    return np.linalg.pinv(gram + ridge * np.eye(len(gram)), hermitian=True)
+
+
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of `STATISTICS` for each text. Shares are given as roots, which evens their noise."""
     codes, bounds = code_points(decoded(texts))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from zlib import crc32
 
 import numpy as np
@@ -56,3 +58,14 @@ def test_without_both_labels_all_texts_score_alike(spark, labels, score):
     model = fit_quality_model(docs, frame(spark, labels, LABELS))
     assert {row.score for row in model.score(docs).collect()} == {score}
     assert model.score(docs.limit(0)).count() == 0
+
+
+def test_a_new_process_that_has_forked_can_solve_the_system(pytestconfig):
+    steps = [
+        "import subprocess, numpy",
+        "from loadsluice.llm.quality import N_FEATURES, RIDGE, ridge_inverse",
+        "subprocess.run('true', preexec_fn=lambda: None)",
+        "ridge_inverse(numpy.ones((N_FEATURES, N_FEATURES)), RIDGE)",
+    ]
+    command = [sys.executable, "-c", "; ".join(steps)]
+    subprocess.run(command, cwd=pytestconfig.rootpath, check=True, timeout=60)
