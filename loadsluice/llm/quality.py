@@ -29,6 +29,7 @@ from loadsluice.llm.batches import (
     utf8,
     with_computed,
 )
+from loadsluice.llm.bloom import BloomFilter
 from loadsluice.llm.text_arrays import Words, code_points, decoded, per_character, word_rule
 from loadsluice.operators.spread import salted_join
 from loadsluice.session import materialize
@@ -113,19 +114,15 @@ def fit_quality_model(
     Other labels and null ids are ignored, and several labels of one id are averaged. Copies of a
     text with one label are one example. Without any example, every text scores 1.
     """
-    marks = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-        .where("label IN (0, 1)")
+    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
+    label_id = F.col(id_col).try_cast(texts.schema["id"].dataType)
+    marks = materialize(
+        labels.select(label_id.alias("id"), F.col(label_col).cast("double").alias("label"))
+        .where("id IS NOT NULL AND label IN (0, 1)")
         .groupBy("id")
         .agg(F.avg("label").alias("label"))
     )
-    described = with_computed(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-        utf8("text"),
-        lambda texts: (matrix_rows(text_statistics(texts)),),
-        "statistics array<double>",
-    )
-    described = materialize(described.select("id", F.xxhash64("text").alias("text"), "statistics"))
+    described = materialize(_describe_labelled(texts, marks))
     examples = materialize(salted_join(described, marks, ["id"]).drop("id").distinct())
     each = [F.col("statistics")[i] for i in range(len(STATISTICS))]
     prior, center, spread = examples.select(
@@ -195,6 +192,24 @@ def isotonic_curve(bins: list[tuple[float, float, float, int]]) -> tuple[np.ndar
     return table[:, :2].ravel(), np.repeat(table[:, 2] / table[:, 3], 2)
 
 
+def _describe_labelled(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """The `statistics` of every text whose id `marks` has, and of a few more, without a shuffle."""
+    id_hash = F.xxhash64("id").alias("id_hash")
+    labelled = BloomFilter.of(marks.select(id_hash), "id_hash")
+
+    def describe(rows: pa.RecordBatch) -> Iterator[Columns]:
+        rows = rows.take(labelled.passing(rows["id_hash"].to_numpy()))
+        if len(rows):
+            yield rows["id"], rows["digest"], matrix_rows(text_statistics(rows["text"]))
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return map_chunks(
+        texts.select("*", id_hash, F.xxhash64("text").alias("digest")),
+        describe,
+        f"id {id_type}, digest bigint, statistics array<double>",
+    )
+
+
 def _normal_equations(
     examples: DataFrame, features: FourierFeatures, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -47,6 +47,13 @@ def test_partition_sums_solve_the_same_ridge_problem_as_one_matrix(spark):
     assert dict(model.score(docs).dtypes)["score"] == "double"
 
 
+def test_unlabelled_texts_and_the_width_of_ids_leave_the_model_as_it_is(spark):
+    labels = list(TRUTH.items())[:40]
+    alone = fit_quality_model(frame(spark, DOCS[:40]), frame(spark, labels, LABELS))
+    among = fit_quality_model(frame(spark, DOCS), frame(spark, labels, "doc_id int, quality int"))
+    assert among.weights == pytest.approx(alone.weights, abs=1e-6)
+
+
 def test_isotonic_regression_pools_what_falls():
     scores, chances = isotonic_curve([(0, 1, 0, 2), (2, 3, 3, 4), (4, 4, 1, 4), (5, 6, 2, 2)])
     assert (scores.tolist(), chances.tolist()) == ([0, 1, 2, 4, 5, 6], [0, 0, 0.5, 0.5, 1, 1])
