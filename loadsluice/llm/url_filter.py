@@ -4,12 +4,16 @@ The URLs that rules allow and those that they block each train a character langu
 variable-order Markov model over bytes with Witten-Bell smoothing, counted by Spark over all of
 them. A URL's ratio is the difference of its two log-likelihoods per byte. Platt scaling on URLs
 held out from the counts turns that into the probability that it should be blocked.
+
+The counts of frequent contexts are sent to every task. All others stay in a table that URLs are
+joined with, so a score rests on all counts however large the models grow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
@@ -22,22 +26,27 @@ from loadsluice.llm.batches import (
     Columns,
     bounds_of,
     map_chunks,
+    owners,
     sums,
     unpacked,
     unused_name,
     utf8,
     with_computed,
 )
+from loadsluice.operators.spread import salted_join
 from loadsluice.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 BLOCK_FROM = 0.9
 LONGEST_CONTEXT = 5
+# So many grams are held in memory, and the rest are joined. No score depends on this.
 MAX_GRAMS = 1_000_000
 HELD_OUT_EVERY = 5
 RATIO_BINS = 100
 URL_CHUNK_BYTES = 1 << 18
 
+_SCORES = "ratio double, block_score double"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -74,38 +83,56 @@ class MarkovModel:
         contexts, which, kinds = np.unique(grams >> 8, return_inverse=True, return_counts=True)
         return MarkovModel(grams[order], counts[order], contexts, np.bincount(which, counts), kinds)
 
-    def log_chances(self, by_order: list[np.ndarray]) -> np.ndarray:
-        """For each byte, given its grams of each order. An unknown context leaves the shorter."""
-        chances = np.full(len(by_order[0]), 1 / 256)
+    @staticmethod
+    def of_joined(facts: pa.StructArray, is_blocked: bool) -> MarkovModel:
+        """The part of a verdict's model that `_with_rare_facts` found for some URLs."""
+        own = facts.filter(facts.field("is_blocked").to_numpy(zero_copy_only=False) == is_blocked)
+        grams, counts, totals, kinds = (column.to_numpy() for column in own.flatten()[1:])
+        distinct, of_gram = np.unique(grams, return_index=True)
+        contexts, first = np.unique(grams >> 8, return_index=True)
+        return MarkovModel(distinct, counts[of_gram], contexts, totals[first], kinds[first])
+
+    def log_chances(self, by_order: list[np.ndarray], *others: MarkovModel) -> np.ndarray:
+        """For each byte, given its grams of each order. An unknown context leaves the shorter.
+
+        `others` hold further contexts of the same model.
+        """
+        chances, parts = np.full(len(by_order[0]), 1 / 256), (self, *others)
         for grams in by_order:
             distinct, which = np.unique(grams, return_inverse=True)
-            seen = _look_up(self.grams, self.counts, distinct)
-            total = _look_up(self.contexts, self.totals, distinct >> 8)
-            kinds = np.maximum(_look_up(self.contexts, self.kinds, distinct >> 8), 1)
+            seen = sum(_look_up(part.grams, part.counts, distinct) for part in parts)
+            total = sum(_look_up(part.contexts, part.totals, distinct >> 8) for part in parts)
+            kinds = sum(_look_up(part.contexts, part.kinds, distinct >> 8) for part in parts)
+            kinds = np.maximum(kinds, 1)
             chances = (seen[which] + kinds[which] * chances) / (total + kinds)[which]
         return np.log(chances)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models, and the line from their ratio to the log-odds of blocking."""
+    """The two language models, and the line from their ratio to the log-odds of blocking.
+
+    `allowed` and `blocked` hold the frequent contexts, and the table `rare` all others, if any.
+    """
 
     allowed: MarkovModel
     blocked: MarkovModel
     slope: float = 0.0
     intercept: float = 0.0
+    rare: DataFrame | None = None
 
     def score(self, pages: DataFrame, url_col: str = "url") -> DataFrame:
         """Add `ratio` and `block_score`, or replace such columns. A null URL is an empty one."""
-
-        def compute(urls: pa.Array) -> Columns:
-            grams, bounds = _grams(urls.to_pylist())
-            gaps = self.blocked.log_chances(grams) - self.allowed.log_chances(grams)
-            ratios = sums(gaps, bounds) / np.diff(bounds)
-            return ratios, _sigmoid(self.slope * ratios + self.intercept).round(9)
-
-        schema = "ratio double, block_score double"
-        return with_computed(pages, utf8(url_col), compute, schema, URL_CHUNK_BYTES)
+        frequent = replace(self, rare=None)
+        compute, url = partial(_scores, model=frequent), utf8(url_col).alias("url")
+        if self.rare is None:
+            return with_computed(pages, F.struct(url), compute, _SCORES, URL_CHUNK_BYTES)
+        urls = _with_rare_facts(pages.select(url).distinct(), frequent, self.rare)
+        scores = with_computed(urls, F.struct("url", "facts"), compute, _SCORES, URL_CHUNK_BYTES)
+        rows = pages.select(url, F.struct("*").alias("row"))
+        scored = salted_join(rows, materialize(scores.drop("facts")), ["url"], "left")
+        added, result = ["ratio", "block_score"], unused_name()
+        return unpacked(scored.select("row.*", F.struct(*added).alias(result)), result, added)
 
 
 def judge_urls(
@@ -159,9 +186,9 @@ def fit_url_model(
 ) -> UrlModel:
     """Learn from the different URLs whose verdict is allow or block.
 
-    All their grams are counted. The models keep the most frequent contexts, with `max_grams` grams
-    at most, and fall back on shorter contexts for the rest. Unless URLs of both verdicts are held
-    out, nothing can be calibrated and every URL scores 0.5.
+    All their grams are counted and used. The most frequent contexts, with `max_grams` grams at
+    most, are held in memory, and the rest in scratch space, which the model must not outlive.
+    Unless URLs of both verdicts are held out, nothing can be calibrated and every URL scores 0.5.
     """
     urls = materialize(
         examples.where(F.col(verdict_col).isin(ALLOW, BLOCK))
@@ -169,9 +196,10 @@ def fit_url_model(
         .distinct()
     )
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT_EVERY)) == 0
-    table = _frequent_grams(urls.where(~is_held_out), max_grams).toArrow()
-    is_blocked, grams, counts = (column.to_numpy() for column in table.columns)
-    model = UrlModel(*(MarkovModel.of(grams[of], counts[of]) for of in (~is_blocked, is_blocked)))
+    frequent, rare = _split_counts(urls.where(~is_held_out), max_grams)
+    is_blocked, grams, counts = (column.to_numpy() for column in frequent.toArrow().columns)
+    allowed, blocked = (MarkovModel.of(grams[of], counts[of]) for of in (~is_blocked, is_blocked))
+    model = UrlModel(allowed, blocked, rare=rare)
     bins = (
         model.score(urls.where(is_held_out))
         .groupBy(F.round(F.col("ratio") * RATIO_BINS) / RATIO_BINS, "is_blocked")
@@ -201,8 +229,11 @@ def platt_scaling(values: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
     return line
 
 
-def _frequent_grams(urls: DataFrame, max_grams: int) -> DataFrame:
-    """The counts of all grams whose context is frequent enough for `max_grams` to hold them."""
+def _split_counts(urls: DataFrame, max_grams: int) -> tuple[DataFrame, DataFrame | None]:
+    """The counts of all grams whose context is frequent enough for `max_grams` to hold them.
+
+    With them comes a row for each other context, if there is any, with its 256 `counts` at most.
+    """
     schema = "is_blocked boolean, gram bigint, count bigint"
     of_context = F.sum("count").over(Window.partitionBy("is_blocked", F.shiftright("gram", 8)))
     grams = materialize(
@@ -214,7 +245,53 @@ def _frequent_grams(urls: DataFrame, max_grams: int) -> DataFrame:
     sizes = sorted(grams.groupBy("level").count().collect(), reverse=True)
     so_far = accumulate(size for _, size in sizes)
     kept = [level for (level, _), n_grams in zip(sizes, so_far) if n_grams <= max_grams]
-    return grams.where(F.col("level").isin(kept)).drop("level")
+    is_frequent = F.col("level").isin(kept)
+    frequent = grams.where(is_frequent).drop("level")
+    if len(kept) == len(sizes):
+        return frequent, None
+    counts = F.map_from_entries(F.collect_list(F.struct("gram", "count")))
+    return frequent, materialize(
+        grams.where(~is_frequent)
+        .groupBy("is_blocked", F.shiftright("gram", 8).alias("context"))
+        .agg(counts.alias("counts"), F.sum("count").alias("total"), F.count("*").alias("kinds"))
+    )
+
+
+def _with_rare_facts(urls: DataFrame, frequent: UrlModel, rare: DataFrame) -> DataFrame:
+    """Add `facts`: what `rare` knows of each different gram of a `url` and of its context."""
+    urls = materialize(urls.withColumn("url_id", F.monotonically_increasing_id()))
+    missing, schema = partial(_missing_grams, model=frequent), "url_id bigint, gram bigint"
+    wanted = map_chunks(urls, missing, schema, URL_CHUNK_BYTES)
+    found = salted_join(wanted.withColumn("context", F.shiftright("gram", 8)), rare, ["context"])
+    count = F.expr("nvl(try_element_at(counts, gram), 0) AS count")
+    fact = F.struct("is_blocked", "gram", count, "total", "kinds")
+    facts = found.groupBy("url_id").agg(F.collect_list(fact).alias("facts"))
+    return urls.join(facts, "url_id", "left").drop("url_id")
+
+
+def _missing_grams(rows: pa.RecordBatch, model: UrlModel) -> Iterator[Columns]:
+    """Each URL's different grams whose context isn't in memory for both verdicts."""
+    by_order, bounds = _grams(rows["url"].to_pylist())
+    ids, places = rows["url_id"].to_numpy(), owners(bounds)
+    for grams in by_order:
+        distinct, which = np.unique(grams, return_inverse=True)
+        is_missing = np.zeros(len(distinct), bool)
+        for part in model.allowed, model.blocked:
+            is_missing |= _look_up(part.contexts, part.totals, distinct >> 8) == 0
+        pairs = np.unique((places * len(distinct) + which)[is_missing[which]])
+        yield ids[pairs // len(distinct)], distinct[pairs % len(distinct)]
+
+
+def _scores(rows: pa.StructArray, model: UrlModel) -> Columns:
+    """The ratios and scores of URLs, which come alone or with their `facts`."""
+    urls, *joined = rows.flatten()
+    grams, bounds = _grams(urls.to_pylist())
+    allowed, blocked = (
+        part.log_chances(grams, *(MarkovModel.of_joined(f.flatten(), is_blocked) for f in joined))
+        for part, is_blocked in ((model.allowed, False), (model.blocked, True))
+    )
+    ratios = sums(blocked - allowed, bounds) / np.diff(bounds)
+    return ratios, _sigmoid(model.slope * ratios + model.intercept).round(9)
 
 
 def _grams(urls: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:

@@ -62,6 +62,18 @@ def test_the_chances_after_any_context_add_up_to_one(spark, max_grams):
         assert chances.sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_grams", [0, 300])
+def test_scores_are_the_same_however_few_grams_fit_in_memory(spark, max_grams):
+    known = [(url, verdict) for verdict in TOPICS for url in urls(verdict, "test", 60)]
+    examples = frame(spark, known, "url string, verdict string")
+    new = [url for verdict in TOPICS for url in urls(verdict, "new.invalid", 20)]
+    odd = [None, "", "É://\0\n", "a://b/" + "casino" * 50_000, *[known[0][0]] * 600]
+    pages = with_clashes(frame(spark, enumerate(new + odd), PAGES), "ratio", "facts", "url_id")
+    small, large = (fit_url_model(examples, max_grams=n).score(pages) for n in (max_grams, 10**9))
+    assert small.columns == large.columns
+    assert sorted(small.drop("url").collect()) == sorted(large.drop("url").collect())
+
+
 def test_platt_scaling_recovers_a_logistic_line():
     values = np.linspace(-3, 3, 61)
     ones = 1e6 / (1 + np.exp(1 - 2 * values))
