@@ -4,13 +4,16 @@ Each task folds its pages into one wrapper per host, and these are folded in two
 pages count while only small wrappers are shuffled. Each page is then aligned with its host's
 wrapper. The wrapper shows where the host's varying text lies and which texts are template, and
 the page's main text is what it puts in the slots there.
+
+A host whose wrapper grows large is folded anew, into one wrapper for each layout. These share what
+they know of the parts they have in common, so even a layout of one page learns from the whole host.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from loadsluice.llm.batches import (
     Columns,
     in_chunks,
+    map_chunks,
     map_partitions,
     unpacked,
     unused_name,
@@ -30,19 +34,22 @@ from loadsluice.llm.text_arrays import decoded
 from loadsluice.llm.wrappers import (
     CONTAINERS,
     GROUP,
+    MAX_TERMS,
     Term,
     align,
     from_bytes,
+    informed,
+    layout_of,
     page_wrapper,
-    pruned,
+    placed_terms,
     to_bytes,
 )
 from loadsluice.operators.spread import salted_join
-from loadsluice.session import materialize
+from loadsluice.session import materialize, materialize_and_count
 
 FOLD_SALTS = 256
-MAX_OPEN_HOSTS = 256
-PRUNE_EVERY = 32
+MAX_OPEN_WRAPPERS = 256
+MEASURE_EVERY = 32
 # Text in repeated boxes, such as comments and teasers, counts less towards the main region.
 RECORD_WEIGHT = 0.1
 # Such a box starts with a name or a date, of at most this many characters on average.
@@ -50,18 +57,26 @@ BYLINE_CHARS = 40
 # Beside one of these, a box is only a part of the article.
 PROSE_PEERS = ("p", "section", GROUP)
 
-_WRAPPERS = "host string, n_pages bigint, wrapper binary"
+_WRAPPERS = "host string, layout bigint, n_pages bigint, wrapper binary"
+_EVIDENCE = """id bigint, key bigint, repeated boolean, seen bigint, chars bigint, linked bigint,
+    constant bigint, witnesses array<bigint>"""
+
 
+def infer_wrappers(
+    pages: DataFrame, url_col: str = "url", html_col: str = "html", max_terms: int = MAX_TERMS
+) -> DataFrame:
+    """`host`, `layout`, `n_pages` and the stored `wrapper` of them all, which `from_bytes` reads.
 
-def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """`host`, `n_pages` and the stored `wrapper` of all its pages, which `from_bytes` reads."""
+    A host has one row with a null `layout`, or, if that wrapper would outgrow `max_terms`, one row
+    for each of its layouts. A layout's wrapper is kept whole at any size.
+    """
     hosted = pages.select(_host(url_col), utf8(html_col).alias("html")).where("host IS NOT NULL")
-    wrappers = map_partitions(hosted, _fold_pages, _WRAPPERS)
-    for salt in (F.spark_partition_id() % FOLD_SALTS, F.lit(0)):
-        dealt = wrappers.withColumn("salt", salt).repartition("host", "salt")
-        ordered = dealt.sortWithinPartitions("host", F.desc("n_pages"), "wrapper")
-        wrappers = map_partitions(ordered, _fold_wrappers, _WRAPPERS)
-    return materialize(wrappers)
+    by_host, n_large = materialize_and_count(_folded(hosted, max_terms), "wrapper IS NULL")
+    if not n_large:
+        return by_host
+    large = salted_join(hosted, by_host.where("wrapper IS NULL").select("host"), ["host"])
+    by_layout = _with_shared_evidence(_folded(large, max_terms=None, by_layout=True))
+    return materialize(by_host.where("wrapper IS NOT NULL").unionByName(by_layout))
 
 
 def extract_main_text(
@@ -76,11 +91,12 @@ def extract_main_text(
     out. Null or empty HTML gives an empty text. A page without a host, or of a host that `wrappers`
     lacks, is its own wrapper. Copies of a page don't make its article look like template. Of
     regions that weigh the same the first wins. `wrappers` is inferred from `pages` unless given.
+    If it has a page's host but not its layout, the wrapper of the host's commonest layout is used.
     """
     if wrappers is None:
         wrappers = infer_wrappers(pages, url_col, html_col)
     rows = pages.select(_host(url_col), utf8(html_col).alias("html"), F.struct("*").alias("row"))
-    joined = salted_join(rows, wrappers.select("host", "wrapper"), ["host"], "left")
+    joined = _with_wrappers(rows, wrappers)
     extracted = with_computed(joined, F.struct("html", "wrapper"), _main_texts, "text string")
     result = unused_name()
     return unpacked(extracted.select("row.*", F.struct("text").alias(result)), result, ["text"])
@@ -100,42 +116,124 @@ def _host(url_col: str) -> Column:
     return F.nullif(host, F.lit("")).alias("host")
 
 
-def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    return _fold(
-        pair
+def _folded(hosted: DataFrame, max_terms: int | None, by_layout: bool = False) -> DataFrame:
+    """The wrapper of each host or of each of its layouts; null if it outgrows `max_terms`."""
+    fold_pages = partial(_fold_pages, max_terms=max_terms, by_layout=by_layout)
+    wrappers = map_partitions(hosted, fold_pages, _WRAPPERS)
+    for salt in (F.spark_partition_id() % FOLD_SALTS, F.lit(0)):
+        dealt = wrappers.withColumn("salt", salt).repartition("host", "layout", "salt")
+        ordered = dealt.sortWithinPartitions("host", "layout", F.desc("n_pages"), "wrapper")
+        wrappers = map_partitions(ordered, partial(_fold_wrappers, max_terms=max_terms), _WRAPPERS)
+    return wrappers
+
+
+def _fold_pages(
+    batches: Iterator[pa.RecordBatch], max_terms: int | None, by_layout: bool
+) -> Iterator[Columns]:
+    keyed = (
+        ((host, layout_of(page) if by_layout else None), page)
         for rows in in_chunks(batches)
-        for pair in zip(rows["host"].to_pylist(), map(page_wrapper, decoded(rows["html"])))
+        for host, page in zip(rows["host"].to_pylist(), map(page_wrapper, decoded(rows["html"])))
     )
+    return _fold(keyed, max_terms)
 
 
-def _fold_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    return _fold(
-        pair
+def _fold_wrappers(batches: Iterator[pa.RecordBatch], max_terms: int | None) -> Iterator[Columns]:
+    keyed = (
+        ((row["host"], row["layout"]), row["wrapper"] and from_bytes(row["wrapper"]))
         for rows in batches
-        for pair in zip(rows["host"].to_pylist(), map(from_bytes, rows["wrapper"].to_pylist()))
+        for row in rows.to_pylist()
     )
+    return _fold(keyed, max_terms)
 
 
-def _fold(hosted: Iterable[tuple[str, Term]]) -> Iterator[Columns]:
-    """Align the wrappers of each host, letting go of those held whenever there are too many."""
-    held: dict[str, Term] = {}
+def _fold(keyed: Iterable[tuple[tuple, Term | None]], max_terms: int | None) -> Iterator[Columns]:
+    """Align the wrappers of each host and layout, handing on those held when there are too many.
 
-    def rows() -> Columns:
-        return list(held), [w.seen for w in held.values()], list(map(to_bytes, held.values()))
+    None stands for a wrapper that has outgrown `max_terms`.
+    """
+    held: dict[tuple, Term | None] = {}
 
-    for host, wrapper in hosted:
-        if host in held:
-            is_due = wrapper.seen > 1 or held[host].seen % PRUNE_EVERY == 0
-            aligned = align(held[host], wrapper)
-            held[host] = pruned(aligned) if is_due else aligned
+    def measured(wrapper: Term | None) -> Term | None:
+        if wrapper and max_terms is not None and sum(1 for _ in wrapper.walk()) > max_terms:
+            return None
+        return wrapper
+
+    def rows() -> Columns:
+        wrappers = list(map(measured, held.values()))
+        hosts, layouts = [host for host, _ in held], [layout for _, layout in held]
+        n_pages, stored = [w and w.seen for w in wrappers], [w and to_bytes(w) for w in wrappers]
+        return hosts, layouts, n_pages, stored
+
+    for key, wrapper in keyed:
+        if key in held:
+            aligned = held[key] and wrapper and align(held[key], wrapper)
+            is_due = aligned and (wrapper.seen > 1 or held[key].seen % MEASURE_EVERY == 0)
+            held[key] = measured(aligned) if is_due else aligned
             continue
-        if len(held) == MAX_OPEN_HOSTS:
+        if len(held) == MAX_OPEN_WRAPPERS:
             yield rows()
             held.clear()
-        held[host] = pruned(wrapper)
+        held[key] = measured(wrapper)
     yield rows()
 
 
+def _with_shared_evidence(wrappers: DataFrame) -> DataFrame:
+    """Pool the evidence of each host's wrappers term by term, so that no task needs all of it."""
+    wrappers = materialize(wrappers.withColumn("id", F.monotonically_increasing_id()))
+    own = materialize(map_chunks(wrappers, _evidence, _EVIDENCE))
+    facts = [
+        "any(repeated) AS repeated",
+        *(f"sum({name}) AS {name}" for name in ("seen", "chars", "linked")),
+        "if(min(nvl(constant, -1)) = max(constant), max(constant), NULL) AS constant",
+        # Template needs two witnesses, and there are two if the least and the greatest differ.
+        "array_distinct(array(min(array_min(witnesses)), max(array_max(witnesses)))) AS witnesses",
+    ]
+    pooled = own.groupBy("key").agg(*map(F.expr, facts)).select("key", F.struct("*").alias("known"))
+    found = salted_join(own.select("id", "key").distinct(), pooled, ["key"])
+    joined = wrappers.join(found.groupBy("id").agg(F.collect_list("known").alias("known")), "id")
+    source = F.struct("host", "wrapper", "known")
+    return with_computed(joined, source, _informed_wrappers, "wrapper binary").drop("id", "known")
+
+
+def _evidence(rows: pa.RecordBatch) -> Iterator[Columns]:
+    for row in rows.to_pylist():
+        facts = (
+            (row["id"], key, t.repeated, t.seen, t.chars, t.linked, t.constant, t.witnesses)
+            for key, t in placed_terms(from_bytes(row["wrapper"]), row["host"])
+        )
+        yield list(map(list, zip(*facts)))
+
+
+def _informed_wrappers(rows: pa.StructArray) -> Columns:
+    wrappers = (
+        informed(from_bytes(row["wrapper"]), row["host"], {k["key"]: k for k in row["known"]})
+        for row in (scalar.as_py() for scalar in rows)
+    )
+    return (list(map(to_bytes, wrappers)),)
+
+
+def _with_wrappers(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the `wrapper` of each page's layout, or else that of its host."""
+    by_layout = wrappers.where("layout IS NOT NULL").selectExpr("host", "layout", "wrapper AS own")
+    if by_layout.isEmpty():
+        return salted_join(rows, wrappers.select("host", "wrapper"), ["host"], "left")
+    by_host = wrappers.groupBy("host").agg(
+        F.expr("max_by(wrapper, struct(n_pages, layout)) AS commonest"),
+        F.expr("count(layout) > 0 AS is_split"),
+    )
+    hosted = salted_join(rows, materialize(by_host), ["host"], "left")
+    html = F.when(F.col("is_split"), F.col("html"))
+    laid_out = with_computed(hosted, html, _layouts, "layout bigint")
+    joined = salted_join(laid_out, by_layout, ["host", "layout"], "left")
+    return joined.withColumn("wrapper", F.coalesce("own", "commonest"))
+
+
+def _layouts(pages: pa.Array) -> Columns:
+    layouts = (layout_of(page_wrapper(html)) for html in decoded(pages.drop_null()))
+    return ([next(layouts) if is_given else None for is_given in pages.is_valid().to_pylist()],)
+
+
 def _main_texts(rows: pa.StructArray) -> Columns:
     pages, wrappers = rows.flatten()
     read = cache(from_bytes)

@@ -10,16 +10,20 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 from loadsluice.llm.html_tokens import CLOSE, FURNITURE, MAIN, OPEN, PLAIN, TEXT, tokens
 
 GROUP = "group"
 LONGEST_UNIT = 3
 # A text belongs to the template once it has stood unchanged beside this many different articles.
 MIN_WITNESSES = 2
+# A site whose wrapper outgrows this gets one for each of its layouts. No term is ever dropped.
 MAX_TERMS = 2000
 # Without a class, these are told from their siblings by what they start with.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
@@ -107,24 +111,50 @@ def align(left: Term, right: Term) -> Term:
     )
 
 
-def pruned(wrapper: Term) -> Term:
-    """The wrapper with about `MAX_TERMS` of its terms at most: those with the most text.
+def layout_of(page: Term) -> int:
+    """A digest of the paths of labels that a page has, however often and in whatever order."""
+    paths = [(0, page)]
+    for path, term in paths:
+        paths.extend((_digest(child.label, path), child) for child in term.children)
+    return _digest(str(sorted({path for path, _ in paths})))
+
+
+def placed_terms(wrapper: Term, host: str) -> list[tuple[int, Term]]:
+    """Each term under its path and under its place, by which the host's other wrappers know it."""
+    placed = []
+
+    def note(term: Term, path: int, place: int) -> Term:
+        placed.extend([(path, term), (place, term)])
+        return term
+
+    _map_places(wrapper, note, _digest(host), _digest(host, 1))
+    return placed
+
+
+def informed(wrapper: Term, host: str, evidence: Mapping[int, Mapping]) -> Term:
+    """`wrapper` with what all the host's wrappers know under the keys of its `placed_terms`.
 
-    No page loses by this, since a part that the wrapper lacks is aligned as an optional one.
+    Amounts of text become the host's averages. A text whose place has neither varied nor shown it
+    to be template is judged by all texts of its path.
     """
-    sizes = sorted((term.chars for term in wrapper.walk()), reverse=True)
-    if len(sizes) <= MAX_TERMS:
-        return wrapper
 
-    def kept(term: Term) -> Term:
-        large = [kept(child) for child in term.children if child.chars > sizes[MAX_TERMS]]
-        return term._replace(children=large)
+    def update(term: Term, path: int, place: int) -> Term:
+        known = evidence[place]
+        is_settled = known["constant"] is None or len(known["witnesses"]) >= MIN_WITNESSES
+        text = known if is_settled else evidence[path]
+        return term._replace(
+            repeated=known["repeated"],
+            chars=-(-term.seen * known["chars"] // known["seen"]),
+            linked=-(-term.seen * known["linked"] // known["seen"]),
+            constant=text["constant"],
+            witnesses=() if text["constant"] is None else text["witnesses"],
+        )
 
-    return kept(wrapper)
+    return _map_places(wrapper, update, _digest(host), _digest(host, 1))
 
 
 def to_bytes(wrapper: Term) -> bytes:
-    return zlib.compress(json.dumps(pruned(wrapper)).encode())
+    return zlib.compress(json.dumps(wrapper).encode())
 
 
 def from_bytes(stored: bytes) -> Term:
@@ -134,6 +164,24 @@ def from_bytes(stored: bytes) -> Term:
     return term(json.loads(zlib.decompress(stored)))
 
 
+def _map_places(
+    term: Term, change: Callable[[Term, int, int], Term], path: int, place: int
+) -> Term:
+    """Change all terms but groups. A place is a path of labels that tells like siblings apart."""
+    members = [m for c in term.children for m in (c.children if c.tag == GROUP else [c])]
+    n_alike, so_far = Counter(_labels(members)), Counter()
+
+    def changed(child: Term) -> Term:
+        if child.tag == GROUP:
+            group = _group(list(map(changed, child.children)))
+            return child._replace(children=group.children, chars=group.chars, linked=group.linked)
+        so_far[child.label] += 1
+        step = f"{child.label} {so_far[child.label]}/{n_alike[child.label]}"
+        return _map_places(child, change, _digest(child.label, path), _digest(step, place))
+
+    return change(term._replace(children=list(map(changed, term.children))), path, place)
+
+
 def _element(
     tag: str, name: str, role: str, children: list[Term], half: float, filling: tuple | None
 ) -> Term:
@@ -228,5 +276,9 @@ def _labels(terms: Sequence[Term]) -> tuple[str, ...]:
     return tuple([term.label for term in terms])
 
 
+def _digest(text: str, seed: int = 0) -> int:
+    return xxh64_intdigest(text.encode(), seed) >> 1
+
+
 def _checksum(text: str) -> int:
     return zlib.crc32(text.encode())

@@ -76,6 +76,10 @@ def wrapper_of(pages):
     return reduce(align, map(page_wrapper, pages))
 
 
+def on_one_host(spark, pages):
+    return frame(spark, [(no, "a://b/", html) for no, html in enumerate(pages)], PAGES)
+
+
 def test_mismatches_become_slots_optional_parts_and_repeated_groups():
     pages = [
         "<h1>Shop</h1><p>Ann</p><dl><dt>a<dd>1<dt>b<dd>2</dl><ul><li>x</ul>",
@@ -146,15 +150,51 @@ def test_lines_that_all_articles_share_stay_in_them():
     assert main_text(pages[0], wrapper_of(pages)) == f"News {prose(0)} Our motto."
 
 
-def test_wrappers_of_unruly_sites_stay_small_and_lose_no_text():
+def test_wrappers_of_unruly_sites_stay_small_and_lose_no_text(spark):
     dice, pages = random.Random(0), {}
     for no in range(300):
         tags = dice.choices(["<div>", "</div>", "<p>", "<ul>", "<li>", "</ul>", "<section>"], k=40)
         words = [f"w{no}-{place}" for place in range(40)]
         pages[f"<article>{''.join(map(str.__add__, tags, words))}</article>"] = " ".join(words)
     wrapper = from_bytes(to_bytes(wrapper_of(pages)))
-    assert len(list(wrapper.walk())) <= MAX_TERMS
+    assert str(wrapper) == str(wrapper_of(pages))
     assert all(main_text(html, wrapper) == text for html, text in pages.items())
+    table = on_one_host(spark, pages)
+    wrappers = infer_wrappers(table)
+    assert all(len(list(from_bytes(row.wrapper).walk())) <= MAX_TERMS for row in wrappers.collect())
+    texts = extract_main_text(table, wrappers=wrappers).select("html", "text")
+    assert dict(texts.collect()) == pages
+
+
+def themed_pages(n_themes: int) -> dict[str, str]:
+    """Two pages in each theme's own frame, and one that only shares its frame with other themes."""
+    pages = {}
+    for no in range(3 * n_themes):
+        title, text, theme = prose((no, 0), 5), prose((no, 1), 40), f"t{no // 3}"
+        html = f"""<div class={theme if no % 3 else "plain"}><header><h1>{title}</h1></header>
+            <main><div>We use cookies.</div><p class={theme}>{text}</p></main></div>"""
+        pages[html] = f"{title} {text}"
+    return pages
+
+
+def test_a_host_of_many_layouts_keeps_its_headlines_and_drops_its_notices(spark):
+    pages = themed_pages(300)
+    table = on_one_host(spark, random.Random(0).sample(list(pages), len(pages)))
+    assert dict(extract_main_text(table).select("html", "text").collect()) == pages
+
+
+@pytest.mark.parametrize("max_terms", [1, 100, 10**9])
+def test_texts_are_the_same_whether_or_not_hosts_are_split(spark, max_terms):
+    sites = [*(site(layout, 30) for layout in LAYOUTS), themed_pages(20).items()]
+    cases = [(f"a://h{no}/", *page) for no, pages in enumerate(sites) for page in pages]
+    schema = "url string, html string, expected string"
+    wrappers = infer_wrappers(frame(spark, cases, schema), max_terms=max_terms)
+    assert sum(row.n_pages for row in wrappers.collect()) == len(cases)
+    html, text = sites[2][0]
+    cases += [("a://h2/", f"<nav class=new>x</nav>{html}", text), ("a://h2/", None, "")]
+    cases += [(None, "<p>alone", "alone")]
+    texts = extract_main_text(frame(spark, cases, schema), wrappers=wrappers)
+    assert_rows(texts.select("url", "html", "text"), cases)
 
 
 def test_stored_wrappers_empty_tables_and_clashing_columns(spark):
