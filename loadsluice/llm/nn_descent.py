@@ -10,7 +10,7 @@ The graph's edges at or above the threshold are the links. Lists stop doubling a
 group of near copies would list all its pairs. Around the nodes that fill even those, links are
 counted exactly instead, tile by tile, and only counts and spanning stars leave a task. Last, the
 links of a sample of nodes are audited against all nodes, and new trees are planted while too few
-were found.
+were found. The sample grows until enough of its nodes have links to be judged by.
 """
 
 from __future__ import annotations
@@ -50,7 +50,12 @@ _AUDIT_CHUNK_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class Descent:
-    """The settings of a search. `sampled` of each list's `neighbours` take part in a pass."""
+    """The settings of a search. `sampled` of each list's `neighbours` take part in a pass.
+
+    An audit draws blocks of `audit_size` nodes until `min_audited` of them have links or no node is
+    left. Each block is compared with all nodes, so it gives up, with a warning, after
+    `max_audit_blocks`. With None it never does, and compares all pairs of a table without links.
+    """
 
     threshold: float = 0.98
     neighbours: int = 8
@@ -62,6 +67,8 @@ class Descent:
     audit_size: int = 2048
     target_recall: float = 0.995
     max_plantings: int = 4
+    min_audited: int = 100
+    max_audit_blocks: int | None = 512
 
     @property
     def reach(self) -> float:
@@ -82,6 +89,7 @@ def embedding_groups(
     vector that is null, empty, zero or has a null or non-finite component links with nothing. Equal
     vectors, repeated rows included, are linked with each other. `component_id` is the smallest id
     reachable, and null only where no row of a group has one. Further columns are ignored.
+    `audited_recall` is null if the audit met no link and didn't reach every vector.
     """
     element = vectors.schema[vector_col].dataType.simpleString()
     vector = F.col(vector_col).cast(element if element == "array<float>" else "array<double>")
@@ -117,11 +125,11 @@ def embedding_groups(
         F.nvl("n", F.lit(0)).alias("n_links"),
         F.nvl("leader", "id").alias("component_id"),
         F.nvl("leader", "id").eqNullSafe(F.col("id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
     """The `_ties` of the nodes, each compared only within its `space`, and their audited recall."""
     graph = nodes.selectExpr("node", "node AS other", "1D AS cosine").limit(0)
     for planting in range(descent.max_plantings):
@@ -130,10 +138,11 @@ def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
             graph, n_changes = _updated(graph, _local_joins(nodes, graph, descent), descent)
         ties = _ties(nodes, graph, descent)
         recall = _audit(nodes, ties, descent, planting)
-        if recall >= descent.target_recall:
+        if recall is not None and recall >= descent.target_recall:
             break
     else:
-        warnings.warn(f"NN-descent stopped at an audited recall of {recall:.3f}", stacklevel=3)
+        outcome = "an unknown recall" if recall is None else f"an audited recall of {recall:.3f}"
+        warnings.warn(f"NN-descent stopped at {outcome}", stacklevel=3)
     return ties, recall
 
 
@@ -266,9 +275,31 @@ def _components(edges: DataFrame) -> DataFrame:
     return connected_components(map_chunks(edges.select("node", "other"), stars, "a long, b long"))
 
 
-def _audit(nodes: DataFrame, ties: DataFrame, descent: Descent, seed: int) -> float:
-    """The share of its true links that was found, averaged over the sampled nodes that have any."""
-    probes = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(descent.audit_size).toArrow()
+def _audit(nodes: DataFrame, ties: DataFrame, descent: Descent, seed: int) -> float | None:
+    """The share of its true links that was found, averaged over the sampled nodes that have any.
+
+    If none has any, it is 1 where all nodes were sampled, and unknown otherwise.
+    """
+    # Hashing one 64-bit number is one-to-one, so each block can start after the last one's lot.
+    undrawn = lots = nodes.withColumn("lot", F.xxhash64("node", F.lit(seed)))
+    shares, n_blocks, n_undrawn = [], 0, nodes.count()
+    while n_undrawn and len(shares) < descent.min_audited:
+        if n_blocks == descent.max_audit_blocks:
+            warnings.warn(f"the audit met only {len(shares)} vectors with links", stacklevel=4)
+            break
+        probes = undrawn.orderBy("lot").limit(descent.audit_size).toArrow()
+        shares += _found_shares(nodes, ties, probes, descent)
+        undrawn = lots.where(F.col("lot") > max(probes["lot"].to_pylist()))
+        n_blocks, n_undrawn = n_blocks + 1, n_undrawn - len(probes)
+    if shares:
+        return sum(shares) / len(shares)
+    return None if n_undrawn else 1.0
+
+
+def _found_shares(
+    nodes: DataFrame, ties: DataFrame, probes: pa.Table, descent: Descent
+) -> list[float]:
+    """For each of the `probes` that has true links, the share of them that was found."""
     by_space = {
         rows["space"][0].as_py(): (rows["node"].to_numpy(), as_matrix(rows["vector"]))
         for batch in probes.combine_chunks().to_batches()
@@ -287,8 +318,7 @@ def _audit(nodes: DataFrame, ties: DataFrame, descent: Descent, seed: int) -> fl
     found = dict(sampled.groupBy("node").sum("n").collect())
     counts = map_chunks(nodes, true_links, "node bigint, n bigint", _AUDIT_CHUNK_BYTES)
     wanted = counts.groupBy("node").sum("n")
-    shares = [min(found.get(node, 0) / n, 1) for node, n in wanted.collect()]
-    return sum(shares) / len(shares) if shares else 1.0
+    return [min(found.get(node, 0) / n, 1) for node, n in wanted.collect()]
 
 
 def _plant(batch: pa.RecordBatch, trees: int, seed: int) -> Iterator[Columns]:
