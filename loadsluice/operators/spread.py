@@ -66,7 +66,8 @@ def join_groups(
     # A stream's keys can't be measured beforehand, so all of them are split.
     dealt = rows.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS _salt")
     repeated = groups.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt")
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    # Spark would judge the repeated rows by the size of their compressed files, and broadcast them.
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(

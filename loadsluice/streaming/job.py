@@ -18,6 +18,10 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # All partitions of an executor share one allowance of memory.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting the keys would take a further look-up for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,12 +41,14 @@ class StreamJob:
 
     The checkpoint lies in the store's folder, so a job on the same folder resumes where the last
     one stopped. Spark may then hand over the last batch again, which `handle` must tolerate.
+    A `large_state` is kept on disk even on a single machine.
     """
 
     store: Store
     changes: DataFrame
     handle: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    large_state: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the job; `trigger` is as for `DataStreamWriter.trigger`."""
@@ -58,8 +64,9 @@ class StreamJob:
             .foreachBatch(handle)
         )
         one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        settings = one_per_core if is_local(spark) else STATE_ON_DISK
         # A query copies the session's settings as it starts.
-        with default_settings(spark, one_per_core if is_local(spark) else STATE_ON_DISK):
+        with default_settings(spark, settings | STATE_ON_DISK if self.large_state else settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -73,6 +80,7 @@ def upsert_job(
     changes: DataFrame,
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     shown: str = "true",
+    large_state: bool = False,
 ) -> StreamJob:
     """Keep `table` equal to a streaming aggregate, by upserting the groups that each batch changes.
 
@@ -85,6 +93,7 @@ def upsert_job(
         changes,
         handle=lambda batch, _: store.write({table: finish(batch)}),
         result=lambda: store.read(table).where(shown),
+        large_state=large_state,
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import array
-from loadsluice.operators.spread import join_groups
-from loadsluice.session import union
+from loadsluice.operators.pruning import key_filters
+from loadsluice.operators.spread import by_hash, spread_join
+from loadsluice.session import materialize, union
 from loadsluice.sources import PART, FixedWidthDrops, Inputs, Workbooks
 from loadsluice.sources.fixed_width import is_well_formed
 from loadsluice.specs import SourceSpec, per_source
@@ -110,13 +111,13 @@ def early_reconciliation(
 def duplicate_alerts(inputs: Inputs, output: str) -> StreamJob:
     """Alert on keys that repeat in a tab of the stream `sheet_rows`, also across batches.
 
-    The state is five numbers per key of a readable tab. Copies conflict if the hashes of their
-    other cells differ.
+    The state is five numbers per key, on disk. Copies conflict if the hashes of their other cells
+    differ. Only the keys that repeat are held against the readable tabs.
     """
     workbooks = Workbooks(inputs)
     content = f"xxhash64(to_json({array(f'text_{no}' for no in workbooks.positions[1:])}))"
     keys = (
-        join_groups(workbooks.texts(), workbooks.readable(), PART)
+        workbooks.texts()
         .selectExpr(*PART, "text_1 AS record_key", "row_no", f"{content} AS content")
         .groupBy(*PART, "record_key")
         .agg(
@@ -126,7 +127,14 @@ def duplicate_alerts(inputs: Inputs, output: str) -> StreamJob:
             F.expr("min(content) != max(content) AS conflicting"),
         )
     )
-    return upsert_job(output, DUPLICATE_ALERTS, keys, lambda batch: batch.where("n_rows > 1"))
+    readable = workbooks.readable().hint("merge")
+
+    def finish(batch: DataFrame) -> DataFrame:
+        alerts = materialize(batch.where("n_rows > 1"), inputs.spark)
+        tabs = readable.where(*key_filters(alerts, "load_id"))
+        return spread_join(alerts, tabs, PART, by_hash("record_key"))
+
+    return upsert_job(output, DUPLICATE_ALERTS, keys, finish, large_state=True)
 
 
 def _reason(source: SourceSpec) -> str:

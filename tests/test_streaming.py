@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadsluice.operators.spread import join_groups
 from loadsluice.session import scratch_folder
 from loadsluice.sources import read_inputs
 from loadsluice.streaming import notices, payloads
@@ -141,3 +142,26 @@ def test_a_stream_joins_tables_that_are_too_large_to_broadcast(spark, odd, tmp_p
     name = "stream_daily_arrivals"
     result = result_after_mishaps(spark, odd.folder, tmp_path, name)
     assert_matches_brute_force(result, name, odd.data)
+
+
+def test_many_groups_in_small_files_are_not_broadcast_to_a_stream(
+    spark, odd, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr("loadsluice.operators.spread.MAX_BROADCAST_ROWS", 0)
+    feed = Feed(spark, odd.folder, tmp_path, "stream_daily_arrivals")
+    feed.land("deliveries", feed.rows("deliveries"))
+    stream = read_stream(spark, str(tmp_path / "deliveries"), "deliveries")
+    joined = join_groups(stream, spark.range(100).toDF("load_id"), ["load_id"])
+    writer = joined.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    query = writer.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_the_keys_of_all_rows_lie_on_disk_even_on_one_machine(spark, odd, tmp_path):
+    feed = Feed(spark, odd.folder, tmp_path, "stream_duplicate_alerts")
+    feed.land("sheet_rows", feed.rows("sheet_rows"))
+    feed.job().catch_up()
+    assert any(tmp_path.glob("output/_checkpoint/state/**/*.changelog"))
