@@ -52,7 +52,7 @@ REPORT_VALUES = Table(
 def tab_totals(rows: DataFrame, tabs: DataFrame) -> DataFrame:
     """`tabs` with `n_rows` and the canonical `total` of their `rows`; both 0 for an empty tab."""
     totals = rows.groupBy(*PART).agg(F.expr("count(*) n_rows"), F.expr("sum(canonical) total"))
-    return tabs.join(totals, PART, "left").fillna(0, ["n_rows", "total"])
+    return tabs.join(totals.hint("merge"), PART, "left").fillna(0, ["n_rows", "total"])
 
 
 def tab_figures(rows: DataFrame, tabs: DataFrame) -> DataFrame:
@@ -68,6 +68,7 @@ def tab_figures(rows: DataFrame, tabs: DataFrame) -> DataFrame:
             F.expr("count(order_id) AS n_orders"),
             F.expr("sum(if(order_id IS NULL, 0, n)) AS n_keyed"),
         )
+        .hint("merge")
     )
     return tabs.join(figures, PART, "left").fillna(0, ["n_rows", "total", "n_orders", "n_keyed"])
 

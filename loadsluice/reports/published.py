@@ -73,7 +73,7 @@ def published_reports(spark: SparkSession, folder: str, output: str | None = Non
     is_current = F.expr(f"max_by(published, {ARRIVAL}) AS is_current")
     return (
         published.join(raw, [*SLOT, *FIGURE], "full")
-        .join(lakehouse.verdicts().groupBy(*SLOT).agg(is_current), SLOT)
+        .join(lakehouse.verdicts().groupBy(*SLOT).agg(is_current).hint("merge"), SLOT)
         .selectExpr(*SLOT, *FIGURE, "published_value", "measure_value AS raw_value", "is_current")
     )
 

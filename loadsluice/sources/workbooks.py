@@ -49,7 +49,8 @@ class Workbooks(Reader):
         )
 
     def readable(self, loads: DataFrame | None = None) -> DataFrame:
-        tabs = self.tabs.where("is_readable").select(*PART)
+        # Headers compress so well that Spark would take millions of tabs for a table to broadcast.
+        tabs = self.tabs.where("is_readable").select(*PART).hint("merge")
         return tabs if loads is None else tabs.join(loads, "load_id")
 
     def parts(self) -> DataFrame:
