@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import literal, one_of
+from loadsluice.session import materialize
 
 MAX_LISTED_KEYS = 500
+# A sieve has at most this many words of 64 bits. It holds back 95 % of other keys even when it
+# lets two million pass.
+SIEVE_WORDS = 2**18
 
 
 def key_filters(wanted: DataFrame, *columns: str) -> list[str]:
@@ -24,3 +30,16 @@ def key_filters(wanted: DataFrame, *columns: str) -> list[str]:
         f"({name} >= {literal(least)} AND {name} <= {literal(most)})"
         for name, (least, most) in zip(columns, ranges)
     ]
+
+
+def key_sieve(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows whose `column` has a value in `wanted`, and few others.
+
+    It is a Bloom filter in a table of bounded size, so it shuffles no row however many are wanted.
+    """
+    word = f"pmod(xxhash64({column}), {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({column}, {no}) & 63))" for no in range(3))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    sieve = F.broadcast(materialize(words))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return lambda rows: rows.join(sieve, passes, "left_semi")

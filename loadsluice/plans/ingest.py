@@ -61,7 +61,8 @@ def run_ingest(inputs: Inputs, output: str) -> Store:
         logged = store.read(INGEST_LOG).where(of_notices)
         new, n_new = materialize_and_count(arrived.join(logged, "delivery_id", "left_anti"))
         if n_new:
-            _log(store, new, sign_payloads(inputs.narrowed_to(new.select(*PAYLOAD), n_new)))
+            delivered = inputs.narrowed_to(new.select(*PAYLOAD), n_new).sieved()
+            _log(store, new, sign_payloads(delivered))
     return store
 
 

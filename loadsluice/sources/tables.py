@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loadsluice.operators.pruning import key_filters
+from loadsluice.operators.pruning import key_filters, key_sieve
 from loadsluice.operators.spread import join_groups
 from loadsluice.session import hadoop_path, union
 from loadsluice.sources.spec_files import parse_spec_file
@@ -46,6 +47,8 @@ PAYLOAD_TABLES = ("sheet_tabs", "sheet_rows", "csv_files", "rate_pages", "claim_
 IMPLIED_KINDS = {"rate_pages": REST_API, "claim_lines": FIXED_WIDTH}
 
 MAX_SPEC_ROWS = 100_000
+# A longer list of wanted payloads weighs more than a sieve, in each of a job's many scans.
+MAX_UNSIEVED_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -64,11 +67,14 @@ class Inputs:
     _given: dict[str, DataFrame] = field(default_factory=dict)
     _listed: dict[str, DataFrame] = field(default_factory=dict)
     _wanted: tuple[DataFrame, int] | None = None
+    _sieve: Callable[[DataFrame], DataFrame] | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
         df = self._given[table] if table in self._given else self._read(table)
         if self._wanted is None or table not in PAYLOAD_TABLES:
             return df
+        if self._sieve:
+            return self._sieve(df.where(self.load_filter))
         wanted, n_rows = self._wanted
         return join_groups(df.where(self.load_filter), wanted, wanted.columns, "left_semi", n_rows)
 
@@ -91,7 +97,16 @@ class Inputs:
         """
         (load_filter,) = key_filters(wanted, "load_id")
         counted = wanted, wanted.count() if n_rows is None else n_rows
-        return replace(self, load_filter=load_filter, _wanted=counted)
+        return replace(self, load_filter=load_filter, _wanted=counted, _sieve=None)
+
+    def sieved(self) -> Inputs:
+        """A copy that narrows payloads without a shuffle, but may let some others pass, whole.
+
+        It suits jobs that go on to join what they make of the payloads to the wanted ones.
+        """
+        if self._wanted is None or self._wanted[1] <= MAX_UNSIEVED_ROWS:
+            return self
+        return replace(self, _sieve=key_sieve(self._wanted[0], "load_id"))
 
     def of_loads(self, loads: DataFrame, n_loads: int | None = None) -> Inputs:
         """Only the materialized `loads`, and their payloads."""
