@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadsluice.functions.sql import one_of
+from loadsluice.functions.sql import one_of, quoted
 from loadsluice.session import materialize, materialize_and_count, task_count
 
 BLOCK_ROWS = 8192
@@ -55,13 +55,18 @@ def join_groups(
 ) -> DataFrame:
     """Join `rows` to the narrow table `groups`: by broadcast if it is counted small, else salted.
 
-    `groups` is stored and counted here, unless that was done before and `n_groups` is given.
+    `groups` is stored and counted here, unless that was done before and `n_groups` is given. If it
+    holds only keys, and nearly all groups of `rows` once, the exceptions are broadcast instead.
     """
     if n_groups is None:
         groups, n_groups = materialize_and_count(groups)
     if n_groups <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(groups), list(keys), how)
     if not rows.isStreaming:
+        if how == "inner" and set(groups.columns) == set(keys):
+            exceptions, n_exceptions = materialize_and_count(_exceptions(rows, groups, keys))
+            if n_exceptions <= MAX_BROADCAST_ROWS:
+                return _once_per_match(rows, exceptions, keys)
         return salted_join(rows, groups, keys, how)
     # A stream's keys can't be measured beforehand, so all of them are split.
     dealt = rows.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS _salt")
@@ -136,6 +141,21 @@ def number_rows(rows: DataFrame, keys: Sequence[str], is_hot: str | None) -> Dat
     return counted.withColumn("row_idx", F.expr("coalesce(row_idx, 0)"))
 
 
+def _exceptions(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that `groups` lacks or repeats, with their number of `_matches` there."""
+    both = rows.select(*keys, F.expr("0 AS _matches")).union(groups.select(*keys, F.lit(1)))
+    return both.groupBy(*keys).agg(F.expr("int(sum(_matches)) AS _matches")).where("_matches != 1")
+
+
+def _once_per_match(rows: DataFrame, exceptions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+        .join(F.broadcast(exceptions), list(keys), "left")
+        .withColumn("_match", F.expr("explode(array_repeat(0, coalesce(_matches, 1)))"))
+        .drop("_match", "_matches")
+    )
+
+
 def _largest_groups(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
     """The hash `_hot` and the `count` of at most `MAX_HOT_KEYS` groups."""
     return (

@@ -87,13 +87,12 @@ class Workbooks(Reader):
         rows = (
             self.raw("sheet_rows")
             .where("array_max(cells) IS NOT NULL")
-            .select(*PART, "row_no", "cells")
+            .selectExpr(*PART, "row_no", f"{content} AS content")
         )
+        numbered = self.place(rows, self.raw("sheet_tabs").select(*PART))
         return union([
             tabs.selectExpr(*PART, "to_json(header) AS content"),
-            self.place(rows, self.raw("sheet_tabs").select(*PART)).selectExpr(
-                *PART, "row_idx", f"{content} AS content"
-            ),
+            numbered.select(*PART, "row_idx", "content"),
         ])
 
     def column_names(self, source: SourceSpec) -> list[str]:
