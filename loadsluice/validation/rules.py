@@ -34,7 +34,7 @@ def with_broken_rules(reader: Reader, rows: DataFrame) -> DataFrame:
         shared.append(f"nanvl(number_{no} * coalesce({factor}, 1D), NULL) AS bounded_{no}")
         shared.append(f"{is_blank(f'text_{no}')} AS blank_{no}")
     broken = f"array_remove({array(outcomes)}, '') AS broken"
-    return rows.selectExpr("*", *shared).selectExpr("*", broken)
+    return _in_new_method(_in_new_method(rows).selectExpr("*", *shared)).selectExpr("*", broken)
 
 
 def check_rows(reader: Reader, all_texts: bool = False, with_fields: bool = False) -> DataFrame:
@@ -85,6 +85,14 @@ def is_out_of_range(spec: FieldSpec, value: str) -> str:
     return f"({' OR '.join(beyond)})" if beyond else "false"
 
 
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows. Spark generates the code for what follows as a method of its own.
+
+    The JVM only interprets a method of over 8000 bytes, which reading and checking together exceed.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def _rules(source: SourceSpec) -> Iterator[tuple[str, str]]:
     """Each rule of the source, with the condition under which a row breaks it."""
     is_sliced = source.source_kind == FIXED_WIDTH
