@@ -44,13 +44,14 @@ def check_payloads(
 ) -> Checked:
     """Read the payloads of `sources`, by default of all, into one scratch table per kind.
 
-    `unreadable` adds parts, with their faults, for files that arrived but couldn't be parsed.
+    `unreadable` adds parts, with their faults, for files that arrived but couldn't be parsed. Some
+    payloads of other loads than those of `inputs` may come along, and get no verdict.
     """
 
     def store(reader: Reader) -> tuple[DataFrame, int]:
         return materialize_and_count(union([check_rows(reader, with_fields=True), reader.parts()]))
 
-    readers = readers_for(inputs, sources)
+    readers = readers_for(inputs.sieved(), sources)
     tables, counts = zip(*concurrently(inputs.spark, [partial(store, r) for r in readers]))
     parts = [table.where("faults IS NOT NULL").select(*PART, "faults") for table in tables]
     return Checked(
