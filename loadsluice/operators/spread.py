@@ -27,6 +27,7 @@ MAX_HOT_KEYS = 4096
 MAX_WINDOW_ROWS = 250_000
 BLOCKS_PER_TASK = 4
 STREAM_SALTS = 16
+ROWS_PER_TASK = 500_000
 
 Aggregate = tuple[str, str]
 
@@ -46,6 +47,15 @@ def broadcast_if_small(narrow: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(narrow) if n_rows <= MAX_BROADCAST_ROWS else narrow
 
 
+def tasks_for(rows: DataFrame, n_more: int = 0) -> int:
+    """How many tasks it takes to sort `rows` and `n_more` others in bounded memory.
+
+    Spark sizes a shuffle's tasks by compressed bytes, which repetitive rows exceed many times over.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * (1 + (rows.count() + n_more) // (cores * ROWS_PER_TASK))
+
+
 def join_groups(
     rows: DataFrame,
     groups: DataFrame,
@@ -67,7 +77,7 @@ def join_groups(
             exceptions, n_exceptions = materialize_and_count(_exceptions(rows, groups, keys))
             if n_exceptions <= MAX_BROADCAST_ROWS:
                 return _once_per_match(rows, exceptions, keys)
-        return salted_join(rows, groups, keys, how)
+        return salted_join(rows, groups, keys, how, tasks_for(rows, n_groups))
     # A stream's keys can't be measured beforehand, so all of them are split.
     dealt = rows.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS _salt")
     repeated = groups.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt")
@@ -76,13 +86,18 @@ def join_groups(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`, which has few rows per key, splitting the keys measured to be hot.
 
     A hot key's rows are dealt over several salts, and its rows of `table` are repeated for each.
     Only the list of hot keys is broadcast; a key that misses it has under 1 / `MAX_HOT_KEYS` of
     the rows. `how` is inner, left, left_semi or left_anti. Null keys match nothing but are split.
+    Given `n_tasks`, so many tasks merge the two sides; otherwise Spark chooses how to join them.
     """
     key = F.xxhash64(*keys)
     n_salts = f"least(ceil(count / {ROWS_PER_SALT}), {SALTS}) AS _salts"
@@ -95,6 +110,9 @@ def salted_join(
     # Salting by partition also parts equal rows, and a task that is run again deals alike.
     dealt = salted(rows, lambda salts: F.spark_partition_id() % salts)
     repeated = salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+    if n_tasks:
+        dealt = dealt.repartition(n_tasks, *keys, "_salt")
+        repeated = repeated.repartition(n_tasks, *keys, "_salt").hint("merge")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
