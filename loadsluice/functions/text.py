@@ -35,9 +35,10 @@ def number(text: str) -> str:
     """The double that `text` spells, nan and infinities included; null if it is no number.
 
     A bare cast is too generous: it reads `1.0d`, `1f` and `0x1p3` as numbers. It is several times
-    faster than the pattern, though, so it gets the texts that can't be any of those.
+    faster than the pattern, though, so it gets the texts that can't be any of those. A cast that
+    fails is far slower than either, so it is spared the texts that begin with a letter, like keys.
     """
-    is_plain = f"{text} >= '1' AND substring({text}, -1) BETWEEN '0' AND '9'"
+    is_plain = f"{text} >= '1' AND {text} < ':' AND substring({text}, -1) BETWEEN '0' AND '9'"
     by_cast = f"try_cast(if({is_plain}, {text}, NULL) AS double)"
     by_pattern = f"try_cast(replace(regexp_extract({text}, {literal(_NUMBER)}), '_') AS double)"
     return f"coalesce({by_cast}, {by_pattern})"
