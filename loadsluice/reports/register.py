@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadsluice.functions.sql import array, literal, struct
 from loadsluice.functions.text import finite, is_blank
 from loadsluice.session import materialize_each, scratch_folder
-from loadsluice.sources import PART, Inputs, Reader, read_inputs, readers_for
+from loadsluice.sources import Inputs, Reader, read_inputs, readers_for
 from loadsluice.store import Store, Table
 
 REGISTER = Table(
@@ -32,15 +32,7 @@ _OF_FIELD = ("field_name", "dtype", "is_nullable", "min_value", "max_value")
 
 def build_register(inputs: Inputs) -> DataFrame:
     """One row per declared field. The profile covers all readable records, held loads included."""
-    profile = (
-        materialize_each(inputs.spark, [partial(_profile_parts, r) for r in readers_for(inputs)])
-        .groupBy("source_name", "field_name")
-        .agg(
-            *(F.sum(count).alias(count) for count in ("n_records", "n_blank", "n_numbers")),
-            F.expr("min(min_seen) AS min_seen"),
-            F.expr("max(max_seen) AS max_seen"),
-        )
-    )
+    profile = materialize_each(inputs.spark, [partial(_profile, r) for r in readers_for(inputs)])
     return (
         _declared_fields(inputs)
         .join(profile, ["source_name", "field_name"], "left")
@@ -70,8 +62,8 @@ def _declared_fields(inputs: Inputs) -> DataFrame:
     return inputs.spark.range(1, numPartitions=1).selectExpr(f"inline({array(fields)})")
 
 
-def _profile_parts(reader: Reader) -> DataFrame:
-    """One row per part and field. All fields of a part are profiled in one aggregate."""
+def _profile(reader: Reader) -> DataFrame:
+    """One row per source and field. All fields of a source are profiled in one aggregate."""
     fields = (
         struct(
             field_name=reader.per_field(no, lambda spec, _: literal(spec.field_name)),
@@ -83,7 +75,6 @@ def _profile_parts(reader: Reader) -> DataFrame:
         )
         for no in reader.positions
     )
-    parts = reader.rows.groupBy(*PART).agg(F.expr(f"{array(fields)} AS fields"))
-    if (readable := reader.readable()) is not None:
-        parts = parts.join(readable, PART)
-    return parts.selectExpr("source_name", "inline(fields)")
+    records = reader.with_numbers(reader.place(reader.texts(), reader.readable(), numbered=False))
+    sources = records.groupBy("source_name").agg(F.expr(f"{array(fields)} AS fields"))
+    return sources.selectExpr("source_name", "inline(fields)")
