@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsluice.operators.spread import by_position, join_groups, number_rows
+from loadsluice.operators.spread import by_position, join_groups, number_rows, tasks_for
 from loadsluice.sources import (
     PART,
     DriftingFeeds,
@@ -32,17 +32,20 @@ def with_repeated_keys(rows: DataFrame) -> DataFrame:
     Null equals null, and a hot key is spread over the blocks that it lies in.
     """
     marks = ("array(key) AS same_key", f"{by_position()} AS block")
-    at_block = [*PART, "same_key", "block"]
+    at_block, n_tasks = [*PART, "same_key", "block"], tasks_for(rows)
     repeated = (
         rows.selectExpr(*PART, *marks)
+        .repartition(n_tasks, *at_block)
         .groupBy(*at_block)
         .count()
+        .repartition(n_tasks, *at_block[:-1])
         .selectExpr(*at_block, f"sum(count) OVER (PARTITION BY {', '.join(at_block[:-1])}) AS n")
         .where("n > 1")
     )
     return (
         rows.selectExpr("*", *marks)
-        .join(repeated, at_block, "left")
+        .repartition(n_tasks, *at_block)
+        .join(repeated.repartition(n_tasks, *at_block).hint("merge"), at_block, "left")
         .selectExpr(
             "* EXCEPT (broken, same_key, block, n)",
             f"if(n IS NULL, broken, array_append(broken, '{REPEATED_KEY}')) AS broken",
