@@ -150,12 +150,15 @@ def over_preceding(
     return _over_preceding(rows, keys, order, aggregates, hot_groups(rows, keys))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], is_hot: str | None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], is_hot: str | None, n_tasks: int | None = None
+) -> DataFrame:
     """Add `row_idx`, which counts each group's rows from 0 in `row_no` order, without gaps.
 
-    `is_hot` is what `hot_groups` gives for these rows, or for any that include them.
+    `is_hot` is what `hot_groups` gives for these rows, or for any that include them. The other
+    groups are shared among `n_tasks` tasks, or as many as Spark chooses.
     """
-    counted = _over_preceding(rows, keys, ["row_no"], {"row_idx": ("sum", "1")}, is_hot)
+    counted = _over_preceding(rows, keys, ["row_no"], {"row_idx": ("sum", "1")}, is_hot, n_tasks)
     return counted.withColumn("row_idx", F.expr("coalesce(row_idx, 0)"))
 
 
@@ -191,6 +194,7 @@ def _over_preceding(
     order: Sequence[str],
     aggregates: dict[str, Aggregate],
     is_hot: str | None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -199,8 +203,10 @@ def _over_preceding(
         return f"{function}({value}) OVER ({window})"
 
     plain = {name: F.expr(so_far(*aggregate)) for name, aggregate in aggregates.items()}
+    others = rows.where(f"NOT {is_hot}") if is_hot else rows
+    others = (others.repartition(n_tasks, *keys) if n_tasks else others).withColumns(plain)
     if not is_hot:
-        return rows.withColumns(plain)
+        return others
     # Sampled ranges make even blocks, however the rows are bunched or scattered in their order.
     n_blocks = BLOCKS_PER_TASK * task_count(rows.sparkSession)
     ranges = rows.where(is_hot).repartitionByRange(n_blocks, *keys, *order)
@@ -211,7 +217,7 @@ def _over_preceding(
         for name, (function, value) in aggregates.items()
     }
     spread = _join_back(hot, blocks, keys).withColumns(combined).drop("_block")
-    return rows.where(f"NOT {is_hot}").withColumns(plain).unionByName(spread)
+    return others.unionByName(spread)
 
 
 def _summarize(

@@ -58,7 +58,7 @@ def run_ingest(inputs: Inputs, output: str) -> Store:
     with own_scratch(inputs.spark):
         of_notices, of_loads = key_filters(inputs["deliveries"], "delivery_id", "load_id")
         arrived = notices(inputs.with_tables(loads=inputs["loads"].where(of_loads)))
-        logged = store.read(INGEST_LOG).where(of_notices)
+        logged = store.read(INGEST_LOG).where(of_notices).hint("merge")
         new, n_new = materialize_and_count(arrived.join(logged, "delivery_id", "left_anti"))
         if n_new:
             delivered = inputs.narrowed_to(new.select(*PAYLOAD), n_new).sieved()
@@ -111,7 +111,7 @@ def _log(store: Store, new: DataFrame, signatures: DataFrame) -> None:
     marks = store.read(WATERMARKS).where(*key_filters(new, "division_id"))
     decided = materialize(
         decide(new, marks.withColumnRenamed("last_watermark", "watermark"))
-        .join(signatures, PAYLOAD, "left")
+        .join(signatures.hint("merge"), PAYLOAD, "left")
         .selectExpr("*", "if(result = 'ingested', coalesce(n_rows, 0), 0) AS rows_new")
     )
     entry = struct(

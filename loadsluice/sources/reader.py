@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from loadsluice.functions.sql import literal, one_of, quoted, struct, switch
 from loadsluice.functions.text import finite, number
-from loadsluice.operators.spread import hot_groups, join_groups, number_rows
+from loadsluice.operators.spread import hot_groups, join_groups, number_rows, tasks_for
 from loadsluice.session import concurrently
 from loadsluice.sources.tables import Inputs
 from loadsluice.specs import FieldSpec, SourceSpec, per_source
@@ -122,7 +122,7 @@ class Reader(ABC):
         if not numbered:
             return _joined(rows, groups)
         joined, is_hot = join_and_measure(rows, groups)
-        return number_rows(joined, PART, is_hot)
+        return number_rows(joined, PART, is_hot, tasks_for(rows))
 
     def raw(self, table: str) -> DataFrame:
         """The rows of a raw table that belong to this reader's sources."""
