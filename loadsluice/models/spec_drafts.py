@@ -257,17 +257,22 @@ def _profiled(layout: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _fold_aliases(columns: DataFrame) -> DataFrame:
-    """Names that come and go in a drifting feed, with values of one shape, are one field."""
+    """Names that come and go in a drifting feed, with values of one shape, are one field.
+
+    It goes by the name that most files use. Where none does, the lead changes from sample to
+    sample, so it goes by the longest name, which is the least likely to be an abbreviation.
+    """
+    rank = "struct(if(share > 0.5, share, 0), length(field_name), share, field_name)"
     may_be_alias = f"source_kind = '{DRIFTING_CSV}' AND share < {USUALLY} AND shape IS NOT NULL"
     alike = f"OVER (PARTITION BY source_name, shape, if({may_be_alias}, NULL, field_name))"
     return (
         columns.selectExpr(
             "*",
-            f"max(struct(share, field_name)) {alike} AS commonest",
+            f"max({rank}) {alike} AS chosen",
             f"sort_array(array_remove(collect_list(field_name) {alike}, field_name)) AS aliases",
             f"sum(share) {alike} >= {USUALLY} AS is_required",
         )
-        .where("field_name = commonest.field_name")
+        .where("field_name = chosen.field_name")
     )
 
 
