@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import one_of, quoted
@@ -52,8 +52,13 @@ def tasks_for(rows: DataFrame, n_more: int = 0) -> int:
 
     Spark sizes a shuffle's tasks by compressed bytes, which repetitive rows exceed many times over.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores * (1 + (rows.count() + n_more) // (cores * ROWS_PER_TASK))
+    return tasks_for_count(rows.sparkSession, rows.count() + n_more)
+
+
+def tasks_for_count(spark: SparkSession, n_rows: int) -> int:
+    """Like `tasks_for`, for rows that have been counted already."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (1 + n_rows // (cores * ROWS_PER_TASK))
 
 
 def join_groups(

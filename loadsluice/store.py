@@ -112,9 +112,14 @@ class Run(Snapshot):
             folders = {f: its for f, its in folders.items() if f not in due} | {merged: generation}
             self._folders[table.name] = folders
 
-    def replace_partitions(self, table: Table, rows: DataFrame, gone: Collection[str]) -> None:
-        """Put `rows` in the place of the partitions `gone`, named as by `partition_of`."""
-        own = self._write_folder(table, rows)
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, gone: Collection[str], is_dealt: bool = False
+    ) -> None:
+        """Put `rows` in the place of the partitions `gone`, named as by `partition_of`.
+
+        With `is_dealt`, the rows of each file to be written already lie in one task.
+        """
+        own = self._write_folder(table, rows, is_dealt=is_dealt)
         pattern = "/".join([self._base(table), own, *(f"{name}=*" for name in table.partition_by)])
         fs, path = hadoop_path(self.store.spark, pattern)
         added = (own + str(found.getPath()).rpartition(own)[2] for found in fs.globStatus(path))
@@ -132,10 +137,12 @@ class Run(Snapshot):
         if fs.exists(final) or not fs.rename(draft, final):
             raise RuntimeError(f"another run changed {self.store.root} meanwhile; start again")
 
-    def _write_folder(self, table: Table, rows: DataFrame, generation: int = 0) -> str:
+    def _write_folder(
+        self, table: Table, rows: DataFrame, generation: int = 0, is_dealt: bool = False
+    ) -> str:
         name = f"run={self.run_id}" + f"-merged{generation}" * bool(generation)
         rows = rows.to(StructType.fromDDL(table.schema))
-        if table.partition_by:
+        if table.partition_by and not is_dealt:
             # Rebalancing merges small partitions into few files, and splits large ones.
             stretched = rows.selectExpr("*", f"{table.position or 0} DIV {STRETCH_ROWS} _stretch")
             rows = stretched.hint("rebalance", *table.partition_by, "_stretch").drop("_stretch")
