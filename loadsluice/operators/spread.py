@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import one_of, quoted
@@ -145,6 +145,18 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return one_of(f"xxhash64({', '.join(keys)})", hashes) if hashes else None
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The `keys` of the groups that `hot_groups` finds, each with its hash `_hot`."""
+    return (
+        rows.groupBy(*keys)
+        .count()
+        .where(f"count > {MAX_WINDOW_ROWS}")
+        .orderBy(F.desc("count"), *keys)
+        .select(*keys, F.xxhash64(*keys).alias("_hot"))
+        .take(MAX_HOT_KEYS)
+    )
+
+
 def over_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Aggregate
 ) -> DataFrame:

@@ -178,7 +178,7 @@ def _records(source: SourceSpec, rows: DataFrame, checked: Checked) -> DataFrame
     """The published columns. `row_idx` is left null where one task can count it while writing."""
     if not READERS[source.source_kind].has_gaps:
         rows = rows.selectExpr("*", "row_no AS row_idx")
-    elif is_hot := checked.is_hot:
+    elif is_hot := checked.is_hot_in(source):
         rows = union([rows.where(f"NOT {is_hot}"), number_rows(rows.where(is_hot), PART, "true")])
     else:
         rows = rows.selectExpr("*", "bigint(NULL) AS row_idx")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from loadsluice.functions.sql import one_of
 from loadsluice.operators import spread
 from loadsluice.session import concurrently, materialize_and_count, union
 from loadsluice.sources import PART, Inputs, Reader, readers_for
@@ -33,10 +34,22 @@ class Checked:
     def rows_of(self, source: SourceSpec) -> DataFrame:
         return self.by_kind[source.source_kind].where(F.col("source_name") == source.source_name)
 
-    @cached_property
+    @property
     def is_hot(self) -> str | None:
         """The condition for rows of parts that are too large for one task, if there are any."""
-        return spread.hot_groups(self.rows, PART) if self.n_rows > spread.MAX_WINDOW_ROWS else None
+        return _lies_in(self._hot_parts)
+
+    def is_hot_in(self, source: SourceSpec) -> str | None:
+        """Like `is_hot`, for the parts of one source."""
+        return _lies_in([p for p in self._hot_parts if p.source_name == source.source_name])
+
+    @cached_property
+    def _hot_parts(self) -> list[Row]:
+        if self.n_rows <= spread.MAX_WINDOW_ROWS:
+            return []
+        # Only a huge load can hold a huge part, and loads are counted from a single column.
+        loads = [load.load_id for load in spread.hot_keys(self.rows, ["load_id"])]
+        return spread.hot_keys(self.rows.where(one_of("load_id", loads)), PART) if loads else []
 
 
 def check_payloads(
@@ -61,3 +74,10 @@ def check_payloads(
         union(parts if unreadable is None else [*parts, unreadable]),
         max(counts),
     )
+
+
+def _lies_in(parts: list[Row]) -> str | None:
+    """The condition names the parts' loads too, by which a scan skips the pages of all others."""
+    of_loads = one_of("load_id", sorted({part.load_id for part in parts}))
+    of_parts = one_of(f"xxhash64({', '.join(PART)})", [part["_hot"] for part in parts])
+    return f"({of_loads} AND {of_parts})" if parts else None
