@@ -61,7 +61,10 @@ def tally_parts(readers: list[Reader], *more: Callable[[], DataFrame]) -> DataFr
 
 def tally_checked(checked: Checked, *more: DataFrame) -> DataFrame:
     """Like `tally_parts`, for payloads that have been checked already."""
-    return _tally(union([_facts(checked.rows, checked.parts), *more]), checked.sources)
+    is_hot = checked.is_hot or "false"
+    of_small = _facts_in_row(checked.rows.where(f"NOT {is_hot}"))
+    of_others = _facts(checked.rows.where(is_hot), checked.parts)
+    return _tally(union([of_small, of_others, *more]), checked.sources)
 
 
 def _tally(facts: DataFrame, sources: list[SourceSpec]) -> DataFrame:
@@ -112,3 +115,27 @@ def _facts(rows: DataFrame, parts: DataFrame) -> DataFrame:
         )
     )
     return union([counts, parts])
+
+
+def _facts_in_row(rows: DataFrame) -> DataFrame:
+    """The counts of `_facts` for parts that fit into a task. Each is shuffled as a list of keys."""
+    by_neighbours = """transform(array(sort_array(keys)), sorted -> size(filter(sorted,
+        (key, i) -> key = get(sorted, i - 1) OR key = get(sorted, i + 1))))[0]"""
+    n_repeated = f"""if(n_records - size(keys) > 1, n_records - size(keys), 0)
+        + if(keys_differ, 0, {by_neighbours})"""
+    of_keys = struct(rule=f"'{REPEATED_KEY}'", n=n_repeated, n_records="n_records", total="total")
+    n_broken = "bigint(size(broken) - size(array_remove(broken, rule)))"
+    of_rule = struct(rule="rule", n=n_broken, n_records="0L", total="double(NULL)")
+    of_rules = f"transform(array_distinct(broken), rule -> {of_rule})"
+    return (
+        rows.selectExpr(*PART, "key", "canonical", "if(size(broken) > 0, broken, NULL) AS broken")
+        .groupBy(*PART)
+        .agg(
+            F.expr("count(*) AS n_records"),
+            F.expr("sum(canonical) AS total"),
+            F.expr("collect_list(key) AS keys"),
+            F.expr("flatten(collect_list(broken)) AS broken"),
+        )
+        .selectExpr("*", "size(array_distinct(keys)) = size(keys) AS keys_differ")
+        .selectExpr(*PART, f"inline(concat(array({of_keys}), {of_rules}))")
+    )
