@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import one_of
 from loadsluice.operators import spread
-from loadsluice.session import concurrently, materialize_and_count, union
+from loadsluice.session import concurrently, materialize, materialize_and_count, union
 from loadsluice.sources import PART, Inputs, Reader, readers_for
-from loadsluice.specs import SourceSpec
-from loadsluice.validation.rules import check_rows
+from loadsluice.specs import CSV, SourceSpec
+from loadsluice.validation.rules import check_rows, key_of
 
 
 @dataclass(frozen=True)
@@ -55,27 +55,45 @@ class Checked:
 def check_payloads(
     inputs: Inputs, sources: list[SourceSpec] | None = None, unreadable: DataFrame | None = None
 ) -> Checked:
-    """Read the payloads of `sources`, by default of all, into one scratch table per kind.
+    """Read the payloads of `sources`, by default of all, into scratch tables by kind.
 
     `unreadable` adds parts, with their faults, for files that arrived but couldn't be parsed. Some
     payloads of other loads than those of `inputs` may come along, and get no verdict.
     """
-
-    def store(reader: Reader) -> tuple[DataFrame, int]:
-        return materialize_and_count(union([check_rows(reader, with_fields=True), reader.parts()]))
-
     readers = readers_for(inputs.sieved(), sources)
-    tables, counts = zip(*concurrently(inputs.spark, [partial(store, r) for r in readers]))
-    parts = [table.where("faults IS NOT NULL").select(*PART, "faults") for table in tables]
+    rows, parts, counts = zip(*concurrently(inputs.spark, [partial(_store, r) for r in readers]))
     return Checked(
         inputs,
         [source for reader in readers for source in reader.sources],
-        {reader.kind: table.where("row_no IS NOT NULL") for reader, table in zip(readers, tables)},
+        {reader.kind: table for reader, table in zip(readers, rows)},
         union(parts if unreadable is None else [*parts, unreadable]),
         max(counts),
     )
 
 
+def _store(reader: Reader) -> tuple[DataFrame, DataFrame, int]:
+    """The reader's checked rows and its parts, both materialized, and the number of rows.
+
+    Each value is written once: a field as its number or its text, and a key only if it is no field.
+    Extracts keep both forms, since reconciliation reads their columns by role and not by type.
+    """
+    rows = check_rows(reader, with_fields=True).where("row_no IS NOT NULL")
+    implied = {}
+    for no in () if reader.kind == CSV else reader.positions:
+        are_numeric = [s.columns[no].is_numeric for s in reader.sources if no in s.columns]
+        if all(are_numeric):
+            rows = rows.drop(f"text_{no}")
+        elif not any(are_numeric):
+            implied[f"number_{no}"] = F.expr("double(NULL)")
+    if (key := key_of(reader.sources)) in rows.columns:
+        implied["key"] = F.col(key)
+    (stored, n_rows), parts = concurrently(reader.inputs.spark, [
+        partial(materialize_and_count, rows.drop(*implied)),
+        partial(materialize, reader.parts()),
+    ])
+    return stored.withColumns(implied), parts, n_rows
+
+
 def _lies_in(parts: list[Row]) -> str | None:
     """The condition names the parts' loads too, by which a scan skips the pages of all others."""
     of_loads = one_of("load_id", sorted({part.load_id for part in parts}))

@@ -51,7 +51,7 @@ def check_rows(reader: Reader, all_texts: bool = False, with_fields: bool = Fals
     return with_broken_rules(reader, reader.rows).selectExpr(
         *PART,
         "row_no",
-        f"{per_source(reader.sources, _natural_key)} AS key",
+        f"{key_of(reader.sources)} AS key",
         "broken",
         f"if({literal(all_texts)} OR size(broken) > 0, {texts}, NULL) AS texts",
         f"if(size(broken) > 0, {numbers}, NULL) AS numbers",
@@ -60,6 +60,11 @@ def check_rows(reader: Reader, all_texts: bool = False, with_fields: bool = Fals
     )
 
 
+def key_of(sources: Iterable[SourceSpec]) -> str:
+    """The natural key of a row of any of `sources`."""
+    return per_source(sources, _natural_key)
+
+
 def check_of(rule: str) -> str:
     """The name of the check that a rule belongs to."""
     return f"substring_index({rule}, ':', 1)"
