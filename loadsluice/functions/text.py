@@ -38,7 +38,8 @@ def number(text: str) -> str:
     faster than the pattern, though, so it gets the texts that can't be any of those. A cast that
     fails is far slower than either, so it is spared the texts that begin with a letter, like keys.
     """
-    is_plain = f"{text} >= '1' AND {text} < ':' AND substring({text}, -1) BETWEEN '0' AND '9'"
+    starts_plainly = f"{text} >= '0' AND {text} < ':' AND ({text} >= '1' OR {text} < '0:')"
+    is_plain = f"{starts_plainly} AND substring({text}, -1) BETWEEN '0' AND '9'"
     by_cast = f"try_cast(if({is_plain}, {text}, NULL) AS double)"
     by_pattern = f"try_cast(replace(regexp_extract({text}, {literal(_NUMBER)}), '_') AS double)"
     return f"coalesce({by_cast}, {by_pattern})"
