@@ -35,10 +35,12 @@ def read_headers(files: DataFrame) -> DataFrame:
     first_row_no = "first_row_no" if "first_row_no" in files.columns else "0L AS first_row_no"
     text = f"""if(startswith(file_text, '{_BYTE_ORDER_MARK}'),
         substring(file_text, 2), coalesce(file_text, ''))"""
+    header = f"if(record = '', array(), {_fields('record')})"
+    # Generating the column keeps later filters from being pushed below it and computing it again.
     return (
         files.selectExpr(*PAYLOAD, NO_TAB, first_row_no, f"{text} AS text")
         .selectExpr("*", f"regexp_extract(text, {_RECORD}, 0) AS record")
-        .selectExpr("* EXCEPT (record)", f"if(record = '', array(), {_fields('record')}) AS header")
+        .selectExpr("* EXCEPT (record)", f"explode(array({header})) AS header")
     )
 
 
