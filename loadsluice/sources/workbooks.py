@@ -137,10 +137,16 @@ def rebuild_headers(tabs: DataFrame, usual: Iterable[Sequence[str]] = ()) -> Dat
         WHEN exists(merges, m -> {sideways})
             THEN concat(coalesce({top}, 'None'), ': ', coalesce(labels.header_sub, 'None'))
         ELSE coalesce(labels.header_sub, {top}) END)"""
+    shown = "CAST(NULL AS array<string>)"
     for columns in usual:
-        header = f"if({_plainly_shows(columns)}, {literal(columns)}, {header})"
+        shown = f"if({_plainly_shows(columns)}, {literal(columns)}, {shown})"
+    # Spark interprets any step with a lambda, so the usual headers are told in a step of their own.
+    raw = ["header_top", "header_sub", "merges"]
+    told = tabs.selectExpr(*PART, *raw, f"{shown} AS shown").selectExpr(
+        *PART, "shown", *(f"if(shown IS NULL, {name}, NULL) AS {name}" for name in raw)
+    )
     # Generating the column keeps later filters from being pushed below it and computing it again.
-    return tabs.selectExpr(*PART, f"explode(array({header})) AS header")
+    return told.selectExpr(*PART, f"explode(array(coalesce(shown, {header}))) AS header")
 
 
 def _plainly_shows(columns: Sequence[str]) -> str:
