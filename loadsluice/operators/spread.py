@@ -67,11 +67,13 @@ def join_groups(
     keys: Sequence[str],
     how: str = "inner",
     n_groups: int | None = None,
+    block: str = "0",
 ) -> DataFrame:
     """Join `rows` to the narrow table `groups`: by broadcast if it is counted small, else salted.
 
     `groups` is stored and counted here, unless that was done before and `n_groups` is given. If it
     holds only keys, and nearly all groups of `rows` once, the exceptions are broadcast instead.
+    `block` splits hot groups as it does in `salted_join`.
     """
     if n_groups is None:
         groups, n_groups = materialize_and_count(groups)
@@ -82,7 +84,7 @@ def join_groups(
             exceptions, n_exceptions = materialize_and_count(_exceptions(rows, groups, keys))
             if n_exceptions <= MAX_BROADCAST_ROWS:
                 return _once_per_match(rows, exceptions, keys)
-        return salted_join(rows, groups, keys, how, tasks_for(rows, n_groups))
+        return salted_join(rows, groups, keys, how, tasks_for(rows, n_groups), block)
     # A stream's keys can't be measured beforehand, so all of them are split.
     dealt = rows.selectExpr("*", f"pmod(hash(*), {STREAM_SALTS}) AS _salt")
     repeated = groups.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt")
@@ -96,6 +98,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     n_tasks: int | None = None,
+    block: str = "0",
 ) -> DataFrame:
     """Join `rows` to `table`, which has few rows per key, splitting the keys measured to be hot.
 
@@ -103,6 +106,7 @@ def salted_join(
     Only the list of hot keys is broadcast; a key that misses it has under 1 / `MAX_HOT_KEYS` of
     the rows. `how` is inner, left, left_semi or left_anti. Null keys match nothing but are split.
     Given `n_tasks`, so many tasks merge the two sides; otherwise Spark chooses how to join them.
+    A key's rows from one partition stay together, unless a `block` such as `by_hash` parts them.
     """
     key = F.xxhash64(*keys)
     n_salts = f"least(ceil(count / {ROWS_PER_SALT}), {SALTS}) AS _salts"
@@ -113,7 +117,7 @@ def salted_join(
         return marked.withColumn("_salt", salt(F.nvl("_salts", F.lit(1)))).drop("_hot", "_salts")
 
     # Salting by partition also parts equal rows, and a task that is run again deals alike.
-    dealt = salted(rows, lambda salts: F.spark_partition_id() % salts)
+    dealt = salted(rows, lambda salts: (F.spark_partition_id() + F.expr(block)) % salts)
     repeated = salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
     if n_tasks:
         dealt = dealt.repartition(n_tasks, *keys, "_salt")

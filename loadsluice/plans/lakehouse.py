@@ -22,7 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loadsluice.functions.sql import quoted
 from loadsluice.functions.text import finite
 from loadsluice.operators.pruning import key_filters
-from loadsluice.operators.spread import ROWS_PER_TASK, join_groups, number_rows, tasks_for_count
+from loadsluice.operators.spread import (
+    ROWS_PER_TASK,
+    by_hash,
+    join_groups,
+    number_rows,
+    tasks_for_count,
+)
 from loadsluice.session import concurrently, materialize_and_count, union
 from loadsluice.sources import PART, READERS
 from loadsluice.sources.loads import LOAD, SLOT, newest_loads
@@ -142,11 +148,13 @@ class Lakehouse:
         largest_share = max((n_loads / n_changes for *_, n_loads in partitions), default=0)
 
         def replace(source: SourceSpec) -> None:
-            table = self.table(source.source_name)
-            live = join_groups(checked.rows_of(source), changes, ["load_id"], n_groups=n_changes)
+            table, block = self.table(source.source_name), by_hash("row_no")
+            live = join_groups(
+                checked.rows_of(source), changes, ["load_id"], n_groups=n_changes, block=block
+            )
             new = _records(source, live, checked)
             old = run.read(table, lambda folder: partition_of(folder) in touched)
-            kept = join_groups(old, changes.select(SLOT), SLOT, "left_anti", n_changes)
+            kept = join_groups(old, changes.select(SLOT), SLOT, "left_anti", n_changes, block)
             rows, has_gaps = new.unionByName(kept), READERS[source.source_kind].has_gaps
             if has_gaps:
                 rows = _deal_and_number(source, rows, checked.n_rows + old.count(), largest_share)

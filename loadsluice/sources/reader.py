@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from loadsluice.functions.sql import literal, one_of, quoted, struct, switch
 from loadsluice.functions.text import finite, number
-from loadsluice.operators.spread import hot_groups, join_groups, number_rows, tasks_for
+from loadsluice.operators.spread import by_hash, hot_groups, join_groups, number_rows, tasks_for
 from loadsluice.session import concurrently
 from loadsluice.sources.tables import Inputs
 from loadsluice.specs import FieldSpec, SourceSpec, per_source
@@ -159,7 +159,9 @@ class Reader(ABC):
 def _joined(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
     if groups is None:
         return rows
-    return join_groups(rows, groups, [key for key in PART if key in groups.columns])
+    keys = [key for key in PART if key in groups.columns]
+    # A huge part tends to be stored in one place, so its partitions alone wouldn't split it.
+    return join_groups(rows, groups, keys, block=by_hash("row_no"))
 
 
 def _unit_factor(source: SourceSpec) -> str | None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadsluice.operators.pruning import key_filters, key_sieve
-from loadsluice.operators.spread import join_groups
+from loadsluice.operators.spread import by_hash, join_groups
 from loadsluice.session import hadoop_path, union
 from loadsluice.sources.spec_files import parse_spec_file
 from loadsluice.specs import FIXED_WIDTH, REST_API, SpecError, Specs
@@ -43,6 +43,8 @@ SCHEMAS = {
 }
 SPEC_TABLES = ("source_specs", "field_specs", "unit_factors")
 PAYLOAD_TABLES = ("sheet_tabs", "sheet_rows", "csv_files", "rate_pages", "claim_lines")
+# The tables in which one payload may fill whole files, and the column that numbers its rows.
+ROW_NUMBERS = {"sheet_rows": "row_no", "claim_lines": "line_no"}
 # These tables may leave out source_name as long as only one source is of their kind.
 IMPLIED_KINDS = {"rate_pages": REST_API, "claim_lines": FIXED_WIDTH}
 
@@ -76,7 +78,9 @@ class Inputs:
         if self._sieve:
             return self._sieve(df.where(self.load_filter))
         wanted, n_rows = self._wanted
-        return join_groups(df.where(self.load_filter), wanted, wanted.columns, "left_semi", n_rows)
+        block = by_hash(ROW_NUMBERS[table]) if table in ROW_NUMBERS else "0"
+        rows = df.where(self.load_filter)
+        return join_groups(rows, wanted, wanted.columns, "left_semi", n_rows, block)
 
     def with_tables(self, **tables: DataFrame) -> Inputs:
         """A copy in which the named tables are the given DataFrames, batch or streaming."""
