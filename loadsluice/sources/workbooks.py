@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import array, literal, one_of
+from loadsluice.operators.spread import tasks_for
 from loadsluice.session import union
 from loadsluice.sources.reader import NO_FAULTS, PART, PAYLOAD, Reader, fault
 from loadsluice.sources.tables import Inputs
@@ -51,7 +52,10 @@ class Workbooks(Reader):
     def readable(self, loads: DataFrame | None = None) -> DataFrame:
         # Headers compress so well that Spark would take millions of tabs for a table to broadcast.
         tabs = self.tabs.where("is_readable").select(*PART).hint("merge")
-        return tabs if loads is None else tabs.join(loads, "load_id")
+        if loads is None:
+            return tabs
+        by_load = tasks_for(self.inputs["sheet_tabs"]), "load_id"
+        return tabs.repartition(*by_load).join(loads.repartition(*by_load), "load_id")
 
     def parts(self) -> DataFrame:
         present = self.tabs.where("is_expected")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from loadsluice.operators import spread
 from loadsluice.quality import sketches
-from loadsluice.sources import Workbooks
+from loadsluice.sources import Workbooks, read_inputs
 from tests import accuracy
 from tests.brute_force import Data
 from tests.brute_force.data import SHIPMENTS
 from tests.builders import Tables
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 
 HUGE_TAB_ROWS = 4 * spread.BLOCK_ROWS
 
@@ -56,3 +56,12 @@ def test_a_huge_tab_in_one_file_is_sketched_in_pieces(spark, bulk, results_of, m
     records = results_of(Workbooks, "records")
     getattr(accuracy, job)(rows_of(getattr(sketches, job)(spark, bulk.folder)), bulk)
     assert largest_task(*records) < HUGE_TAB_ROWS / 4
+
+
+def test_tabs_meet_their_loads_in_more_tasks_the_more_they_are(spark, odd, monkeypatch):
+    inputs = read_inputs(spark, odd.folder)
+    workbooks, loads = Workbooks(inputs), inputs["loads"].select("load_id", "cycle_no")
+    expected = rows_of(workbooks.readable().join(loads, "load_id"))
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", len(expected) // 20)
+    assert largest_task(workbooks.readable(loads)) < len(expected) / 5
+    assert_rows(workbooks.readable(loads), expected)
