@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loadsluice.functions.sql import literal, struct
 from loadsluice.functions.text import ascii_lower, ascii_upper, is_blank, trim
+from loadsluice.operators.spread import by_position, join_groups, tasks_for, tasks_for_count
+from loadsluice.session import materialize_and_count
 from loadsluice.sources import PART, PAYLOAD, Workbooks, read_inputs
 from loadsluice.sources.loads import newest_loads
 from loadsluice.specs import SourceSpec, per_source
@@ -83,15 +85,47 @@ def audit_sample(spark: SparkSession, folder: str, size: int = 3) -> DataFrame:
     """
     inputs = read_inputs(spark, folder)
     records = Workbooks(inputs).records(newest_loads(inputs["loads"]), numbered=False)
-    ticket = f"sha2(concat_ws(':', {', '.join(PART)}, row_no), 256)"
+    per_block = _draw_per_block(records, size, tasks_for(inputs["sheet_rows"]))
+    drawn, n_blocks = materialize_and_count(per_block, "place = 1")
+    # Most payloads are one block, whose draw is final. The others draw among their blocks' winners.
+    split = (
+        drawn.where("place = 1")
+        .repartition(tasks_for_count(spark, n_blocks), *PAYLOAD)
+        .groupBy(*PAYLOAD)
+        .agg(F.expr("count(*) > 1 AS is_split"), F.expr("sum(n_rows) AS n_payload_rows"))
+        .where("is_split")
+    )
+    marked = join_groups(drawn, split, PAYLOAD, "left")
     # Spark keeps only each task's best rows before it shuffles them for this rank filter.
     place = f"row_number() OVER (PARTITION BY {', '.join(PAYLOAD)} ORDER BY ticket)"
+    redrawn = (
+        marked.where("is_split")
+        .withColumns({"place": F.expr(place), "n_rows": F.col("n_payload_rows")})
+        .where(f"place <= {size}")
+    )
+    weight = f"n_rows / least(n_rows, {size}) AS weight"
+    sample = marked.where("is_split IS NULL").unionByName(redrawn)
+    return sample.selectExpr(*PART, "row_no", "record_key", "ticket", weight)
+
+
+def _draw_per_block(records: DataFrame, size: int, n_tasks: int) -> DataFrame:
+    """The `size` best tickets of each block of a payload, with their `place` and its `n_rows`.
+
+    Ranking sorts all rows of a task, so they are dealt out by their number, not by their files.
+    """
+    ticket = f"sha2(concat_ws(':', {', '.join(PART)}, row_no), 256)"
+    block = f"PARTITION BY {', '.join(PAYLOAD)}, block ORDER BY ticket"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        records.selectExpr(*PART, "row_no", "record_key", f"{ticket} AS ticket")
-        .selectExpr("*", f"{place} AS place")
+        records.selectExpr(*PART, "row_no", "record_key", f"{by_position()} AS block")
+        .repartition(n_tasks, *PAYLOAD, "block")
+        .selectExpr("*", f"{ticket} AS ticket")
+        .selectExpr(
+            "* EXCEPT (block)",
+            f"row_number() OVER ({block}) AS place",
+            f"count(*) OVER ({block} {whole}) AS n_rows",
+        )
         .where(f"place <= {size}")
-        .join(records.groupBy(*PAYLOAD).count(), PAYLOAD)
-        .selectExpr(*PART, "row_no", "record_key", "ticket", f"count / least(count, {size}) weight")
     )
 
 

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from hashlib import sha256
+
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsluice.operators import spread
 from loadsluice.quality import sketches
+from loadsluice.quality.rows import audit_sample
 from loadsluice.sources import Workbooks, read_inputs
 from tests import accuracy
 from tests.brute_force import Data
 from tests.brute_force.data import SHIPMENTS
 from tests.builders import Tables
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_brute_force, assert_rows, rows_of
 
 HUGE_TAB_ROWS = 4 * spread.BLOCK_ROWS
 
@@ -65,3 +71,17 @@ def test_tabs_meet_their_loads_in_more_tasks_the_more_they_are(spark, odd, monke
     monkeypatch.setattr(spread, "ROWS_PER_TASK", len(expected) // 20)
     assert largest_task(workbooks.readable(loads)) < len(expected) / 5
     assert_rows(workbooks.readable(loads), expected)
+
+
+def test_a_huge_tab_in_one_file_is_sampled_in_pieces(spark, bulk, monkeypatch):
+    def counting_sha2(text, _bits):
+        tickets_per_task.add(Counter([TaskContext.get().taskAttemptId()]))
+        return sha256(text.encode()).hexdigest()
+
+    tickets_per_task = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    session = spark.newSession()
+    session.udf.register("sha2", counting_sha2)
+    monkeypatch.setattr(spread, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", HUGE_TAB_ROWS // 16)
+    assert_matches_brute_force(audit_sample(session, bulk.folder), "audit_sample", bulk)
+    assert max(tickets_per_task.value.values()) < HUGE_TAB_ROWS / 4
